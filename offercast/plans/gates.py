@@ -98,7 +98,7 @@ def run_with_gates(spark: SparkSession, config: RunConfig, limits: GateLimits |
         else:
             if monthly.champions.version() > first_version:
                 in_service.promote(monthly.champions.load())
-            monthly.run_through("result")
+            monthly.run_through()
     monthly.tables.replace("gate_report", approval.report(spark))
     return approval
 

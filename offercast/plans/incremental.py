@@ -11,7 +11,7 @@ from offercast.operators.combining import stack
 from offercast.operators.panel import LAG_MONTH, SpineJoin, lag_months, latest_per_key, prepare_panel
 from offercast.plans.feature_tables import History, latest_profiles, training_table
 from offercast.schemas import OBLIGATION_KEY, SNAPSHOT_ORDER
-from offercast.sources.folders import stage, temporary_folder
+from offercast.sources.folders import stage, staged, temporary_folder
 from offercast.sources.tables import PartitionedTable, VersionedTable
 
 _PANEL_KEY = [*OBLIGATION_KEY, LAG_MONTH]
@@ -31,8 +31,7 @@ def merge_snapshots(profiles: VersionedTable, delivery: DataFrame) -> None:
     # On a full tie the stored row wins, which makes a replayed snapshot no change.
     contenders = stack([changes.withColumn("_stored", F.lit(False)), rivals.withColumn("_stored", F.lit(True))])
     winners = latest_per_key(contenders, ["customer_id"], [*SNAPSHOT_ORDER, "_stored"])
-    with temporary_folder(profiles.spark, "merge") as folder:
-        newer = stage(winners.where(~F.col("_stored")).drop("_stored"), f"{folder}/newer")
+    with staged(winners.where(~F.col("_stored")).drop("_stored")) as newer:
         if not newer.isEmpty():
             profiles.upsert(newer, ["customer_id"])
 

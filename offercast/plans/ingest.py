@@ -17,7 +17,7 @@ from offercast.session import concurrently
 from offercast.sizing import summary_table
 from offercast.sources.csv_files import read_csv
 from offercast.sources.deliveries import decode, read_workbooks, typed_records
-from offercast.sources.folders import stage, temporary_folder
+from offercast.sources.folders import stage, staged, temporary_folder
 from offercast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,7 @@ def ingest_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     target = F.when(F.col("status") == "loaded", F.col("source_table")).otherwise("rejected")
-    with temporary_folder(spark, "ingest") as folder:
-        blocks = stage(decode(files, SOURCE_SCHEMAS).withColumn("target", target), f"{folder}/blocks", "target")
+    with staged(decode(files, SOURCE_SCHEMAS).withColumn("target", target), partition_by="target") as blocks:
 
         def load(source: str) -> DataFrame:
             records = source_records(blocks.where(F.col("target") == source), source)

@@ -86,10 +86,10 @@ class MonthlyRun:
             del steps["training_table"], steps["train"]
         return steps
 
-    def run_through(self, last_step: str) -> None:
-        """Do the unfinished steps up to and including `last_step`."""
+    def run_through(self, last_step: str | None = None) -> None:
+        """Do the unfinished steps up to and including `last_step`, or to the end."""
         steps = self.steps()
-        if last_step not in steps:
+        if last_step not in (None, *steps):
             raise ValueError(f"{last_step!r} is not one of the steps {', '.join(steps)}")
         finished = self.progress.finished()
         self.progress.record("started")
@@ -150,7 +150,7 @@ class MonthlyRun:
         publishing.publish(rows, "result", self.tables, self.config.output_folder)
 
 
-def run(spark: SparkSession, config: RunConfig, stop_after: str = "result") -> DataFrame:
+def run(spark: SparkSession, config: RunConfig, stop_after: str | None = None) -> DataFrame:
     """Go from files to the two exports, and return the result export read back.
 
     A run that `stop_after` ends early raises `RunStopped`, so that it is never taken for a success.

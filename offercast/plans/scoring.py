@@ -13,7 +13,7 @@ from offercast.operators.imputation import FillValues, fill_within_groups
 from offercast.plans.feature_tables import History, scoring_table
 from offercast.plans.model_inputs import filled_batch
 from offercast.schemas import OFFER_FEATURES, ROW_IDS
-from offercast.sources.folders import stage, temporary_folder
+from offercast.sources.folders import staged
 from offercast.sources.tables import PartitionedTable
 
 SCORED_COLUMNS = (*ROW_IDS, "prediction", "probability")
@@ -42,12 +42,11 @@ def backfill_scores(spine: DataFrame, history: History, model: Model, folder: st
     the whole stored table, in which other months are untouched.
     """
     check_model(model, OFFER_FEATURES)
-    spark = spine.sparkSession
     dated = scoring_table(spine, history).where(F.col("period").isNotNull())
     rows = conform_features(dated, OFFER_FEATURES).select(*ROW_IDS, *OFFER_FEATURES.features)
     complete = all_of(F.col(name).isNotNull() for name in OFFER_FEATURES.features)
     scores = {name: F.when(complete, F.col(name)) for name in ("prediction", "probability")}
-    with temporary_folder(spark, "backfill") as scratch:
-        filled = fill_within_groups(stage(rows, f"{scratch}/rows"), OFFER_FEATURES, ["period"])
+    with staged(rows) as stored:
+        filled = fill_within_groups(stored, OFFER_FEATURES, ["period"])
         scored = score(filled, model).withColumns(scores).select(*SCORED_COLUMNS)
-        return PartitionedTable(spark, folder, "period").replace_partitions(scored)
+        return PartitionedTable(spine.sparkSession, folder, "period").replace_partitions(scored)

@@ -67,6 +67,13 @@ def stage(df: DataFrame, path: str | None = None, partition_by: str | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, after which the copy is removed."""
+    with temporary_folder(df.sparkSession, "stage") as folder:
+        yield stage(df, f"{folder}/rows", partition_by)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

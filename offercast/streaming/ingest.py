@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offercast.plans.ingest import source_records
 from offercast.schemas import SOURCE_SCHEMAS
 from offercast.sources.deliveries import decode
+from offercast.sources.folders import staged
 from offercast.streaming.job import BatchTable, StreamingJob
 
 
@@ -22,10 +23,7 @@ class FileIngest(StreamingJob):
         return files.where(F.col("source_table") == self.source)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        blocks = decode(batch, {self.source: SOURCE_SCHEMAS[self.source]}).persist()
-        try:
+        with staged(decode(batch, {self.source: SOURCE_SCHEMAS[self.source]})) as blocks:
             self.records.write(source_records(blocks, self.source), batch_id)
             rejected = blocks.where(F.col("status") != "loaded")
             self.rejected.write(rejected.select("file_id", "status", "reason"), batch_id)
-        finally:
-            blocks.unpersist()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offercast.operators.panel import newest
 from offercast.plans.feature_tables import as_profiles, tidy_profiles
 from offercast.schemas import SNAPSHOT_ORDER
+from offercast.sources.folders import staged
 from offercast.sources.tables import VersionedTable
 from offercast.streaming.job import StreamingJob
 
@@ -30,8 +31,5 @@ class LatestProfiles(StreamingJob):
         return tidy_profiles(customers.select("customer_id", "profile.*", "rows_seen"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.profiles.upsert(batch, ["customer_id"])
-        finally:
-            batch.unpersist()
+        with staged(batch) as changes:
+            self.profiles.upsert(changes, ["customer_id"])
