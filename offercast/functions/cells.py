@@ -31,6 +31,7 @@ MISSING_TOKENS = (
 INFERRED_TYPES = ("bigint", "double", "string")
 
 _DIGITS = r"\A[+-]?[0-9]++\z"
+_PLAINLY_WHOLE = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -45,10 +46,11 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
     as `7.0` or `1e3`, but a fraction or an overflow is null.
     """
     if isinstance(data_type, IntegralType):
-        return (
-            F.when(cell.rlike(_DIGITS), cell.try_cast(data_type))
-            .when(cell.rlike(_DECIMAL), _whole_number(cell).try_cast(data_type))
-        )
+        plain = F.substring_index(cell, ".", 1).try_cast(data_type)
+        # Spark interprets a lambda instead of generating code for it. That keeps this long and rarely needed
+        # expression from swelling the code for a record beyond what the JVM will compile.
+        unusual = F.transform(F.array(cell), _whole_number)[0].try_cast(data_type)
+        return F.when(cell.rlike(_PLAINLY_WHOLE), plain).when(cell.rlike(_DECIMAL), unusual)
     if isinstance(data_type, FractionalType):
         return F.when(cell.rlike(_DECIMAL), cell.try_cast(data_type))
     return F.when(~is_missing(cell), cell.try_cast(data_type))

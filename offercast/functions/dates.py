@@ -1,14 +1,12 @@
 """Months, represented by their first day."""
 
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_LONG = 2**63 - 1
-_DIGITS_AFTER_MONTH = range(14)
+from offercast.functions.conditions import any_of
+from offercast.functions.literals import literal_array
 
 
 def month_start(compact: Column) -> Column:
@@ -16,15 +14,16 @@ def month_start(compact: Column) -> Column:
 
     Null if the number is negative or shorter than six digits, or if MM is no month.
     """
+    # Spark copies this expression into each filter on the month, and the JVM does not compile very long
+    # methods, so it is kept short. The usual length, yyyyMMdd, is read without making text of it.
     number = compact.try_cast("long")
-    # The two usual lengths, yyyyMM and yyyyMMdd, are read without turning the number into text.
     year_month = (
-        F.when(number.between(10**5, 10**6 - 1), number)
-        .when(number.between(10**7, 10**8 - 1), F.floor(number / 100))
-        .when(number >= 10**6, F.substring(number.cast("string"), 1, 6).cast("long"))
+        F.when(number.between(10**7, 10**8 - 1), _hundreds(number))
+        .when(number >= 10**5, F.substring(number.cast("string"), 1, 6).cast("long"))
+        .cast("int")
     )
-    month = year_month % 100
-    return F.when(month.between(1, 12), F.make_date(F.floor(year_month / 100), month, F.lit(1)))
+    month = F.get(literal_array(range(1, 13), "int"), year_month % 100 - 1)
+    return F.make_date(_hundreds(year_month), month, F.lit(1))
 
 
 def month_from_parts(year: Column, month: Column) -> Column:
@@ -36,11 +35,15 @@ def shift_month(month: Column, months: int) -> Column:
     return F.add_months(month, months)
 
 
-def compact_between(compact: Column, first: date, last: date) -> Column:
-    """True for every compact date of the months `first` to `last`, however many digits it has.
+def may_lie_between(compact: Column, first: date, last: date) -> Column:
+    """A cheap test that every compact date of the months `first` to `last` passes, as do all very long ones.
 
-    These are plain ranges of the stored number, so Parquet statistics can skip the other months.
+    It compares the stored number itself, so Parquet statistics can skip the other months.
     """
     low, high = first.year * 100 + first.month, last.year * 100 + last.month
-    ranges = [(low * 10**digits, (high + 1) * 10**digits - 1) for digits in _DIGITS_AFTER_MONTH]
-    return reduce(or_, (compact.between(a, min(b, _LARGEST_LONG)) for a, b in ranges if a <= _LARGEST_LONG))
+    ranges = (compact.between(low * scale, (high + 1) * scale - 1) for scale in (1, 10, 100))
+    return any_of(ranges) | (compact >= 10**8)
+
+
+def _hundreds(number: Column) -> Column:
+    return F.call_function("div", number, F.lit(100))

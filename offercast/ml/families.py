@@ -44,6 +44,8 @@ class Family(ABC):
         return [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
 
     def fit(self, training: TrainingSet, **settings: float) -> Model:
+        if not training.labels:
+            raise ValueError(f"there are no rows to fit a {self.name} model on")
         return self.fit_together([Trial(training, settings)])[0]
 
     @abstractmethod

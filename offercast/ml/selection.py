@@ -12,9 +12,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offercast.ml.binning import BinnedRows
 from offercast.ml.encoding import EncodedColumn, in_encoding_order
 from offercast.ml.moments import COLUMN_KEY, ColumnStatistics, entry_moments, pool_moments
 from offercast.schemas import LABEL, FeatureSpec
+from offercast.session import once
 from offercast.sizing import collect_summary, summary_table
 
 PART = "part"
@@ -23,22 +25,18 @@ MAX_FEATURES = 7
 _MAX_PARTS = 2_000
 
 
-@dataclass(frozen=True, eq=False)
 class TrainingSet:
     """Some parts of the labelled rows, with their best columns, ranked and scaled on those rows alone."""
 
-    source: "LabelledRows"
-    parts: frozenset[int]
-    ranking: tuple[EncodedColumn, ...]
+    def __init__(self, source: "LabelledRows", parts: frozenset[int], ranking: Sequence[EncodedColumn]):
+        self.source, self.parts, self.ranking = source, parts, tuple(ranking)
+        self.labels = source.count_labels(parts)
+        self.binned = once(lambda: BinnedRows(self.rows, self.ranking, source.scratch))
 
     @property
     def rows(self) -> DataFrame:
         return self.source.rows.where(F.col(PART).isin(sorted(self.parts)))
 
-    @property
-    def labels(self) -> Counter[int]:
-        return self.source.count_labels(self.parts)
-
     def columns(self, k: int) -> tuple[EncodedColumn, ...]:
         """The `k` best columns, or all if there are fewer, in the order of the encoding."""
         return in_encoding_order(self.ranking[:k], self.source.spec)
@@ -46,10 +44,14 @@ class TrainingSet:
 
 @dataclass(frozen=True, eq=False)
 class LabelledRows:
-    """Rows with complete features, a 0/1 label and a `part`. They are read often, so store them first."""
+    """Rows with complete features, a 0/1 label and a `part`. They are read often, so store them first.
+
+    What fits derive from the rows and share is written to the `scratch` folder, or else to the shared one.
+    """
 
     rows: DataFrame
     spec: FeatureSpec
+    scratch: str | None = None
 
     @classmethod
     def whole(cls, frame: DataFrame, spec: FeatureSpec) -> "LabelledRows":
@@ -79,7 +81,7 @@ class LabelledRows:
         for row in sorted(ranked.where(F.col("place") <= max_features).collect(), key=lambda row: row.place):
             scaling = (row.mean, row.deviation) if row.category is None else ()
             rankings[row.set_no].append(EncodedColumn(row.feature, row.category, *scaling))
-        return [TrainingSet(self, parts, tuple(best)) for parts, best in zip(unions, rankings, strict=True)]
+        return [TrainingSet(self, parts, best) for parts, best in zip(unions, rankings, strict=True)]
 
     def anova(self, unions: Sequence[Iterable[int]]) -> DataFrame:
         """One row per union (`set_no`) and encoded column: `f_value`, `mean`, `deviation` and `constant`.

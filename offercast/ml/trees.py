@@ -2,40 +2,56 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Model as FittedModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offercast.ml.binning import BINS
 from offercast.ml.encoding import EncodedColumn
 from offercast.ml.models import NODE_FIELDS, TreeModel, require_node_count
 from offercast.ml.selection import TrainingSet
 from offercast.operators.sampling import SEED
-from offercast.schemas import LABEL
-from offercast.sizing import use_all_cores
-from offercast.sources.folders import stage, temporary_folder
+from offercast.sources.folders import temporary_folder
 
 # MLlib's greatest depth, which stands in for an unlimited one.
 MAX_DEPTH = 30
-# Numbers are cut into this many quantile bins, and trees split between bins.
-BINS = 32
 
-_QUANTILE_ACCURACY = 10_000
 
+@dataclass(frozen=True, eq=False)
+class GrownTrees:
+    """Fitted trees with a value in every node, so that fewer or shallower ones need no new fit."""
 
-def grow_tree(training: TrainingSet, k: int, max_depth: int) -> "GrownTrees":
+    family: str
+    nodes: pd.DataFrame
+
+    def model(self, trees: float = math.inf, max_depth: int = MAX_DEPTH) -> TreeModel:
+        """The model of the first `trees` trees, cut off at `max_depth`."""
+        nodes = self.nodes[(self.nodes["tree"] < trees) & (self.nodes["node"] < 2 ** (max_depth + 1))].copy()
+        is_leaf = nodes["feature"].isna() | (nodes["node"] >= 2**max_depth)
+        nodes.loc[is_leaf, ["feature", "category", "threshold"]] = None
+        nodes.loc[~is_leaf, "leaf_value"] = None
+        return TreeModel(self.family, 0.0, nodes)
+
+
+def grow_tree(training: TrainingSet, k: int, max_depth: int) -> GrownTrees:
     """One Gini tree on the `k` best columns, whose leaves hold their rows' share of label 1."""
-    return _grow_averaged("tree", training, k, max_depth, numTrees=1, featureSubsetStrategy="all")
+    if not (columns := training.columns(k)):
+        return _single_leaf("tree", training.labels[1] / training.labels.total())
+    estimator = _gini_trees(max_depth, numTrees=1, bootstrap=False, featureSubsetStrategy="all", weightCol="weight")
+    return GrownTrees("tree", _read_nodes(estimator.fit(training.binned().merged(columns)), training, columns))
 
 
-def grow_forest(training: TrainingSet, k: int, max_depth: int, trees: int) -> "GrownTrees":
+def grow_forest(training: TrainingSet, k: int, max_depth: int, trees: int) -> GrownTrees:
     """Gini trees on bootstrap samples, each split choosing among a random square root of the columns."""
-    return _grow_averaged("forest", training, k, max_depth, numTrees=trees, featureSubsetStrategy="sqrt")
+    if not (columns := training.columns(k)):
+        return _single_leaf("forest", training.labels[1] / training.labels.total())
+    estimator = _gini_trees(max_depth, numTrees=trees, featureSubsetStrategy="sqrt", cacheNodeIds=True)
+    return GrownTrees("forest", _read_nodes(estimator.fit(training.binned().separate(columns)), training, columns))
 
 
 def grow_boosted(
@@ -46,18 +62,18 @@ def grow_boosted(
     learning_rate: float,
     max_leaves: int | None = None,
     min_leaf_rows: int = 1,
-) -> "GrownTrees":
+) -> GrownTrees:
     """Gradient-boosted trees on log loss.
 
     MLlib grows level by level and has no leaf limit. Where the depth would allow more than `max_leaves`,
     every leaf is made to hold so large a share of the rows that no more of them fit.
     """
-    labels = training.labels
+    labels, columns = training.labels, training.columns(k)
     rows = labels.total()
     if max_leaves and 2**max_depth > max_leaves:
         min_leaf_rows = max(min_leaf_rows, rows // (max_leaves + 1) + 1)
-    if not training.columns(k) or rows < 2 * min_leaf_rows:
-        return GrownTrees.single_leaf("boosted", math.log((labels[1] + 0.5) / (labels[0] + 0.5)))
+    if not columns or rows < 2 * min_leaf_rows:
+        return _single_leaf("boosted", math.log((labels[1] + 0.5) / (labels[0] + 0.5)))
 
     estimator = GBTClassifier(
         maxIter=trees,
@@ -68,110 +84,46 @@ def grow_boosted(
         weightCol="weight",
         seed=SEED,
     )
-    binned = _BinnedRows(training.rows, training.columns(k))
-    with temporary_folder(binned.spark, "boosting") as folder:
-        fitted = estimator.fit(binned.merged(f"{folder}/rows"))
-        nodes = binned.read_nodes(fitted, f"{folder}/model")
+    fitted = estimator.fit(training.binned().merged(columns))
+    nodes = _read_nodes(fitted, training, columns)
     # MLlib's margin is half the log-odds.
-    nodes["leaf_value"] *= 2 * np.array(fitted.treeWeights)[nodes["tree"]]
-    return GrownTrees("boosted", nodes)
+    log_odds = 2 * nodes["leaf_value"] * np.array(fitted.treeWeights)[nodes["tree"]]
+    return GrownTrees("boosted", nodes.assign(leaf_value=log_odds))
 
 
-class GrownTrees:
-    """Fitted trees with a value in every node, so that fewer or shallower ones need no new fit."""
-
-    def __init__(self, family: str, nodes: pd.DataFrame):
-        self.family, self.nodes = family, nodes
+def _gini_trees(max_depth: int, **settings) -> RandomForestRegressor:
+    """Regression trees on a 0/1 label make Gini's splits, as its variance is half its Gini impurity.
 
-    @classmethod
-    def single_leaf(cls, family: str, value: float) -> "GrownTrees":
-        return cls(family, pd.DataFrame([(0, 1, None, None, math.nan, value)], columns=NODE_FIELDS))
+    MLlib's classification trees would merge sibling leaves that predict one class, losing their shares.
+    """
+    return RandomForestRegressor(maxDepth=max_depth, maxBins=BINS, seed=SEED, **settings)
 
-    def model(self, trees: float = math.inf, max_depth: int = MAX_DEPTH) -> TreeModel:
-        """The model of the first `trees` trees, cut off at `max_depth`."""
-        nodes = self.nodes[(self.nodes["tree"] < trees) & (self.nodes["node"] < 2 ** (max_depth + 1))].copy()
-        is_leaf = nodes["feature"].isna() | (nodes["node"] >= 2**max_depth)
-        nodes.loc[is_leaf, ["feature", "category", "threshold"]] = None
-        nodes.loc[~is_leaf, "leaf_value"] = None
-        return TreeModel(self.family, 0.0, nodes)
 
+def _single_leaf(family: str, value: float) -> GrownTrees:
+    return GrownTrees(family, pd.DataFrame([(0, 1, None, None, math.nan, value)], columns=NODE_FIELDS))
 
-def _grow_averaged(family: str, training: TrainingSet, k: int, max_depth: int, **settings) -> GrownTrees:
-    """Regression trees on a 0/1 label make Gini's splits, as its variance is half its Gini impurity.
 
-    MLlib's classification trees would merge sibling leaves that predict one class, losing their shares.
-    """
-    if not training.columns(k):
-        return GrownTrees.single_leaf(family, training.labels[1] / max(training.labels.total(), 1))
-    estimator = RandomForestRegressor(maxDepth=max_depth, maxBins=BINS, seed=SEED, **settings)
-    binned = _BinnedRows(training.rows, training.columns(k))
-    with temporary_folder(binned.spark, family) as folder:
-        if family == "forest":
-            fitted = estimator.setCacheNodeIds(True).fit(binned.separate())
-        else:
-            fitted = estimator.setBootstrap(False).setWeightCol("weight").fit(binned.merged(f"{folder}/rows"))
-        return GrownTrees(family, binned.read_nodes(fitted, f"{folder}/model"))
-
-
-class _BinnedRows:
-    """Training rows with each column replaced by the number of its bin."""
-
-    def __init__(self, rows: DataFrame, columns: Sequence[EncodedColumn]):
-        self.spark, self.columns = rows.sparkSession, columns
-        values = {f"x{number}": column.unscaled() for number, column in enumerate(columns)}
-        self.bins = [f"bin{number}" for number in range(len(columns))]
-        self.cuts = _cut_points(rows, columns)
-        # A value equal to a cut belongs to the bin below it.
-        splits = [[-math.inf, *np.nextafter(cuts, math.inf).tolist(), math.inf] for cuts in self.cuts]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=self.bins)
-        self.rows = bucketizer.transform(rows.withColumns(values)).select(
-            LABEL, *(F.col(name).cast("int").alias(name, metadata={}) for name in self.bins)
-        )
-
-    def separate(self) -> DataFrame:
-        """Every row by itself, as a bootstrap sample must draw them."""
-        return self._with_vector(use_all_cores(self.rows, self.rows.columns))
-
-    def merged(self, path: str) -> DataFrame:
-        """Rows that no tree can tell apart, merged into one with their number as its `weight`.
-
-        The bins limit how many remain, so the many passes of a fit stop growing with the data.
-        """
-        cells = self.rows.groupBy(LABEL, *self.bins).agg(F.count("*").alias("weight"))
-        return self._with_vector(stage(cells, path))
-
-    def read_nodes(self, fitted: FittedModel, path: str) -> pd.DataFrame:
-        """The nodes of fitted trees, with thresholds in the units of the features."""
-        require_node_count(fitted.totalNumNodes)
-        fitted.save(path)
-        saved = self.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        last_left_bin = F.get("split.leftCategoriesOrThreshold", 0).cast("int").alias("bin")
-        fields = ["treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex", last_left_bin]
+def _read_nodes(fitted: FittedModel, training: TrainingSet, columns: Sequence[EncodedColumn]) -> pd.DataFrame:
+    """The nodes of fitted trees, taken from their saved form, with thresholds in the units of the features."""
+    require_node_count(fitted.totalNumNodes)
+    spark = training.source.rows.sparkSession
+    last_left_bin = F.floor(F.get("split.leftCategoriesOrThreshold", 0)).cast("double").alias("bin")
+    fields = ["treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex", last_left_bin]
+    with temporary_folder(spark, "trees") as folder:
+        fitted.save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
         nodes = saved.select(*fields).toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
 
-        tests = pd.DataFrame(
-            [
-                (index, float(number), column.feature, column.category, cut)
-                for index, (column, cuts) in enumerate(zip(self.columns, self.cuts, strict=True))
-                for number, cut in enumerate(cuts)
-            ],
-            columns=["featureIndex", "bin", "feature", "category", "threshold"],
-        )
-        nodes = nodes.assign(node=_node_numbers(nodes)).merge(tests, "left", on=["featureIndex", "bin"])
-        return nodes.rename(columns={"treeID": "tree", "prediction": "leaf_value"})[list(NODE_FIELDS)]
-
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
-        return VectorAssembler(inputCols=self.bins, outputCol="features").transform(rows)
-
-
-def _cut_points(rows: DataFrame, columns: Sequence[EncodedColumn]) -> list[list[float]]:
-    """For each column, the ascending upper ends of all its bins but the last."""
-    shares = F.lit([cut / BINS for cut in range(1, BINS)])
-    quantiles = [
-        F.percentile_approx(column.feature, shares, _QUANTILE_ACCURACY) if column.category is None else F.lit([0.5])
-        for column in columns
-    ]
-    return [sorted(set(cuts)) for cuts in rows.agg(*quantiles).first()]
+    tests = pd.DataFrame(
+        [
+            (index, float(number), column.feature, column.category, cut)
+            for index, column in enumerate(columns)
+            for number, cut in enumerate(training.binned().cuts[column], start=1)
+        ],
+        columns=["featureIndex", "bin", "feature", "category", "threshold"],
+    )
+    nodes = nodes.assign(node=_node_numbers(nodes)).merge(tests, "left", on=["featureIndex", "bin"])
+    return nodes.rename(columns={"treeID": "tree", "prediction": "leaf_value"})[list(NODE_FIELDS)]
 
 
 def _node_numbers(nodes: pd.DataFrame) -> np.ndarray:

@@ -58,7 +58,7 @@ class CrossValidation:
     """Stratified folds of a stored model frame, shared by all candidates of all families.
 
     Scaling, vocabularies and the ranking of columns are fitted once per fold, without that fold's rows.
-    One ranking serves every `k`.
+    One ranking serves every `k`. The folds are written to the `scratch` folder, or else to the shared one.
     """
 
     def __init__(
@@ -68,10 +68,10 @@ class CrossValidation:
         folds: int = FOLDS,
         max_features: int = MAX_FEATURES,
         seed: int = SEED,
-        path: str | None = None,
+        scratch: str | None = None,
     ):
         dealt = stratified_folds(frame, LABEL, folds, seed).withColumnRenamed("fold", PART)
-        self.source = LabelledRows(stage(dealt.select(*spec.features, LABEL, PART), path, PART), spec)
+        self.source = LabelledRows(stage(dealt.select(*spec.features, LABEL, PART), scratch, PART), spec, scratch)
         if len(self.source.parts) < folds:
             raise ValueError(f"{folds} folds need at least as many rows, but there are {len(self.source.parts)}")
         self.max_features = max_features

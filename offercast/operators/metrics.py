@@ -19,13 +19,13 @@ CONFUSION_COUNTS = ("row_count", *_OUTCOMES)
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
-def confusion_counts(label: str = LABEL, prediction: str = "prediction") -> list[Column]:
-    """Aggregates for the `CONFUSION_COUNTS`. Those of two groups add up to those of their union."""
-    outcomes = [
-        F.count_if((F.col(label) == true) & (F.col(prediction) == predicted)).alias(name)
-        for name, (true, predicted) in _OUTCOMES.items()
-    ]
-    return [F.count("*").alias("row_count"), *outcomes]
+def confusion_counts(rows: Column | None = None) -> list[Column]:
+    """Aggregates for the `CONFUSION_COUNTS` of `label` and `prediction`. A row may stand for several `rows`."""
+    weight = F.lit(1) if rows is None else rows
+    outcomes = {"row_count": F.lit(True)}
+    for name, (true, predicted) in _OUTCOMES.items():
+        outcomes[name] = (F.col(LABEL) == true) & (F.col("prediction") == predicted)
+    return [F.zeroifnull(F.sum(F.when(outcome, weight))).alias(name) for name, outcome in outcomes.items()]
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:

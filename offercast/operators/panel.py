@@ -5,17 +5,18 @@ which they meet in `lag_month`.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from datetime import date
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from offercast.functions.dates import compact_between, month_start, shift_month
+from offercast.functions.dates import may_lie_between, month_start, shift_month
 from offercast.operators.cleaning import null_non_finite
+from offercast.operators.combining import stack
 from offercast.operators.skew import HotKeys, find_hot_keys, salted_join
-from offercast.sizing import collect_summary
+from offercast.sizing import collect_summary, is_small
 
 LAG_MONTH = "lag_month"
 
@@ -43,7 +44,7 @@ def prepare_panel(
     Given `months`, the others are skipped at the scan and never reach a shuffle.
     """
     if months and isinstance(panel.schema[cutoff].dataType, IntegralType):
-        panel = panel.where(compact_between(F.col(cutoff), min(months), max(months)))
+        panel = panel.where(may_lie_between(F.col(cutoff), min(months), max(months)))
     dated = null_non_finite(panel.select(*keys, month_start(F.col(cutoff)).alias(LAG_MONTH), *values))
     return dated if months is None else dated.where(F.col(LAG_MONTH).isin(list(months)))
 
@@ -63,7 +64,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return best.select(*keys, "_newest.*").select(*df.columns)
 
 
-@dataclass
+def latest_as_of(versions: DataFrame, spine: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key and lag month of a spine, the newest version whose own `lag_month` is not later.
+
+    Both sides are first reduced to one row per key and month, so the calendar bounds each window.
+    """
+    month_keys = [*keys, LAG_MONTH]
+    values = [name for name in versions.columns if name not in month_keys]
+    monthly = versions.groupBy(*month_keys).agg(newest(values, order).alias("_version"))
+    asked = spine.select(*month_keys).distinct().withColumn("_asked", F.lit(True))
+    so_far = Window.partitionBy(*keys).orderBy(LAG_MONTH, "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = stack([monthly, asked]).dropna(subset=month_keys)
+    carried = timeline.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+    return carried.where(F.col("_asked") & F.col("_version").isNotNull()).select(*month_keys, "_version.*")
+
+
 class SpineJoin:
     """A chain of inner or left joins from one prepared spine; `rows` is the result so far.
 
@@ -71,24 +86,27 @@ class SpineJoin:
     the joined rows, so no join runs twice.
     """
 
-    spine: DataFrame
-    how: str
-    rows: DataFrame = field(init=False)
-    _hot: dict[tuple[str, ...], HotKeys] = field(init=False, default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.rows = self.spine
+    def __init__(self, spine: DataFrame, how: str):
+        self.spine, self.how, self.rows = spine, how, spine
+        self._hot: dict[tuple[str, ...], HotKeys] = {}
 
-    def with_dimension(self, dimension: DataFrame, keys: Sequence[str]) -> "SpineJoin":
+    def with_dimension(self, dimension: DataFrame, keys: Sequence[str]) -> Self:
         """Attach a table that has one row per key, such as the result of `latest_per_key`."""
-        return self._join(dimension, tuple(keys), {})
+        return self._join(self._asked_for(dimension, keys), tuple(keys), {})
 
-    def with_panel(self, panel: DataFrame, keys: Sequence[str]) -> "SpineJoin":
+    def with_panel(self, panel: DataFrame, keys: Sequence[str]) -> Self:
         """Attach a prepared panel's rows of exactly the lag month; an older month is no fallback."""
         month_keys = (*keys, LAG_MONTH)
+        panel = self._asked_for(panel, month_keys)
         return self._join(panel, month_keys, find_hot_keys(panel, month_keys))
 
-    def _join(self, other: DataFrame, keys: tuple[str, ...], hot_in_other: HotKeys) -> "SpineJoin":
+    def _asked_for(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A small spine, such as a stream's batch, sends its keys to a large table, which then shuffles few rows."""
+        if self.spine.isStreaming or is_small(other) or not is_small(self.spine):
+            return other
+        return other.join(F.broadcast(self.spine.select(*keys).distinct()), list(keys), "left_semi")
+
+    def _join(self, other: DataFrame, keys: tuple[str, ...], hot_in_other: HotKeys) -> Self:
         hot = self._hot[keys] if keys in self._hot else find_hot_keys(self.spine, keys)
         self.rows = salted_join(self.rows, other, keys, self.how, hot, hot_in_other)
         self._hot[keys] = {**hot, **hot_in_other}

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offercast.functions.dates import month_from_parts
 from offercast.functions.keys import composite_key
 from offercast.functions.text import canonicalize
 from offercast.operators.cleaning import null_non_finite
@@ -14,6 +15,7 @@ from offercast.operators.panel import (
     LAG_MONTH,
     SpineJoin,
     lag_months,
+    latest_as_of,
     latest_per_key,
     prepare_panel,
     prepare_spine,
@@ -52,9 +54,19 @@ def latest_profiles(snapshots: DataFrame) -> DataFrame:
     return tidy_profiles(latest_per_key(as_profiles(snapshots), ["customer_id"], SNAPSHOT_ORDER))
 
 
+def profiles_known_in_time(snapshots: DataFrame, spine: DataFrame) -> DataFrame:
+    """For each customer and month of a spine, the newest snapshot that is dated before that month."""
+    taken = month_from_parts(F.col("snapshot_year"), F.col("snapshot_month"))
+    versions = as_profiles(snapshots).withColumn(LAG_MONTH, taken)
+    return tidy_profiles(latest_as_of(versions, prepare_spine(spine, "period"), ["customer_id"], SNAPSHOT_ORDER))
+
+
 @dataclass(frozen=True)
 class History:
-    """What a spine is joined to: monthly payments, monthly upstream scores and one profile per customer."""
+    """What a spine is joined to: monthly payments, monthly upstream scores and customer profiles.
+
+    The profiles are the `latest_profiles` or, to keep the future out of training, `profiles_known_in_time`.
+    """
 
     payments: DataFrame
     scores: DataFrame
@@ -73,7 +85,7 @@ class History:
 def training_table(spine: DataFrame, history: History) -> DataFrame:
     """The labelled rows that have a payment and scores of the month before, and a customer profile.
 
-    The profile is the customer's newest overall, even if it is dated after the outcome.
+    With `History.of`, the profile is the customer's newest overall, even if it is dated after the outcome.
     """
     return _feature_table(spine.select(*PUBLISHED_KEY, LABEL, "period"), history, "inner")
 
@@ -93,16 +105,17 @@ def payment_lag(spine: DataFrame, payments: DataFrame, how: str) -> DataFrame:
 
 def panel_key() -> Column:
     """`customer_id#obligation_id#yyyy-MM-dd`, with the month of the history. Joins use the typed columns."""
-    return composite_key(*OBLIGATION_KEY, LAG_MONTH).alias("panel_key")
+    return composite_key("customer_id", "obligation_id", LAG_MONTH).alias("panel_key")
 
 
 def _feature_table(spine: DataFrame, history: History, how: str) -> DataFrame:
     dated = prepare_spine(spine, "period")
     months = None if is_small(history.payments) else lag_months(dated)
+    profile_keys = [name for name in ("customer_id", LAG_MONTH) if name in history.profiles.columns]
     # Payments and scores share their keys, so the second of these two joins needs no new shuffle.
     joined = (
         SpineJoin(dated, how)
-        .with_dimension(history.profiles.select("customer_id", *PROFILE_COLUMNS), ["customer_id"])
+        .with_dimension(history.profiles.select(*profile_keys, *PROFILE_COLUMNS), profile_keys)
         .with_panel(_payment_panel(history.payments, months), OBLIGATION_KEY)
         .with_panel(prepare_panel(history.scores, OBLIGATION_KEY, "cutoff", SCORE_COLUMNS, months), OBLIGATION_KEY)
     )

@@ -72,11 +72,11 @@ class RefreshableTrainingTable:
         """
         panels = (prepare_panel(new, OBLIGATION_KEY, "cutoff", ()) for new in (arrivals.payments, arrivals.scores))
         with temporary_folder(self.table.spark, "refresh") as folder:
-            touched = stage(stack(panels).dropna().distinct(), f"{folder}/touched")
+            touched = stage(stack(panels).dropna().distinct(), folder)
             dated = self.spine.withColumn(LAG_MONTH, shift_month(month_start(F.col("period")), -1))
             affected = SpineJoin(dated, "inner").with_dimension(touched, _PANEL_KEY).rows
-            rebuilt = training_table(stage(affected, f"{folder}/spine"), history)
-            rebuilt = stage(rebuilt.withColumn("refreshed", F.lit(True)), f"{folder}/rebuilt")
+            rebuilt = training_table(stage(affected, folder), history)
+            rebuilt = stage(rebuilt.withColumn("refreshed", F.lit(True)), folder)
 
             months = lag_months(rebuilt.withColumnRenamed("payment_month", LAG_MONTH))
             stored = self.table.read(rebuilt.schema).where(F.col("payment_month").isin(months))

@@ -77,7 +77,7 @@ def ingest_paths(
         with temporary_folder(spark, "ingest") as folder:
             try:
                 # Reading all of it first keeps a source that breaks halfway from emptying its table.
-                records = stage(scrub_text(_read_source(spark, source, path, multi_line)), f"{folder}/rows")
+                records = stage(scrub_text(_read_source(spark, source, path, multi_line)), folder)
             except (ValueError, PySparkException, Py4JJavaError) as error:
                 if not skip_bad_sources:
                     raise

@@ -6,13 +6,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offercast.functions.conditions import count_of
 from offercast.functions.literals import literal_array
 from offercast.functions.numbers import predicted_label
 from offercast.ml.logistic import fit_logistic
 from offercast.ml.models import Model, score, score_each
 from offercast.ml.selection import MAX_FEATURES, PART, LabelledRows
 from offercast.operators.imputation import SKETCH_ACCURACY
-from offercast.operators.metrics import METRICS, classification_metrics
+from offercast.operators.metrics import METRICS, classification_metrics, confusion_counts, with_metrics
 from offercast.operators.panel import SpineJoin, prepare_panel, prepare_spine
 from offercast.plans.training import evaluate_models
 from offercast.schemas import LABEL, OBLIGATION_KEY, UPSTREAM_PROBABILITIES, FeatureSpec
@@ -38,6 +39,34 @@ def metrics_by_group(frame: DataFrame, model: Model, by: Sequence[str]) -> DataF
     return results.select(*by, "row_count", "positives", "mean_probability", *METRICS)
 
 
+def calibration(frame: DataFrame, models: Mapping[int, Model], bands: int = 10) -> DataFrame:
+    """For each model and equally wide `band` of its probabilities, from 1: the share expected and observed."""
+    band = (F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)) + 1).cast("int").alias("band")
+    return (
+        score_each(frame, models, [LABEL])
+        .groupBy("model_id", band)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(LABEL).alias("observed_share"),
+        )
+    )
+
+
+def threshold_curve(frame: DataFrame, model: Model, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
+    """The offers, confusion counts and metrics if 1 were predicted above each `threshold_percent`.
+
+    The rows are counted once, by how many thresholds they exceed; only those counts meet every threshold.
+    """
+    percents = sorted(percents)
+    exceeded = count_of(F.col("probability") > percent / 100 for percent in percents).alias("exceeded")
+    counts = score(frame, model).groupBy(LABEL, exceeded).count()
+    paired = counts.select("*", F.posexplode(literal_array(percents, "int")).alias("place", "threshold_percent"))
+    decided = paired.withColumn("prediction", (F.col("exceeded") > F.col("place")).cast("int"))
+    offered = F.sum(F.col("prediction") * F.col("count")).alias("offered_rows")
+    return with_metrics(decided.groupBy("threshold_percent").agg(offered, *confusion_counts(F.col("count"))))
+
+
 def upstream_benchmark(spine: DataFrame, scores: DataFrame) -> DataFrame:
     """The monthly metrics of each supplied probability, used as a classifier on its own."""
     outcomes = prepare_spine(spine.where(F.col(LABEL).isin(0, 1)), "period")

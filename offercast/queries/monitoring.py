@@ -63,6 +63,18 @@ def metrics_by_month_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_reports.metrics_by_group(data.model_frame(), data.incumbent(), ["period", "segment"])
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved model's probabilities can be taken at face value, tenth by tenth of their range."""
+    data = Portfolio(spark, data_dir)
+    return model_reports.calibration(data.model_frame(), data.models())
+
+
+def offer_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many offers the model in service would make, and how well, at thresholds other than one half."""
+    data = Portfolio(spark, data_dir)
+    return model_reports.threshold_curve(data.model_frame(), data.incumbent())
+
+
 def upstream_score_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each supplied probability predicts on its own: the mark that a trained model must beat."""
     data = Portfolio(spark, data_dir)

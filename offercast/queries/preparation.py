@@ -15,7 +15,7 @@ from offercast.operators.imputation import fill_gaps, fill_values
 from offercast.plans import model_inputs
 from offercast.plans.feature_reports import column_ranking, column_variances
 from offercast.queries.portfolio import Portfolio
-from offercast.schemas import LABEL, OBLIGATION_KEY, OFFER_FEATURES, SOURCE_SCHEMAS, FeatureSpec
+from offercast.schemas import LABEL, OFFER_FEATURES, SOURCE_SCHEMAS, FeatureSpec
 from offercast.session import concurrently
 from offercast.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """All payments, with each missing amount replaced by the exact median of its column."""
     spec = FeatureSpec(numeric=("installment", "paid"))
-    payments = Portfolio(spark, data_dir)["payments"].select(*OBLIGATION_KEY, "cutoff", *spec.features)
+    payments = Portfolio(spark, data_dir)["payments"].select("customer_id", "obligation_id", "cutoff", *spec.features)
     return _impute(null_non_finite(payments), spec)
 
 

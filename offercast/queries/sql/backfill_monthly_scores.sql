@@ -7,7 +7,9 @@ SELECT
     CASE WHEN complete THEN probability END AS probability
 FROM (
     SELECT *,
-        list_count([installment, paid, income, assets, expenses, net_worth, p_propensity, p_early_alert, p_self_cure]) = 9
+        list_count([
+            installment, paid, income, assets, expenses, net_worth, p_propensity, p_early_alert, p_self_cure
+        ]) = 9
         AND list_count([payment_flag, customer_type, batch, segment, subsegment]) = 5 AS complete
     FROM model_scores
 )

@@ -11,4 +11,6 @@ SELECT
     label
 FROM repaired_training_table
 WHERE label IN (0, 1)
-    AND list_count([installment, paid, income, assets, expenses, net_worth, p_propensity, p_early_alert, p_self_cure]) = 9
+    AND list_count([
+        installment, paid, income, assets, expenses, net_worth, p_propensity, p_early_alert, p_self_cure
+    ]) = 9

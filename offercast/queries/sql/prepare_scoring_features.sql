@@ -2,8 +2,9 @@
 -- uses: filled_batch, anova_top_k, column_statistics
 SELECT panel_key, [
     CASE WHEN c.category IS NULL
-        THEN ([installment, paid, income, assets, expenses, net_worth, p_propensity, p_early_alert, p_self_cure][c.place]
-            - c.train_mean) / c.train_deviation
+        THEN ([
+            installment, paid, income, assets, expenses, net_worth, p_propensity, p_early_alert, p_self_cure
+        ][c.place] - c.train_mean) / c.train_deviation
         ELSE ([payment_flag, customer_type, batch, segment, subsegment][c.place] = c.category)::INTEGER
     END
     FOR c IN chosen

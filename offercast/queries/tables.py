@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from offercast.functions.dates import month_from_parts, month_start
 from offercast.operators.combining import cut_in_order
-from offercast.plans.feature_tables import latest_profiles, payment_lag
+from offercast.plans import feature_tables
+from offercast.plans.feature_tables import History, latest_profiles, payment_lag, profiles_known_in_time
 from offercast.plans.incremental import RefreshableTrainingTable, merge_snapshots, split_by_arrival
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import LABEL, PUBLISHED_KEY
@@ -54,6 +55,18 @@ def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.fresh(spark).replace("scoring_table", Portfolio(spark, data_dir).scoring_table())
 
 
+def point_in_time_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with each customer's profile as it was known before the month of the outcome.
+
+    Unlike `training_table`, it cannot leak later knowledge into a model. Outcomes that precede the customer's
+    first dated snapshot are left out.
+    """
+    data = Portfolio(spark, data_dir)
+    profiles = profiles_known_in_time(data["customer_snapshots"], data["train_spine"])
+    history = History(data["payments"], data["obligation_scores"], profiles)
+    return Warehouse.fresh(spark).replace("training_table", feature_tables.training_table(data["train_spine"], history))
+
+
 def merge_customer_snapshots(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Merge the snapshots into a table of newest profiles in order of arrival, then replay the first ones."""
     pieces = cut_in_order(Portfolio(spark, data_dir)["customer_snapshots"], F.col("snapshot_id"), deliveries)

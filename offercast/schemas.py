@@ -64,7 +64,8 @@ MONTH_COLUMNS = {
     "obligation_scores": "cutoff",
 }
 
-OBLIGATION_KEY = ("customer_id", "obligation_id")
+# The obligation comes first because sorts are fastest when their first key tells most rows apart.
+OBLIGATION_KEY = ("obligation_id", "customer_id")
 PUBLISHED_KEY = ("customer_id", "origin_obligation_id", "obligation_id")
 ROW_IDS = ("panel_key", *PUBLISHED_KEY, "period")
 SNAPSHOT_ORDER = ("snapshot_year", "snapshot_month", "ingestion_day", "snapshot_id")

@@ -4,6 +4,8 @@ import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -55,6 +57,17 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
         pool.shutdown(cancel_futures=True)
 
 
+def once(job: Callable[[], T]) -> Callable[[], T]:
+    """The job as a function that runs it on first use only, even if concurrent jobs ask at the same time."""
+    lock, remembered = Lock(), cache(job)
+
+    def shared() -> T:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def send_with_tasks(function: Callable) -> None:
     """Serialize the function's module into the tasks that call it, so executors need not install it.
 

@@ -57,12 +57,13 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def stage(df: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
-    """Write rows that several jobs will read to shared storage, and return the stored copy.
+def stage(df: DataFrame, within: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Write rows that several jobs will read to a new folder, and return the stored copy.
 
-    Unlike a cache, the copy survives the loss of executors, and each job reads only its own columns.
+    The folder lies `within` a temporary folder, or else in the shared one. Unlike a cache, the copy survives
+    the loss of executors, and each job reads only its own columns.
     """
-    path = path or new_folder(df.sparkSession, "stage")
+    path = f"{within}/{uuid.uuid4().hex}" if within else new_folder(df.sparkSession, "stage")
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -71,7 +72,7 @@ def stage(df: DataFrame, path: str | None = None, partition_by: str | None = Non
 def staged(df: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """`stage` for the length of a block, after which the copy is removed."""
     with temporary_folder(df.sparkSession, "stage") as folder:
-        yield stage(df, f"{folder}/rows", partition_by)
+        yield stage(df, folder, partition_by)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from offercast.functions.cells import MISSING_TOKENS, parse_cell
-from offercast.functions.dates import compact_between, month_from_parts, month_start, shift_month
+from offercast.functions.dates import may_lie_between, month_from_parts, month_start, shift_month
 from offercast.functions.keys import composite_key
 from offercast.functions.literals import literal_array
 from offercast.functions.numbers import finite, predicted_label, probability_decimal
@@ -38,8 +38,8 @@ def test_a_compact_date_may_be_a_double_or_text():
 def test_a_range_of_months_covers_compact_dates_of_any_length():
     inside = dict.fromkeys([202412, 20241200, 202501, 20250199, 2025019999999999999], True)
     outside = dict.fromkeys([202411, 20241199, 202502, 20250200, 20241], False)
-    assert_maps(lambda c: compact_between(c, date(2024, 12, 1), date(2025, 1, 1)), "bigint", inside | outside)
-    assert_maps(lambda c: compact_between(c, date(2024, 1, 1), date(9999, 12, 1)), "bigint", {99991231: True})
+    assert_maps(lambda c: may_lie_between(c, date(2024, 12, 1), date(2025, 1, 1)), "bigint", inside | outside)
+    assert_maps(lambda c: may_lie_between(c, date(2024, 1, 1), date(9999, 12, 1)), "bigint", {99991231: True})
 
 
 def test_month_from_parts_is_null_for_impossible_parts():

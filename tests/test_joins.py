@@ -68,7 +68,8 @@ def test_the_latest_row_is_taken_whole_with_nulls_lowest():
 
 def test_only_the_month_before_matches(any_size):
     spine = source("train_spine", [DEBT | {"period": 202308, "label": 1}])
-    others = history([DEBT | {"cutoff": 20230630}, DEBT | {"cutoff": 20230831}], [DEBT | {"cutoff": 202307, "batch": 2}])
+    payments = [DEBT | {"cutoff": 20230630}, DEBT | {"cutoff": 20230831}]
+    others = history(payments, [DEBT | {"cutoff": 202307, "batch": 2}])
 
     assert training_table(spine, others).isEmpty()
     (row,) = scoring_table(spine, others).collect()

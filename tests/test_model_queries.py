@@ -11,6 +11,9 @@ from offercast.queries import monitoring, scoring, training
 from offercast.schemas import OFFER_FEATURES, ROW_IDS
 from tests.comparing import assert_same_rows, expected, rows_of
 
+SMALL_FOREST = FOREST.with_grid(max_depth=[5], trees=[5, 10], k=[7])
+SMALL_BOOSTED = BOOSTED.with_grid(learning_rate=[0.3], max_depth=[3], trees=[3, 6], k=[7])
+
 
 class DenseLogistic:
     """The seven best columns and their logistic weights, worked out on the full matrix in memory."""
@@ -82,12 +85,10 @@ def test_each_month_is_tested_on_a_model_of_the_earlier_ones(spark, data_dir, fr
     for period, later in list(frame.groupby("period"))[1:]:
         model = DenseLogistic(earlier := frame[frame["period"] < period])
         chances, label = model.probability(later), later["label"]
-        predicted = (chances > 0.5).astype(int)
-        f1 = sum(
-            (label == c).mean() * 2 * ((label == c) & (predicted == c)).sum() / ((label == c).sum() + (predicted == c).sum())
-            for c in (0, 1)
-        )
-        wanted.append((period, len(earlier), len(later), model.columns, chances.mean(), (predicted == label).mean(), f1))
+        confusion = pd.crosstab(label, chances > 0.5).to_numpy()
+        right, true_rows = np.diag(confusion), confusion.sum(axis=1)
+        f1 = np.average(2 * right / (true_rows + confusion.sum(axis=0)), weights=true_rows)
+        wanted.append((period, len(earlier), len(later), model.columns, chances.mean(), right.sum() / len(later), f1))
     assert_same_rows(training.out_of_time_backtest(spark, data_dir), wanted, tolerance=1e-6)
 
 
@@ -124,8 +125,8 @@ def test_trees_beat_the_upstream_score_on_held_out_rows(spark, data_dir, frame,
     [
         (training.tune_logistic, {}, 7),
         (training.tune_tree, {}, 2),
-        (training.tune_forest, {"family": FOREST.with_grid(max_depth=[5], trees=[5, 10], k=[7])}, 2),
-        (training.tune_boosted, {"family": BOOSTED.with_grid(learning_rate=[0.3], max_depth=[3], trees=[3, 6], k=[7])}, 2),
+        (training.tune_forest, {"family": SMALL_FOREST}, 2),
+        (training.tune_boosted, {"family": SMALL_BOOSTED}, 2),
     ],
     ids=["logistic", "tree", "forest", "boosted"],
 )

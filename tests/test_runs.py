@@ -30,8 +30,9 @@ def published(spark, data_dir, tmp_path_factory) -> pa.Table:
     """What the SQL publishes, with the saved incumbent, for the records in the shared files."""
     data, warehouse, folder = Portfolio(spark, data_dir), Warehouse.fresh(spark), tmp_path_factory.mktemp("loaded")
     ingest_deliveries(data["landing_files"], warehouse)
-    for name, rows in ({name: warehouse.read(name) for name in SOURCE_SCHEMAS} | {"saved_models": data["saved_models"]}).items():
-        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    for name in SOURCE_SCHEMAS:
+        pq.write_table(warehouse.read(name).toArrow(), folder / f"{name}.parquet")
+    pq.write_table(data["saved_models"].toArrow(), folder / "saved_models.parquet")
     return expected("publish_result", str(folder))
 
 

@@ -76,7 +76,8 @@ def test_folds_are_balanced_and_the_same_for_any_layout(request):
 
 def test_every_labelled_row_gets_one_of_five_folds(spark, data_dir):
     folds = preparation.stratified_folds(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in folds], rows_of(expected("model_frame", data_dir).select(["panel_key", "label"])))
+    frame = expected("model_frame", data_dir).select(["panel_key", "label"])
+    assert_same_rows([row[:2] for row in folds], rows_of(frame))
     assert_balanced([row[1:] for row in folds], 5)
 
 

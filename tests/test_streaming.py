@@ -106,7 +106,8 @@ def test_a_promotion_happens_once_across_a_crash(data, tmp_path):
         job.store(data["train_spine"], 1)
 
     assert job.champions.version() == 2
-    assert_same_rows(job.decisions.read().select(MICRO_BATCH, "promoted", "champion_version"), [(0, False, 1), (1, True, 2)])
+    decisions = job.decisions.read().select(MICRO_BATCH, "promoted", "champion_version")
+    assert_same_rows(decisions, [(0, False, 1), (1, True, 2)])
 
 
 def test_each_delivery_is_scored_by_the_champion_of_its_contest(spark, data):

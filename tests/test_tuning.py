@@ -21,7 +21,8 @@ def folds(spark) -> CrossValidation:
 def test_the_full_grids_are_the_default_and_share_their_fits():
     grids = [[Trial(None, settings) for settings in family.candidates(7)] for family in TrainingConfig().families]
     assert [len(grid) for grid in grids] == [7, 84, 28, 336]
-    assert [len(family.share_work(grid)) for family, grid in zip(DEFAULT_FAMILIES, grids, strict=True)] == [1, 7, 7, 112]
+    fits = [len(family.share_work(grid)) for family, grid in zip(DEFAULT_FAMILIES, grids, strict=True)]
+    assert fits == [1, 7, 7, 112]
 
 
 def test_candidates_come_in_the_order_that_breaks_ties():
