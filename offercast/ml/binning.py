@@ -12,12 +12,14 @@ from offercast.functions.literals import literal_array
 from offercast.ml.encoding import EncodedColumn
 from offercast.schemas import LABEL
 from offercast.session import once
-from offercast.sizing import use_all_cores
+from offercast.sizing import spread_over_cores
 from offercast.sources.folders import stage
 
 BINS = 32
 
 _QUANTILE_ACCURACY = 2_000
+# Each task of a forest sends statistics for every open node, which outweighs the work on fewer rows.
+_MIN_ROWS_PER_TASK = 8_000
 
 
 class BinnedRows:
@@ -28,7 +30,7 @@ class BinnedRows:
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[EncodedColumn], scratch: str | None = None):
-        quantiles = rows.agg(*map(_quantiles, columns)).first()
+        self._row_count, *quantiles = rows.agg(F.count("*"), *map(_quantiles, columns)).first()
         self.cuts = {column: sorted(set(cuts)) for column, cuts in zip(columns, quantiles, strict=True)}
         self._names = {column: f"bin{number}" for number, column in enumerate(columns)}
         self._scratch = scratch
@@ -44,7 +46,8 @@ class BinnedRows:
     def separate(self, columns: Sequence[EncodedColumn]) -> DataFrame:
         """The `features` and label of every row by itself, as a bootstrap sample must draw them."""
         rows = self._rows.select(LABEL, *map(self._names.get, columns))
-        return self._with_vector(use_all_cores(rows, rows.columns), columns)
+        tasks = math.ceil(self._row_count / _MIN_ROWS_PER_TASK)
+        return self._with_vector(spread_over_cores(rows, rows.columns, tasks), columns)
 
     def merged(self, columns: Sequence[EncodedColumn]) -> DataFrame:
         """Rows that no tree on `columns` can tell apart, merged into one with their number as its `weight`.

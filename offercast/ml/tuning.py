@@ -21,6 +21,8 @@ from offercast.sources.folders import stage
 
 # Means are compared to this many places, so that floating-point noise cannot break a tie.
 _PLACES = 13
+# If this many fits cover every candidate on all rows, they run beside the folds instead of after them.
+_MAX_EARLY_REFITS = 2
 
 
 @dataclass(frozen=True)
@@ -82,27 +84,37 @@ class CrossValidation:
     def tune(self, family: Family, metric: str = "accuracy") -> Search:
         """Refit the candidate with the best mean `metric` over the folds; the first one wins a tie."""
         grid = family.candidates(self.max_features)
-        groups = family.share_work([Trial(training, each) for each in grid for training in self.without_fold])
-        jobs = [partial(self._validate, family, group, metric) for group in groups]
-        scores = {}
-        for group, results in zip(groups, concurrently(self.source.rows.sparkSession, jobs), strict=True):
-            for (training, settings), result in zip(group, results, strict=True):
-                scores[training, *settings.values()] = result
-
-        candidates = tuple(
-            Candidate(each, tuple(scores[training, *each.values()] for training in self.without_fold))
-            for each in grid
-        )
+        trials = [Trial(training, settings) for settings in grid for training in self.without_fold]
+        refits = [Trial(self.all_rows, settings) for settings in grid]
+        if len(family.share_work(refits)) <= _MAX_EARLY_REFITS:
+            trials += refits
+
+        scores, refitted = {}, {}
+        jobs = [partial(self._try, family, group, metric) for group in family.share_work(trials)]
+        for its_scores, its_refits in concurrently(self.source.rows.sparkSession, jobs):
+            scores |= its_scores
+            refitted |= its_refits
+
+        folds = range(len(self.without_fold))
+        candidates = tuple(Candidate(each, tuple(scores[fold, *each.values()] for fold in folds)) for each in grid)
         chosen = max(candidates, key=lambda candidate: candidate.mean_score)
-        model = family.fit(self.all_rows, **chosen.settings)
+        model = refitted.get(tuple(chosen.settings.values())) or family.fit(self.all_rows, **chosen.settings)
         return Search(family.name, self.all_rows.labels.total(), candidates, chosen, model)
 
-    def _validate(self, family: Family, trials: Sequence[Trial], metric: str) -> list[float]:
-        """Fit a group of trials, and measure each on the fold that it left out, in one job."""
-        by_fold = defaultdict(dict)
-        for number, (trial, model) in enumerate(zip(trials, family.fit_together(trials), strict=True)):
-            by_fold[self.without_fold.index(trial.training)][number] = model
+    def _try(self, family: Family, trials: Sequence[Trial], metric: str) -> tuple[dict, dict]:
+        """Fit a group of trials, and measure each on the fold that it left out, all in one job.
+
+        Returns those scores by fold and settings, and the models that were fitted on all rows by settings.
+        """
+        by_fold, refitted, keys = defaultdict(dict), {}, []
+        for (training, settings), model in zip(trials, family.fit_together(trials), strict=True):
+            if training is self.all_rows:
+                refitted[tuple(settings.values())] = model
+            else:
+                fold = self.without_fold.index(training)
+                by_fold[fold][len(keys)] = model
+                keys.append((fold, *settings.values()))
         rows = self.source.rows
         scored = [score_each(rows.where(rows[PART] == fold), models, [LABEL]) for fold, models in by_fold.items()]
-        results = classification_metrics(stack(scored), ["model_id"])
-        return [result for _, result in sorted(results.select("model_id", metric).collect())]
+        results = classification_metrics(stack(scored), ["model_id"]).collect() if scored else []
+        return {keys[row.model_id]: row[metric] for row in results}, refitted

@@ -63,9 +63,7 @@ def file_report(blocks: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame
     return files.join(per_file, "file_id", "left").fillna(0, per_file.columns[1:])
 
 
-def ingest_paths(
-    paths: Mapping[str, str], warehouse: Warehouse, skip_bad_sources: bool = False, multi_line: bool = True
-) -> DataFrame:
+def ingest_paths(paths: Mapping[str, str], warehouse: Warehouse, skip_bad_sources: bool = False) -> DataFrame:
     """Replace each source's table with the scrubbed records at its path, which ends in .csv or .xlsx.
 
     This suits a few large extracts. A source that cannot be read fails the job; with `skip_bad_sources`
@@ -77,7 +75,7 @@ def ingest_paths(
         with temporary_folder(spark, "ingest") as folder:
             try:
                 # Reading all of it first keeps a source that breaks halfway from emptying its table.
-                records = stage(scrub_text(_read_source(spark, source, path, multi_line)), folder)
+                records = stage(scrub_text(_read_source(spark, source, path)), folder)
             except (ValueError, PySparkException, Py4JJavaError) as error:
                 if not skip_bad_sources:
                     raise
@@ -90,11 +88,11 @@ def ingest_paths(
     return warehouse.replace(REPORT_TABLE, summary_table(spark, outcomes, columns))
 
 
-def _read_source(spark: SparkSession, source: str, path: str, multi_line: bool) -> DataFrame:
+def _read_source(spark: SparkSession, source: str, path: str) -> DataFrame:
     if source not in SOURCE_SCHEMAS:
         raise ValueError(f"{source!r} is not one of the sources {', '.join(SOURCE_SCHEMAS)}")
     if path.endswith(".csv"):
-        return read_csv(spark, path, SOURCE_SCHEMAS[source], multi_line)
+        return read_csv(spark, path, SOURCE_SCHEMAS[source])
     if path.endswith(".xlsx"):
         return read_workbooks(spark, path, SOURCE_SCHEMAS[source])
     raise ValueError(f"{path} ends in neither .csv nor .xlsx")

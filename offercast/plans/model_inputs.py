@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from offercast.functions.conditions import any_of
 from offercast.operators.cleaning import conform_features
 from offercast.operators.imputation import FillValues, fill_gaps, fill_values
+from offercast.plans.feature_tables import History, training_table
 from offercast.schemas import LABEL, OFFER_FEATURES, ROW_IDS, FeatureSpec, require_columns
+from offercast.sources.folders import staged
 
 # The category under which training files a row that has none.
 MISSING_CATEGORY = "None"
@@ -37,9 +39,13 @@ def learn_fills(table: DataFrame, spec: FeatureSpec = OFFER_FEATURES) -> FillVal
     return fills
 
 
-def filled_batch(
-    table: DataFrame, fills: FillValues | None = None, spec: FeatureSpec = OFFER_FEATURES
-) -> DataFrame:
+def training_fills(spine: DataFrame, history: History, spec: FeatureSpec = OFFER_FEATURES) -> FillValues:
+    """Fill values from all rows of the training table, whatever their label."""
+    with staged(training_table(spine, history).select(*spec.features)) as table:
+        return learn_fills(table, spec)
+
+
+def filled_batch(table: DataFrame, fills: FillValues | None = None, spec: FeatureSpec = OFFER_FEATURES) -> DataFrame:
     """The ids and complete features of a scoring table.
 
     Without `fills` they come from the batch itself, so a row's score depends on the rows around it.

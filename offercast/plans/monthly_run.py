@@ -37,7 +37,6 @@ class RunConfig:
         run_id: Starting again with the same id and configuration skips the finished steps. Without an id,
             every start does all steps.
         skip_bad_sources: With a path for each source: go on with the old table if a source is unreadable.
-        multi_line_csv: With a path for each source: whether cells may hold line breaks.
     """
 
     sources: str | Mapping[str, str]
@@ -50,7 +49,6 @@ class RunConfig:
     percent: int = 100
     run_id: str | None = None
     skip_bad_sources: bool = False
-    multi_line_csv: bool = True
 
     def __post_init__(self) -> None:
         require_percent(self.percent)
@@ -117,7 +115,7 @@ class MonthlyRun:
         if isinstance(config.sources, str):
             report = ingest_deliveries(self.spark.read.parquet(config.sources), self.tables)
         else:
-            report = ingest_paths(config.sources, self.tables, config.skip_bad_sources, config.multi_line_csv)
+            report = ingest_paths(config.sources, self.tables, config.skip_bad_sources)
         log.info("inputs by status: %s", dict(report.groupBy("status").count().collect()))
 
     def _build_profiles(self) -> None:

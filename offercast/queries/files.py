@@ -16,10 +16,11 @@ from offercast.sources.warehouse import Warehouse
 _SNAPSHOTS = "customer_snapshots"
 
 
-def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the delivered files into the five source tables, and report what became of each file."""
     files = Portfolio(spark, data_dir)["landing_files"]
-    return ingest_deliveries(files, Warehouse.fresh(spark)).drop("reason")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return ingest_deliveries(files, warehouse).drop("reason")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

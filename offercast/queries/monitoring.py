@@ -11,11 +11,12 @@ from offercast.session import concurrently
 from offercast.sources.warehouse import Warehouse
 
 
-def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the sources' columns, copy their faulty rows to a quarantine table and count their faults."""
     data = Portfolio(spark, data_dir)
     quality.check_schemas(data)
-    Warehouse.fresh(spark).replace("quarantine", quality.faulty_rows(data))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    warehouse.replace("quarantine", quality.faulty_rows(data))
     return quality.fault_counts(data)
 
 

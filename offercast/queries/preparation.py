@@ -22,9 +22,9 @@ from offercast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_frame(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The training rows that a model can use, typed and repaired. The others are counted and reported."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = warehouse or Warehouse.fresh(spark)
     table = warehouse.replace("training_table", Portfolio(spark, data_dir).training_table())
     report = warehouse.replace("rows_set_aside", model_inputs.set_aside_report(table))
     log.info("rows set aside, by column: %s", dict(report.select("column_name", "rows_set_aside").collect()))

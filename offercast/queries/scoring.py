@@ -1,7 +1,5 @@
 """Scoring the batch and publishing the predictions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.ml.families import LOGISTIC
@@ -10,7 +8,7 @@ from offercast.ml.registry import ChampionStore
 from offercast.ml.selection import MAX_FEATURES, select_columns
 from offercast.plans import publishing
 from offercast.plans.feature_reports import unseen_categories
-from offercast.plans.model_inputs import learn_fills
+from offercast.plans.model_inputs import training_fills
 from offercast.plans.scoring import SCORED_COLUMNS, backfill_scores, compare_with_incumbent, predict
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import OFFER_FEATURES
@@ -19,15 +17,16 @@ from offercast.sources.folders import new_folder, stage
 from offercast.sources.warehouse import Warehouse
 
 
-def impute_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_and_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fill the scoring table's gaps from the batch, apply the model in service and store the predictions."""
-    return Warehouse.fresh(spark).replace("predictions", _predictions(spark, data_dir))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return warehouse.replace("predictions", _predictions(spark, data_dir))
 
 
 def score_with_training_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the batch with fill values from the training table, so that no score depends on its batch."""
     data = Portfolio(spark, data_dir)
-    fills = learn_fills(stage(data.training_table().select(*OFFER_FEATURES.features)))
+    fills = training_fills(data["train_spine"], data.history)
     return predict(data.scoring_table(), data.incumbent(), fills).select(*SCORED_COLUMNS)
 
 
@@ -61,14 +60,18 @@ def backfill_monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_scores(data["train_spine"], data.history, data.incumbent(), new_folder(spark, "scores"))
 
 
-def publish_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_submission(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each scored obligation's id and label as a table and as CSV; returns the CSV read back."""
-    return _publish(spark, data_dir, "submission", publishing.submission)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    rows = publishing.submission(impute_and_score(spark, data_dir, warehouse))
+    return publishing.publish(rows, "submission", warehouse, warehouse.location("exports"))
 
 
-def publish_result(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_result(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the ids and labels with their five-place probabilities; returns the CSV read back."""
-    return _publish(spark, data_dir, "result", publishing.result)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    rows = publishing.result(impute_and_score(spark, data_dir, warehouse))
+    return publishing.publish(rows, "result", warehouse, warehouse.location("exports"))
 
 
 def customer_offer_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +89,5 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(*concurrently(spark, [lambda: stage(data.scoring_table()), data.incumbent]))
 
 
-def _publish(spark: SparkSession, data_dir: str, name: str, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    warehouse = Warehouse.fresh(spark)
-    predictions = warehouse.replace("predictions", _predictions(spark, data_dir))
-    return publishing.publish(shape(predictions), name, warehouse, new_folder(spark, "exports"))
-
-
 def _fit_logistic(frame: DataFrame) -> Model:
     return LOGISTIC.fit(select_columns(frame, OFFER_FEATURES), k=MAX_FEATURES)

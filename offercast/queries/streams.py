@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from offercast.functions.dates import month_start
 from offercast.ml.families import LOGISTIC
 from offercast.operators.combining import cut_at_random, cut_in_order
-from offercast.plans.feature_tables import training_table
-from offercast.plans.model_inputs import learn_fills
+from offercast.plans.model_inputs import training_fills
 from offercast.plans.scoring import SCORED_COLUMNS
 from offercast.plans.training import TrainingConfig
 from offercast.queries.portfolio import Portfolio
-from offercast.schemas import OFFER_FEATURES
-from offercast.sources.folders import new_folder, stage
+from offercast.sources.folders import new_folder
 from offercast.streaming.ingest import FileIngest
 from offercast.streaming.job import MICRO_BATCH
 from offercast.streaming.metrics import MonthlyMetrics
@@ -88,5 +86,5 @@ def stream_retrain_and_promote(spark: SparkSession, data_dir: str, deliveries: i
 def _scorer(data: Portfolio) -> SpineScorer:
     """A scorer that starts with the saved incumbent, and fills gaps from the training table."""
     history = data.history.for_reuse()
-    fills = learn_fills(stage(training_table(data["train_spine"], history).select(*OFFER_FEATURES.features)))
+    fills = training_fills(data["train_spine"], history)
     return SpineScorer(new_folder(data.spark, "scorer"), history, fills, data.champion_store(data.incumbent()))

@@ -31,31 +31,35 @@ def latest_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_profiles(Portfolio(spark, data_dir)["customer_snapshots"])
 
 
-def training_payment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_payment_lag(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each labelled obligation that has a payment in the month before, with that payment."""
     data = Portfolio(spark, data_dir)
     spine = data["train_spine"].select(*PUBLISHED_KEY, LABEL, "period")
-    return Warehouse.fresh(spark).replace("training_payments", payment_lag(spine, data["payments"], "inner"))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return warehouse.replace("training_payments", payment_lag(spine, data["payments"], "inner"))
 
 
-def scoring_payment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_payment_lag(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each obligation to be scored with its payment of the month before, if it has one."""
     data = Portfolio(spark, data_dir)
     spine = data["score_spine"].select(*PUBLISHED_KEY, "period")
-    return Warehouse.fresh(spark).replace("scoring_payments", payment_lag(spine, data["payments"], "left"))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return warehouse.replace("scoring_payments", payment_lag(spine, data["payments"], "left"))
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each outcome with the previous month's payment and scores and the customer's newest profile."""
-    return Warehouse.fresh(spark).replace("training_table", Portfolio(spark, data_dir).training_table())
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return warehouse.replace("training_table", Portfolio(spark, data_dir).training_table())
 
 
-def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the same features for the obligations to be scored, keeping those that lack history."""
-    return Warehouse.fresh(spark).replace("scoring_table", Portfolio(spark, data_dir).scoring_table())
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return warehouse.replace("scoring_table", Portfolio(spark, data_dir).scoring_table())
 
 
-def point_in_time_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_training_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The training table with each customer's profile as it was known before the month of the outcome.
 
     Unlike `training_table`, it cannot leak later knowledge into a model. Outcomes that precede the customer's
@@ -64,7 +68,8 @@ def point_in_time_training_table(spark: SparkSession, data_dir: str) -> DataFram
     data = Portfolio(spark, data_dir)
     profiles = profiles_known_in_time(data["customer_snapshots"], data["train_spine"])
     history = History(data["payments"], data["obligation_scores"], profiles)
-    return Warehouse.fresh(spark).replace("training_table", feature_tables.training_table(data["train_spine"], history))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return warehouse.replace("training_table", feature_tables.training_table(data["train_spine"], history))
 
 
 def merge_customer_snapshots(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:

@@ -16,6 +16,7 @@ from offercast.plans.training import TrainingConfig
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import LABEL, OFFER_FEATURES
 from offercast.sizing import summary_table
+from offercast.sources.folders import stage, staged, temporary_folder
 from offercast.sources.warehouse import Warehouse
 
 # Corners of the full grids, for a search that takes minutes. Pass `FOREST`, `TREE` or `BOOSTED` instead to
@@ -28,7 +29,8 @@ QUICK_FAMILIES = (LOGISTIC, QUICK_FOREST, QUICK_TREE, QUICK_BOOSTED)
 
 def train_logistic(spark: SparkSession, data_dir: str, k: int = MAX_FEATURES) -> DataFrame:
     """The weights of the regularized logistic model on the `k` best columns of all labelled rows."""
-    model = LOGISTIC.fit(select_columns(Portfolio(spark, data_dir).stored_model_frame(), OFFER_FEATURES, k), k=k)
+    with staged(Portfolio(spark, data_dir).model_frame()) as frame:
+        model = LOGISTIC.fit(select_columns(frame, OFFER_FEATURES, k), k=k)
     terms = [(column.name, weight) for column, weight in zip(model.columns, model.weights, strict=True)]
     return summary_table(spark, [("intercept", model.intercept), *terms], "term string, weight double")
 
@@ -91,12 +93,12 @@ def train_and_promote(
 def retrain_against_incumbent(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Let a tuned logistic model face the model in service, repeatedly; only a better one replaces it."""
     data = Portfolio(spark, data_dir)
-    frame, store = data.stored_model_frame(), data.champion_store(data.incumbent())
-    outcomes = []
-    for run_no in range(1, runs + 1):
-        contest = training.train_and_promote(frame, store, TrainingConfig([LOGISTIC]))
-        scores = contest.incumbent_score("weighted_f1"), contest.challenger_score("weighted_f1")
-        outcomes.append((run_no, contest.total_rows, *scores, contest.winner is not None))
+    store, outcomes = data.champion_store(data.incumbent()), []
+    with staged(data.model_frame()) as frame:
+        for run_no in range(1, runs + 1):
+            contest = training.train_and_promote(frame, store, TrainingConfig([LOGISTIC]))
+            scores = contest.incumbent_score("weighted_f1"), contest.challenger_score("weighted_f1")
+            outcomes.append((run_no, contest.total_rows, *scores, contest.winner is not None))
     columns = "run_no int, total_rows bigint, incumbent_f1 double, challenger_f1 double, promoted boolean"
     return summary_table(spark, outcomes, columns)
 
@@ -120,5 +122,7 @@ def _score_both_sides(spark: SparkSession, data_dir: str, family: Family, **sett
 
 
 def _tune(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
-    search = CrossValidation(Portfolio(spark, data_dir).stored_model_frame(), OFFER_FEATURES).tune(family)
+    with temporary_folder(spark, "tuning") as folder:
+        frame = stage(Portfolio(spark, data_dir).model_frame(), folder)
+        search = CrossValidation(frame, OFFER_FEATURES, scratch=folder).tune(family)
     return search.report(spark).withColumnsRenamed({"fold_scores": "fold_accuracies", "mean_score": "mean_accuracy"})

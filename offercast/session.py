@@ -30,20 +30,30 @@ SMALL_INPUT_BYTES = Setting("spark.offercast.smallInputBytes", 4 << 20)
 # Rows of one key that a task may be given; a key with more is split over several tasks.
 ROWS_PER_KEY = Setting("spark.offercast.rowsPerKey", 100_000)
 # Independent Spark jobs, such as the fits of different folds, that run at the same time.
-CONCURRENT_JOBS = Setting("spark.offercast.concurrentJobs", 10)
+CONCURRENT_JOBS = Setting("spark.offercast.concurrentJobs", 12)
+
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split skewed partitions even between two joins that share a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run builds hundreds of similar plans. These three cut the fixed cost of each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without `master`, the one given to `spark-submit` is used."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    builder = SparkSession.builder.appName("offercast").config(map=defaults | (options or {}))
+    builder = SparkSession.builder.appName("offercast").config(map=_SESSION_DEFAULTS | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side and return their results in order.
 

@@ -17,14 +17,15 @@ _EXPORT_DIALECT = _DIALECT | {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files that share one header, with missing-value tokens as nulls.
 
-    Columns are matched to `schema` by name; without one, their types are inferred from all cells.
-    Turn `multi_line` off if no cell has a line break: Spark can then split one file over many tasks.
+    Columns are matched to `schema` by name; without one, their types are inferred from all cells. Spark can
+    split a file over many tasks only if no cell has a line break, so a first pass looks for one.
     """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     text = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
     schema = schema or _infer_schema(text)
     require_columns(text, schema.names)

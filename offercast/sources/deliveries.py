@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from offercast.functions.cells import INFERRED_TYPES, is_missing, narrowest_type, parse_cell
 from offercast.session import send_with_tasks
-from offercast.sizing import use_all_cores
+from offercast.sizing import spread_over_cores
 from offercast.sources.decoding import decode_files
 
 send_with_tasks(decode_files)
@@ -46,7 +46,7 @@ def decode(files: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     block_schema = StructType.fromDDL(_BLOCK_COLUMNS)
     required = {source: schema.names for source, schema in schemas.items()}
     task = partial(decode_files, required=required, schema=to_arrow_schema(block_schema))
-    files = use_all_cores(files.select("file_id", "source_table", "file_name", "file_bytes"), ["file_id"])
+    files = spread_over_cores(files.select("file_id", "source_table", "file_name", "file_bytes"), ["file_id"])
     blocks = files.mapInArrow(task, block_schema)
     return blocks.withColumn("columns", F.map_from_arrays("names", "cells")).drop("names", "cells")
 

@@ -8,18 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from offercast.session import on_one_machine
 from offercast.sources.folders import list_names
 
 MICRO_BATCH = "micro_batch"
 
-# State never expires in these jobs, so it is kept on disk rather than on the executors' heaps.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its tables in `folder`, and resumes from there when started again.
@@ -42,7 +35,7 @@ class StreamingJob(ABC):
             .foreachBatch(self.store)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        with _defaults(self.spark, _state_options(self.spark)):
             return writer.start()
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -78,6 +71,19 @@ class BatchTable:
         return f"{self.folder}/{MICRO_BATCH}={batch_id}"
 
 
+def _state_options(spark: SparkSession) -> dict[str, str]:
+    """State never expires in these jobs, so it is kept on disk rather than on the executors' heaps."""
+    store = "spark.sql.streaming.stateStore"
+    options = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if on_one_machine(spark):
+        # Spark never merges partitions of state, and every one of them opens stores of its own.
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return options
+
+
 @contextmanager
 def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set the options that the session leaves open, for just as long as a query takes to copy them."""

@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -48,16 +48,26 @@ def warehouse(spark) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Make a few rows take the paths of large data: no automatic broadcasts, and hot keys are split."""
-    options = {SMALL_INPUT_BYTES.key: "0", ROWS_PER_KEY.key: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    yield
-    for key in options:
+def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that sets Spark options until the end of the test."""
+    changed = set()
+
+    def set_options(options: dict[str, str]) -> None:
+        changed.update(options)
+        for key, value in options.items():
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Make a few rows take the paths of large data: no automatic broadcasts, and hot keys are split."""
+    configure({SMALL_INPUT_BYTES.key: "0", ROWS_PER_KEY.key: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request) -> None:
     """Run a test on the paths of both small and large data."""

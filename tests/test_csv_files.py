@@ -18,13 +18,21 @@ def test_types_are_inferred_after_missing_tokens_are_dropped(spark, tmp_path):
     assert_same_rows(rows, [(1, None, 'a,"b"\nc'), (2, 3.0, None)])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_schema_picks_columns_by_name(spark, tmp_path, multi_line):
-    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfnote,extra,id\r\nx\\,1,7.0\r\ny\r\n")
-    rows = read_csv(spark, f"{tmp_path}/a.csv", StructType.fromDDL("id int, note string"), multi_line)
+@pytest.mark.parametrize("extra", [b"1", b'"two\nlines"'])
+def test_a_schema_picks_columns_by_name(spark, tmp_path, extra):
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfnote,extra,id\r\nx\\," + extra + b",7.0\r\ny\r\n")
+    rows = read_csv(spark, f"{tmp_path}/a.csv", StructType.fromDDL("id int, note string"))
     assert_same_rows(rows, [(7, "x\\"), (None, "y")])
     with pytest.raises(ValueError, match="absent: amount"):
-        read_csv(spark, f"{tmp_path}/a.csv", StructType.fromDDL("id int, amount double"), multi_line)
+        read_csv(spark, f"{tmp_path}/a.csv", StructType.fromDDL("id int, amount double"))
+
+
+def test_a_file_without_line_breaks_in_cells_is_split_over_tasks(spark, tmp_path, configure):
+    (tmp_path / "a.csv").write_text("id,note\n" + '1,"a,""b"""\n' * 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    rows = read_csv(spark, f"{tmp_path}/a.csv")
+    assert rows.rdd.getNumPartitions() > 2
+    assert_same_rows(rows, [(1, 'a,"b"')] * 1000)
 
 
 def test_every_short_mix_of_special_characters_survives_an_export(spark, tmp_path):

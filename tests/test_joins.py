@@ -1,5 +1,6 @@
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from offercast.operators.panel import latest_per_key
 from offercast.operators.skew import find_hot_keys, salted_join
 from offercast.plans.feature_tables import History, scoring_table, training_table
 from offercast.queries.portfolio import Portfolio
-from tests.comparing import assert_same_rows
+from offercast.session import SMALL_INPUT_BYTES
+from tests.comparing import assert_same_rows, assert_same_table, expected
 from tests.samples import source, table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -44,17 +46,14 @@ def test_a_salted_join_equals_the_plain_one(as_if_large, how):
 
 
 @pytest.mark.parametrize("crowded_side", ["left", "right"])
-def test_exact_copies_of_a_hot_key_reach_several_tasks(spark, as_if_large, crowded_side):
+def test_exact_copies_of_a_hot_key_reach_several_tasks(spark, as_if_large, configure, crowded_side):
     crowd = spark.range(0, 3000, numPartitions=60).select((F.col("id") % 3 * F.col("id")).alias("key"))
     partners = spark.range(6000).select(F.col("id").alias("key"), F.lit("x").alias("value"))
     left, right = (crowd, partners) if crowded_side == "left" else (partners, crowd)
     joined = salted_join(left, right, ["key"], "left", find_hot_keys(left, ["key"]), find_hot_keys(right, ["key"]))
 
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        tasks = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    tasks = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0]
     assert len(tasks) == 1000
     assert max(map(tasks.count, set(tasks))) < 400
 
@@ -93,12 +92,17 @@ def test_large_histories_are_pruned_at_the_scan(spark, data_dir, as_if_large, ca
     assert "loaded_at" not in plan
 
 
-def test_the_feature_table_is_one_plan_of_equi_joins_in_the_jvm(spark, data_dir, capsys):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = plan_of(Portfolio(spark, data_dir).training_table(), capsys)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_a_small_spine_filters_large_history_before_the_shuffle(spark, data_dir, configure, capsys):
+    spine_bytes = Path(data_dir, "score_spine.parquet").stat().st_size
+    configure({SMALL_INPUT_BYTES.key: str(2 * spine_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = Portfolio(spark, data_dir).scoring_table()
+    assert plan_of(batch, capsys).count("BroadcastHashJoin LeftSemi") == 3
+    assert_same_table(batch, expected("scoring_table", data_dir))
+
+
+def test_the_feature_table_is_one_plan_of_equi_joins_in_the_jvm(spark, data_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(Portfolio(spark, data_dir).training_table(), capsys)
     # One shuffle for each of the four inputs, and one from the customer to the obligation month.
     assert plan.count(") Exchange") == 5
     assert not any(operator in plan for operator in ("Python", "Cartesian", "NestedLoop"))

@@ -81,12 +81,9 @@ def test_every_labelled_row_gets_one_of_five_folds(spark, data_dir):
     assert_balanced([row[1:] for row in folds], 5)
 
 
-def test_rows_are_numbered_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = number_rows(spark.range(999, -1, -1), ["id"], "number").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_rows_are_numbered_across_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = number_rows(spark.range(999, -1, -1), ["id"], "number")
     assert_same_rows(numbered, [(number, number + 1) for number in range(1000)])
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from offercast.queries.scoring import publish_submission
 from offercast.sizing import collect_summary
 from offercast.sources.folders import CHECKPOINT_SETTING, new_folder, staged
 from offercast.sources.tables import PartitionedTable, VersionedTable
@@ -46,6 +47,12 @@ def test_files_that_the_catalog_forgot_are_read_and_replaced(spark, warehouse):
     assert warehouse.replace("numbers", spark.range(2)).count() == 2
 
 
+def test_publishing_twice_leaves_the_rows_of_publishing_once(spark, awkward_dir, warehouse):
+    once = publish_submission(spark, awkward_dir, warehouse).collect()
+    assert_same_rows(publish_submission(spark, awkward_dir, warehouse), once)
+    assert_same_rows(warehouse.read("submission"), once)
+
+
 def test_a_name_cannot_lead_out_of_the_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="table name"):
         warehouse.replace("../other", spark.range(1))
