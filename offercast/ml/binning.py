@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from offercast.functions.literals import literal_array
 from offercast.ml.encoding import EncodedColumn
 from offercast.schemas import LABEL
-from offercast.session import once
-from offercast.sizing import spread_over_cores
 from offercast.sources.folders import stage
 
 BINS = 32
 
 _QUANTILE_ACCURACY = 2_000
-# Each task of a forest sends statistics for every open node, which outweighs the work on fewer rows.
-_MIN_ROWS_PER_TASK = 8_000
+# A bootstrap sample draws up to this many rows one by one; beyond it, equal rows are drawn in bundles.
+MAX_DRAWS = 1_000_000
+# Each task of a forest sends statistics for every open node, which outweighs the work on fewer draws.
+_MIN_DRAWS_PER_TASK = 8_000
 
 
 class BinnedRows:
-    """The bins of one training set, which all its tree fits share, whichever of the `columns` they use.
+    """One training set as counts of equal binned rows, which all its tree fits share.
+
+    No tree can tell such rows apart, so a fit on the counts equals a fit on the rows. The rows are read twice,
+    here; the bins limit the number of counts, so the hundreds of passes of a fit stop growing with the data.
 
     `cuts` holds each column's upper bin ends. Bins count from 1, because MLlib only estimates how many rows
     have a 0, and misses them when a few heavily weighted rows dominate its sample.
@@ -32,37 +35,45 @@ class BinnedRows:
     def __init__(self, rows: DataFrame, columns: Sequence[EncodedColumn], scratch: str | None = None):
         self._row_count, *quantiles = rows.agg(F.count("*"), *map(_quantiles, columns)).first()
         self.cuts = {column: sorted(set(cuts)) for column, cuts in zip(columns, quantiles, strict=True)}
-        self._names = {column: f"bin{number}" for number, column in enumerate(columns)}
         self._scratch = scratch
 
-        values = {f"{name}_value": column.unscaled() for column, name in self._names.items()}
+        names = self._names(columns)
+        values = {f"{name}_value": column.unscaled() for name, column in zip(names, columns, strict=True)}
         # A value equal to a cut belongs to the bin below it.
         splits = [[-math.inf, *np.nextafter(cuts, math.inf).tolist(), math.inf] for cuts in self.cuts.values()]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=list(self._names.values()))
-        bins = [(F.col(name) + 1).cast("int").alias(name) for name in self._names.values()]
-        self._rows = bucketizer.transform(rows.withColumns(values)).select(LABEL, *bins)
-        self._cells = once(lambda: self._merge(self._rows.withColumn("weight", F.lit(1)), columns))
-
-    def separate(self, columns: Sequence[EncodedColumn]) -> DataFrame:
-        """The `features` and label of every row by itself, as a bootstrap sample must draw them."""
-        rows = self._rows.select(LABEL, *map(self._names.get, columns))
-        tasks = math.ceil(self._row_count / _MIN_ROWS_PER_TASK)
-        return self._with_vector(spread_over_cores(rows, rows.columns, tasks), columns)
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=names)
+        bins = [(F.col(name) + 1).cast("int").alias(name) for name in names]
+        counts = bucketizer.transform(rows.withColumns(values)).groupBy(LABEL, *bins).agg(F.count("*").alias("weight"))
+        self._counts = stage(counts, scratch)
 
     def merged(self, columns: Sequence[EncodedColumn]) -> DataFrame:
-        """Rows that no tree on `columns` can tell apart, merged into one with their number as its `weight`.
-
-        The bins limit how many remain, so the hundreds of passes of a fit stop growing with the data.
-        """
-        cells = self._cells() if len(columns) == len(self._names) else self._merge(self._cells(), columns)
-        return self._with_vector(cells, columns)
-
-    def _merge(self, weighted: DataFrame, columns: Sequence[EncodedColumn]) -> DataFrame:
-        cells = weighted.groupBy(LABEL, *map(self._names.get, columns)).agg(F.sum("weight").alias("weight"))
-        return stage(cells, self._scratch)
+        """Each combination of label and `features` once, with its number of rows as its `weight`."""
+        return self._with_vector(self._counts_of(columns), columns)
+
+    def bundled(self, columns: Sequence[EncodedColumn], max_draws: int = MAX_DRAWS) -> DataFrame:
+        """What a bootstrap sample draws from: single rows, or bundles of equal rows that hold all of them."""
+        size = math.ceil(self._row_count / max_draws)
+        counts = self._counts_of(columns)
+        remaining = F.explode(F.sequence("weight", F.lit(1), F.lit(-size)))
+        bundles = counts.withColumn("weight", remaining).withColumn("weight", F.least("weight", F.lit(size)))
+
+        useful_tasks = math.ceil(self._row_count / size / _MIN_DRAWS_PER_TASK)
+        cores = counts.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(useful_tasks, cores), counts.rdd.getNumPartitions())
+        # The draws follow the order of the rows, which must be the same when a lost task runs again.
+        return self._with_vector(bundles.repartition(tasks).sortWithinPartitions(*bundles.columns), columns)
+
+    def _counts_of(self, columns: Sequence[EncodedColumn]) -> DataFrame:
+        if len(columns) == len(self.cuts):
+            return self._counts
+        coarser = self._counts.groupBy(LABEL, *self._names(columns)).agg(F.sum("weight").alias("weight"))
+        return stage(coarser, self._scratch)
 
     def _with_vector(self, rows: DataFrame, columns: Sequence[EncodedColumn]) -> DataFrame:
-        return VectorAssembler(inputCols=list(map(self._names.get, columns)), outputCol="features").transform(rows)
+        return VectorAssembler(inputCols=self._names(columns), outputCol="features").transform(rows)
+
+    def _names(self, columns: Sequence[EncodedColumn]) -> list[str]:
+        return [f"bin{list(self.cuts).index(column)}" for column in columns]
 
 
 def _quantiles(column: EncodedColumn) -> Column:

@@ -42,7 +42,7 @@ def grow_tree(training: TrainingSet, k: int, max_depth: int) -> GrownTrees:
     """One Gini tree on the `k` best columns, whose leaves hold their rows' share of label 1."""
     if not (columns := training.columns(k)):
         return _single_leaf("tree", training.labels[1] / training.labels.total())
-    estimator = _gini_trees(max_depth, numTrees=1, bootstrap=False, featureSubsetStrategy="all", weightCol="weight")
+    estimator = _gini_trees(max_depth, numTrees=1, bootstrap=False, featureSubsetStrategy="all")
     return GrownTrees("tree", _read_nodes(estimator.fit(training.binned().merged(columns)), training, columns))
 
 
@@ -51,7 +51,7 @@ def grow_forest(training: TrainingSet, k: int, max_depth: int, trees: int) -> Gr
     if not (columns := training.columns(k)):
         return _single_leaf("forest", training.labels[1] / training.labels.total())
     estimator = _gini_trees(max_depth, numTrees=trees, featureSubsetStrategy="sqrt", cacheNodeIds=True)
-    return GrownTrees("forest", _read_nodes(estimator.fit(training.binned().separate(columns)), training, columns))
+    return GrownTrees("forest", _read_nodes(estimator.fit(training.binned().bundled(columns)), training, columns))
 
 
 def grow_boosted(
@@ -96,7 +96,7 @@ def _gini_trees(max_depth: int, **settings) -> RandomForestRegressor:
 
     MLlib's classification trees would merge sibling leaves that predict one class, losing their shares.
     """
-    return RandomForestRegressor(maxDepth=max_depth, maxBins=BINS, seed=SEED, **settings)
+    return RandomForestRegressor(maxDepth=max_depth, maxBins=BINS, weightCol="weight", seed=SEED, **settings)
 
 
 def _single_leaf(family: str, value: float) -> GrownTrees:

@@ -102,7 +102,7 @@ class SpineJoin:
 
     def _asked_for(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A small spine, such as a stream's batch, sends its keys to a large table, which then shuffles few rows."""
-        if self.spine.isStreaming or is_small(other) or not is_small(self.spine):
+        if is_small(other) or not is_small(self.spine):
             return other
         return other.join(F.broadcast(self.spine.select(*keys).distinct()), list(keys), "left_semi")
 

@@ -28,7 +28,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     They are estimated from a sample. That only steers how rows are spread: a join gives the same
     result whichever keys are found.
     """
-    if df.isStreaming or is_small(df):
+    if is_small(df):
         return {}
     rows_per_key = ROWS_PER_KEY.get(df.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / rows_per_key)

@@ -96,13 +96,19 @@ def scoring_table(spine: DataFrame, history: History) -> DataFrame:
 
 
 def payment_lag(spine: DataFrame, payments: DataFrame, how: str) -> DataFrame:
-    """The spine with only its payments of the month before. An inner join also takes two streams."""
+    """The spine with only its payments of the month before."""
     dated = prepare_spine(spine, "period")
-    months = None if dated.isStreaming or is_small(payments) else lag_months(dated)
-    joined = SpineJoin(dated, how).with_panel(_payment_panel(payments, months), OBLIGATION_KEY)
+    months = None if is_small(payments) else lag_months(dated)
+    joined = SpineJoin(dated, how).with_panel(payment_panel(payments, months), OBLIGATION_KEY)
     return joined.rows.select(panel_key(), *spine.columns, "payment_month", *PAYMENT_COLUMNS)
 
 
+def payment_panel(payments: DataFrame, months: list[date] | None = None) -> DataFrame:
+    """The prepared payments. Their own `payment_month` stays null in the rows that a left join leaves unmatched."""
+    panel = prepare_panel(payments, OBLIGATION_KEY, "cutoff", PAYMENT_COLUMNS, months)
+    return panel.withColumn("payment_month", F.col(LAG_MONTH))
+
+
 def panel_key() -> Column:
     """`customer_id#obligation_id#yyyy-MM-dd`, with the month of the history. Joins use the typed columns."""
     return composite_key("customer_id", "obligation_id", LAG_MONTH).alias("panel_key")
@@ -116,13 +122,8 @@ def _feature_table(spine: DataFrame, history: History, how: str) -> DataFrame:
     joined = (
         SpineJoin(dated, how)
         .with_dimension(history.profiles.select(*profile_keys, *PROFILE_COLUMNS), profile_keys)
-        .with_panel(_payment_panel(history.payments, months), OBLIGATION_KEY)
+        .with_panel(payment_panel(history.payments, months), OBLIGATION_KEY)
         .with_panel(prepare_panel(history.scores, OBLIGATION_KEY, "cutoff", SCORE_COLUMNS, months), OBLIGATION_KEY)
     )
     features = [*PAYMENT_COLUMNS, *PROFILE_COLUMNS, *SCORE_COLUMNS]
     return joined.rows.select(panel_key(), *spine.columns, "payment_month", *features)
-
-
-def _payment_panel(payments: DataFrame, months: list[date] | None) -> DataFrame:
-    panel = prepare_panel(payments, OBLIGATION_KEY, "cutoff", PAYMENT_COLUMNS, months)
-    return panel.withColumn("payment_month", F.col(LAG_MONTH))

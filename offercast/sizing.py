@@ -1,6 +1,5 @@
 """Decisions that depend on the size of data, and the checks on whatever is collected or broadcast."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -20,17 +19,6 @@ def is_small(df: DataFrame) -> bool:
     return int(estimate) < SMALL_INPUT_BYTES.get(df.sparkSession)
 
 
-def spread_over_cores(df: DataFrame, order: Sequence[str], max_tasks: float = math.inf) -> DataFrame:
-    """Deal few but costly rows out to all cores, or to `max_tasks`. A large input is never shuffled.
-
-    The rows are sorted so that a retried task sees them in the same order.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or (max_tasks >= cores and df.rdd.getNumPartitions() >= cores):
-        return df
-    return df.repartition(min(cores, max_tasks)).sortWithinPartitions(*order)
-
-
 def collect_summary(df: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Collect an aggregate that is meant to be small; fail instead of truncating it if it is not."""
     rows = df.take(limit + 1)

@@ -11,6 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, islice, zip_longest
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow as pa
 RECORDS_PER_BLOCK = 2_000
 _BYTES_PER_BATCH = 8 << 20
 _LONGEST_CELL = 2**31 - 1
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
+_LONGEST_COLUMN_NAME = 3
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-F]{2})_")
 _DAMAGE = (
     ValueError,
@@ -71,14 +72,17 @@ def csv_records(content: bytes) -> Iterator[Record]:
 def workbook_records(content: bytes) -> Iterator[Record]:
     """The rows that have any cell in the first sheet, by tab order, of an XLSX workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
+        if damaged := package.testzip():
+            raise ValueError(f"the part {damaged} is damaged")
         sheet, strings = _first_sheet(package)
         for row in _elements(package, sheet, "row"):
-            cells, column = {}, -1
-            for cell in _children(row, "c"):
-                column = _column_number(cell.get("r")) if "r" in cell.attrib else column + 1
-                cells[column] = _cell_text(cell, strings)
+            cells, column, namespace = {}, -1, _namespace(row)
+            for cell in row.findall(f"{namespace}c"):
+                address = cell.get("r")
+                column = _column_number(address.rstrip(digits)) if address else column + 1
+                cells[column] = _cell_text(cell, namespace, strings)
             if cells:
-                yield [cells.get(column) for column in range(max(cells) + 1)]
+                yield list(map(cells.get, range(max(cells) + 1)))
 
 
 READERS = {".csv": csv_records, ".xlsx": workbook_records}
@@ -152,33 +156,35 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """The elements of that name, in any namespace, one at a time so that a large sheet is never held whole."""
+    in_a_namespace = f"}}{name}"
     with package.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
+            if element.tag.endswith(in_a_namespace) or element.tag == name:
                 yield element
                 element.clear()
 
 
-def _children(element: ElementTree.Element, name: str) -> list[ElementTree.Element]:
-    return [child for child in element if child.tag.rpartition("}")[2] == name]
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
 
 
-def _column_number(address: str) -> int:
-    match = _CELL_ADDRESS.fullmatch(address)
-    if not match:
-        raise ValueError(f"{address!r} is no cell address")
+def _column_number(letters: str) -> int:
+    """0 for column A, 26 for AA."""
+    if len(letters) > _LONGEST_COLUMN_NAME:
+        raise ValueError(f"{letters!r} is no column of a sheet")
     number = 0
-    for letter in match[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in letters:
+        number = number * 26 + ascii_uppercase.index(letter) + 1
     return number - 1
 
 
-def _cell_text(cell: ElementTree.Element, strings: dict[int, str]) -> str | None:
+def _cell_text(cell: ElementTree.Element, namespace: str, strings: dict[int, str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(map(_rich_text, _children(cell, "is")))
-    value = next((child.text for child in _children(cell, "v")), None)
-    if value is None or kind == "e":
+        return "".join(map(_rich_text, cell.findall(f"{namespace}is")))
+    value = cell.findtext(f"{namespace}v")
+    if not value or kind == "e":
         return None
     if kind == "s":
         return strings[int(value)]
@@ -186,5 +192,6 @@ def _cell_text(cell: ElementTree.Element, strings: dict[int, str]) -> str | None
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    text = "".join(piece.text or "" for run in (item, *_children(item, "r")) for piece in _children(run, "t"))
+    namespace = _namespace(item)
+    text = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from offercast.functions.cells import INFERRED_TYPES, is_missing, narrowest_type, parse_cell
 from offercast.session import send_with_tasks
-from offercast.sizing import spread_over_cores
 from offercast.sources.decoding import decode_files
 
 send_with_tasks(decode_files)
@@ -46,7 +45,7 @@ def decode(files: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     block_schema = StructType.fromDDL(_BLOCK_COLUMNS)
     required = {source: schema.names for source, schema in schemas.items()}
     task = partial(decode_files, required=required, schema=to_arrow_schema(block_schema))
-    files = spread_over_cores(files.select("file_id", "source_table", "file_name", "file_bytes"), ["file_id"])
+    files = _spread_over_cores(files.select("file_id", "source_table", "file_name", "file_bytes"))
     blocks = files.mapInArrow(task, block_schema)
     return blocks.withColumn("columns", F.map_from_arrays("names", "cells")).drop("names", "cells")
 
@@ -80,3 +79,9 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
         F.get(F.lit(list(INFERRED_TYPES)), F.max(narrowest_type(F.col("cell")))).alias("inferred_type"),
         F.count_if(is_missing(F.col("cell"))).alias("missing_cells"),
     )
+
+
+def _spread_over_cores(files: DataFrame) -> DataFrame:
+    """Shuffle the files only if their scan would leave cores idle, which a large one never does."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from offercast.session import on_one_machine
 from offercast.sources.folders import list_names
@@ -54,18 +55,21 @@ class BatchTable:
 
     spark: SparkSession
     folder: str
+    partition_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(self._location(batch_id), mode="overwrite")
+        rows.write.parquet(self._location(batch_id), mode="overwrite", partitionBy=list(self.partition_by))
 
     def read_batch(self, batch_id: int) -> DataFrame | None:
         """The rows of one batch, or None unless it was written to the end."""
         location = self._location(batch_id)
         return self.spark.read.parquet(location) if "_SUCCESS" in list_names(self.spark, location) else None
 
-    def read(self) -> DataFrame:
-        """All rows, each with the number of its `micro_batch`."""
-        return self.spark.read.parquet(self.folder)
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All rows, each with its `micro_batch`. Give the schema of a partitioned table, which may have no files."""
+        if schema is None:
+            return self.spark.read.parquet(self.folder)
+        return self.spark.read.schema(StructType([*schema]).add(MICRO_BATCH, "integer")).parquet(self.folder)
 
     def _location(self, batch_id: int) -> str:
         return f"{self.folder}/{MICRO_BATCH}={batch_id}"

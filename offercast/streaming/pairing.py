@@ -1,24 +1,54 @@
 """Pairing outcomes with the payments of the month before, whichever arrives first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offercast.plans.feature_tables import payment_lag
-from offercast.schemas import LABEL, PUBLISHED_KEY
-from offercast.streaming.job import BatchTable, StreamingJob
+from offercast.operators.combining import stack, stack_named
+from offercast.operators.panel import LAG_MONTH, SpineJoin, lag_months, prepare_spine
+from offercast.plans.feature_tables import panel_key, payment_panel
+from offercast.schemas import LABEL, OBLIGATION_KEY, PAYMENT_COLUMNS, PUBLISHED_KEY
+from offercast.sizing import is_small
+from offercast.streaming.job import MICRO_BATCH, BatchTable, StreamingJob
+
+_KEY = [*OBLIGATION_KEY, LAG_MONTH]
+_VALUES = {"outcome": ["origin_obligation_id", LABEL, "period"], "payment": ["payment_month", *PAYMENT_COLUMNS]}
 
 
 class PaymentPairing(StreamingJob):
     """Takes a stream of outcomes and one of payments. Appends to `pairs` once both sides have arrived.
 
-    A payment can be restated any number of months late, so there is no watermark: it would lose pairs.
+    A payment can be restated any number of months late, so no row can ever be forgotten. Spark's join of two
+    streams would keep that whole history in its state store, row by row. Here it is kept as Parquet by month,
+    and each batch is joined to the months that it names.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.pairs = BatchTable(spark, f"{folder}/pairs")
+        self._arrived = BatchTable(spark, f"{folder}/arrived", partition_by=("side", LAG_MONTH))
 
     def transform(self, outcomes: DataFrame, payments: DataFrame) -> DataFrame:
-        return payment_lag(outcomes.select(*PUBLISHED_KEY, LABEL, "period"), payments, "inner")
+        sides = {"outcome": prepare_spine(outcomes, "period"), "payment": payment_panel(payments)}
+        rows = stack_named({side: rows.select(*_KEY, *_VALUES[side]) for side, rows in sides.items()}, "side")
+        return rows.dropna(subset=_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.write(batch, batch_id)
+        self._arrived.write(batch, batch_id)
+        arrived, number = self._arrived.read(batch.schema), F.col(MICRO_BATCH)
+
+        def rows(side: str, when: Column) -> DataFrame:
+            return arrived.where((F.col("side") == side) & when).select(*_KEY, *_VALUES[side])
+
+        # A pair belongs to the batch that brought the later of its two rows.
+        pairs = [
+            _pair(rows("outcome", number == batch_id), rows("payment", number <= batch_id)),
+            _pair(rows("payment", number == batch_id), rows("outcome", number < batch_id)),
+        ]
+        columns = [panel_key(), *PUBLISHED_KEY, LABEL, "period", *_VALUES["payment"]]
+        self.pairs.write(stack(pairs).select(*columns), batch_id)
+
+
+def _pair(new: DataFrame, waiting: DataFrame) -> DataFrame:
+    if not is_small(waiting):
+        waiting = waiting.where(F.col(LAG_MONTH).isin(lag_months(new)))
+    return SpineJoin(new, "inner").with_panel(waiting, OBLIGATION_KEY).rows
