@@ -1,5 +1,6 @@
 """Months, represented by their first day."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,13 +16,8 @@ def month_start(compact: Column) -> Column:
     Null if the number is negative or shorter than six digits, or if MM is no month.
     """
     # Spark copies this expression into each filter on the month, and the JVM does not compile very long
-    # methods, so it is kept short. The usual length, yyyyMMdd, is read without making text of it.
-    number = compact.try_cast("long")
-    year_month = (
-        F.when(number.between(10**7, 10**8 - 1), _hundreds(number))
-        .when(number >= 10**5, F.substring(number.cast("string"), 1, 6).cast("long"))
-        .cast("int")
-    )
+    # methods, so it is kept short.
+    year_month = _first_six_digits(compact)
     month = F.get(literal_array(range(1, 13), "int"), year_month % 100 - 1)
     return F.make_date(_hundreds(year_month), month, F.lit(1))
 
@@ -35,15 +31,34 @@ def shift_month(month: Column, months: int) -> Column:
     return F.add_months(month, months)
 
 
+def lies_in(compact: Column, months: Iterable[date]) -> Column:
+    """Whether a compact date has one of the months. It builds no date, which makes it a cheap filter."""
+    return _first_six_digits(compact).isin([_year_month(month) for month in months])
+
+
 def may_lie_between(compact: Column, first: date, last: date) -> Column:
     """A cheap test that every compact date of the months `first` to `last` passes, as do all very long ones.
 
     It compares the stored number itself, so Parquet statistics can skip the other months.
     """
-    low, high = first.year * 100 + first.month, last.year * 100 + last.month
+    low, high = _year_month(first), _year_month(last)
     ranges = (compact.between(low * scale, (high + 1) * scale - 1) for scale in (1, 10, 100))
     return any_of(ranges) | (compact >= 10**8)
 
 
+def _year_month(month: date) -> int:
+    return month.year * 100 + month.month
+
+
+def _first_six_digits(compact: Column) -> Column:
+    """The usual length, yyyyMMdd, is read without making text of it."""
+    number = compact.try_cast("long")
+    return (
+        F.when(number.between(10**7, 10**8 - 1), _hundreds(number))
+        .when(number >= 10**5, F.substring(number.cast("string"), 1, 6).cast("long"))
+        .cast("int")
+    )
+
+
 def _hundreds(number: Column) -> Column:
     return F.call_function("div", number, F.lit(100))

@@ -57,7 +57,7 @@ def fill_within_groups(df: DataFrame, spec: FeatureSpec, by: Sequence[str]) -> D
 
     fills = [fill(name, "median") for name in spec.numeric] + [fill(name, "mode") for name in spec.categorical]
     per_group = _fill_rows(df, spec, by).groupBy(*by).agg(F.struct(*fills).alias("_fills"))
-    rows = attach_summary(df, pin_summary(per_group, "groups to fill"), by)
+    rows = attach_summary(df, pin_summary(per_group), by)
     filled = rows.withColumns({name: F.coalesce(name, F.col("_fills")[name]) for name in spec.features})
     return filled.drop("_fills")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from offercast.functions.literals import literal_array
 from offercast.functions.numbers import finite
 from offercast.session import ROWS_PER_KEY
-from offercast.sizing import attach_summary, collect_summary, is_small, summary_table
+from offercast.sizing import attach_summary, is_small, pin_summary
 
 # A pass cuts the range into slices with equally many values. The sketch errs by less than one slice,
 # so the slices that hold the middle, and one more on each side, are sure to contain the median.
@@ -50,10 +50,9 @@ def _clamp_to_middle(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     limit = ROWS_PER_KEY.get(values.sparkSession)
     bounded = values.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
     while True:
-        narrowed = _narrow(bounded, keys)
-        ranges = collect_summary(narrowed, "groups to take medians of")
-        bounded = attach_summary(values, summary_table(values.sparkSession, ranges, narrowed.schema), keys)
-        if all(row["_inside"] * _MOST_SLICES_KEPT / _SLICES <= limit for row in ranges):
+        ranges = pin_summary(_narrow(bounded, keys))
+        bounded = attach_summary(values, ranges, keys)
+        if ranges.where(F.col("_inside") * _MOST_SLICES_KEPT / _SLICES > limit).isEmpty():
             return bounded.select(*keys, F.least(F.greatest("value", "_low"), "_high").alias("value"))
 
 

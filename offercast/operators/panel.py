@@ -5,17 +5,20 @@ which they meet in `lag_month`.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from typing import Self
+from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from offercast.functions.dates import may_lie_between, month_start, shift_month
+from offercast.functions.dates import lies_in, may_lie_between, month_start, shift_month
 from offercast.operators.cleaning import null_non_finite
 from offercast.operators.combining import stack
-from offercast.operators.skew import HotKeys, find_hot_keys, salted_join
+from offercast.operators.skew import find_hot_keys, salted_join
+from offercast.session import concurrently
 from offercast.sizing import collect_summary, is_small
 
 LAG_MONTH = "lag_month"
@@ -45,8 +48,9 @@ def prepare_panel(
     """
     if months and isinstance(panel.schema[cutoff].dataType, IntegralType):
         panel = panel.where(may_lie_between(F.col(cutoff), min(months), max(months)))
-    dated = null_non_finite(panel.select(*keys, month_start(F.col(cutoff)).alias(LAG_MONTH), *values))
-    return dated if months is None else dated.where(F.col(LAG_MONTH).isin(list(months)))
+    if months is not None:
+        panel = panel.where(lies_in(F.col(cutoff), months))
+    return null_non_finite(panel.select(*keys, month_start(F.col(cutoff)).alias(LAG_MONTH), *values))
 
 
 def newest(values: Sequence[str], order: Sequence[str]) -> Column:
@@ -79,35 +83,47 @@ def latest_as_of(versions: DataFrame, spine: DataFrame, keys: Sequence[str], ord
     return carried.where(F.col("_asked") & F.col("_version").isNotNull()).select(*month_keys, "_version.*")
 
 
-class SpineJoin:
-    """A chain of inner or left joins from one prepared spine; `rows` is the result so far.
+class _Partner(NamedTuple):
+    rows: DataFrame
+    keys: tuple[str, ...]
+    may_repeat: bool
 
-    Null keys match nothing, and repeated keys multiply. Hot keys are looked for in the inputs, never in
-    the joined rows, so no join runs twice.
-    """
 
-    def __init__(self, spine: DataFrame, how: str):
-        self.spine, self.how, self.rows = spine, how, spine
-        self._hot: dict[tuple[str, ...], HotKeys] = {}
+@dataclass(frozen=True)
+class SpineJoin:
+    """A chain of inner or left joins from one prepared spine. Null keys match nothing; repeated keys multiply."""
+
+    spine: DataFrame
+    how: str
+    partners: tuple[_Partner, ...] = ()
 
     def with_dimension(self, dimension: DataFrame, keys: Sequence[str]) -> Self:
         """Attach a table that has one row per key, such as the result of `latest_per_key`."""
-        return self._join(self._asked_for(dimension, keys), tuple(keys), {})
+        return self._with(dimension, tuple(keys), may_repeat=False)
 
     def with_panel(self, panel: DataFrame, keys: Sequence[str]) -> Self:
         """Attach a prepared panel's rows of exactly the lag month; an older month is no fallback."""
-        month_keys = (*keys, LAG_MONTH)
-        panel = self._asked_for(panel, month_keys)
-        return self._join(panel, month_keys, find_hot_keys(panel, month_keys))
-
-    def _asked_for(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A small spine, such as a stream's batch, sends its keys to a large table, which then shuffles few rows."""
-        if is_small(other) or not is_small(self.spine):
-            return other
-        return other.join(F.broadcast(self.spine.select(*keys).distinct()), list(keys), "left_semi")
-
-    def _join(self, other: DataFrame, keys: tuple[str, ...], hot_in_other: HotKeys) -> Self:
-        hot = self._hot[keys] if keys in self._hot else find_hot_keys(self.spine, keys)
-        self.rows = salted_join(self.rows, other, keys, self.how, hot, hot_in_other)
-        self._hot[keys] = {**hot, **hot_in_other}
-        return self
+        return self._with(panel, (*keys, LAG_MONTH), may_repeat=True)
+
+    def rows(self) -> DataFrame:
+        """The joined rows. Hot keys are looked for in all inputs at once, so no join has to run twice."""
+        searches = {}
+        for place, (partner, keys, may_repeat) in enumerate(self.partners):
+            searches["spine", keys] = partial(find_hot_keys, self.spine, keys)
+            if may_repeat:
+                searches["partner", place] = partial(find_hot_keys, partner, keys)
+        hot = dict(zip(searches, concurrently(self.spine.sparkSession, searches.values()), strict=True))
+
+        joined = self.spine
+        for place, (partner, keys, _) in enumerate(self.partners):
+            hot_in_partner = hot.get(("partner", place), {})
+            joined = salted_join(joined, partner, keys, self.how, hot["spine", keys], hot_in_partner)
+            # The partner's repeats now crowd the joined rows too.
+            hot["spine", keys] |= hot_in_partner
+        return joined
+
+    def _with(self, other: DataFrame, keys: tuple[str, ...], may_repeat: bool) -> Self:
+        if is_small(self.spine) and not is_small(other):
+            # A small spine, such as a stream's batch, sends its keys to a large table, which then shuffles few rows.
+            other = other.join(F.broadcast(self.spine.select(*keys).distinct()), list(keys), "left_semi")
+        return replace(self, partners=(*self.partners, _Partner(other, keys, may_repeat)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offercast.functions.conditions import all_of, count_of
 from offercast.functions.keys import hash_bucket
 from offercast.operators.numbering import number_in_pieces
-from offercast.operators.skew import find_hot_keys, piece_count, salt
+from offercast.operators.skew import find_hot_keys, split_hot_keys
 
 SEED = 42
 HOLDOUT_SHARE = 0.2
@@ -19,6 +19,7 @@ FOLDS = 5
 
 _HOLDOUT_BUCKETS = 1_000_000
 _MAX_RANGE_BITS = 17
+_MAX_CROWDED_ROWS = 32
 
 
 def require_percent(percent: int) -> None:
@@ -63,9 +64,10 @@ def stratified_folds(df: DataFrame, label: str, folds: int = FOLDS, seed: int =
     hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), *df.columns))
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = {"_range": F.shiftright("_hash", 64 - min(partitions.bit_length() + 2, _MAX_RANGE_BITS))}
-    if hot := find_hot_keys(hashed, ["_hash"]):
+    if hot := find_hot_keys(hashed, ["_hash"], _MAX_CROWDED_ROWS):
         # Very many copies of one row get pieces of their own, at their place in the order.
         edges = (edge for (value,) in hot for edge in (F.col("_hash") >= value, F.col("_hash") > value))
-        pieces |= {"_side": count_of(edges), "_salt": salt(hashed, piece_count(["_hash"], hot))}
+        hashed = split_hot_keys(hashed, ["_hash"], hot, "_salt")
+        pieces |= {"_side": count_of(edges), "_salt": F.col("_salt")}
     dealt = number_in_pieces(hashed.withColumns(pieces), [label, *pieces], ["_hash", *df.columns], "_place")
     return dealt.select(*df.columns, ((F.col("_place") - 1) % folds).cast("int").alias("fold"))

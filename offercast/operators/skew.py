@@ -7,22 +7,22 @@ of a join that reuses the partitioning of an aggregate. Salting the hottest keys
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offercast.functions.conditions import all_of
 from offercast.session import ROWS_PER_KEY
-from offercast.sizing import is_small
+from offercast.sizing import attach_summary, is_small, summary_table
 
 # The values of a key, and the number of pieces into which its rows are split.
 HotKeys = Mapping[tuple, int]
 
-_MAX_HOT_KEYS = 32
+# A key that is not among this many most frequent ones holds less than a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
 _MAX_PIECES = 16_384
 _SAMPLED_ROWS_PER_PIECE = 100
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], at_most: int = _MAX_HOT_KEYS) -> HotKeys:
     """The most frequent keys among those with more rows than one task should take.
 
     They are estimated from a sample. That only steers how rows are spread: a join gives the same
@@ -34,25 +34,18 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / rows_per_key)
     per_piece = rows_per_key * fraction
     counts = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hottest = counts.where(F.col("_rows") > per_piece).orderBy(F.desc("_rows")).take(_MAX_HOT_KEYS)
+    hottest = counts.where(F.col("_rows") > per_piece).orderBy(F.desc("_rows")).take(at_most)
     return {tuple(key): min(math.ceil(rows / per_piece), _MAX_PIECES) for *key, rows in hottest}
 
 
-def piece_count(keys: Sequence[str], hot: HotKeys) -> Column:
-    """The number of pieces for the row's key: 1 unless it is hot."""
-    cases = [
-        F.when(all_of(F.col(name).eqNullSafe(value) for name, value in zip(keys, key, strict=True)), pieces)
-        for key, pieces in hot.items()
-    ]
-    return F.coalesce(*cases, F.lit(1))
+def split_hot_keys(df: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
+    """Add the piece of its key, from 0, into which each row falls. It is 0 for a key that is not hot.
 
-
-def salt(df: DataFrame, pieces: Column) -> Column:
-    """A number below `pieces` that a retried task computes again for the same row.
-
-    The partition number takes part so that exact copies of a row are spread as well.
+    A retried task computes the same piece again. The partition number takes part so that exact copies of a
+    row are spread as well.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), pieces).cast("int")
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.col("_pieces")).cast("int")
+    return _with_piece_counts(df, keys, hot).withColumn(name, piece).drop("_pieces")
 
 
 def salted_join(
@@ -67,23 +60,26 @@ def salted_join(
     hot_right = {key: pieces for key, pieces in hot_right.items() if None not in key}
     salts = []
     if hot_left:
-        left, right = _split_and_copy(left, right, piece_count(keys, hot_left), "_left_salt")
+        left = split_hot_keys(left, keys, hot_left, "_left_salt")
+        right = _copy_to_pieces(right, keys, hot_left, "_left_salt").drop("_pieces")
         salts.append("_left_salt")
     if not hot_right:
         return left.join(right, [*keys, *salts], how).drop(*salts)
 
-    pieces = piece_count(keys, hot_right)
-    right, left = _split_and_copy(right, left, pieces, "_right_salt")
+    right = split_hot_keys(right, keys, hot_right, "_right_salt")
+    left = _copy_to_pieces(left, keys, hot_right, "_right_salt")
     salts.append("_right_salt")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
     # A copy that met an empty piece is not an unmatched row: its key has partners in another piece.
-    return joined.where(F.col("_matched").isNotNull() | (pieces == 1)).drop("_matched", *salts)
+    return joined.where(F.col("_matched").isNotNull() | (F.col("_pieces") == 1)).drop("_matched", "_pieces", *salts)
+
+
+def _copy_to_pieces(df: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    return _with_piece_counts(df, keys, hot).withColumn(name, every_piece)
 
 
-def _split_and_copy(
-    crowded: DataFrame, partners: DataFrame, pieces: Column, name: str
-) -> tuple[DataFrame, DataFrame]:
-    return (
-        crowded.withColumn(name, salt(crowded, pieces)),
-        partners.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+def _with_piece_counts(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    schema = df.select(*keys, F.lit(1).alias("_pieces")).schema
+    counts = summary_table(df.sparkSession, [(*key, pieces) for key, pieces in hot.items()], schema)
+    return attach_summary(df, counts, keys).fillna(1, "_pieces")

@@ -100,7 +100,7 @@ def payment_lag(spine: DataFrame, payments: DataFrame, how: str) -> DataFrame:
     dated = prepare_spine(spine, "period")
     months = None if is_small(payments) else lag_months(dated)
     joined = SpineJoin(dated, how).with_panel(payment_panel(payments, months), OBLIGATION_KEY)
-    return joined.rows.select(panel_key(), *spine.columns, "payment_month", *PAYMENT_COLUMNS)
+    return joined.rows().select(panel_key(), *spine.columns, "payment_month", *PAYMENT_COLUMNS)
 
 
 def payment_panel(payments: DataFrame, months: list[date] | None = None) -> DataFrame:
@@ -126,4 +126,4 @@ def _feature_table(spine: DataFrame, history: History, how: str) -> DataFrame:
         .with_panel(prepare_panel(history.scores, OBLIGATION_KEY, "cutoff", SCORE_COLUMNS, months), OBLIGATION_KEY)
     )
     features = [*PAYMENT_COLUMNS, *PROFILE_COLUMNS, *SCORE_COLUMNS]
-    return joined.rows.select(panel_key(), *spine.columns, "payment_month", *features)
+    return joined.rows().select(panel_key(), *spine.columns, "payment_month", *features)

@@ -8,32 +8,27 @@ from pyspark.sql import functions as F
 
 from offercast.functions.dates import month_start, shift_month
 from offercast.operators.combining import stack
-from offercast.operators.panel import LAG_MONTH, SpineJoin, lag_months, latest_per_key, prepare_panel
+from offercast.operators.panel import LAG_MONTH, SpineJoin, lag_months, prepare_panel
 from offercast.plans.feature_tables import History, latest_profiles, training_table
 from offercast.schemas import OBLIGATION_KEY, SNAPSHOT_ORDER
-from offercast.sources.folders import stage, staged, temporary_folder
-from offercast.sources.tables import PartitionedTable, VersionedTable
+from offercast.sources.folders import stage, temporary_folder
+from offercast.sources.tables import KeyedTable, PartitionedTable
 
 _PANEL_KEY = [*OBLIGATION_KEY, LAG_MONTH]
 
 
-def merge_snapshots(profiles: VersionedTable, delivery: DataFrame) -> None:
-    """Upsert a delivery of snapshots into the table of newest profiles.
+def merge_snapshots(profiles: KeyedTable, delivery: DataFrame) -> None:
+    """Upsert a delivery of snapshots into the table of newest profiles by `customer_id`.
 
-    A profile yields only to a newer snapshot, so late and replayed deliveries change nothing. Only the
-    delivery's own customers are ranked.
+    A profile yields only to a newer snapshot, so late and replayed deliveries change nothing. Of the stored
+    profiles, only their dates are read.
     """
     changes, stored = latest_profiles(delivery), profiles.read()
-    if stored is None:
-        profiles.replace(changes)
-        return
-    rivals = stored.join(changes.select("customer_id"), "customer_id", "left_semi")
-    # On a full tie the stored row wins, which makes a replayed snapshot no change.
-    contenders = stack([changes.withColumn("_stored", F.lit(False)), rivals.withColumn("_stored", F.lit(True))])
-    winners = latest_per_key(contenders, ["customer_id"], [*SNAPSHOT_ORDER, "_stored"])
-    with staged(winners.where(~F.col("_stored")).drop("_stored")) as newer:
-        if not newer.isEmpty():
-            profiles.upsert(newer, ["customer_id"])
+    if stored is not None:
+        version = F.struct(*SNAPSHOT_ORDER)
+        compared = changes.join(stored.select("customer_id", version.alias("_stored")), "customer_id", "left")
+        changes = compared.where(F.col("_stored").isNull() | (version > F.col("_stored"))).drop("_stored")
+    profiles.upsert(changes)
 
 
 def split_by_arrival(history: History, since: datetime) -> tuple[History, History]:
@@ -74,7 +69,7 @@ class RefreshableTrainingTable:
         with temporary_folder(self.table.spark, "refresh") as folder:
             touched = stage(stack(panels).dropna().distinct(), folder)
             dated = self.spine.withColumn(LAG_MONTH, shift_month(month_start(F.col("period")), -1))
-            affected = SpineJoin(dated, "inner").with_dimension(touched, _PANEL_KEY).rows
+            affected = SpineJoin(dated, "inner").with_dimension(touched, _PANEL_KEY).rows()
             rebuilt = training_table(stage(affected, folder), history)
             rebuilt = stage(rebuilt.withColumn("refreshed", F.lit(True)), folder)
 
@@ -83,5 +78,5 @@ class RefreshableTrainingTable:
             marked = SpineJoin(stored.withColumn(LAG_MONTH, F.col("payment_month")), "left").with_dimension(
                 touched.withColumn("_touched", F.lit(True)), _PANEL_KEY
             )
-            untouched = marked.rows.where(F.col("_touched").isNull()).select(*rebuilt.columns)
+            untouched = marked.rows().where(F.col("_touched").isNull()).select(*rebuilt.columns)
             return self.table.replace_partitions(stack([untouched, rebuilt]))

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offercast.functions.conditions import count_of
@@ -12,15 +12,18 @@ from offercast.functions.numbers import predicted_label
 from offercast.ml.logistic import fit_logistic
 from offercast.ml.models import Model, score, score_each
 from offercast.ml.selection import MAX_FEATURES, PART, LabelledRows
-from offercast.operators.imputation import SKETCH_ACCURACY
+from offercast.operators.imputation import SKETCH_ACCURACY, FillValues
 from offercast.operators.metrics import METRICS, classification_metrics, confusion_counts, with_metrics
 from offercast.operators.panel import SpineJoin, prepare_panel, prepare_spine
 from offercast.plans.training import evaluate_models
-from offercast.schemas import LABEL, OBLIGATION_KEY, UPSTREAM_PROBABILITIES, FeatureSpec
+from offercast.schemas import LABEL, OBLIGATION_KEY, SOURCE_SCHEMAS, UPSTREAM_PROBABILITIES, FeatureSpec
 
 DECILES = tuple(range(10, 100, 10))
 
 _MIN_TRAINING_ROWS = 3
+_PUBLISHED_STEPS = 100_000
+# A hair above one half, so that noise in the last digit of a probability does not decide its step.
+_ROUND_UP_FROM = 0.500001
 
 
 def evaluation_report(frame: DataFrame, models: Mapping[int, Model]) -> DataFrame:
@@ -67,11 +70,64 @@ def threshold_curve(frame: DataFrame, model: Model, percents: Sequence[int] = ra
     return with_metrics(decided.groupBy("threshold_percent").agg(offered, *confusion_counts(F.col("count"))))
 
 
+def discrimination(frame: DataFrame, models: Mapping[int, Model]) -> DataFrame:
+    """How well each model ranks takers above the others, whatever the threshold; null with only one label.
+
+    `auc` is the chance that a taker outranks a non-taker, ties counting half, and `gini` is twice that minus 1.
+    `ks` is the widest gap between the two labels' cumulative shares. Probabilities count to the five places
+    that are published, so only one count per such step is sorted, however many rows there are.
+    """
+    step = F.floor(F.col("probability") * _PUBLISHED_STEPS + _ROUND_UP_FROM).alias("step")
+    steps = (
+        score_each(frame, models, [LABEL])
+        .groupBy("model_id", step)
+        .agg(F.count_if(F.col(LABEL) == 0).alias("zeros"), F.count_if(F.col(LABEL) == 1).alias("ones"))
+    )
+    model = Window.partitionBy("model_id")
+    shares = {}
+    for label in ("zeros", "ones"):
+        total = F.sum(label).over(model)
+        shares[f"{label}_here"] = F.try_divide(label, total)
+        shares[f"{label}_so_far"] = F.try_divide(F.sum(label).over(model.orderBy("step")), total)
+    auc = F.sum(F.col("ones_here") * (F.col("zeros_so_far") - F.col("zeros_here") / 2))
+    return (
+        steps.withColumns(shares)
+        .groupBy("model_id")
+        .agg(
+            F.sum(F.col("zeros") + F.col("ones")).alias("row_count"),
+            auc.alias("auc"),
+            (2 * auc - 1).alias("gini"),
+            F.max(F.abs(F.col("zeros_so_far") - F.col("ones_so_far"))).alias("ks"),
+        )
+    )
+
+
+def missing_source_impact(frame: DataFrame, model: Model, fills: FillValues) -> DataFrame:
+    """The model's results if one source were missing and its features took the `fills`, from one pass.
+
+    `changed_rows` counts the predictions that this turns round. The row without a `missing_source` is that
+    of the complete features.
+    """
+    supplier = {name: source for source, schema in SOURCE_SCHEMAS.items() for name in schema.names if name in fills}
+    cases = F.explode(F.lit([None, *sorted(set(supplier.values()))]))
+    rows = frame.withColumn("_complete", predicted_label(model.probability())).withColumn("missing_source", cases)
+    filled = {
+        name: F.when(F.col("missing_source") == source, fills[name]).otherwise(F.col(name))
+        for name, source in supplier.items()
+    }
+    extra = [
+        F.sum("prediction").alias("offered_rows"),
+        F.count_if(F.col("prediction") != F.col("_complete")).alias("changed_rows"),
+    ]
+    results = classification_metrics(score(rows.withColumns(filled), model), ["missing_source"], extra)
+    return results.select("missing_source", "row_count", "offered_rows", "changed_rows", *METRICS)
+
+
 def upstream_benchmark(spine: DataFrame, scores: DataFrame) -> DataFrame:
     """The monthly metrics of each supplied probability, used as a classifier on its own."""
     outcomes = prepare_spine(spine.where(F.col(LABEL).isin(0, 1)), "period")
     panel = prepare_panel(scores, OBLIGATION_KEY, "cutoff", UPSTREAM_PROBABILITIES)
-    pairs = SpineJoin(outcomes, "inner").with_panel(panel, OBLIGATION_KEY).rows
+    pairs = SpineJoin(outcomes, "inner").with_panel(panel, OBLIGATION_KEY).rows()
     chances = pairs.unpivot(["period", LABEL], list(UPSTREAM_PROBABILITIES), "score_name", "chance")
     valid = chances.where(F.col("chance").between(0, 1)).withColumn("prediction", predicted_label(F.col("chance")))
     return classification_metrics(valid, ["score_name", "period"]).select(

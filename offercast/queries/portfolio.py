@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offercast.ml.models import Model
 from offercast.ml.registry import ChampionStore, model_in_service, read_models
-from offercast.plans.feature_tables import History, scoring_table, training_table
+from offercast.plans.feature_tables import History, profiles_known_in_time, scoring_table, training_table
 from offercast.plans.model_inputs import filled_batch, model_frame
 from offercast.schemas import SOURCE_SCHEMAS
 from offercast.sources.folders import new_folder, stage
@@ -45,6 +45,10 @@ class Portfolio(Mapping[str, DataFrame]):
     def training_table(self) -> DataFrame:
         return training_table(self["train_spine"], self.history)
 
+    def point_in_time_training_table(self) -> DataFrame:
+        profiles = profiles_known_in_time(self["customer_snapshots"], self["train_spine"])
+        return training_table(self["train_spine"], History(self["payments"], self["obligation_scores"], profiles))
+
     def scoring_table(self) -> DataFrame:
         return scoring_table(self["score_spine"], self.history)
 

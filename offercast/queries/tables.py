@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from offercast.functions.dates import month_from_parts, month_start
 from offercast.operators.combining import cut_in_order
-from offercast.plans import feature_tables
-from offercast.plans.feature_tables import History, latest_profiles, payment_lag, profiles_known_in_time
+from offercast.plans.feature_tables import latest_profiles, payment_lag
 from offercast.plans.incremental import RefreshableTrainingTable, merge_snapshots, split_by_arrival
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import LABEL, PUBLISHED_KEY
 from offercast.sources.folders import new_folder
-from offercast.sources.tables import VersionedTable
+from offercast.sources.tables import KeyedTable
 from offercast.sources.warehouse import Warehouse
 
 
@@ -65,17 +64,14 @@ def point_in_time_training_table(spark: SparkSession, data_dir: str, warehouse:
     Unlike `training_table`, it cannot leak later knowledge into a model. Outcomes that precede the customer's
     first dated snapshot are left out.
     """
-    data = Portfolio(spark, data_dir)
-    profiles = profiles_known_in_time(data["customer_snapshots"], data["train_spine"])
-    history = History(data["payments"], data["obligation_scores"], profiles)
     warehouse = warehouse or Warehouse.fresh(spark)
-    return warehouse.replace("training_table", feature_tables.training_table(data["train_spine"], history))
+    return warehouse.replace("training_table", Portfolio(spark, data_dir).point_in_time_training_table())
 
 
 def merge_customer_snapshots(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Merge the snapshots into a table of newest profiles in order of arrival, then replay the first ones."""
     pieces = cut_in_order(Portfolio(spark, data_dir)["customer_snapshots"], F.col("snapshot_id"), deliveries)
-    profiles = VersionedTable(spark, new_folder(spark, "profiles"))
+    profiles = KeyedTable(spark, new_folder(spark, "profiles"), ["customer_id"])
     for delivery in [*pieces, pieces[0]]:
         merge_snapshots(profiles, delivery)
     return profiles.read()

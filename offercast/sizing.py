@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from offercast.session import SMALL_INPUT_BYTES
+from offercast.session import BROADCAST_ROWS, SMALL_INPUT_BYTES
+from offercast.sources.folders import stage
 
 MAX_SUMMARY_ROWS = 1_000_000
 
@@ -34,14 +35,19 @@ def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def pin_summary(df: DataFrame, what: str) -> DataFrame:
-    """Compute an aggregate once and check its size, after which it is safe to reuse and broadcast."""
-    return summary_table(df.sparkSession, collect_summary(df, what), df.schema)
+def pin_summary(df: DataFrame) -> DataFrame:
+    """Compute an aggregate once, for reuse. It is held in memory if it proves short, and stored if not."""
+    limit = BROADCAST_ROWS.get(df.sparkSession)
+    rows = df.take(limit + 1)
+    return summary_table(df.sparkSession, rows, df.schema) if len(rows) <= limit else stage(df)
 
 
 def attach_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Look up each row's group in a pinned summary, without shuffling the rows. Null is a group too."""
+    """Look up each row's group in a summary. Null is a group too.
+
+    A summary that is held in memory has passed a check of its size, so it is broadcast and the rows stay put.
+    """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    lookup = F.broadcast(summary.withColumnsRenamed(renamed))
+    lookup = (F.broadcast(summary) if summary.isLocal() else summary).withColumnsRenamed(renamed)
     return df.join(lookup, same_group, "left").drop(*renamed.values())

@@ -62,12 +62,16 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def stage(df: DataFrame, within: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write rows that several jobs will read to a new folder, and return the stored copy.
 
-    The folder lies `within` a temporary folder, or else in the shared one. Unlike a cache, the copy survives
-    the loss of executors, and each job reads only its own columns.
+    The folder lies `within` a temporary folder, or else in the shared one until the application ends. Unlike
+    a cache, the copy survives the loss of executors, and each job reads only its own columns.
     """
-    path = f"{within}/{uuid.uuid4().hex}" if within else new_folder(df.sparkSession, "stage")
-    df.write.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = f"{within}/{uuid.uuid4().hex}" if within else new_folder(spark, "stage")
+    df.write.parquet(folder, partitionBy=partition_by)
+    if not within:
+        file_system, path = _resolve(spark, folder)
+        file_system.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager

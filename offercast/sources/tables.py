@@ -2,51 +2,94 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offercast.sources.folders import create_marker, list_names
+from offercast.operators.combining import stack
+from offercast.operators.panel import latest_per_key
+from offercast.sources.folders import create_marker, list_names, staged
 
-_KEPT_VERSIONS = 3
+WRITES_PER_FULL_COPY = 10
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A table with one writer, whose readers only ever see a complete version.
+class _Versions:
+    """Numbered writes by one writer, which take turns in a few folders.
 
-    Versions take turns in a few folders, and one counts only once its marker file exists. A write that
-    stops halfway therefore leaves the previous version in place.
+    A write counts only once its marker file exists, so one that stops halfway changes nothing for readers.
     """
 
     spark: SparkSession
     folder: str
+    _kept_versions: ClassVar[int]
 
     def version(self) -> int:
         """The number of completed writes."""
         names = list_names(self.spark, f"{self.folder}/versions")
         return max((int(name) for name in names if name.isdigit()), default=0)
 
+    def _load(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._location(version))
+
+    def _commit(self, df: DataFrame) -> None:
+        version = self.version() + 1
+        df.write.parquet(self._location(version), mode="overwrite")
+        create_marker(self.spark, f"{self.folder}/versions/{version}")
+
+    def _location(self, version: int) -> str:
+        return f"{self.folder}/rows-{version % self._kept_versions}"
+
+
+@dataclass(frozen=True)
+class VersionedTable(_Versions):
+    """A table that is replaced as a whole, and whose readers only ever see a complete version."""
+
+    _kept_versions = 3
+
     def read(self) -> DataFrame | None:
         """The current rows, or None if nothing was written yet."""
         version = self.version()
-        return self.spark.read.parquet(self._location(version)) if version else None
+        return self._load(version) if version else None
 
     def replace(self, df: DataFrame) -> None:
         """Store the rows, which may be computed from the current ones, as the next version."""
-        version = self.version() + 1
-        df.write.parquet(self._location(version), mode="overwrite")
-        create_marker(self.spark, f"{self.folder}/versions/{version}")
+        self._commit(df)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows, in place of the stored ones that have their keys."""
-        stored = self.read()
-        if stored is not None:
-            changes = changes.unionByName(stored.join(changes.select(*keys), list(keys), "left_anti"))
-        self.replace(changes)
 
-    def _location(self, version: int) -> str:
-        return f"{self.folder}/rows-{version % _KEPT_VERSIONS}"
+@dataclass(frozen=True)
+class KeyedTable(_Versions):
+    """A table with one row per key, for which an upsert writes only the rows that it changes.
+
+    Readers lay those over the last full copy. Once in `WRITES_PER_FULL_COPY` writes, a new copy is made.
+    """
+
+    keys: Sequence[str]
+    _kept_versions = 2 * WRITES_PER_FULL_COPY
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None if nothing was written yet."""
+        if not (version := self.version()):
+            return None
+        copied = version - (version - 1) % WRITES_PER_FULL_COPY
+        if copied == version:
+            return self._load(copied)
+        later = stack(self._load(n).withColumn("_version", F.lit(n)) for n in range(copied + 1, version + 1))
+        return self._overlay(self._load(copied), latest_per_key(later, self.keys, ["_version"]).drop("_version"))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert the rows, at most one per key, in place of the stored ones that have their keys."""
+        if not (version := self.version()):
+            self._commit(changes)
+            return
+        with staged(changes) as rows:
+            if not rows.isEmpty():
+                self._commit(rows if version % WRITES_PER_FULL_COPY else self._overlay(self.read(), rows))
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return changes.unionByName(rows.join(changes.select(*self.keys), list(self.keys), "left_anti"))
 
 
 @dataclass(frozen=True)

@@ -51,4 +51,4 @@ class PaymentPairing(StreamingJob):
 def _pair(new: DataFrame, waiting: DataFrame) -> DataFrame:
     if not is_small(waiting):
         waiting = waiting.where(F.col(LAG_MONTH).isin(lag_months(new)))
-    return SpineJoin(new, "inner").with_panel(waiting, OBLIGATION_KEY).rows
+    return SpineJoin(new, "inner").with_panel(waiting, OBLIGATION_KEY).rows()

@@ -6,22 +6,21 @@ from pyspark.sql import functions as F
 from offercast.operators.panel import newest
 from offercast.plans.feature_tables import as_profiles, tidy_profiles
 from offercast.schemas import SNAPSHOT_ORDER
-from offercast.sources.folders import staged
-from offercast.sources.tables import VersionedTable
+from offercast.sources.tables import KeyedTable
 from offercast.streaming.job import StreamingJob
 
 
 class LatestProfiles(StreamingJob):
     """Takes a stream of snapshots. Keeps `profiles` at one row per customer, with their `rows_seen`.
 
-    The state is that one row, and a batch emits it only for the customers that the batch names.
+    The state is that one row, and a batch writes it only for the customers that the batch names.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.profiles = VersionedTable(spark, f"{folder}/profiles")
+        self.profiles = KeyedTable(spark, f"{folder}/profiles", ["customer_id"])
 
     def transform(self, snapshots: DataFrame) -> DataFrame:
         versions = as_profiles(snapshots)
@@ -31,5 +30,4 @@ class LatestProfiles(StreamingJob):
         return tidy_profiles(customers.select("customer_id", "profile.*", "rows_seen"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as changes:
-            self.profiles.upsert(changes, ["customer_id"])
+        self.profiles.upsert(batch)

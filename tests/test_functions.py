@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from offercast.functions.cells import MISSING_TOKENS, parse_cell
-from offercast.functions.dates import may_lie_between, month_from_parts, month_start, shift_month
+from offercast.functions.dates import lies_in, may_lie_between, month_from_parts, month_start, shift_month
 from offercast.functions.keys import composite_key
 from offercast.functions.literals import literal_array
 from offercast.functions.numbers import finite, predicted_label, probability_decimal
@@ -42,6 +42,11 @@ def test_a_range_of_months_covers_compact_dates_of_any_length():
     assert_maps(lambda c: may_lie_between(c, date(2024, 1, 1), date(9999, 12, 1)), "bigint", {99991231: True})
 
 
+def test_a_compact_date_lies_in_its_own_month_only():
+    cases = {202412: True, 20250299: True, 2025029999999999999: True, 202501: False, 202413: False, 20241: None}
+    assert_maps(lambda c: lies_in(c, [date(2024, 12, 1), date(2025, 2, 1)]), "bigint", cases)
+
+
 def test_month_from_parts_is_null_for_impossible_parts():
     parts = table("year int, month int", [(2023, 7), (1, 1), (2023, 13), (2023, 0), (0, 1), (10000, 1), (None, 1)])
     months = [row[0] for row in parts.select(month_from_parts(F.col("year"), F.col("month"))).collect()]

@@ -11,6 +11,7 @@ from offercast.plans.model_inputs import filled_batch, model_frame, set_aside_re
 from offercast.queries.monitoring import approx_fill_medians
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import OFFER_FEATURES, FeatureSpec
+from offercast.session import BROADCAST_ROWS
 from offercast.sources.folders import stage
 from tests.comparing import assert_same_rows, expected
 from tests.samples import table
@@ -45,7 +46,9 @@ def test_gaps_take_the_interpolated_median_and_the_smallest_mode():
     assert_same_rows(fill_gaps(rows, fills), values + [(2.5, "￮", None)] * 3)
 
 
-def test_each_group_is_filled_from_its_own_rows(any_size):
+@pytest.mark.parametrize("broadcast_rows", ["100", "1"], ids=["few groups", "too many groups to broadcast"])
+def test_each_group_is_filled_from_its_own_rows(any_size, configure, broadcast_rows):
+    configure({BROADCAST_ROWS.key: broadcast_rows})
     known = [(1, 1.0, "a"), (1, 2.0, ""), (1, 9.0, ""), (None, 5.0, "b")]
     rows = table("month int, amount double, word string", known + [(m, None, None) for m in (1, 2, None)])
     filled = fill_within_groups(rows, FeatureSpec(("amount",), ("word",)), ["month"])

@@ -9,7 +9,7 @@ from offercast.plans.feature_tables import History, training_table
 from offercast.plans.incremental import RefreshableTrainingTable, merge_snapshots, split_by_arrival
 from offercast.plans.scoring import backfill_scores
 from offercast.queries.portfolio import Portfolio
-from offercast.sources.tables import VersionedTable
+from offercast.sources.tables import KeyedTable
 from tests.comparing import assert_same_rows
 from tests.samples import source, table
 
@@ -25,7 +25,7 @@ def test_only_a_newer_snapshot_changes_a_profile(spark, tmp_path):
         names = ("snapshot_id", "customer_id", "snapshot_year", "income")
         return source("customer_snapshots", [dict(zip(names, version, strict=True)) for version in versions])
 
-    profiles = VersionedTable(spark, str(tmp_path))
+    profiles = KeyedTable(spark, str(tmp_path), ["customer_id"])
     first = delivery((1, 1, 2024, 10.0), (2, 2, 2024, 20.0), (3, None, 2024, 0.0))
     merge_snapshots(profiles, first)
     merge_snapshots(profiles, delivery((4, 1, 2025, None), (5, 3, None, 30.0)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offercast.operators.panel import latest_per_key
-from offercast.operators.skew import find_hot_keys, salted_join
+from offercast.operators.skew import find_hot_keys, salted_join, split_hot_keys
 from offercast.plans.feature_tables import History, scoring_table, training_table
 from offercast.queries.portfolio import Portfolio
 from offercast.session import SMALL_INPUT_BYTES
@@ -58,6 +58,12 @@ def test_exact_copies_of_a_hot_key_reach_several_tasks(spark, as_if_large, confi
     assert max(map(tasks.count, set(tasks))) < 400
 
 
+def test_hundreds_of_hot_keys_are_all_split(spark, as_if_large):
+    rows = spark.range(12_000).withColumn("key", F.col("id") % 300)
+    split = split_hot_keys(rows, ["key"], find_hot_keys(rows, ["key"]), "piece")
+    assert split.groupBy("key", "piece").count().agg(F.max("count")).first()[0] < 25
+
+
 def test_the_latest_row_is_taken_whole_with_nulls_lowest():
     versions = [(1, 2023, 9, 1, "old"), (1, 2023, 10, 2, None), (1, None, 12, 3, "undated")]
     versions += [(2, None, None, 4, "first"), (2, None, None, 5, "second"), (2, None, None, 5, "second")]

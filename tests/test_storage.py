@@ -1,14 +1,16 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offercast.queries.scoring import publish_submission
-from offercast.sizing import collect_summary
+from offercast.session import BROADCAST_ROWS
+from offercast.sizing import attach_summary, collect_summary, pin_summary
 from offercast.sources.folders import CHECKPOINT_SETTING, new_folder, staged
-from offercast.sources.tables import PartitionedTable, VersionedTable
+from offercast.sources.tables import WRITES_PER_FULL_COPY, KeyedTable, PartitionedTable, VersionedTable
 from tests.comparing import assert_same_rows
 from tests.samples import table
 
@@ -32,6 +34,16 @@ def test_a_summary_that_is_too_large_fails_rather_than_being_cut(spark):
         collect_summary(spark.range(6), "ids", limit=5)
 
 
+@pytest.mark.parametrize(("groups", "broadcast"), [(5, True), (6, False)])
+def test_only_a_short_summary_is_broadcast(spark, as_if_large, configure, capsys, groups, broadcast):
+    configure({BROADCAST_ROWS.key: "5"})
+    rows = attach_summary(spark.range(8), pin_summary(spark.range(groups).withColumn("known", F.lit(True))), ["id"])
+    rows.explain()
+
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+    assert_same_rows(rows, [(number, number < groups or None) for number in range(8)])
+
+
 def test_a_table_is_replaced_under_its_full_name(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", spark.range(2).withColumn("other", F.lit("x")))
@@ -64,14 +76,40 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path))
     assert versions.read() is None
     for number in range(5):
-        versions.upsert(table("key int, value int", [(number % 3, number)]), ["key"])
+        versions.replace(table("value int", [(number,)]))
     with pytest.raises(PySparkException, match="halfway"):
         versions.replace(versions.read().withColumn("value", F.raise_error(F.lit("halfway")).cast("int")))
 
     assert versions.version() == 5
-    assert_same_rows(versions.read(), [(0, 3), (1, 4), (2, 2)])
-    versions.upsert(table("key int, value int", [(2, 9)]), ["key"])
-    assert_same_rows(versions.read(), [(0, 3), (1, 4), (2, 9)])
+    versions.replace(versions.read().withColumn("value", F.col("value") + 1))
+    assert_same_rows(versions.read(), [(5,)])
+
+
+def test_a_failed_upsert_leaves_the_previous_rows(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["key"])
+    assert keyed.read() is None
+    for number in range(5):
+        keyed.upsert(table("key int, value int", [(number % 3, number)]))
+    with pytest.raises(PySparkException, match="halfway"):
+        keyed.upsert(keyed.read().withColumn("value", F.raise_error(F.lit("halfway")).cast("int")))
+
+    assert keyed.version() == 5
+    assert_same_rows(keyed.read(), [(0, 3), (1, 4), (2, 2)])
+    keyed.upsert(table("key int, value int", [(2, 9)]))
+    assert_same_rows(keyed.read(), [(0, 3), (1, 4), (2, 9)])
+
+
+def test_most_upserts_write_only_their_own_rows(spark, tmp_path):
+    keyed, wanted, written = KeyedTable(spark, str(tmp_path), ["key"]), dict.fromkeys(range(50), -1), []
+    keyed.upsert(table("key int, value int", wanted.items()))
+    for number in range(2 * WRITES_PER_FULL_COPY + 2):
+        before = set(tmp_path.rglob("*.parquet"))
+        keyed.upsert(table("key int, value int", [(number % 13, number)]))
+        wanted[number % 13] = number
+        written.append(sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before))
+
+    assert written == ([1] * (WRITES_PER_FULL_COPY - 1) + [50]) * 2 + [1, 1]
+    assert_same_rows(keyed.read(), wanted.items())
 
 
 def test_only_the_partitions_with_new_rows_are_replaced(spark, tmp_path):
