@@ -5,10 +5,11 @@ scaling. It needs nothing from its training data, and a category that it does no
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,7 @@ class TreeModel:
     family: str
     intercept: float
     nodes: pd.DataFrame
+    _sent: dict[SparkContext, Broadcast] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
         require_node_count(len(self.nodes))
@@ -70,7 +72,7 @@ class TreeModel:
         columns = self.columns
         if not columns:
             return F.lit(float(self.nodes["leaf_value"].sum()))
-        trees = SparkSession.active().sparkContext.broadcast(self._arrays())
+        trees = self._broadcast()
 
         @F.pandas_udf("double")
         def sum_leaves(*inputs: pd.Series) -> pd.Series:
@@ -78,6 +80,13 @@ class TreeModel:
 
         return sum_leaves(*(column.unscaled() for column in columns))
 
+    def _broadcast(self) -> Broadcast:
+        """The trees go to the executors once, however many plans or batches of a stream use them."""
+        context = SparkSession.active().sparkContext
+        if context not in self._sent:
+            self._sent[context] = context.broadcast(self._arrays())
+        return self._sent[context]
+
     def _arrays(self) -> TreeArrays:
         splits = self.nodes.dropna(subset="feature")
         inputs = splits.groupby(["feature", "category"], sort=False, dropna=False).ngroup()

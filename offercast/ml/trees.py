@@ -16,6 +16,7 @@ from offercast.ml.encoding import EncodedColumn
 from offercast.ml.models import NODE_FIELDS, TreeModel, require_node_count
 from offercast.ml.selection import TrainingSet
 from offercast.operators.sampling import SEED
+from offercast.session import TREE_NODES
 from offercast.sources.folders import temporary_folder
 
 # MLlib's greatest depth, which stands in for an unlimited one.
@@ -35,14 +36,14 @@ class GrownTrees:
         is_leaf = nodes["feature"].isna() | (nodes["node"] >= 2**max_depth)
         nodes.loc[is_leaf, ["feature", "category", "threshold"]] = None
         nodes.loc[~is_leaf, "leaf_value"] = None
-        return TreeModel(self.family, 0.0, nodes)
+        return TreeModel(self.family, 0.0, nodes[list(NODE_FIELDS)])
 
 
 def grow_tree(training: TrainingSet, k: int, max_depth: int) -> GrownTrees:
     """One Gini tree on the `k` best columns, whose leaves hold their rows' share of label 1."""
     if not (columns := training.columns(k)):
         return _single_leaf("tree", training.labels[1] / training.labels.total())
-    estimator = _gini_trees(max_depth, numTrees=1, bootstrap=False, featureSubsetStrategy="all")
+    estimator = _gini_trees(training, max_depth, 1, bootstrap=False, featureSubsetStrategy="all")
     return GrownTrees("tree", _read_nodes(estimator.fit(training.binned().merged(columns)), training, columns))
 
 
@@ -50,7 +51,7 @@ def grow_forest(training: TrainingSet, k: int, max_depth: int, trees: int) -> Gr
     """Gini trees on bootstrap samples, each split choosing among a random square root of the columns."""
     if not (columns := training.columns(k)):
         return _single_leaf("forest", training.labels[1] / training.labels.total())
-    estimator = _gini_trees(max_depth, numTrees=trees, featureSubsetStrategy="sqrt", cacheNodeIds=True)
+    estimator = _gini_trees(training, max_depth, trees, featureSubsetStrategy="sqrt", cacheNodeIds=True)
     return GrownTrees("forest", _read_nodes(estimator.fit(training.binned().bundled(columns)), training, columns))
 
 
@@ -65,13 +66,14 @@ def grow_boosted(
 ) -> GrownTrees:
     """Gradient-boosted trees on log loss.
 
-    MLlib grows level by level and has no leaf limit. Where the depth would allow more than `max_leaves`,
-    every leaf is made to hold so large a share of the rows that no more of them fit.
+    MLlib grows level by level and has no leaf limit, so each tree is afterwards cut back to the `max_leaves`
+    that splitting the most rewarding leaf first would give. Later trees cannot make up for what is cut off.
+    To keep that little, deep trees get leaves so large that at most twice the limit fit.
     """
     labels, columns = training.labels, training.columns(k)
     rows = labels.total()
-    if max_leaves and 2**max_depth > max_leaves:
-        min_leaf_rows = max(min_leaf_rows, rows // (max_leaves + 1) + 1)
+    if max_leaves and 2**max_depth > 2 * max_leaves:
+        min_leaf_rows = max(min_leaf_rows, math.ceil(rows / (2 * max_leaves)))
     if not columns or rows < 2 * min_leaf_rows:
         return _single_leaf("boosted", math.log((labels[1] + 0.5) / (labels[0] + 0.5)))
 
@@ -86,17 +88,40 @@ def grow_boosted(
     )
     fitted = estimator.fit(training.binned().merged(columns))
     nodes = _read_nodes(fitted, training, columns)
+    if max_leaves:
+        nodes = pd.concat([_best_splits(tree, max_leaves - 1) for _, tree in nodes.groupby("tree")])
     # MLlib's margin is half the log-odds.
     log_odds = 2 * nodes["leaf_value"] * np.array(fitted.treeWeights)[nodes["tree"]]
     return GrownTrees("boosted", nodes.assign(leaf_value=log_odds))
 
 
-def _gini_trees(max_depth: int, **settings) -> RandomForestRegressor:
+def _gini_trees(training: TrainingSet, max_depth: int, trees: int, **settings) -> RandomForestRegressor:
     """Regression trees on a 0/1 label make Gini's splits, as its variance is half its Gini impurity.
 
     MLlib's classification trees would merge sibling leaves that predict one class, losing their shares.
+    A model is held in one process, so deep trees, which grow with the data, get a smallest share per leaf.
     """
-    return RandomForestRegressor(maxDepth=max_depth, maxBins=BINS, weightCol="weight", seed=SEED, **settings)
+    most_leaves = max(3, TREE_NODES.get(training.source.rows.sparkSession) // (2 * trees))
+    return RandomForestRegressor(
+        numTrees=trees,
+        maxDepth=max_depth,
+        minWeightFractionPerNode=1 / most_leaves if 2**max_depth > most_leaves else 0.0,
+        maxBins=BINS,
+        weightCol="weight",
+        seed=SEED,
+        **settings,
+    )
+
+
+def _best_splits(tree: pd.DataFrame, splits: int) -> pd.DataFrame:
+    """The tree with only that many splits, each time that of the leaf with the highest `gain`."""
+    gains = tree.dropna(subset="feature").set_index("node")["gain"].to_dict()
+    leaves, kept = {1}, set()
+    while len(kept) < splits and (splittable := sorted(leaves & gains.keys())):
+        kept.add(best := max(splittable, key=gains.get))
+        leaves = leaves - {best} | {2 * best, 2 * best + 1}
+    pruned = tree[tree["node"].isin(kept | leaves)]
+    return pruned.assign(feature=pruned["feature"].where(pruned["node"].isin(kept)))
 
 
 def _single_leaf(family: str, value: float) -> GrownTrees:
@@ -108,7 +133,9 @@ def _read_nodes(fitted: FittedModel, training: TrainingSet, columns: Sequence[En
     require_node_count(fitted.totalNumNodes)
     spark = training.source.rows.sparkSession
     last_left_bin = F.floor(F.get("split.leftCategoriesOrThreshold", 0)).cast("double").alias("bin")
-    fields = ["treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex", last_left_bin]
+    # MLlib states a split's gain per row, and the first statistic of a node is its weight of rows.
+    gain = (F.col("gain") * F.col("impurityStats")[0]).alias("gain")
+    fields = ["treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex", last_left_bin, gain]
     with temporary_folder(spark, "trees") as folder:
         fitted.save(f"{folder}/model")
         saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
@@ -123,7 +150,7 @@ def _read_nodes(fitted: FittedModel, training: TrainingSet, columns: Sequence[En
         columns=["featureIndex", "bin", "feature", "category", "threshold"],
     )
     nodes = nodes.assign(node=_node_numbers(nodes)).merge(tests, "left", on=["featureIndex", "bin"])
-    return nodes.rename(columns={"treeID": "tree", "prediction": "leaf_value"})[list(NODE_FIELDS)]
+    return nodes.rename(columns={"treeID": "tree", "prediction": "leaf_value"})[[*NODE_FIELDS, "gain"]]
 
 
 def _node_numbers(nodes: pd.DataFrame) -> np.ndarray:
