@@ -77,8 +77,8 @@ def monthly_coverage(sources: Sources) -> DataFrame:
         .groupBy("source_table", "data_month")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", _SKETCH_BITS)).alias("customers"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("obligation_id", _SKETCH_BITS)).alias("obligations"),
+            _distinct_estimate("customer_id").alias("customers"),
+            _distinct_estimate("obligation_id").alias("obligations"),
         )
     )
 
@@ -120,6 +120,15 @@ def snapshot_leakage(sources: Sources) -> DataFrame:
     )
 
 
+def _distinct_estimate(name: str) -> Column:
+    """Aggregate: about how many values the column has. Only the set of those values decides the estimate.
+
+    A sketch that was never merged also reflects the order of its input, so it is merged with itself.
+    """
+    sketch = F.hll_sketch_agg(name, _SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _matches_by_customer(spine: DataFrame, sources: Sources, by: Sequence[str] = ()) -> DataFrame:
     """What joining payments and scores would give, per customer and month.
 

@@ -49,3 +49,14 @@ def test_sketched_counts_are_close_to_the_true_ones(spark, data_dir):
         for estimate, ids in zip(row[3:], zip(*groups[row[:2]], strict=True), strict=True):
             distinct = len(set(ids) - {None})
             assert abs(estimate - distinct) <= max(2, 0.05 * distinct)
+
+
+def test_sketched_counts_depend_on_neither_repeats_nor_order(spark, no_rows):
+    def counts(rows) -> list:
+        ids = {"customer_id": F.col("id") % 2_000, "obligation_id": F.col("id"), "cutoff": F.lit(202401)}
+        report = quality.monthly_coverage(no_rows | {"payments": rows.withColumns(ids)})
+        return report.select("customers", "obligations").collect()
+
+    once = spark.range(0, 30_000, numPartitions=1)
+    backwards_and_again = spark.range(29_999, -1, -1, numPartitions=1).union(once).coalesce(1)
+    assert counts(once) == counts(backwards_and_again) == counts(once.union(once).repartition(40))
