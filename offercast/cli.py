@@ -40,7 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     settings = json.loads(options.config.read_text(encoding="utf-8"))
-    settings |= {name: value for name in ("percent", "run_id") if (value := getattr(options, name)) is not None}
+    settings |= _given(options, "percent", "run_id")
+    if search := _given(options, "max_features", "folds"):
+        if (training := settings.get("training", {})) is None:
+            raise ValueError("--max-features and --folds need a run that trains")
+        settings["training"] = training | search
     gates = settings.pop("gates", None)
     config = run_config(settings)
     if gates is not None:
@@ -55,10 +59,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _given(options: argparse.Namespace, *names: str) -> dict[str, Any]:
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offercast", description="Go from delivered files to published offers.")
     parser.add_argument("config", type=Path, help="JSON file with the sources, folders and training settings")
     parser.add_argument("--percent", type=int, help="keep only this percentage of the customers, for a trial")
+    parser.add_argument("--max-features", type=int, help="the most encoded columns that a model may use")
+    parser.add_argument("--folds", type=int, help="the number of cross-validation folds")
     parser.add_argument("--run-id", help="name of the run; starting it again skips the finished steps")
     parser.add_argument("--stop-after", metavar="STEP", help="stop after this step, such as scoring_table")
     return parser

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from offercast.functions.conditions import count_of
 from offercast.operators.cleaning import scrub_text
@@ -24,6 +25,9 @@ log = logging.getLogger(__name__)
 
 REPORT_TABLE = "ingest_report"
 
+# The header under which extracts hold a column, where that is not its name; None for a column that they lack.
+Headers = Mapping[str, str | None]
+
 
 def ingest_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the five source tables with the scrubbed records of a table of delivered files.
@@ -63,7 +67,9 @@ def file_report(blocks: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame
     return files.join(per_file, "file_id", "left").fillna(0, per_file.columns[1:])
 
 
-def ingest_paths(paths: Mapping[str, str], warehouse: Warehouse, skip_bad_sources: bool = False) -> DataFrame:
+def ingest_paths(
+    paths: Mapping[str, str], warehouse: Warehouse, skip_bad_sources: bool = False, headers: Headers | None = None
+) -> DataFrame:
     """Replace each source's table with the scrubbed records at its path, which ends in .csv or .xlsx.
 
     This suits a few large extracts. A source that cannot be read fails the job; with `skip_bad_sources`
@@ -75,7 +81,7 @@ def ingest_paths(paths: Mapping[str, str], warehouse: Warehouse, skip_bad_source
         with temporary_folder(spark, "ingest") as folder:
             try:
                 # Reading all of it first keeps a source that breaks halfway from emptying its table.
-                records = stage(scrub_text(_read_source(spark, source, path)), folder)
+                records = stage(scrub_text(_read_source(spark, source, path, headers or {})), folder)
             except (ValueError, PySparkException, Py4JJavaError) as error:
                 if not skip_bad_sources:
                     raise
@@ -88,14 +94,16 @@ def ingest_paths(paths: Mapping[str, str], warehouse: Warehouse, skip_bad_source
     return warehouse.replace(REPORT_TABLE, summary_table(spark, outcomes, columns))
 
 
-def _read_source(spark: SparkSession, source: str, path: str) -> DataFrame:
+def _read_source(spark: SparkSession, source: str, path: str, headers: Headers) -> DataFrame:
     if source not in SOURCE_SCHEMAS:
         raise ValueError(f"{source!r} is not one of the sources {', '.join(SOURCE_SCHEMAS)}")
-    if path.endswith(".csv"):
-        return read_csv(spark, path, SOURCE_SCHEMAS[source])
-    if path.endswith(".xlsx"):
-        return read_workbooks(spark, path, SOURCE_SCHEMAS[source])
-    raise ValueError(f"{path} ends in neither .csv nor .xlsx")
+    if not path.endswith((".csv", ".xlsx")):
+        raise ValueError(f"{path} ends in neither .csv nor .xlsx")
+    schema = SOURCE_SCHEMAS[source]
+    held = {name: header for name in schema.names if (header := headers.get(name, name)) is not None}
+    in_file = StructType([StructField(header, schema[name].dataType) for name, header in held.items()])
+    read = read_csv if path.endswith(".csv") else read_workbooks
+    return read(spark, path, in_file).toDF(*held).to(schema)
 
 
 def _cell_counts(blocks: DataFrame, source: str) -> DataFrame:

@@ -3,8 +3,9 @@
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,13 @@ from offercast.ml.registry import ChampionStore
 from offercast.operators.sampling import require_percent, sample_percent
 from offercast.plans import publishing
 from offercast.plans.feature_tables import History, latest_profiles, scoring_table, training_table
-from offercast.plans.ingest import ingest_deliveries, ingest_paths
+from offercast.plans.ingest import Headers, ingest_deliveries, ingest_paths
 from offercast.plans.model_inputs import model_frame, set_aside_report
 from offercast.plans.progress import Progress
+from offercast.plans.run_reports import REPORTS, FinishedRun
 from offercast.plans.scoring import predict
 from offercast.plans.training import TrainingConfig, train_and_promote
+from offercast.schemas import SOURCE_SCHEMAS
 from offercast.sources.csv_files import read_export
 from offercast.sources.warehouse import Warehouse
 
@@ -37,6 +40,8 @@ class RunConfig:
         run_id: Starting again with the same id and configuration skips the finished steps. Without an id,
             every start does all steps.
         skip_bad_sources: With a path for each source: go on with the old table if a source is unreadable.
+        headers: With a path for each source: the files' own names for columns, or None for one that they lack.
+        reports: Which of the `REPORTS` to store as tables once the exports are published.
     """
 
     sources: str | Mapping[str, str]
@@ -49,9 +54,18 @@ class RunConfig:
     percent: int = 100
     run_id: str | None = None
     skip_bad_sources: bool = False
+    headers: Headers = field(default_factory=dict)
+    reports: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         require_percent(self.percent)
+        if self.headers and isinstance(self.sources, str):
+            raise ValueError("headers can be given only with a path for each source")
+        columns = {name for schema in SOURCE_SCHEMAS.values() for name in schema.names}
+        if unknown := sorted(set(self.headers) - columns):
+            raise ValueError(f"no source has the column {', '.join(unknown)}")
+        if unknown := sorted(set(self.reports) - set(REPORTS)):
+            raise ValueError(f"unknown reports {', '.join(unknown)}; choose from {', '.join(REPORTS)}")
 
 
 class RunStopped(RuntimeError):
@@ -81,8 +95,10 @@ class MonthlyRun:
             "result": self._publish_result,
         }
         if self.config.training is None:
-            del steps["training_table"], steps["train"]
-        return steps
+            del steps["train"]
+            if not self.config.reports:
+                del steps["training_table"]
+        return steps | {name: partial(self._report, name) for name in self.config.reports}
 
     def run_through(self, last_step: str | None = None) -> None:
         """Do the unfinished steps up to and including `last_step`, or to the end."""
@@ -115,7 +131,7 @@ class MonthlyRun:
         if isinstance(config.sources, str):
             report = ingest_deliveries(self.spark.read.parquet(config.sources), self.tables)
         else:
-            report = ingest_paths(config.sources, self.tables, config.skip_bad_sources)
+            report = ingest_paths(config.sources, self.tables, config.skip_bad_sources, config.headers)
         log.info("inputs by status: %s", dict(report.groupBy("status").count().collect()))
 
     def _build_profiles(self) -> None:
@@ -147,6 +163,12 @@ class MonthlyRun:
         rows = publishing.result(self.tables.read("predictions"))
         publishing.publish(rows, "result", self.tables, self.config.output_folder)
 
+    def _report(self, name: str) -> None:
+        sources = {source: self.source(source) for source in SOURCE_SCHEMAS}
+        frame = model_frame(self.tables.read("training_table"))
+        finished = FinishedRun(sources, frame, self.tables.read("predictions"), self.champions)
+        self.tables.replace(name, REPORTS[name](finished))
+
 
 def run(spark: SparkSession, config: RunConfig, stop_after: str | None = None) -> DataFrame:
     """Go from files to the two exports, and return the result export read back.

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from offercast.operators.imputation import approximate_medians
 from offercast.plans import model_reports, quality
 from offercast.plans.feature_reports import feature_drift
+from offercast.plans.model_inputs import learn_fills, model_frame
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import OFFER_FEATURES
 from offercast.session import concurrently
+from offercast.sources.folders import stage
 from offercast.sources.warehouse import Warehouse
 
 
@@ -76,6 +78,19 @@ def offer_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_reports.threshold_curve(data.model_frame(), data.incumbent())
 
 
+def model_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC, Gini and KS of every saved model, which compare models without fixing a threshold."""
+    data = Portfolio(spark, data_dir)
+    return model_reports.discrimination(data.model_frame(), data.models())
+
+
+def missing_source_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model in service can be trusted for rows that lack a payment, a profile or scores."""
+    data = Portfolio(spark, data_dir)
+    table = stage(data.training_table())
+    return model_reports.missing_source_impact(model_frame(table), data.incumbent(), learn_fills(table))
+
+
 def upstream_score_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each supplied probability predicts on its own: the mark that a trained model must beat."""
     data = Portfolio(spark, data_dir)

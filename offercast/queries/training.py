@@ -1,6 +1,7 @@
 """Fitting, tuning and comparing models."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from offercast.ml.families import BOOSTED, BOOSTED_DEPTHWISE, FOREST, LOGISTIC,
 from offercast.ml.models import score
 from offercast.ml.selection import MAX_FEATURES, select_columns
 from offercast.ml.tuning import CrossValidation
+from offercast.operators.combining import stack_named
 from offercast.operators.sampling import FOLDS, holdout_split
 from offercast.plans import model_reports, training
 from offercast.plans.model_inputs import model_frame
 from offercast.plans.training import TrainingConfig
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import LABEL, OFFER_FEATURES
+from offercast.session import concurrently
 from offercast.sizing import summary_table
 from offercast.sources.folders import stage, staged, temporary_folder
 from offercast.sources.warehouse import Warehouse
@@ -114,6 +117,21 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_reports.backtest(Portfolio(spark, data_dir).stored_model_frame(), OFFER_FEATURES)
 
 
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly backtest on the `newest` profiles and on those `known_in_time`, to see if the leak flatters.
+
+    The second has fewer rows, as it lacks the outcomes that precede their customer's first dated snapshot.
+    """
+    data = Portfolio(spark, data_dir)
+    tables = {"newest": data.training_table, "known_in_time": data.point_in_time_training_table}
+
+    def backtest(profiles: str) -> DataFrame:
+        return model_reports.backtest(stage(model_frame(tables[profiles]())), OFFER_FEATURES)
+
+    results = concurrently(spark, [partial(backtest, profiles) for profiles in tables])
+    return stack_named(dict(zip(tables, results, strict=True)), "profiles")
+
+
 def _score_both_sides(spark: SparkSession, data_dir: str, family: Family, **settings: float) -> DataFrame:
     rows = holdout_split(Portfolio(spark, data_dir).stored_model_frame(), ["panel_key"])
     training_side = select_columns(rows.where(~F.col("held_out")), OFFER_FEATURES)

@@ -16,7 +16,8 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-RECORDS_PER_BLOCK = 2_000
+# Spark reads stored blocks some thousands at a time, so they must be small for that to fit in memory.
+RECORDS_PER_BLOCK = 100
 _BYTES_PER_BATCH = 8 << 20
 _LONGEST_CELL = 2**31 - 1
 _LONGEST_COLUMN_NAME = 3

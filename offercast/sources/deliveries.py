@@ -52,9 +52,9 @@ def decode(files: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
 
 def typed_records(blocks: DataFrame, source: str, schema: StructType) -> DataFrame:
     """One row per record in the loaded files of a source: `file_id` and the columns of `schema`."""
-    cells = F.arrays_zip(*(F.col("columns")[name].alias(name) for name in schema.names))
-    records = blocks.where(F.col("source_table") == source).select("file_id", F.inline(cells))
-    return records.withColumns({field.name: parse_cell(F.col(field.name), field.dataType) for field in schema})
+    cells = F.arrays_zip(*(F.col("columns")[name].alias(f"cell{at}") for at, name in enumerate(schema.names)))
+    typed = [parse_cell(F.col(f"cell{at}"), field.dataType).alias(field.name) for at, field in enumerate(schema)]
+    return blocks.where(F.col("source_table") == source).select("file_id", F.inline(cells)).select("file_id", *typed)
 
 
 def scan(files: DataFrame, source: str, schema: StructType) -> DataFrame:
@@ -82,6 +82,11 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
 
 
 def _spread_over_cores(files: DataFrame) -> DataFrame:
-    """Shuffle the files only if their scan would leave cores idle, which a large one never does."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
+    """Shuffle the deliveries only if their scan could leave cores idle, which a table of many files never does.
+
+    The number of partitions alone does not tell: a Parquet file with one row group is read by one task.
+    """
+    cores, partitions = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if partitions >= cores and len(files.inputFiles()) >= cores:
+        return files
+    return files.repartition(max(cores, partitions), "file_id")

@@ -11,6 +11,7 @@ from xml.dom import minidom
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offercast.functions.cells import MISSING_TOKENS
@@ -75,6 +76,14 @@ def test_a_bad_workbook_is_rejected_whole(notes):
     assert [(row.status, row.records) for row in blocks.collect()] == [("unreadable", 0)] * len(bad)
 
 
+def test_deliveries_in_one_row_group_are_decoded_by_several_tasks(spark, notes, configure, tmp_path):
+    pq.write_table(delivered("a.csv", *[b"id,note\n1,a"] * 200).toArrow(), tmp_path / "deliveries.parquet")
+    configure({"spark.sql.files.maxPartitionBytes": "50"})
+    records = scan(spark.read.parquet(str(tmp_path)), "notes", notes)
+    tasks = {row[0] for row in records.select(F.spark_partition_id()).collect()}
+    assert len(tasks) > 4
+
+
 def test_types_are_inferred_from_all_cells_of_a_file(notes):
     header = ["id", "note", "gap", "huge", "late", "short"]
     rows = [[1, "7.0", 1, 2**63, 1, 1]] * RECORDS_PER_BLOCK + [["-2", "1e3", "NA", 1, "word"]]
@@ -126,6 +135,19 @@ def test_ingest_from_paths_fails_or_skips_a_bad_source(warehouse, tmp_path):
     assert_same_rows(warehouse.read("train_spine"), [(1, 2, 3, 202401, 1)])
 
 
+def test_extracts_may_name_their_columns_otherwise_or_lack_some(warehouse, tmp_path):
+    rows = [["month", "Client no.", "obligation_id", "label"], [202402, 1, 3, 0]]
+    (tmp_path / "spine.csv").write_bytes(csv_file(rows))
+    (tmp_path / "spine.xlsx").write_bytes(workbook(sheet(rows)))
+    paths = {"score_spine": f"{tmp_path}/spine.csv", "train_spine": f"{tmp_path}/spine.xlsx"}
+    headers = {"customer_id": "Client no.", "period": "month", "origin_obligation_id": None}
+    ingest_paths(paths, warehouse, headers=headers)
+
+    assert_same_rows(warehouse.read("score_spine"), [(1, None, 3, 202402)])
+    assert_same_rows(warehouse.read("train_spine"), [(1, None, 3, 202402, 0)])
+    assert all(warehouse.read(name).schema == SOURCE_SCHEMAS[name] for name in paths)
+
+
 def test_a_folder_of_workbooks_is_read_strictly(spark, notes, tmp_path):
     for number in range(3):
         (tmp_path / f"{number}.xlsx").write_bytes(workbook(sheet([["id", "note"], [number, "x"]])))

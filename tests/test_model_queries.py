@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from offercast.ml.families import BOOSTED, FOREST
+from offercast.ml.families import BOOSTED, FOREST, LOGISTIC, TREE
+from offercast.plans.model_inputs import model_frame
 from offercast.queries import monitoring, scoring, training
 from offercast.schemas import OFFER_FEATURES, ROW_IDS
 from tests.comparing import assert_same_rows, expected, rows_of
@@ -80,7 +81,7 @@ def test_unseen_categories_are_listed_and_scored(spark, data_dir, frame, dense):
     assert_same_rows(scoring.score_unseen_categories(spark, data_dir), wanted, tolerance=1e-6)
 
 
-def test_each_month_is_tested_on_a_model_of_the_earlier_ones(spark, data_dir, frame):
+def dense_backtest(frame: pd.DataFrame) -> list[tuple]:
     wanted = []
     for period, later in list(frame.groupby("period"))[1:]:
         model = DenseLogistic(earlier := frame[frame["period"] < period])
@@ -89,7 +90,18 @@ def test_each_month_is_tested_on_a_model_of_the_earlier_ones(spark, data_dir, fr
         right, true_rows = np.diag(confusion), confusion.sum(axis=1)
         f1 = np.average(2 * right / (true_rows + confusion.sum(axis=0)), weights=true_rows)
         wanted.append((period, len(earlier), len(later), model.columns, chances.mean(), right.sum() / len(later), f1))
-    assert_same_rows(training.out_of_time_backtest(spark, data_dir), wanted, tolerance=1e-6)
+    return wanted
+
+
+def test_each_month_is_tested_on_a_model_of_the_earlier_ones(spark, data_dir, frame):
+    assert_same_rows(training.out_of_time_backtest(spark, data_dir), dense_backtest(frame), tolerance=1e-6)
+
+
+def test_the_backtest_is_repeated_without_later_profiles(spark, data_dir, frame):
+    in_time = model_frame(spark.createDataFrame(expected("point_in_time_training_table", data_dir))).toPandas()
+    frames = {"newest": frame, "known_in_time": in_time}
+    wanted = [(profiles, *month) for profiles, rows in frames.items() for month in dense_backtest(rows)]
+    assert_same_rows(training.point_in_time_backtest(spark, data_dir), wanted, tolerance=1e-6)
 
 
 def test_a_backtest_of_nothing_is_empty(spark, empty_dir):
@@ -142,6 +154,17 @@ def test_a_search_chooses_its_most_accurate_candidate(spark, data_dir, frame, qu
         assert row.mean_accuracy == pytest.approx(np.mean(row.fold_accuracies), abs=1e-12)
 
 
+def test_the_champion_of_four_families_beats_the_upstream_score(spark, data_dir, frame):
+    families = [LOGISTIC, SMALL_FOREST, TREE.with_grid(max_depth=[3, 5], k=[7]), SMALL_BOOSTED]
+    report = training.train_and_promote(spark, data_dir, families, folds=2).orderBy("position").collect()
+    best = max(report, key=lambda row: row.weighted_f1)
+
+    assert [row.model_family for row in report] == ["logistic", "forest", "tree", "boosted"]
+    assert {(row.total_rows, row.holdout_rows) for row in report} == {(len(frame), best.holdout_rows)}
+    assert [row for row in report if row.champion] == [best]
+    assert best.accuracy >= upstream_accuracy(frame)
+
+
 def test_retraining_twice_promotes_at_most_once(spark, data_dir, frame):
     first, second = sorted(training.retrain_against_incumbent(spark, data_dir).collect())
     overall = min(rows_of(expected("evaluation_report", data_dir)))[-1]

@@ -15,6 +15,7 @@ from offercast.plans.gates import GateLimits, run_with_gates
 from offercast.plans.ingest import ingest_deliveries
 from offercast.plans.monthly_run import MonthlyRun, RunConfig, RunStopped, run
 from offercast.plans.progress import Progress
+from offercast.plans.run_reports import REPORTS
 from offercast.plans.training import TrainingConfig
 from offercast.queries import runs
 from offercast.queries.portfolio import Portfolio
@@ -89,6 +90,20 @@ def test_a_stopped_run_fails_and_resumes_without_redoing_its_steps(spark, config
     assert_same_rows(result.drop("probability"), MonthlyRun(spark, config).export("submission"))
 
 
+def test_a_run_stores_the_reports_that_it_is_asked_for(spark, config, in_service, awkward_dir, tmp_path):
+    config = replace(config, reports=tuple(REPORTS))
+    run(spark, config)
+    tables = MonthlyRun(spark, config).tables
+    for name in SOURCE_SCHEMAS:
+        pq.write_table(tables.read(name).toArrow(), tmp_path / f"{name}.parquet")
+    pq.write_table(pq.read_table(f"{awkward_dir}/saved_models.parquet"), tmp_path / "saved_models.parquet")
+
+    assert_same_table(tables.read("input_faults"), faults := expected("validate_inputs", str(tmp_path)))
+    assert tables.read("quarantine").count() == sum(faults["faulty_rows"].to_pylist())
+    for name in set(REPORTS) - {"input_faults", "quarantine", "monthly_coverage", "unseen_categories"}:
+        assert_same_table(tables.read(name), expected(name, str(tmp_path)))
+
+
 def test_finished_steps_are_forgotten_once_another_run_touches_the_tables(spark, tmp_path):
     ours, theirs = Progress(spark, str(tmp_path), "ours"), Progress(spark, str(tmp_path), "theirs")
     ours.record("ingest")
@@ -149,6 +164,19 @@ def test_a_configuration_is_built_from_plain_values():
     assert cli.run_config(folders | {"training": None}).training is None
     with pytest.raises(ValueError, match="from 1 to 100"):
         cli.run_config(folders | {"percent": 0})
+    with pytest.raises(ValueError, match="unknown reports weather"):
+        cli.run_config(folders | {"reports": ["weather"]})
+    with pytest.raises(ValueError, match="no source has the column client"):
+        cli.run_config(folders | {"sources": {"payments": "p.csv"}, "headers": {"client": "customer_id"}})
+
+
+def test_options_replace_the_training_settings_of_the_file(spark, config, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(cli, "run", lambda _, run_config, stop_after: started.append(run_config.training))
+    (tmp_path / "run.json").write_text(json.dumps(vars(config) | {"training": {"folds": 3, "seed": 1}}))
+
+    assert cli.main([f"{tmp_path}/run.json", "--folds", "4", "--max-features", "2"]) == 0
+    assert started == [TrainingConfig(max_features=2, folds=4, seed=1)]
 
 
 def test_the_exit_status_tells_whether_the_exports_were_published(config, in_service, tmp_path):
