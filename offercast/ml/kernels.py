@@ -1,6 +1,7 @@
 """The NumPy arithmetic that tasks apply to their batches of rows."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple, TypedDict
 
 import numpy as np
@@ -59,12 +60,16 @@ class TreeArrays(TypedDict):
 
 def leaf_sums(trees: TreeArrays, x: np.ndarray) -> np.ndarray:
     """For each row of `x`, the sum over all trees of the leaf it reaches. All rows descend together."""
-    cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-    inputs, thresholds, left = trees["inputs"], trees["thresholds"], trees["left"]
+    row_starts = np.arange(len(x)) * x.shape[1]
+    # All positions are valid, and `take` is fastest in the mode that does not check them.
+    cell, column, threshold, left, value = (
+        partial(array.take, mode="wrap")
+        for array in (x.ravel(), trees["inputs"], trees["thresholds"], trees["left"], trees["values"])
+    )
     total = np.zeros(len(x))
     for root, depth in zip(trees["roots"], trees["depths"], strict=True):
-        at = np.full(len(x), root)
+        node = root
         for _ in range(depth):
-            at = left[at] + (cells[row_starts + inputs[at]] > thresholds[at])
-        total += trees["values"][at]
+            node = left(node) + (cell(row_starts + column(node)) > threshold(node))
+        total += value(node)
     return total

@@ -35,29 +35,22 @@ def ingest_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     A file loads whole or not at all, and a bad one stops no other. Each is decoded once. Returns the
     stored `file_report`.
     """
-    spark = warehouse.spark
     target = F.when(F.col("status") == "loaded", F.col("source_table")).otherwise("rejected")
     with staged(decode(files, SOURCE_SCHEMAS).withColumn("target", target), partition_by="target") as blocks:
-
-        def load(source: str) -> DataFrame:
-            records = source_records(blocks.where(F.col("target") == source), source)
-            return warehouse.replace(source, records.drop("file_id"))
-
-        def report() -> DataFrame:
-            loaded = {source: blocks.where(F.col("target") == source) for source in SOURCE_SCHEMAS}
-            return warehouse.replace(REPORT_TABLE, file_report(blocks, loaded))
-
-        return concurrently(spark, [report, *(partial(load, source) for source in SOURCE_SCHEMAS)])[0]
+        loaded = {name: source_records(blocks.where(F.col("target") == name), name) for name in SOURCE_SCHEMAS}
+        tables = {REPORT_TABLE: file_report(blocks, loaded)}
+        tables |= {name: records.select(*SOURCE_SCHEMAS[name].names) for name, records in loaded.items()}
+        return concurrently(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])[0]
 
 
 def source_records(blocks: DataFrame, source: str) -> DataFrame:
-    """The typed and scrubbed records of one source in decoded files, each with its `file_id`."""
-    return scrub_text(typed_records(blocks, source, SOURCE_SCHEMAS[source]))
+    """The typed and scrubbed records of one source in decoded files, with `file_id` and `scrubbed_cells`."""
+    return scrub_text(typed_records(blocks, source, SOURCE_SCHEMAS[source]), count_as="scrubbed_cells")
 
 
 def file_report(blocks: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """Each decoded file's `status` and `reason`, with its numbers of records, nulls and scrubbed cells."""
-    counted = stack(_cell_counts(its_blocks, source) for source, its_blocks in loaded.items())
+    """Each decoded file's `status` and `reason`, with the counts of its `source_records`, given by source."""
+    counted = stack(_cell_counts(records, source) for source, records in loaded.items())
     per_file = counted.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
         F.sum("null_cells").alias("null_cells"),
@@ -106,8 +99,6 @@ def _read_source(spark: SparkSession, source: str, path: str, headers: Headers)
     return read(spark, path, in_file).toDF(*held).to(schema)
 
 
-def _cell_counts(blocks: DataFrame, source: str) -> DataFrame:
-    schema = SOURCE_SCHEMAS[source]
-    records = scrub_text(typed_records(blocks, source, schema), count_as="scrubbed_cells")
-    null_cells = count_of(F.col(name).isNull() for name in schema.names)
+def _cell_counts(records: DataFrame, source: str) -> DataFrame:
+    null_cells = count_of(F.col(name).isNull() for name in SOURCE_SCHEMAS[source].names)
     return records.select("file_id", null_cells.alias("null_cells"), "scrubbed_cells")

@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of a `Portfolio`, and returns a DataFrame.
 
 Whatever a query stores goes into new folders under `spark.checkpoint.dir`, so no call disturbs the result of
-another. Those that write named tables also take a `warehouse`, whose tables each call then replaces.
+another. To keep tables or models from call to call, pass the `warehouse`, `folder` or `model_folder` that such
+a query takes.
 """

@@ -10,7 +10,6 @@ from offercast.queries.portfolio import Portfolio
 from offercast.schemas import SOURCE_SCHEMAS, columns_of_type
 from offercast.sources.csv_files import read_export, write_csv
 from offercast.sources.deliveries import decode, infer_column_types, scan
-from offercast.sources.folders import new_folder
 from offercast.sources.warehouse import Warehouse
 
 _SNAPSHOTS = "customer_snapshots"
@@ -51,9 +50,10 @@ def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.repair_text(_snapshot_text(spark, data_dir), count_as="repaired_cells")
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export all snapshots as CSV, and return what the export reads back as."""
-    snapshots, folder = Portfolio(spark, data_dir)[_SNAPSHOTS], new_folder(spark, "export")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    snapshots, folder = Portfolio(spark, data_dir)[_SNAPSHOTS], f"{warehouse.location('exports')}/{_SNAPSHOTS}"
     write_csv(snapshots, folder)
     return read_export(spark, folder, snapshots.schema)
 

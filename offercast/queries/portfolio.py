@@ -69,9 +69,9 @@ class Portfolio(Mapping[str, DataFrame]):
     def incumbent(self) -> Model:
         return model_in_service(self["saved_models"])
 
-    def champion_store(self, first: Model | None = None) -> ChampionStore:
-        """A new store of champions: empty, or with `first` in service."""
-        store = ChampionStore(self.spark, new_folder(self.spark, "models"))
-        if first is not None:
+    def champion_store(self, first: Model | None = None, folder: str | None = None) -> ChampionStore:
+        """The champions in `folder`, or in a new one. If there are none yet, `first` goes into service."""
+        store = ChampionStore(self.spark, folder or new_folder(self.spark, "models"))
+        if first is not None and not store.version():
             store.promote(first)
         return store

@@ -37,11 +37,11 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("panel_key", "origin_obligation_id", "model_id", "prediction", "probability", "agrees")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Score the batch with a saved and reloaded logistic model, next to its scores from before saving."""
     data = Portfolio(spark, data_dir)
     batch, fitted = concurrently(spark, [data.filled_batch, lambda: _fit_logistic(data.stored_model_frame())])
-    loaded = ChampionStore(spark, data.champion_store(fitted).folder).load()
+    loaded = ChampionStore(spark, data.champion_store(fitted, model_folder).folder).load()
     check_model(loaded, OFFER_FEATURES)
     return score(batch, loaded).select(*SCORED_COLUMNS, fitted.probability().alias("probability_before"))
 
@@ -54,10 +54,10 @@ def score_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen_categories(frame, score(batch, model), OFFER_FEATURES)
 
 
-def backfill_monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_monthly_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score every past month as its own batch with the model in service, and store the scores by month."""
-    data = Portfolio(spark, data_dir)
-    return backfill_scores(data["train_spine"], data.history, data.incumbent(), new_folder(spark, "scores"))
+    data, folder = Portfolio(spark, data_dir), folder or new_folder(spark, "scores")
+    return backfill_scores(data["train_spine"], data.history, data.incumbent(), folder)
 
 
 def publish_submission(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

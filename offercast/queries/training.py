@@ -84,19 +84,22 @@ def train_and_promote(
     families: Sequence[Family] = QUICK_FAMILIES,
     max_features: int = MAX_FEATURES,
     folds: int = FOLDS,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Tune each family, compare them on held-out rows and save the best; one row per family."""
     data = Portfolio(spark, data_dir)
     table = Warehouse.fresh(spark).replace("training_table", data.training_table())
     config = TrainingConfig(families, max_features, folds)
-    contest = training.train_and_promote(model_frame(table), data.champion_store(), config)
+    contest = training.train_and_promote(model_frame(table), data.champion_store(folder=model_folder), config)
     return contest.report(spark).withColumnRenamed("cv_score", "cv_accuracy")
 
 
-def retrain_against_incumbent(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def retrain_against_incumbent(
+    spark: SparkSession, data_dir: str, runs: int = 2, model_folder: str | None = None
+) -> DataFrame:
     """Let a tuned logistic model face the model in service, repeatedly; only a better one replaces it."""
     data = Portfolio(spark, data_dir)
-    store, outcomes = data.champion_store(data.incumbent()), []
+    store, outcomes = data.champion_store(data.incumbent(), model_folder), []
     with staged(data.model_frame()) as frame:
         for run_no in range(1, runs + 1):
             contest = training.train_and_promote(frame, store, TrainingConfig([LOGISTIC]))
@@ -106,10 +109,10 @@ def retrain_against_incumbent(spark: SparkSession, data_dir: str, runs: int = 2)
     return summary_table(spark, outcomes, columns)
 
 
-def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_champion(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Let the saved models challenge the incumbent one after another, and store the last champion."""
     data = Portfolio(spark, data_dir)
-    return training.promote_best_saved(data.model_frame(), data.models(), data.champion_store())
+    return training.promote_best_saved(data.model_frame(), data.models(), data.champion_store(folder=model_folder))
 
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

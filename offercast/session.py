@@ -29,6 +29,8 @@ class Setting:
 SMALL_INPUT_BYTES = Setting("spark.offercast.smallInputBytes", 4 << 20)
 # Rows of one key that a task may be given; a key with more is split over several tasks.
 ROWS_PER_KEY = Setting("spark.offercast.rowsPerKey", 100_000)
+# Rows that a written Parquet file may hold.
+ROWS_PER_FILE = Setting("spark.offercast.rowsPerFile", 1_000_000)
 # Rows of a lookup table, such as the medians of each group, that may be broadcast; a longer one is shuffled.
 BROADCAST_ROWS = Setting("spark.offercast.broadcastRows", 200_000)
 # Nodes that the trees of one model may have. Trees that could outgrow this get larger leaves.

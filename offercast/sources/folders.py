@@ -5,9 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from offercast.session import on_one_machine
+from offercast.session import ROWS_PER_FILE, on_one_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,6 +59,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that limits the rows of each file.
+
+    Scans are divided by bytes, and copies of a row compress to almost none. Without the limit, a crowd of
+    copies that a join had spread would be read back by a single task.
+    """
+    return df.write.format("parquet").option("maxRecordsPerFile", ROWS_PER_FILE.get(df.sparkSession))
+
+
 def stage(df: DataFrame, within: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write rows that several jobs will read to a new folder, and return the stored copy.
 
@@ -67,7 +76,7 @@ def stage(df: DataFrame, within: str | None = None, partition_by: str | None = N
     """
     spark = df.sparkSession
     folder = f"{within}/{uuid.uuid4().hex}" if within else new_folder(spark, "stage")
-    df.write.parquet(folder, partitionBy=partition_by)
+    parquet_writer(df).save(folder, partitionBy=partition_by)
     if not within:
         file_system, path = _resolve(spark, folder)
         file_system.deleteOnExit(path)

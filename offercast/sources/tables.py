@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from offercast.operators.combining import stack
 from offercast.operators.panel import latest_per_key
-from offercast.sources.folders import create_marker, list_names, staged
+from offercast.sources.folders import create_marker, list_names, parquet_writer, staged
 
 WRITES_PER_FULL_COPY = 10
 
@@ -36,7 +36,7 @@ class _Versions:
 
     def _commit(self, df: DataFrame) -> None:
         version = self.version() + 1
-        df.write.parquet(self._location(version), mode="overwrite")
+        parquet_writer(df).save(self._location(version), mode="overwrite")
         create_marker(self.spark, f"{self.folder}/versions/{version}")
 
     def _location(self, version: int) -> str:
@@ -113,6 +113,6 @@ class PartitionedTable:
         return self.spark.read.schema(schema).parquet(self.folder).select(*schema.names)
 
     def _write(self, df: DataFrame, overwrite_mode: str) -> DataFrame:
-        writer = df.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.folder, mode="overwrite", partitionBy=self.column)
+        writer = parquet_writer(df).option("partitionOverwriteMode", overwrite_mode)
+        writer.save(self.folder, mode="overwrite", partitionBy=self.column)
         return self.read(df.schema)

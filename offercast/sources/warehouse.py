@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offercast.sources.folders import new_folder
+from offercast.sources.folders import new_folder, parquet_writer
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store the rows as the table, in place of whatever it held, and return the stored table."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        df.write.saveAsTable(self.table_name(name), "parquet", "overwrite", path=self.location(name))
+        parquet_writer(df).saveAsTable(self.table_name(name), mode="overwrite", path=self.location(name))
         return self.spark.table(self.table_name(name))
 
     def read(self, name: str) -> DataFrame:

@@ -24,6 +24,6 @@ class FileIngest(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with staged(decode(batch, {self.source: SOURCE_SCHEMAS[self.source]})) as blocks:
-            self.records.write(source_records(blocks, self.source), batch_id)
+            self.records.write(source_records(blocks, self.source).drop("scrubbed_cells"), batch_id)
             rejected = blocks.where(F.col("status") != "loaded")
             self.rejected.write(rejected.select("file_id", "status", "reason"), batch_id)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from offercast.session import on_one_machine
-from offercast.sources.folders import list_names
+from offercast.sources.folders import list_names, parquet_writer
 
 MICRO_BATCH = "micro_batch"
 
@@ -58,7 +58,7 @@ class BatchTable:
     partition_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(self._location(batch_id), mode="overwrite", partitionBy=list(self.partition_by))
+        parquet_writer(rows).save(self._location(batch_id), mode="overwrite", partitionBy=list(self.partition_by))
 
     def read_batch(self, batch_id: int) -> DataFrame | None:
         """The rows of one batch, or None unless it was written to the end."""

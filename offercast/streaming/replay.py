@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from offercast.operators.combining import cut_at_random
+from offercast.sources.folders import parquet_writer
 from offercast.streaming.job import StreamingJob
 
 DELIVERIES = 3
@@ -16,7 +17,7 @@ class Inbox:
         self.spark, self.folder, self.schema = spark, folder, schema
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.folder, mode="append")
+        parquet_writer(rows).save(self.folder, mode="append")
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(self.folder)

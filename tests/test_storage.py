@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offercast.queries.scoring import publish_submission
-from offercast.session import BROADCAST_ROWS
+from offercast.session import BROADCAST_ROWS, ROWS_PER_FILE
 from offercast.sizing import attach_summary, collect_summary, pin_summary
 from offercast.sources.folders import CHECKPOINT_SETTING, new_folder, staged
 from offercast.sources.tables import WRITES_PER_FULL_COPY, KeyedTable, PartitionedTable, VersionedTable
@@ -28,6 +28,12 @@ def test_a_staged_copy_is_removed_after_its_block(spark):
     assert not any(file.exists() for file in stored)
 
 
+def test_a_stored_crowd_of_copies_is_read_by_several_tasks(spark, configure):
+    configure({ROWS_PER_FILE.key: "1000", "spark.sql.files.minPartitionNum": "4"})
+    with staged(spark.range(0, 8000, numPartitions=1).select(F.lit(7).alias("same"))) as copies:
+        assert [row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()] == [2000] * 4
+
+
 def test_a_summary_that_is_too_large_fails_rather_than_being_cut(spark):
     assert len(collect_summary(spark.range(5), "ids", limit=5)) == 5
     with pytest.raises(ValueError, match="too many ids"):
