@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from offercast.functions.literals import literal_array
 from offercast.ml.encoding import EncodedColumn
 from offercast.schemas import LABEL
+from offercast.session import BOOTSTRAP_DRAWS
 from offercast.sources.folders import stage
 
 BINS = 32
 
 _QUANTILE_ACCURACY = 2_000
-# A bootstrap sample draws up to this many rows one by one; beyond it, equal rows are drawn in bundles.
-MAX_DRAWS = 1_000_000
 # Each task of a forest sends statistics for every open node, which outweighs the work on fewer draws.
 _MIN_DRAWS_PER_TASK = 8_000
 
@@ -50,10 +49,10 @@ class BinnedRows:
         """Each combination of label and `features` once, with its number of rows as its `weight`."""
         return self._with_vector(self._counts_of(columns), columns)
 
-    def bundled(self, columns: Sequence[EncodedColumn], max_draws: int = MAX_DRAWS) -> DataFrame:
+    def bundled(self, columns: Sequence[EncodedColumn]) -> DataFrame:
         """What a bootstrap sample draws from: single rows, or bundles of equal rows that hold all of them."""
-        size = math.ceil(self._row_count / max_draws)
         counts = self._counts_of(columns)
+        size = math.ceil(self._row_count / BOOTSTRAP_DRAWS.get(counts.sparkSession))
         remaining = F.explode(F.sequence("weight", F.lit(1), F.lit(-size)))
         bundles = counts.withColumn("weight", remaining).withColumn("weight", F.least("weight", F.lit(size)))
 

@@ -35,6 +35,8 @@ ROWS_PER_FILE = Setting("spark.offercast.rowsPerFile", 1_000_000)
 BROADCAST_ROWS = Setting("spark.offercast.broadcastRows", 200_000)
 # Nodes that the trees of one model may have. Trees that could outgrow this get larger leaves.
 TREE_NODES = Setting("spark.offercast.treeNodes", 8_000_000)
+# A forest's bootstrap sample draws up to this many rows one by one; beyond it, equal rows are drawn in bundles.
+BOOTSTRAP_DRAWS = Setting("spark.offercast.bootstrapDraws", 100_000)
 # Independent Spark jobs, such as the fits of different folds, that run at the same time.
 CONCURRENT_JOBS = Setting("spark.offercast.concurrentJobs", 12)
 
