@@ -105,7 +105,7 @@ def discrimination(frame: DataFrame, models: Mapping[int, Model]) -> DataFrame:
 def missing_source_impact(frame: DataFrame, model: Model, fills: FillValues) -> DataFrame:
     """The model's results if one source were missing and its features took the `fills`, from one pass.
 
-    `changed_rows` counts the predictions that this turns round. The row without a `missing_source` is that
+    `changed_rows` counts the predictions that this reverses. The row without a `missing_source` is that
     of the complete features.
     """
     supplier = {name: source for source, schema in SOURCE_SCHEMAS.items() for name in schema.names if name in fills}
