@@ -72,12 +72,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the sum of the amounts of each."""
+def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in ascending order, followed by their sums of each array of amounts."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(amounts[order], starts)
+    return keys[starts], *(np.add.reduceat(values[order], starts) for values in amounts)
 
 
 @dataclass(frozen=True)
@@ -107,17 +107,9 @@ class TextBlock:
     def texts(self) -> list[bytes]:
         return [self.data[start:end].tobytes() for start, end in pairwise(self.offsets)]
 
-    def in_word(self) -> np.ndarray:
-        """Whether each byte is something other than ASCII white space."""
-        return (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
-
-    def count(self, marked: np.ndarray) -> np.ndarray:
-        """The number of marked bytes in each text."""
-        return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
-
     def words(self, lower: bool = False) -> Words:
         """Split at ASCII white space, optionally after lower-casing A to Z."""
-        inside = np.concatenate([[False], self.in_word(), [False]])
+        inside = np.pad((self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D)), 1)
         joined = inside[1:] & inside[:-1]
         joined[self.offsets] = False
         starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
@@ -136,9 +128,11 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
             yield TextBlock(rows, *flat_bytes(rows["text"].fill_null("")))
 
 
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the boundaries of its values in them."""
     values = values.cast(pa.large_binary())
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -1,5 +1,6 @@
 """Column expressions on texts and arrays that several operators share."""
 
+import json
 import string
 from collections.abc import Callable
 
@@ -13,9 +14,13 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def document_key() -> Column:
     """A value that rows share if they agree in id and text. It joins with itself even where those are null."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.col("doc_id"), text_hash())
 
 
 def count_words(text: Column) -> Column:
@@ -28,6 +33,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested literal, from lists and dictionaries."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once. Written into a lambda, it would be computed for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -80,6 +80,17 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     Only positions and hashes of chunks are shuffled, and then the text of those whose hash occurs twice.
     """
+    return _cut_out(docs, chunking, "n_removed_chunks", "n_removed_lines")
+
+
+def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """`remove_repeated_chunks` with exactly the input's columns, and without the rows that lose all their words."""
+    chunks, lines = unused_name(docs, "chunks"), unused_name(docs, "lines")
+    cleaned = _cut_out(docs, chunking, chunks, lines)
+    return cleaned.where((F.col(chunks) == 0) | F.col("text").rlike(WORD)).drop(chunks, lines)
+
+
+def _cut_out(docs: DataFrame, chunking: Chunking, chunk_count: str, line_count: str) -> DataFrame:
     with staged(line_chunks(docs, chunking).withColumn("chunk", F.xxhash64("chunk"))) as hashed:
         suspects = _spans_by_document(_without_unique_hashes(hashed))
     removals = _spans_by_document(_later_copies(docs, suspects))
@@ -94,8 +105,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     untouched = F.col(spans).isNull()
     results = {
         "text": F.when(untouched, F.col("text")).otherwise(let(_lines(), remaining)),
-        "n_removed_chunks": F.when(untouched, 0).otherwise(F.size(spans)).cast("long"),
-        "n_removed_lines": F.when(untouched, 0).otherwise(F.size(removed)).cast("long"),
+        chunk_count: F.when(untouched, 0).otherwise(F.size(spans)).cast("long"),
+        line_count: F.when(untouched, 0).otherwise(F.size(removed)).cast("long"),
     }
     return joined.withColumns(results).drop(key, spans)
 

@@ -2,12 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offercast.llm.licenses import scan_licenses
 from offercast.llm.line_chunks import remove_repeated_chunks
 from offercast.llm.mixing import Mix, cycled_weights, mix_sources
+from offercast.llm.near_duplicates import find_near_duplicates
 from offercast.llm.packing import pack_batches
+from offercast.llm.pii import listing, redact_personal_data
+from offercast.llm.pii_examples import made_up_examples
+from offercast.llm.pii_model import SpanModel
+from offercast.llm.quality import judge_quality
+from offercast.llm.shingles import Similarity
 from offercast.llm.token_files import read_token_files, write_token_files
 from offercast.llm.tokenizing import count_tokens
 from offercast.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -43,6 +50,42 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by pairs of words and a similarity of 80 percent."""
+    groups = find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(width=2, percent=80))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that are certain by their format."""
+    found = redact_personal_data(read_table(spark, data_dir, "documents"), SpanModel.fit(made_up_examples(spark)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, and where it names a family of licences."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").cast("long").alias("first_word"),
+        F.array_max("mentions.word").cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings, for each embedding whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -60,6 +103,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and perplexity, and whether the quality rules keep it."""
+    return judge_quality(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
 def length_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The batch and slot of every sequence of tokens of every document."""
     return pack_batches(count_tokens(read_table(spark, data_dir, "documents"), standard_tokenizer(tokenizer_dir)))

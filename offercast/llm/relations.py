@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offercast.llm.expressions import document_key
 from offercast.session import BROADCAST_ROWS
 from offercast.sources.folders import stage
 
@@ -34,6 +35,13 @@ def lookup_table(df: DataFrame, entries: Column | None = None) -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_ROWS.get(df.sparkSession) else stored
 
 
+def matching_documents(docs: DataFrame, listed: DataFrame, keep: bool = True) -> DataFrame:
+    """The documents whose `doc_id` and `text_hash` are listed, or with `keep=False` all others."""
+    name = unused_name(docs, "listed")
+    keys = lookup_table(listed.select(F.struct("doc_id", "text_hash").alias(name)))
+    return docs.join(keys, document_key() == F.col(name), "left_semi" if keep else "left_anti")
+
+
 def with_offsets(df: DataFrame, order: Sequence[str | Column], **amounts: Column) -> DataFrame:
     """Add, under each given name, the sum of that amount over all earlier rows in `order`.
 
