@@ -1,12 +1,12 @@
-"""Numbering all rows of a table without bringing them to one task."""
+"""Numbering and summing along all rows of a table without bringing them to one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offercast.sizing import attach_summary, collect_summary, summary_table
+from offercast.sizing import attach_summary, collect_summary, in_one_task, summary_table
 from offercast.sources.folders import stage
 
 
@@ -25,8 +25,29 @@ def number_in_pieces(df: DataFrame, piece: Sequence[str], order: Sequence[str],
     return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
 
 
+def with_offsets(df: DataFrame, order: Sequence[str | Column], **amounts: Column) -> DataFrame:
+    """Add, under each given name, the sum of that amount over all earlier rows in `order`.
+
+    The rows are range-partitioned, summed within each range and shifted by the totals of the ranges before it.
+    Those totals, one row per partition, are all that a single task sees or that is broadcast.
+    """
+    # Range boundaries come from a sample, so the ranges are stored before they are read twice.
+    ranges = stage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(amount: Column, window: Window) -> Column:
+        return F.coalesce(F.sum(amount).over(window), F.lit(0))
+
+    totals = ranges.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    shift = F.struct(*(before(F.col(name), earlier_ranges).alias(name) for name in amounts))
+    shifts = totals.select("_range", shift.alias("_shift"))
+    offsets = {name: F.col("_shift")[name] + before(amount, earlier_rows) for name, amount in amounts.items()}
+    return ranges.join(F.broadcast(shifts), "_range").withColumns(offsets).drop("_range", "_shift")
+
+
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows from 1 in `order`."""
-    # Range boundaries come from a sample, so the pieces are stored before they are read twice.
-    pieces = stage(df.repartitionByRange(*order).withColumn("_piece", F.spark_partition_id()))
-    return number_in_pieces(pieces, ["_piece"], order, name).drop("_piece")
+    """Number the rows from 1 in `order`. Only a summary that is held in memory is sorted by a single task."""
+    if df.isLocal():
+        return in_one_task(df).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return with_offsets(df, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,22 @@ def pin_summary(df: DataFrame) -> DataFrame:
     return summary_table(df.sparkSession, rows, df.schema) if len(rows) <= limit else stage(df)
 
 
+def in_one_task(summary: DataFrame) -> DataFrame:
+    """A pinned summary that proved short as a single partition, so that grouping it further needs no shuffle."""
+    return summary.coalesce(1) if summary.isLocal() else summary
+
+
+def lookup_table(df: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Store the narrow side of a join, and mark it for broadcast if it proves short enough.
+
+    `entries` is what a row counts for if it holds a list. A longer table is joined by shuffle; since it is read
+    from storage, adaptive execution is free to split the hot keys of that join.
+    """
+    stored = stage(df)
+    size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_ROWS.get(df.sparkSession) else stored
+
+
 def attach_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Look up each row's group in a summary. Null is a group too.
 
