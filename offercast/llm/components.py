@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm.batches import map_batches
-from offercast.llm.relations import lookup_table
 from offercast.session import ROWS_PER_KEY
+from offercast.sizing import lookup_table
 from offercast.sources.folders import stage
 
 

@@ -115,13 +115,14 @@ def _occurrences(words: Column, terms: Iterable[str]) -> Column:
 def _matches(votes: DataFrame, min_score: float, slack: int) -> DataFrame:
     """Intersect the postings by relative position, and keep each row's best verified match of each label."""
     aligned = votes.withColumn("offset", F.col("word") - F.col("place"))
-    nearby = Window.partitionBy("row", "template").orderBy("offset").rangeBetween(-slack, slack)
-    posting = F.struct("key", "weight", "place", "term")
-    gathered = aligned.withColumn("met", F.sort_array(F.collect_set(posting).over(nearby)))
+    by_offset = Window.partitionBy("row", "template").orderBy("offset")
+    met = F.collect_set(F.struct("key", "weight", "place", "term")).over(by_offset.rangeBetween(-slack, slack))
+    exact = F.count("*").over(by_offset.rangeBetween(0, 0))
+    gathered = aligned.withColumns({"met": F.sort_array(met), "exact": exact})
 
     score = F.round(F.aggregate("met.weight", F.lit(0.0), lambda total, weight: total + weight), 6)
     has_keys = F.size(F.array_remove("met.key", False)) == F.col("n_keys")
     verified = gathered.withColumn("score", score).where(has_keys & (F.col("score") >= min_score))
-    start = F.greatest(F.max_by("offset", F.struct("score", -F.col("offset"))), F.lit(0))
+    start = F.greatest(F.max_by("offset", F.struct("score", "exact", -F.col("offset"))), F.lit(0))
     best = verified.groupBy("row", "label").agg(start.alias("word"), F.max("score").alias("score"))
     return best.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("label", "word", "score"))).alias("matches"))

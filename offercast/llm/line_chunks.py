@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm.expressions import WORD, document_key, elements, indices, let
-from offercast.llm.relations import lookup_table, unused_name
+from offercast.llm.relations import unused_name
+from offercast.sizing import lookup_table
 from offercast.sources.folders import staged
 
 _MODULUS = 2**31 - 1

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm.expressions import count_words, document_key, text_or_empty
-from offercast.llm.relations import lookup_table, unused_name, with_offsets
+from offercast.llm.relations import unused_name
+from offercast.operators.numbering import with_offsets
+from offercast.sizing import lookup_table
 from offercast.sources.folders import stage
 
 

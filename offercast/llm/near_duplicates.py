@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from offercast.llm.batches import boundaries, map_batches, scramble, text_blocks
 from offercast.llm.components import connected_components, relabel
 from offercast.llm.expressions import text_hash
-from offercast.llm.relations import in_groups_where, lookup_table, matching_documents, releasing_shuffles
+from offercast.llm.relations import in_groups_where, matching_documents, releasing_shuffles
 from offercast.llm.shingles import Similarity, confirm_links, pairs_across_groups, shingle_hashes
+from offercast.sizing import lookup_table
 from offercast.sources.folders import stage
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm.relations import with_offsets
+from offercast.operators.numbering import with_offsets
 from offercast.sizing import collect_summary
 from offercast.sources.folders import stage
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import add, or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm.expressions import let, running
+from offercast.functions.conditions import any_of
+from offercast.llm.expressions import constant, let, running
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 
@@ -60,7 +60,7 @@ class Generator:
     kind: str
     trigger: str
     pattern: str
-    is_certain: Callable[[Column], Column] = lambda value: F.lit(False)
+    is_certain: Callable[[Column], Column] | None = None
 
 
 _DIGIT = "[0-9]"
@@ -106,43 +106,55 @@ def with_candidates(docs: DataFrame, *carried: str) -> DataFrame:
     """
     triggers = list(dict.fromkeys(generator.trigger for generator in GENERATORS))
 
-    def propose(triggered: Column) -> Column:
-        found = (F.when(triggered[triggers.index(generator.trigger)], _matches(generator)) for generator in GENERATORS)
-        return F.flatten(F.array_compact(F.array(*found)))
+    def searches(triggered: Column) -> Column:
+        return F.array(*(_search(generator, triggered[triggers.index(generator.trigger)]) for generator in GENERATORS))
 
-    def describe(match: Column) -> Column:
-        return match.withField("features", _features(match)).dropFields("generator", "value", "before", "after")
+    successful = F.array_compact(let(F.array(*(F.col("text").rlike(trigger) for trigger in triggers)), searches))
+    candidates = F.transform(F.flatten(F.transform(successful, _located)), _described)
+    return docs.select(*carried, "text", candidates.alias("candidates"))
 
-    matches = let(F.array(*(F.col("text").rlike(trigger) for trigger in triggers)), propose)
-    return docs.select(*carried, "text", F.transform(matches, describe).alias("candidates"))
 
+def _search(generator: Generator, triggered: Column) -> Column:
+    """The generator's number, its matches and the gaps around them; null if it has no match."""
 
-def _matches(generator: Generator) -> Column:
-    """A match's position follows from the lengths of the matches and gaps before it, and its context from the gaps."""
+    def with_gaps(values: Column) -> Column:
+        number, gaps = F.lit(GENERATORS.index(generator)), F.split("text", generator.pattern)
+        return F.when(F.size(values) > 0, F.struct(number.alias("number"), values.alias("values"), gaps.alias("gaps")))
 
-    def located(values: Column, gaps: Column) -> Column:
-        def match(end: Column, index: Column) -> Column:
-            return F.struct(
-                (end - F.length(values[index])).alias("start"),
-                end.alias("end"),
-                F.lit(generator.kind).alias("kind"),
-                generator.is_certain(values[index]).alias("certain"),
-                F.lit(GENERATORS.index(generator)).alias("generator"),
-                values[index].alias("value"),
-                F.right(gaps[index], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[index + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-            )
-
-        strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return F.transform(running(strides, add), match)
+    return F.when(triggered, let(F.regexp_extract_all("text", F.lit(generator.pattern), 0), with_gaps))
 
-    def with_gaps(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split("text", generator.pattern), lambda gaps: located(values, gaps)))
 
-    return let(F.regexp_extract_all("text", F.lit(generator.pattern), 0), with_gaps)
+def _located(search: Column) -> Column:
+    """A match's position follows from the lengths of the matches and gaps before it, and its context from the gaps."""
+    values, gaps = search["values"], search["gaps"]
+
+    def match(end: Column, index: Column) -> Column:
+        return F.struct(
+            search["number"].alias("generator"),
+            end.alias("end"),
+            values[index].alias("value"),
+            F.right(gaps[index], F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.left(gaps[index + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+        )
+
+    strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
+    return F.transform(running(strides, add), match)
+
+
+def _described(match: Column) -> Column:
+    number, value = match["generator"], match["value"]
+    kind = constant([generator.kind for generator in GENERATORS], "array<string>")[number]
+    checks = ((number == at) & each.is_certain(value) for at, each in enumerate(GENERATORS) if each.is_certain)
+    return F.struct(
+        (match["end"] - F.length(value)).alias("start"),
+        match["end"].alias("end"),
+        kind.alias("kind"),
+        any_of(checks).alias("certain"),
+        _features(match, kind).alias("features"),
+    )
 
 
-def _features(match: Column) -> Column:
+def _features(match: Column, kind: Column) -> Column:
     value, before, after = match["value"], match["before"], match["after"]
 
     def occurrences(pattern: str) -> Column:
@@ -151,7 +163,7 @@ def _features(match: Column) -> Column:
     def announced_by(cues: str) -> Column:
         return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?!\p{{L}})[^0-9\n]{{0,12}}$")
 
-    own_cue = reduce(or_, ((match["kind"] == kind) & announced_by(cues) for kind, cues in _CUES.items()))
+    own_cue = any_of((kind == name) & announced_by(cues) for name, cues in _CUES.items())
     of_format = (
         match["generator"],
         F.length(value),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from offercast.llm.batches import Words, boundaries, map_batches, text_blocks
 from offercast.llm.expressions import text_hash
 from offercast.llm.kneser_ney import WORDS_PER_SHARD, KneserNey
-from offercast.llm.relations import lookup_table, matching_documents
+from offercast.llm.relations import matching_documents
+from offercast.sizing import lookup_table
 from offercast.sources.folders import stage
 
 SYMBOLS = b"#*$%&|<>"
@@ -26,17 +27,19 @@ _UNCOUNTED_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 class QualityRules:
     """The limits that a document must keep.
 
-    The band of a language runs from its median perplexity to the power `lower_power` up to that to the power
-    `upper_power`. Above it lies text unlike the language; since a few odd words say little, a document counts there
-    as extended by `prior_words` words of median perplexity. Below it lies formula text in which each word gives away
-    the next. That limit is low, because a sound document is easy to predict too if the corpus has copies of it.
+    A language's usual perplexity is that at its `usual_quantile`. This lies above the median because every document
+    with a near copy is easy to predict, and those may be half of a corpus. The band runs from the usual perplexity
+    to the power `lower_power` up to that to the power `upper_power`. Above it lies text unlike the language; since a
+    few odd words say little, a document counts there as extended by `prior_words` usual words. Below it lies formula
+    text in which each word gives away the next.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
+    usual_quantile: float = 0.75
     lower_power: float = 0.1
-    upper_power: float = 1.15
-    prior_words: int = 100
+    upper_power: float = 1.1
+    prior_words: int = 150
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -54,8 +57,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """`text_statistics` with `base_failed`, `kept`, `perplexity` and the row's `min_perplexity` and `max_perplexity`.
 
     A document fails the base rules if it is too short or repetitive, and is kept if it passes them and its
-    perplexity lies in the band. The model is counted on all texts, and each language's median, taken to a
-    thousandth of a nat, on all its documents that pass the base rules.
+    perplexity lies in the band. The model is counted on all texts, and each language's band, taken to a
+    thousandth of a nat, on all its distinct texts that pass the base rules.
 
     There is one result for each row. Null and empty texts have no words and fail. Texts of any length are judged
     whole. A null language has a band of its own. Rows that share an id get the perplexity of their texts together,
@@ -71,12 +74,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     scored = stage(statistics.join(scores, "doc_id", "left").withColumn("base_failed", base_failed))
-    medians = lookup_table(_medians(scored.where(~F.col("base_failed"))))
+    levels = lookup_table(_usual_levels(scored.where(~F.col("base_failed")), rules.usual_quantile))
 
     upper_power = 1 + (rules.upper_power - 1) * F.try_divide(words + rules.prior_words, words)
-    lowest, highest = F.exp(F.col("median") * rules.lower_power), F.exp(F.col("median") * upper_power)
+    lowest, highest = F.exp(F.col("usual") * rules.lower_power), F.exp(F.col("usual") * upper_power)
     perplexity = F.exp("log_perplexity")
-    return scored.join(medians, F.col("lang").eqNullSafe(F.col("language")), "left").select(
+    return scored.join(levels, F.col("lang").eqNullSafe(F.col("language")), "left").select(
         "doc_id",
         *_STATISTICS,
         "base_failed",
@@ -94,14 +97,14 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return matching_documents(docs, judge_quality(docs, rules).where(~F.col("kept")), keep=False)
 
 
-def _medians(scored: DataFrame) -> DataFrame:
-    """The median log-perplexity of each `language`, from a histogram whose length does not depend on the rows."""
-    level = F.round("log_perplexity", 3)
-    histogram = scored.where(level.isNotNull()).groupBy(F.col("lang").alias("language"), level.alias("level")).count()
+def _usual_levels(scored: DataFrame, quantile: float) -> DataFrame:
+    """A quantile of log-perplexity for each `language`, from a histogram whose length does not depend on the rows."""
+    texts = scored.select(F.col("lang").alias("language"), F.round("log_perplexity", 3).alias("level"), "text_hash")
+    histogram = texts.dropna(subset="level").distinct().groupBy("language", "level").count()
     language = Window.partitionBy("language")
-    past_half = 2 * F.sum("count").over(language.orderBy("level")) >= F.sum("count").over(language)
-    upper_half = histogram.withColumn("past_half", past_half).where("past_half")
-    return upper_half.groupBy("language").agg(F.min("level").alias("median"))
+    reached = F.sum("count").over(language.orderBy("level")) >= quantile * F.sum("count").over(language)
+    upper_part = histogram.withColumn("reached", reached).where("reached")
+    return upper_part.groupBy("language").agg(F.min("level").alias("usual"))
 
 
 def _statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Ready-made queries. Each applies one operator to a whole table of a data folder."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ URL_RULES = {
 }
 
 
+def expected_sql(name: str) -> str:
+    """DuckDB SQL that states a query's result by brute force, for those that have a file in `sql/`."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

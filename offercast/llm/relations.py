@@ -1,14 +1,13 @@
 """Joins and totals over whole tables that stay evenly spread when one key holds most of the rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offercast.llm.expressions import document_key
-from offercast.session import BROADCAST_ROWS
-from offercast.sources.folders import stage
+from offercast.sizing import lookup_table
 
 # The rows of one group are spread over this many tasks at most.
 GROUP_PIECES = 4096
@@ -24,17 +23,6 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def lookup_table(df: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Store the narrow side of a join, and mark it for broadcast if it proves short enough.
-
-    `entries` is what a row counts for if it holds a list. A longer table is joined by shuffle; since it is read
-    from storage, adaptive execution is free to split the hot keys of that join.
-    """
-    stored = stage(df)
-    size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_ROWS.get(df.sparkSession) else stored
-
-
 def matching_documents(docs: DataFrame, listed: DataFrame, keep: bool = True) -> DataFrame:
     """The documents whose `doc_id` and `text_hash` are listed, or with `keep=False` all others."""
     name = unused_name(docs, "listed")
@@ -42,27 +30,6 @@ def matching_documents(docs: DataFrame, listed: DataFrame, keep: bool = True) ->
     return docs.join(keys, document_key() == F.col(name), "left_semi" if keep else "left_anti")
 
 
-def with_offsets(df: DataFrame, order: Sequence[str | Column], **amounts: Column) -> DataFrame:
-    """Add, under each given name, the sum of that amount over all earlier rows in `order`.
-
-    The rows are range-partitioned, summed within each range and shifted by the totals of the ranges before it.
-    Those totals, one row per partition, are all that a single task sees or that is broadcast.
-    """
-    # Range boundaries come from a sample, so the ranges are stored before they are read twice.
-    ranges = stage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    def before(amount: Column, window: Window) -> Column:
-        return F.coalesce(F.sum(amount).over(window), F.lit(0))
-
-    totals = ranges.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    shift = F.struct(*(before(F.col(name), earlier_ranges).alias(name) for name in amounts))
-    shifts = totals.select("_range", shift.alias("_shift"))
-    offsets = {name: F.col("_shift")[name] + before(amount, earlier_rows) for name, amount in amounts.items()}
-    return ranges.join(F.broadcast(shifts), "_range").withColumns(offsets).drop("_range", "_shift")
-
-
 def in_groups_where(
     df: DataFrame, key: str, condition: Column, **totals: tuple[Callable[[Column], Column], Column]
 ) -> DataFrame:

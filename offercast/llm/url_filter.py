@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.llm.expressions import ascii_lower, let
-from offercast.llm.relations import lookup_table
+from offercast.sizing import lookup_table
 
 ALLOW, BLOCK = "allow", "block"
 
