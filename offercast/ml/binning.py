@@ -8,75 +8,74 @@ from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offercast.functions.keys import hash_bucket
 from offercast.functions.literals import literal_array
 from offercast.ml.encoding import EncodedColumn
+from offercast.operators.sampling import SEED
 from offercast.schemas import LABEL
-from offercast.session import BOOTSTRAP_DRAWS
+from offercast.session import TREE_BINS, TREE_FIT_ROWS
 from offercast.sources.folders import stage
 
-BINS = 32
-
 _QUANTILE_ACCURACY = 2_000
-# Each task of a forest sends statistics for every open node, which outweighs the work on fewer draws.
-_MIN_DRAWS_PER_TASK = 8_000
+_DRAW_STEPS = 1 << 30
+# Each task of a fit sends statistics for every open node, which outweighs the work on fewer rows.
+_MIN_ROWS_PER_TASK = 8_000
 
 
 class BinnedRows:
-    """One training set as counts of equal binned rows, which all its tree fits share.
+    """The rows that all tree fits of one training set learn from, as counts of equal binned rows.
 
-    No tree can tell such rows apart, so a fit on the counts equals a fit on the rows. The rows are read twice,
-    here; the bins limit the number of counts, so the hundreds of passes of a fit stop growing with the data.
+    The bins come from all rows. Of more rows than the setting `TREE_FIT_ROWS`, about that many are drawn: each count
+    is scaled down and rounded up or down by a hash, so a crowd of copies keeps its share. `size` is the number drawn.
 
     `cuts` holds each column's upper bin ends. Bins count from 1, because MLlib only estimates how many rows
     have a 0, and misses them when a few heavily weighted rows dominate its sample.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[EncodedColumn], scratch: str | None = None):
-        self._row_count, *quantiles = rows.agg(F.count("*"), *map(_quantiles, columns)).first()
+        self.bins = TREE_BINS.get(rows.sparkSession)
+        row_count, *quantiles = rows.agg(F.count("*"), *map(self._quantiles, columns)).first()
         self.cuts = {column: sorted(set(cuts)) for column, cuts in zip(columns, quantiles, strict=True)}
-        self._scratch = scratch
 
-        names = self._names(columns)
+        names = self.names(columns)
         values = {f"{name}_value": column.unscaled() for name, column in zip(names, columns, strict=True)}
         # A value equal to a cut belongs to the bin below it.
         splits = [[-math.inf, *np.nextafter(cuts, math.inf).tolist(), math.inf] for cuts in self.cuts.values()]
         bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=names)
         bins = [(F.col(name) + 1).cast("int").alias(name) for name in names]
         counts = bucketizer.transform(rows.withColumns(values)).groupBy(LABEL, *bins).agg(F.count("*").alias("weight"))
-        self._counts = stage(counts, scratch)
+
+        share = min(1.0, TREE_FIT_ROWS.get(rows.sparkSession) / row_count)
+        chance = hash_bucket(LABEL, *names, buckets=_DRAW_STEPS, seed=SEED) / _DRAW_STEPS
+        drawn = counts.withColumn("weight", F.floor(F.col("weight") * share + chance)).where(F.col("weight") > 0)
+        self._counts = stage(drawn, scratch)
+        self.size = row_count if share == 1 else self._counts.agg(F.zeroifnull(F.sum("weight"))).first()[0]
+
+    def names(self, columns: Sequence[EncodedColumn]) -> list[str]:
+        """The names under which the bins of these columns are kept."""
+        return [f"bin{list(self.cuts).index(column)}" for column in columns]
 
     def merged(self, columns: Sequence[EncodedColumn]) -> DataFrame:
         """Each combination of label and `features` once, with its number of rows as its `weight`."""
-        return self._with_vector(self._counts_of(columns), columns)
-
-    def bundled(self, columns: Sequence[EncodedColumn]) -> DataFrame:
-        """What a bootstrap sample draws from: single rows, or bundles of equal rows that hold all of them."""
-        counts = self._counts_of(columns)
-        size = math.ceil(self._row_count / BOOTSTRAP_DRAWS.get(counts.sparkSession))
-        remaining = F.explode(F.sequence("weight", F.lit(1), F.lit(-size)))
-        bundles = counts.withColumn("weight", remaining).withColumn("weight", F.least("weight", F.lit(size)))
+        return self._for_fitting(self._counts_of(columns), columns)
 
-        useful_tasks = math.ceil(self._row_count / size / _MIN_DRAWS_PER_TASK)
-        cores = counts.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(useful_tasks, cores), counts.rdd.getNumPartitions())
-        # The draws follow the order of the rows, which must be the same when a lost task runs again.
-        return self._with_vector(bundles.repartition(tasks).sortWithinPartitions(*bundles.columns), columns)
+    def single(self, columns: Sequence[EncodedColumn]) -> DataFrame:
+        """Every row on its own, with a `weight` of 1, for bootstrap samples to draw from."""
+        ones = F.explode(F.array_repeat(F.lit(1), F.col("weight").cast("int")))
+        return self._for_fitting(self._counts.select(LABEL, *self.names(columns), ones.alias("weight")), columns)
 
     def _counts_of(self, columns: Sequence[EncodedColumn]) -> DataFrame:
         if len(columns) == len(self.cuts):
             return self._counts
-        coarser = self._counts.groupBy(LABEL, *self._names(columns)).agg(F.sum("weight").alias("weight"))
-        return stage(coarser, self._scratch)
-
-    def _with_vector(self, rows: DataFrame, columns: Sequence[EncodedColumn]) -> DataFrame:
-        return VectorAssembler(inputCols=self._names(columns), outputCol="features").transform(rows)
-
-    def _names(self, columns: Sequence[EncodedColumn]) -> list[str]:
-        return [f"bin{list(self.cuts).index(column)}" for column in columns]
-
-
-def _quantiles(column: EncodedColumn) -> Column:
-    if column.category is not None:
-        return F.lit([0.5])
-    shares = literal_array((cut / BINS for cut in range(1, BINS)), "double")
-    return F.percentile_approx(column.feature, shares, _QUANTILE_ACCURACY)
+        return self._counts.groupBy(LABEL, *self.names(columns)).agg(F.sum("weight").alias("weight"))
+
+    def _for_fitting(self, rows: DataFrame, columns: Sequence[EncodedColumn]) -> DataFrame:
+        # Draws and sums follow the order of the rows, which must be the same when a lost task runs again.
+        spread = rows.repartition(math.ceil(self.size / _MIN_ROWS_PER_TASK)).sortWithinPartitions(*rows.columns)
+        return VectorAssembler(inputCols=self.names(columns), outputCol="features").transform(spread)
+
+    def _quantiles(self, column: EncodedColumn) -> Column:
+        if column.category is not None:
+            return F.lit([0.5])
+        shares = literal_array((cut / self.bins for cut in range(1, self.bins)), "double")
+        return F.percentile_approx(column.feature, shares, _QUANTILE_ACCURACY)

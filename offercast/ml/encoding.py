@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from offercast.sizing import collect_summary
 MAX_DENSE_CATEGORIES = 100_000
 
 Vocabularies = Mapping[str, Sequence[str]]
+# Values that some features are taken to have in every row, in place of their own.
+Assumed = Mapping[str, float | str]
+AS_GIVEN: Assumed = MappingProxyType({})
 
 
 @dataclass(frozen=True)
@@ -30,16 +34,15 @@ class EncodedColumn:
     def name(self) -> str:
         return self.feature if self.category is None else f"{self.feature}={self.category}"
 
-    def unscaled(self) -> Column:
+    def unscaled(self, assumed: Assumed = AS_GIVEN) -> Column:
         """The number itself; or 1 for exactly this category and 0 for any other, seen before or not."""
-        if self.category is None:
-            return F.col(self.feature)
-        return F.col(self.feature).eqNullSafe(self.category).cast("double")
+        value = F.lit(assumed[self.feature]) if self.feature in assumed else F.col(self.feature)
+        return value if self.category is None else value.eqNullSafe(self.category).cast("double")
 
-    def scaled(self) -> Column:
+    def scaled(self, assumed: Assumed = AS_GIVEN) -> Column:
         if (self.center, self.spread) == (0.0, 1.0):
-            return self.unscaled()
-        return (self.unscaled() - self.center) / self.spread
+            return self.unscaled(assumed)
+        return (self.unscaled(assumed) - self.center) / self.spread
 
 
 def column_name() -> Column:

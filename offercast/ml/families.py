@@ -2,16 +2,21 @@
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cache, partial
 from itertools import product
 from typing import NamedTuple, Self
 
+from pyspark.sql import Column
+
+from offercast.ml.boosting import grow_boosted
 from offercast.ml.logistic import fit_logistic
-from offercast.ml.models import Model
+from offercast.ml.models import MAX_DEPTH, Model
 from offercast.ml.selection import TrainingSet
-from offercast.ml.trees import MAX_DEPTH, GrownTrees, grow_boosted, grow_forest, grow_tree
+from offercast.ml.trees import GrownTrees, grow_forest, grow_tree
+from offercast.session import TREE_FIT_ROWS
 
 # The settings of one candidate. `k` is the number of best columns that it uses.
 Settings = Mapping[str, float]
@@ -24,6 +29,13 @@ class Trial(NamedTuple):
     settings: Settings
 
 
+class Fitted(NamedTuple):
+    """The outcome of a trial: enough to score rows with it, and to make a `model` that outlasts the fit."""
+
+    probability: Callable[[], Column]
+    model: Callable[[], Model]
+
+
 @dataclass(frozen=True)
 class Family(ABC):
     name: str
@@ -46,15 +58,20 @@ class Family(ABC):
     def fit(self, training: TrainingSet, **settings: float) -> Model:
         if not training.labels:
             raise ValueError(f"there are no rows to fit a {self.name} model on")
-        return self.fit_together([Trial(training, settings)])[0]
+        with self.fit_together([Trial(training, settings)]) as (fitted,):
+            return fitted.model()
+
+    def most_nodes(self, trial: Trial) -> int:
+        """A bound on the size of the trial's model, by which a search limits the fits that it holds at once."""
+        return 1
 
     @abstractmethod
     def share_work(self, trials: Sequence[Trial]) -> list[list[Trial]]:
         """Group the trials whose models can come from one call of `fit_together`."""
 
     @abstractmethod
-    def fit_together(self, trials: Sequence[Trial]) -> list[Model]:
-        """A model for each trial of one group."""
+    def fit_together(self, trials: Sequence[Trial]) -> AbstractContextManager[list[Fitted]]:
+        """The outcome of each trial of one group, valid within the block. Trials of the same model share one."""
 
 
 @dataclass(frozen=True)
@@ -62,8 +79,10 @@ class LogisticFamily(Family):
     def share_work(self, trials: Sequence[Trial]) -> list[list[Trial]]:
         return [list(trials)]
 
-    def fit_together(self, trials: Sequence[Trial]) -> list[Model]:
-        return fit_logistic([(training, settings["k"]) for training, settings in trials])
+    @contextmanager
+    def fit_together(self, trials: Sequence[Trial]) -> Iterator[list[Fitted]]:
+        models = fit_logistic([(training, settings["k"]) for training, settings in trials])
+        yield [Fitted(model.probability, lambda model=model: model) for model in models]
 
 
 @dataclass(frozen=True)
@@ -80,10 +99,24 @@ class TreeFamily(Family):
             groups[trial.training, fixed].append(trial)
         return list(groups.values())
 
-    def fit_together(self, trials: Sequence[Trial]) -> list[Model]:
+    def most_nodes(self, trial: Trial) -> int:
+        training, settings = trial
+        rows = min(training.labels.total(), TREE_FIT_ROWS.get(training.source.rows.sparkSession))
+        return 2 * settings.get("trees", 1) * min(rows, 2 ** (settings["max_depth"] or MAX_DEPTH))
+
+    @contextmanager
+    def fit_together(self, trials: Sequence[Trial]) -> Iterator[list[Fitted]]:
         wanted = [{**settings, "max_depth": settings["max_depth"] or MAX_DEPTH} for _, settings in trials]
         grown = self.grow(trials[0].training, **{name: max(each[name] for each in wanted) for name in wanted[0]})
-        return [grown.model(**{name: each[name] for name in self.nested}) for each in wanted]
+
+        @cache
+        def cut(**limits: int) -> Fitted:
+            return Fitted(partial(grown.probability, **limits), partial(grown.model, **limits))
+
+        try:
+            yield [cut(**{name: each[name] for name in self.nested}) for each in wanted]
+        finally:
+            grown.release()
 
 
 _DEPTHS = (UNLIMITED_DEPTH, 10, 20, 30)

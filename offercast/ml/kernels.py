@@ -58,8 +58,8 @@ class TreeArrays(TypedDict):
     values: np.ndarray
 
 
-def leaf_sums(trees: TreeArrays, x: np.ndarray) -> np.ndarray:
-    """For each row of `x`, the sum over all trees of the leaf it reaches. All rows descend together."""
+def leaf_sums(trees: TreeArrays, x: np.ndarray, count: int, max_depth: int) -> np.ndarray:
+    """For each row of `x`, the sum over the first `count` trees of the value it reaches within `max_depth` steps."""
     row_starts = np.arange(len(x)) * x.shape[1]
     # All positions are valid, and `take` is fastest in the mode that does not check them.
     cell, column, threshold, left, value = (
@@ -67,9 +67,9 @@ def leaf_sums(trees: TreeArrays, x: np.ndarray) -> np.ndarray:
         for array in (x.ravel(), trees["inputs"], trees["thresholds"], trees["left"], trees["values"])
     )
     total = np.zeros(len(x))
-    for root, depth in zip(trees["roots"], trees["depths"], strict=True):
+    for root, depth in zip(trees["roots"][:count], trees["depths"][:count], strict=True):
         node = root
-        for _ in range(depth):
+        for _ in range(min(depth, max_depth)):
             node = left(node) + (cell(row_starts + column(node)) > threshold(node))
         total += value(node)
     return total

@@ -4,8 +4,10 @@ A model carries its own feature preparation: it names the features and categorie
 scaling. It needs nothing from its training data, and a category that it does not name matches nothing.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -14,15 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.functions.numbers import predicted_label, sigmoid
-from offercast.ml.encoding import EncodedColumn
+from offercast.ml.encoding import AS_GIVEN, Assumed, EncodedColumn
 from offercast.ml.kernels import TreeArrays, leaf_sums
 from offercast.schemas import FeatureSpec
-from offercast.session import send_with_tasks
+from offercast.session import TREE_FIT_ROWS, send_with_tasks
 
 send_with_tasks(leaf_sums)
 
 # Trees are broadcast for scoring at 32 bytes a node, so this keeps them near one gigabyte.
 MAX_NODES = 32_000_000
+# MLlib's greatest depth, which stands in for an unlimited one.
+MAX_DEPTH = 30
 
 NODE_FIELDS = ("tree", "node", "feature", "category", "threshold", "leaf_value")
 
@@ -36,8 +40,8 @@ class LogisticModel:
     weights: tuple[float, ...]
     family = "logistic"
 
-    def probability(self) -> Column:
-        terms = (weight * column.scaled() for column, weight in zip(self.columns, self.weights, strict=True))
+    def probability(self, assumed: Assumed = AS_GIVEN) -> Column:
+        terms = (weight * column.scaled(assumed) for column, weight in zip(self.columns, self.weights, strict=True))
         return sigmoid(sum(terms, F.lit(0.0)) + self.intercept)
 
 
@@ -57,28 +61,34 @@ class TreeModel:
     def __post_init__(self) -> None:
         require_node_count(len(self.nodes))
 
-    @property
+    @cached_property
     def columns(self) -> tuple[EncodedColumn, ...]:
         tests = self.nodes[["feature", "category"]].dropna(subset="feature").drop_duplicates()
         return tuple(EncodedColumn(name, None if pd.isna(value) else value) for name, value in tests.to_numpy())
 
-    def probability(self) -> Column:
-        if self.family == "boosted":
-            return sigmoid(self._leaf_sum() + self.intercept)
-        return self._leaf_sum() / self.nodes["tree"].nunique()
+    def probability(self, assumed: Assumed = AS_GIVEN, trees: int | None = None, max_depth: int = MAX_DEPTH) -> Column:
+        """By all trees or the first few. A smaller `max_depth` needs values in the nodes of that depth."""
+        count = min(trees or math.inf, self.nodes["tree"].nunique())
+        total = self._leaf_sum(assumed, count, max_depth)
+        return sigmoid(total + self.intercept) if self.family == "boosted" else total / count
 
-    def _leaf_sum(self) -> Column:
+    def release(self) -> None:
+        """Free the executors' copies of the trees. Plans that were built before must not run again."""
+        while self._sent:
+            self._sent.popitem()[1].destroy()
+
+    def _leaf_sum(self, assumed: Assumed, count: int, max_depth: int) -> Column:
         """Thousands of nested CASE expressions would be too large to compile, so NumPy walks the trees."""
         columns = self.columns
         if not columns:
-            return F.lit(float(self.nodes["leaf_value"].sum()))
+            return F.lit(float(self.nodes.nsmallest(count, "tree")["leaf_value"].sum()))
         trees = self._broadcast()
 
         @F.pandas_udf("double")
         def sum_leaves(*inputs: pd.Series) -> pd.Series:
-            return pd.Series(leaf_sums(trees.value, np.column_stack(inputs)))
+            return pd.Series(leaf_sums(trees.value, np.column_stack(inputs), count, max_depth))
 
-        return sum_leaves(*(column.unscaled() for column in columns))
+        return sum_leaves(*(column.unscaled(assumed) for column in columns))
 
     def _broadcast(self) -> Broadcast:
         """The trees go to the executors once, however many plans or batches of a stream use them."""
@@ -108,7 +118,8 @@ Model = LogisticModel | TreeModel
 
 def require_node_count(nodes: int) -> None:
     if nodes > MAX_NODES:
-        raise ValueError(f"{nodes:,} tree nodes exceed the limit of {MAX_NODES:,}; use a smaller depth")
+        advice = f"lower {TREE_FIT_ROWS.key} or the depth"
+        raise ValueError(f"{nodes:,} tree nodes exceed the limit of {MAX_NODES:,}; {advice}")
 
 
 def check_model(model: Model, spec: FeatureSpec) -> None:
@@ -127,11 +138,16 @@ def score(df: DataFrame, model: Model) -> DataFrame:
     return scored.select(*df.columns, predicted_label(F.col("probability")).alias("prediction"), "probability")
 
 
-def score_each(df: DataFrame, models: Mapping[int, Model], keep: Sequence[str | Column] = ()) -> DataFrame:
-    """One row per row and model, from one pass: `keep`, `model_id`, `probability` and `prediction`."""
+def probability_by_model(models: Mapping[int, Model]) -> Column:
+    """An array with a struct of `model_id` and `probability` for each model, by ascending id."""
     results = [
         F.struct(F.lit(model_id).cast("long").alias("model_id"), model.probability().alias("probability"))
-        for model_id, model in models.items()
+        for model_id, model in sorted(models.items())
     ]
-    scored = df.select(*keep, F.inline(F.array(*results)))
+    return F.array(*results)
+
+
+def score_each(df: DataFrame, models: Mapping[int, Model], keep: Sequence[str | Column] = ()) -> DataFrame:
+    """One row per row and model, from one pass: `keep`, `model_id`, `probability` and `prediction`."""
+    scored = df.select(*keep, F.inline(probability_by_model(models)))
     return scored.withColumn("prediction", predicted_label(F.col("probability")))

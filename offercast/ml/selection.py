@@ -17,7 +17,7 @@ from offercast.ml.encoding import EncodedColumn, in_encoding_order
 from offercast.ml.moments import COLUMN_KEY, ColumnStatistics, entry_moments, pool_moments
 from offercast.schemas import LABEL, FeatureSpec
 from offercast.session import once
-from offercast.sizing import collect_summary, summary_table
+from offercast.sizing import collect_summary, in_one_task, pin_summary, summary_table
 
 PART = "part"
 MAX_FEATURES = 7
@@ -58,10 +58,17 @@ class LabelledRows:
         """All rows as the single part 0."""
         return cls(frame.withColumn(PART, F.lit(0)), spec)
 
+    @cached_property
+    def _moments(self) -> DataFrame:
+        """The one pass over the rows that counting and ranking need."""
+        return pin_summary(entry_moments(self.rows, self.spec, [PART, LABEL]))
+
     @cached_property
     def _counts(self) -> dict[int, Counter[int]]:
-        labels = [F.count_if(F.col(LABEL) == label) for label in (0, 1)]
-        counts = collect_summary(self.rows.groupBy(PART).agg(*labels), "parts", _MAX_PARTS)
+        # Every row has exactly one entry for each feature.
+        entries = in_one_task(self._moments).where(F.col("feature_no") == 0)
+        labels = [F.sum(F.when(F.col(LABEL) == label, F.col("moments.entries")).otherwise(0)) for label in (0, 1)]
+        counts = collect_summary(entries.groupBy(PART).agg(*labels), "parts", _MAX_PARTS)
         return {part: Counter({0: zeros, 1: ones}) for part, zeros, ones in counts}
 
     @property
@@ -97,8 +104,7 @@ class LabelledRows:
         membership = F.broadcast(summary_table(self.rows.sparkSession, members, schema))
 
         set_key = ["set_no", "zeros", "ones"]
-        by_part = entry_moments(self.rows, self.spec, [PART, LABEL]).join(membership, PART)
-        by_label = pool_moments(by_part.repartition("set_no", *COLUMN_KEY), [*set_key, LABEL])
+        by_label = pool_moments(in_one_task(self._moments).join(membership, PART), [*set_key, LABEL])
         columns = by_label.groupBy(*set_key, *COLUMN_KEY).agg(
             F.max(F.when(F.col(LABEL) == 0, F.col("moments"))).alias("of_zeros"),
             F.max(F.when(F.col(LABEL) == 1, F.col("moments"))).alias("of_ones"),

@@ -1,156 +1,91 @@
-"""Decision trees, random forests and boosted trees, grown by MLlib."""
+"""Decision trees and random forests, grown by MLlib."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Model as FittedModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offercast.ml.binning import BINS
+from offercast.ml.binning import BinnedRows
 from offercast.ml.encoding import EncodedColumn
-from offercast.ml.models import NODE_FIELDS, TreeModel, require_node_count
+from offercast.ml.models import MAX_DEPTH, NODE_FIELDS, TreeModel, require_node_count
 from offercast.ml.selection import TrainingSet
 from offercast.operators.sampling import SEED
-from offercast.session import TREE_NODES
 from offercast.sources.folders import temporary_folder
 
-# MLlib's greatest depth, which stands in for an unlimited one.
-MAX_DEPTH = 30
 
-
-@dataclass(frozen=True, eq=False)
-class GrownTrees:
+class GrownTrees(TreeModel):
     """Fitted trees with a value in every node, so that fewer or shallower ones need no new fit."""
 
-    family: str
-    nodes: pd.DataFrame
-
-    def model(self, trees: float = math.inf, max_depth: int = MAX_DEPTH) -> TreeModel:
+    def model(self, trees: int | None = None, max_depth: int = MAX_DEPTH) -> TreeModel:
         """The model of the first `trees` trees, cut off at `max_depth`."""
-        nodes = self.nodes[(self.nodes["tree"] < trees) & (self.nodes["node"] < 2 ** (max_depth + 1))].copy()
+        nodes = self.nodes
+        nodes = nodes[(nodes["tree"] < (trees or math.inf)) & (nodes["node"] < 2 ** (max_depth + 1))].copy()
         is_leaf = nodes["feature"].isna() | (nodes["node"] >= 2**max_depth)
         nodes.loc[is_leaf, ["feature", "category", "threshold"]] = None
         nodes.loc[~is_leaf, "leaf_value"] = None
-        return TreeModel(self.family, 0.0, nodes[list(NODE_FIELDS)])
+        return TreeModel(self.family, self.intercept, nodes)
 
 
 def grow_tree(training: TrainingSet, k: int, max_depth: int) -> GrownTrees:
     """One Gini tree on the `k` best columns, whose leaves hold their rows' share of label 1."""
     if not (columns := training.columns(k)):
-        return _single_leaf("tree", training.labels[1] / training.labels.total())
-    estimator = _gini_trees(training, max_depth, 1, bootstrap=False, featureSubsetStrategy="all")
-    return GrownTrees("tree", _read_nodes(estimator.fit(training.binned().merged(columns)), training, columns))
+        return single_leaf("tree", training.labels[1] / training.labels.total())
+    binned = training.binned()
+    settings = {"numTrees": 1, "maxDepth": max_depth, "bootstrap": False, "featureSubsetStrategy": "all"}
+    return GrownTrees("tree", 0.0, _gini_trees(binned.merged(columns), binned, columns, **settings))
 
 
 def grow_forest(training: TrainingSet, k: int, max_depth: int, trees: int) -> GrownTrees:
-    """Gini trees on bootstrap samples, each split choosing among a random square root of the columns."""
+    """Gini trees on bootstrap samples of single rows, each split choosing among a square root of the columns."""
     if not (columns := training.columns(k)):
-        return _single_leaf("forest", training.labels[1] / training.labels.total())
-    estimator = _gini_trees(training, max_depth, trees, featureSubsetStrategy="sqrt", cacheNodeIds=True)
-    return GrownTrees("forest", _read_nodes(estimator.fit(training.binned().bundled(columns)), training, columns))
-
-
-def grow_boosted(
-    training: TrainingSet,
-    k: int,
-    max_depth: int,
-    trees: int,
-    learning_rate: float,
-    max_leaves: int | None = None,
-    min_leaf_rows: int = 1,
-) -> GrownTrees:
-    """Gradient-boosted trees on log loss.
-
-    MLlib grows level by level and has no leaf limit, so each tree is afterwards cut back to the `max_leaves`
-    that splitting the most rewarding leaf first would give. Later trees cannot make up for what is cut off.
-    To keep that little, deep trees get leaves so large that at most twice the limit fit.
-    """
-    labels, columns = training.labels, training.columns(k)
-    rows = labels.total()
-    if max_leaves and 2**max_depth > 2 * max_leaves:
-        min_leaf_rows = max(min_leaf_rows, math.ceil(rows / (2 * max_leaves)))
-    if not columns or rows < 2 * min_leaf_rows:
-        return _single_leaf("boosted", math.log((labels[1] + 0.5) / (labels[0] + 0.5)))
-
-    estimator = GBTClassifier(
-        maxIter=trees,
-        maxDepth=max_depth,
-        stepSize=learning_rate,
-        minWeightFractionPerNode=(min_leaf_rows - 0.5) / rows,
-        maxBins=BINS,
-        weightCol="weight",
-        seed=SEED,
-    )
-    fitted = estimator.fit(training.binned().merged(columns))
-    nodes = _read_nodes(fitted, training, columns)
-    if max_leaves:
-        nodes = pd.concat([_best_splits(tree, max_leaves - 1) for _, tree in nodes.groupby("tree")])
-    # MLlib's margin is half the log-odds.
-    log_odds = 2 * nodes["leaf_value"] * np.array(fitted.treeWeights)[nodes["tree"]]
-    return GrownTrees("boosted", nodes.assign(leaf_value=log_odds))
-
-
-def _gini_trees(training: TrainingSet, max_depth: int, trees: int, **settings) -> RandomForestRegressor:
-    """Regression trees on a 0/1 label make Gini's splits, as its variance is half its Gini impurity.
-
-    MLlib's classification trees would merge sibling leaves that predict one class, losing their shares.
-    A model is held in one process, so deep trees, which grow with the data, get a smallest share per leaf.
-    """
-    most_leaves = max(3, TREE_NODES.get(training.source.rows.sparkSession) // (2 * trees))
-    return RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=max_depth,
-        minWeightFractionPerNode=1 / most_leaves if 2**max_depth > most_leaves else 0.0,
-        maxBins=BINS,
-        weightCol="weight",
-        seed=SEED,
-        **settings,
-    )
-
-
-def _best_splits(tree: pd.DataFrame, splits: int) -> pd.DataFrame:
-    """The tree with only that many splits, each time that of the leaf with the highest `gain`."""
-    gains = tree.dropna(subset="feature").set_index("node")["gain"].to_dict()
-    leaves, kept = {1}, set()
-    while len(kept) < splits and (splittable := sorted(leaves & gains.keys())):
-        kept.add(best := max(splittable, key=gains.get))
-        leaves = leaves - {best} | {2 * best, 2 * best + 1}
-    pruned = tree[tree["node"].isin(kept | leaves)]
-    return pruned.assign(feature=pruned["feature"].where(pruned["node"].isin(kept)))
+        return single_leaf("forest", training.labels[1] / training.labels.total())
+    binned = training.binned()
+    settings = {"numTrees": trees, "maxDepth": max_depth, "featureSubsetStrategy": "sqrt", "cacheNodeIds": True}
+    return GrownTrees("forest", 0.0, _gini_trees(binned.single(columns), binned, columns, **settings))
 
 
-def _single_leaf(family: str, value: float) -> GrownTrees:
-    return GrownTrees(family, pd.DataFrame([(0, 1, None, None, math.nan, value)], columns=NODE_FIELDS))
+def single_leaf(family: str, value: float) -> GrownTrees:
+    return GrownTrees(family, 0.0, pd.DataFrame([(0, 1, None, None, math.nan, value)], columns=NODE_FIELDS))
 
 
-def _read_nodes(fitted: FittedModel, training: TrainingSet, columns: Sequence[EncodedColumn]) -> pd.DataFrame:
-    """The nodes of fitted trees, taken from their saved form, with thresholds in the units of the features."""
+def read_nodes(fitted: FittedModel, spark: SparkSession) -> pd.DataFrame:
+    """`tree`, `node` and `leaf_value` from an ensemble's saved form, with each split's `column` and last left `bin`."""
     require_node_count(fitted.totalNumNodes)
-    spark = training.source.rows.sparkSession
     last_left_bin = F.floor(F.get("split.leftCategoriesOrThreshold", 0)).cast("double").alias("bin")
-    # MLlib states a split's gain per row, and the first statistic of a node is its weight of rows.
-    gain = (F.col("gain") * F.col("impurityStats")[0]).alias("gain")
-    fields = ["treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex", last_left_bin, gain]
+    fields = ["treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex", last_left_bin]
     with temporary_folder(spark, "trees") as folder:
         fitted.save(f"{folder}/model")
         saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
         nodes = saved.select(*fields).toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
+    names = {"treeID": "tree", "prediction": "leaf_value", "featureIndex": "column"}
+    return nodes.assign(node=_node_numbers(nodes)).rename(columns=names)
 
+
+def in_feature_units(nodes: pd.DataFrame, binned: BinnedRows, columns: Sequence[EncodedColumn]) -> pd.DataFrame:
+    """Turn each split's `column` and `bin` into its feature, category and threshold."""
     tests = pd.DataFrame(
         [
             (index, float(number), column.feature, column.category, cut)
             for index, column in enumerate(columns)
-            for number, cut in enumerate(training.binned().cuts[column], start=1)
+            for number, cut in enumerate(binned.cuts[column], start=1)
         ],
-        columns=["featureIndex", "bin", "feature", "category", "threshold"],
+        columns=["column", "bin", "feature", "category", "threshold"],
     )
-    nodes = nodes.assign(node=_node_numbers(nodes)).merge(tests, "left", on=["featureIndex", "bin"])
-    return nodes.rename(columns={"treeID": "tree", "prediction": "leaf_value"})[[*NODE_FIELDS, "gain"]]
+    return nodes.merge(tests, "left", on=["column", "bin"])[list(NODE_FIELDS)]
+
+
+def _gini_trees(rows: DataFrame, binned: BinnedRows, columns: Sequence[EncodedColumn], **settings) -> pd.DataFrame:
+    """Regression trees on a 0/1 label make Gini's splits, as its variance is half its Gini impurity.
+
+    MLlib's classification trees would merge sibling leaves that predict one class, losing their shares.
+    """
+    fitted = RandomForestRegressor(maxBins=binned.bins, weightCol="weight", seed=SEED, **settings).fit(rows)
+    return in_feature_units(read_nodes(fitted, rows.sparkSession), binned, columns)
 
 
 def _node_numbers(nodes: pd.DataFrame) -> np.ndarray:

@@ -9,7 +9,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.ml.families import Family, Settings, Trial
-from offercast.ml.models import Model, score_each
+from offercast.ml.models import MAX_NODES, Model, score_each
 from offercast.ml.selection import MAX_FEATURES, PART, LabelledRows
 from offercast.operators.combining import stack
 from offercast.operators.metrics import classification_metrics
@@ -91,30 +91,33 @@ class CrossValidation:
 
         scores, refitted = {}, {}
         jobs = [partial(self._try, family, group, metric) for group in family.share_work(trials)]
-        for its_scores, its_refits in concurrently(self.source.rows.sparkSession, jobs):
+        at_once = max(1, MAX_NODES // max(map(family.most_nodes, refits)))
+        for its_scores, its_refits in concurrently(self.source.rows.sparkSession, jobs, at_once):
             scores |= its_scores
             refitted |= its_refits
 
         folds = range(len(self.without_fold))
         candidates = tuple(Candidate(each, tuple(scores[fold, *each.values()] for fold in folds)) for each in grid)
         chosen = max(candidates, key=lambda candidate: candidate.mean_score)
-        model = refitted.get(tuple(chosen.settings.values())) or family.fit(self.all_rows, **chosen.settings)
-        return Search(family.name, self.all_rows.labels.total(), candidates, chosen, model)
+        refit = refitted.get(tuple(chosen.settings.values()), partial(family.fit, self.all_rows, **chosen.settings))
+        return Search(family.name, self.all_rows.labels.total(), candidates, chosen, refit())
 
     def _try(self, family: Family, trials: Sequence[Trial], metric: str) -> tuple[dict, dict]:
         """Fit a group of trials, and measure each on the fold that it left out, all in one job.
 
-        Returns those scores by fold and settings, and the models that were fitted on all rows by settings.
+        Returns those scores by fold and settings, and by settings what makes the models fitted on all rows.
         """
-        by_fold, refitted, keys = defaultdict(dict), {}, []
-        for (training, settings), model in zip(trials, family.fit_together(trials), strict=True):
-            if training is self.all_rows:
-                refitted[tuple(settings.values())] = model
-            else:
-                fold = self.without_fold.index(training)
-                by_fold[fold][len(keys)] = model
-                keys.append((fold, *settings.values()))
+        by_fold, refitted, numbers, keys = defaultdict(dict), {}, {}, {}
         rows = self.source.rows
-        scored = [score_each(rows.where(rows[PART] == fold), models, [LABEL]) for fold, models in by_fold.items()]
-        results = classification_metrics(stack(scored), ["model_id"]).collect() if scored else []
-        return {keys[row.model_id]: row[metric] for row in results}, refitted
+        with family.fit_together(trials) as outcomes:
+            for (training, settings), fitted in zip(trials, outcomes, strict=True):
+                if training is self.all_rows:
+                    refitted[tuple(settings.values())] = fitted.model
+                else:
+                    fold, number = self.without_fold.index(training), numbers.setdefault(fitted, len(numbers))
+                    by_fold[fold][number] = fitted
+                    keys[fold, *settings.values()] = number
+            scored = [score_each(rows.where(rows[PART] == fold), models, [LABEL]) for fold, models in by_fold.items()]
+            results = classification_metrics(stack(scored), ["model_id"]).collect() if scored else []
+        scores = {row.model_id: row[metric] for row in results}
+        return {key: scores[number] for key, number in keys.items()}, refitted

@@ -33,10 +33,13 @@ ROWS_PER_KEY = Setting("spark.offercast.rowsPerKey", 100_000)
 ROWS_PER_FILE = Setting("spark.offercast.rowsPerFile", 1_000_000)
 # Rows of a lookup table, such as the medians of each group, that may be broadcast; a longer one is shuffled.
 BROADCAST_ROWS = Setting("spark.offercast.broadcastRows", 200_000)
-# Nodes that the trees of one model may have. Trees that could outgrow this get larger leaves.
-TREE_NODES = Setting("spark.offercast.treeNodes", 8_000_000)
-# A forest's bootstrap sample draws up to this many rows one by one; beyond it, equal rows are drawn in bundles.
-BOOTSTRAP_DRAWS = Setting("spark.offercast.bootstrapDraws", 100_000)
+# Bytes of a large CSV file that are decoded at a time.
+CSV_PART_BYTES = Setting("spark.offercast.csvPartBytes", 2 << 20)
+# Labelled rows that one fit of a tree, forest or booster learns from. Of more, about this many are drawn by hash.
+# Column selection, bins, scores and metrics always use all rows.
+TREE_FIT_ROWS = Setting("spark.offercast.treeFitRows", 100_000)
+# Quantile bins per numeric column between which trees may split.
+TREE_BINS = Setting("spark.offercast.treeBins", 32)
 # Independent Spark jobs, such as the fits of different folds, that run at the same time.
 CONCURRENT_JOBS = Setting("spark.offercast.concurrentJobs", 12)
 
@@ -62,12 +65,12 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_most: int = sys.maxsize) -> list[T]:
     """Run independent Spark jobs side by side and return their results in order.
 
     After a failure, the jobs that have not started are cancelled.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS.get(spark))
+    pool = ThreadPoolExecutor(min(CONCURRENT_JOBS.get(spark), at_most))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
