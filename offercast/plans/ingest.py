@@ -15,9 +15,10 @@ from offercast.operators.cleaning import scrub_text
 from offercast.operators.combining import stack
 from offercast.schemas import SOURCE_SCHEMAS
 from offercast.session import concurrently
-from offercast.sizing import summary_table
+from offercast.sizing import lookup_table, summary_table
 from offercast.sources.csv_files import read_csv
-from offercast.sources.deliveries import decode, read_workbooks, typed_records
+from offercast.sources.deliveries import decode, decode_in_place, read_workbooks, typed_records
+from offercast.sources.extracts import extract_parts
 from offercast.sources.folders import stage, staged, temporary_folder
 from offercast.sources.warehouse import Warehouse
 
@@ -35,12 +36,26 @@ def ingest_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     A file loads whole or not at all, and a bad one stops no other. Each is decoded once. Returns the
     stored `file_report`.
     """
-    target = F.when(F.col("status") == "loaded", F.col("source_table")).otherwise("rejected")
-    with staged(decode(files, SOURCE_SCHEMAS).withColumn("target", target), partition_by="target") as blocks:
-        loaded = {name: source_records(blocks.where(F.col("target") == name), name) for name in SOURCE_SCHEMAS}
-        tables = {REPORT_TABLE: file_report(blocks, loaded)}
-        tables |= {name: records.select(*SOURCE_SCHEMAS[name].names) for name, records in loaded.items()}
-        return concurrently(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])[0]
+    with staged(_with_target(decode(files, SOURCE_SCHEMAS)), partition_by="target") as blocks:
+        return _load(blocks, blocks.where(F.col("block") == 0), warehouse)
+
+
+def ingest_stored_extracts(files: DataFrame, blocks: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """`ingest_deliveries` for very large CSV files with their own header names, as `extract_parts` takes them.
+
+    All tasks share the work on each file. A single fault anywhere in a file still rejects all of it.
+    """
+    with temporary_folder(warehouse.spark, "ingest") as folder:
+        parts = extract_parts(files, blocks, folder)
+        decoded = stage(_with_target(decode_in_place(parts, SOURCE_SCHEMAS)), folder, partition_by="target")
+        faults = decoded.groupBy("file_id").agg(F.min("reason").alias("fault"))
+        reason = F.when(F.col("file_id").isNull(), "the file is empty").otherwise(F.col("fault"))
+        status = F.when(reason.isNull(), "loaded").otherwise("unreadable")
+        outcomes = files.join(faults, F.col("extract_id") == F.col("file_id"), "left").select(
+            F.col("extract_id").alias("file_id"), "source_table", status.alias("status"), reason.alias("reason")
+        )
+        rejected = lookup_table(faults.dropna().select("file_id"))
+        return _load(decoded.join(rejected, "file_id", "left_anti"), outcomes, warehouse)
 
 
 def source_records(blocks: DataFrame, source: str) -> DataFrame:
@@ -48,15 +63,15 @@ def source_records(blocks: DataFrame, source: str) -> DataFrame:
     return scrub_text(typed_records(blocks, source, SOURCE_SCHEMAS[source]), count_as="scrubbed_cells")
 
 
-def file_report(blocks: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """Each decoded file's `status` and `reason`, with the counts of its `source_records`, given by source."""
+def file_report(outcomes: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Each file's `status` and `reason`, with the counts of its `source_records`, given by source."""
     counted = stack(_cell_counts(records, source) for source, records in loaded.items())
     per_file = counted.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
         F.sum("null_cells").alias("null_cells"),
         F.sum("scrubbed_cells").alias("scrubbed_cells"),
     )
-    files = blocks.where(F.col("block") == 0).select("file_id", "source_table", "status", "reason")
+    files = outcomes.select("file_id", "source_table", "status", "reason")
     return files.join(per_file, "file_id", "left").fillna(0, per_file.columns[1:])
 
 
@@ -74,7 +89,7 @@ def ingest_paths(
         with temporary_folder(spark, "ingest") as folder:
             try:
                 # Reading all of it first keeps a source that breaks halfway from emptying its table.
-                records = stage(scrub_text(_read_source(spark, source, path, headers or {})), folder)
+                records = scrub_text(_read_source(spark, source, path, headers or {}, folder))
             except (ValueError, PySparkException, Py4JJavaError) as error:
                 if not skip_bad_sources:
                     raise
@@ -87,7 +102,18 @@ def ingest_paths(
     return warehouse.replace(REPORT_TABLE, summary_table(spark, outcomes, columns))
 
 
-def _read_source(spark: SparkSession, source: str, path: str, headers: Headers) -> DataFrame:
+def _with_target(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("target", F.when(F.col("status") == "loaded", F.col("source_table")).otherwise("rejected"))
+
+
+def _load(blocks: DataFrame, outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    loaded = {name: source_records(blocks.where(F.col("target") == name), name) for name in SOURCE_SCHEMAS}
+    tables = {REPORT_TABLE: file_report(outcomes, loaded)}
+    tables |= {name: records.select(*SOURCE_SCHEMAS[name].names) for name, records in loaded.items()}
+    return concurrently(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])[0]
+
+
+def _read_source(spark: SparkSession, source: str, path: str, headers: Headers, folder: str) -> DataFrame:
     if source not in SOURCE_SCHEMAS:
         raise ValueError(f"{source!r} is not one of the sources {', '.join(SOURCE_SCHEMAS)}")
     if not path.endswith((".csv", ".xlsx")):
@@ -95,8 +121,9 @@ def _read_source(spark: SparkSession, source: str, path: str, headers: Headers)
     schema = SOURCE_SCHEMAS[source]
     held = {name: header for name in schema.names if (header := headers.get(name, name)) is not None}
     in_file = StructType([StructField(header, schema[name].dataType) for name, header in held.items()])
-    read = read_csv if path.endswith(".csv") else read_workbooks
-    return read(spark, path, in_file).toDF(*held).to(schema)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, in_file, folder).toDF(*held).to(schema)
+    return stage(read_workbooks(spark, path, in_file).toDF(*held).to(schema), folder)
 
 
 def _cell_counts(records: DataFrame, source: str) -> DataFrame:

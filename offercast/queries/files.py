@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offercast.operators import cleaning
-from offercast.plans.ingest import ingest_deliveries
+from offercast.plans import untyped_ingest
+from offercast.plans.ingest import ingest_deliveries, ingest_stored_extracts
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import SOURCE_SCHEMAS, columns_of_type
 from offercast.sources.csv_files import read_export, write_csv
@@ -22,6 +23,19 @@ def ingest_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     return ingest_deliveries(files, warehouse).drop("reason")
 
 
+def ingest_large_extracts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load a few very large CSV extracts, each by many tasks, and report what became of each."""
+    data, warehouse = Portfolio(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    report = ingest_stored_extracts(data["extract_files"], data["extract_blocks"], warehouse)
+    return report.withColumnRenamed("file_id", "extract_id").drop("reason")
+
+
+def ingest_without_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the delivered files with all their columns and inferred types, and describe each column."""
+    files = Portfolio(spark, data_dir)["landing_files"]
+    return untyped_ingest.ingest_without_schema(files, warehouse or Warehouse.fresh(spark))
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, unscrubbed records of all readable CSV files of customer snapshots."""
     return scan(_files(spark, data_dir, ".csv"), _SNAPSHOTS, SOURCE_SCHEMAS[_SNAPSHOTS])

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from offercast.ml.models import Model
 from offercast.ml.registry import ChampionStore, model_in_service, read_models
 from offercast.plans.feature_tables import History, profiles_known_in_time, scoring_table, training_table
-from offercast.plans.model_inputs import filled_batch, model_frame
-from offercast.schemas import SOURCE_SCHEMAS
+from offercast.plans.model_inputs import bad_label, filled_batch, model_frame
+from offercast.schemas import OFFER_FEATURES, SOURCE_SCHEMAS, FeatureSpec
 from offercast.sources.folders import new_folder, stage
 
-TABLES = (*SOURCE_SCHEMAS, "landing_files", "saved_models")
+TABLES = (*SOURCE_SCHEMAS, "landing_files", "saved_models", "extract_files", "extract_blocks")
 
 
 class Portfolio(Mapping[str, DataFrame]):
@@ -53,15 +53,16 @@ class Portfolio(Mapping[str, DataFrame]):
         return scoring_table(self["score_spine"], self.history)
 
     def model_frame(self) -> DataFrame:
-        return model_frame(self.training_table())
+        # A filter cannot be pushed through the salt of a hot key, so this one is applied before the joins.
+        return model_frame(training_table(self["train_spine"].where(~bad_label()), self.history))
 
     def stored_model_frame(self) -> DataFrame:
         """The model frame for a query that reads it more than once."""
         return stage(self.model_frame())
 
-    def filled_batch(self) -> DataFrame:
+    def filled_batch(self, spec: FeatureSpec = OFFER_FEATURES) -> DataFrame:
         """The scoring table with its gaps filled from the batch itself."""
-        return filled_batch(stage(self.scoring_table()))
+        return filled_batch(stage(self.scoring_table()), spec=spec)
 
     def models(self) -> dict[int, Model]:
         return read_models(self["saved_models"])

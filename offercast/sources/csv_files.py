@@ -1,35 +1,37 @@
-"""CSV extracts of any size, read and written by Spark's own CSV source."""
+"""CSV extracts of any size, and exports that read back without loss."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
-from offercast.functions.cells import INFERRED_TYPES, narrowest_type, parse_cell
-from offercast.schemas import columns_of_type, require_columns
+from offercast.functions.cells import INFERRED_TYPES, narrowest_type
+from offercast.schemas import columns_of_type
+from offercast.sizing import collect_summary
+from offercast.sources.deliveries import typed_cells
+from offercast.sources.extracts import decode_csv
 
-# A header, and doubled quotes inside quoted cells, so that a backslash is an ordinary character.
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-# A fixed line ending keeps the reader from rewriting the line breaks inside cells.
-_EXPORT_DIALECT = _DIALECT | {
+# Quotes inside quoted cells are doubled, so that a backslash is an ordinary character. A fixed line ending keeps
+# the reader from rewriting the line breaks inside cells.
+_EXPORT_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files that share one header, with missing-value tokens as nulls.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, within: str | None = None) -> DataFrame:
+    """Read the CSV files at a path or glob whole, or fail and say which one is damaged.
 
-    Columns are matched to `schema` by name; without one, their types are inferred from all cells. Spark can
-    split a file over many tasks only if no cell has a line break, so a first pass looks for one.
+    Each file has its own header, whose names are matched to `schema`; without one, all columns are kept and their
+    types inferred from all cells. Missing-value tokens are null. The cells are stored `within` a temporary folder,
+    or else in the shared one.
     """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    text = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
-    schema = schema or _infer_schema(text)
-    require_columns(text, schema.names)
-    return text.select(*(parse_cell(_named(field.name), field.dataType).alias(field.name) for field in schema))
+    blocks = decode_csv(spark, path, schema or StructType(), within)
+    cells, typed = typed_cells(schema or _infer_schema(blocks))
+    return blocks.select(cells).select(*typed)
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -47,10 +49,16 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return spark.read.csv(folder, schema, multiLine=True, mode="FAILFAST", **_EXPORT_DIALECT)
 
 
-def _infer_schema(text: DataFrame) -> StructType:
-    widest = text.agg(*(F.max(narrowest_type(_named(name))) for name in text.columns)).first()
-    types = [StructType.fromDDL("string" if index is None else INFERRED_TYPES[index]) for index in widest]
-    return StructType([StructField(*column) for column in zip(text.columns, types, strict=True)])
+def _infer_schema(blocks: DataFrame) -> StructType:
+    columns = blocks.select("records", F.posexplode("columns").alias("place", "name", "cells"))
+    widest = F.zeroifnull(F.max(F.array_max(F.transform("cells", narrowest_type))))
+    found = collect_summary(columns.groupBy("name").agg(F.min("place"), widest, F.sum("records")), "columns")
+    all_records = blocks.agg(F.sum("records")).first()[0]
+    schema = StructType()
+    for name, _, index, records in sorted(found, key=lambda column: (column[1], column[0])):
+        # A column that some file lacks has gaps, which make integers doubles.
+        schema.add(name, DataType.fromDDL(INFERRED_TYPES[max(index, records < all_records)]))
+    return schema
 
 
 def _named(header: str) -> Column:

@@ -10,17 +10,20 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from decimal import Context, Decimal
 from itertools import chain, islice, zip_longest
 from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 
 # Spark reads stored blocks some thousands at a time, so they must be small for that to fit in memory.
 RECORDS_PER_BLOCK = 100
 _BYTES_PER_BATCH = 8 << 20
 _LONGEST_CELL = 2**31 - 1
 _LONGEST_COLUMN_NAME = 3
+_LONGEST_INTEGER = 19
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-F]{2})_")
 _DAMAGE = (
     ValueError,
@@ -102,33 +105,63 @@ def _batch(blocks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _file_blocks(file: dict, required: Mapping[str, Sequence[str]]) -> list[dict]:
+    """All blocks of a file. None is handed on earlier, as its last record can still reject the file."""
     readers = [reader for extension, reader in READERS.items() if file["file_name"].endswith(extension)]
     if not readers or file["source_table"] not in required:
         return [_block("unsupported", reason="unknown source" if readers else "unknown file extension")]
+    if file.get("fault"):
+        return [_block("unreadable", reason=file["fault"])]
     try:
-        return _record_blocks(readers[0](file["file_bytes"] or b""), required[file["source_table"]])
+        records = readers[0](file["file_bytes"] or b"")
+        header = next(records, [])
+        places = _places(header, required[file["source_table"]], file.get("headers"))
+        table = _regular_table(file["file_bytes"], len(header)) if readers[0] is csv_records else None
+        chunks = _transposed(records, header) if table is None else table.to_batches(RECORDS_PER_BLOCK)
+        blocks = [_block("loaded", len(chunk), {name: chunk[at] for name, at in places.items()}) for chunk in chunks]
+        return blocks or [_block("loaded", 0, dict.fromkeys(places, pa.array([], pa.string())))]
     except _DAMAGE as error:
         return [_block("unreadable", reason=str(error))]
 
 
-def _record_blocks(records: Iterator[Record], required: Sequence[str]) -> list[dict]:
-    """All blocks of a file. None is handed on earlier, as its last record can still reject the file."""
-    header = next(records, None)
-    if header is None:
+def _places(header: Record, required: Sequence[str], renames: Sequence[dict] | None) -> dict[str, int]:
+    """Where each column first occurs in the header."""
+    if not header:
         raise ValueError("the file is empty")
+    if renames:
+        header = list(map({rename["header"]: rename["column_name"] for rename in renames}.get, header))
     if absent := [name for name in required if name not in header]:
         raise ValueError(f"the header lacks {', '.join(absent)}")
-    places = {name: header.index(name) for name in header if name is not None}
-    blocks = []
+    return {name: header.index(name) for name in header if name is not None}
+
+
+def _regular_table(content: bytes, width: int) -> pa.Table | None:
+    """The records of a CSV file, split by Arrow; None unless it is sound and all are as long as its header."""
+    names = list(map(str, range(width)))
+    # The added last record comes out as it went in, unless an open quote swallows it.
+    content += b"\n" + b"," * (width - 1) + b"end\n"
+    try:
+        table = arrow_csv.read_csv(
+            pa.BufferReader(content),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(content)),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+        )
+    except pa.ArrowInvalid:
+        return None
+    return table.slice(1, len(table) - 2) if table[-1][-1].as_py() == "end" else None
+
+
+def _transposed(records: Iterator[Record], header: Record) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(records, RECORDS_PER_BLOCK)):
-        columns = list(zip_longest(header, *chunk))
-        blocks.append(_block("loaded", len(chunk), {name: columns[at][1:] for name, at in places.items()}))
-    return blocks or [_block("loaded")]
+        columns = enumerate(zip_longest(header, *chunk))
+        yield pa.record_batch({str(at): pa.array(cells[1:], pa.string()) for at, cells in columns})
 
 
 def _block(status: str, records: int = 0, columns: dict | None = None, reason: str | None = None) -> dict:
     columns = columns or {}
-    cells = pa.array([list(columns.values())], pa.list_(pa.list_(pa.string())))
+    values = pa.concat_arrays([pa.array([], pa.string()), *columns.values()])
+    by_column = pa.ListArray.from_arrays([records * at for at in range(len(columns) + 1)], values)
+    cells = pa.ListArray.from_arrays([0, len(columns)], by_column)
     return {"status": status, "reason": reason, "records": records, "names": list(columns), "cells": cells}
 
 
@@ -189,7 +222,16 @@ def _cell_text(cell: ElementTree.Element, namespace: str, strings: dict[int, str
         return None
     if kind == "s":
         return strings[int(value)]
-    return str(value == "1") if kind == "b" else value
+    if kind == "b":
+        return str(value == "1")
+    return _plain_if_whole(value) if kind in (None, "n") and not value.isdigit() else value
+
+
+def _plain_if_whole(number: str) -> str:
+    """A workbook has no integer type, and may store the number 3 as `3.0` or `3E0`."""
+    value = Decimal(number, Context(traps=[]))
+    is_whole = value.is_finite() and value.adjusted() < _LONGEST_INTEGER and value == value.to_integral_value()
+    return str(int(value)) if is_whole else number
 
 
 def _rich_text(item: ElementTree.Element) -> str:

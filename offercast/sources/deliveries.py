@@ -8,7 +8,7 @@ Spark has no workbook reader. So tasks split the files into text cells, and Spar
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from offercast.sources.decoding import decode_files
 
 send_with_tasks(decode_files)
 
+_FILE_COLUMNS = ("file_id", "source_table", "file_name", "file_bytes")
 _BLOCK_COLUMNS = """
     file_id bigint, source_table string, status string, reason string, block int, records bigint,
     names array<string>, cells array<array<string>>
@@ -42,19 +43,33 @@ def decode(files: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     Every file gives a block number 0. Its `status` is `loaded`; `unsupported` for an unknown extension
     or source; or `unreadable` if it is damaged or lacks a column of its source. `reason` says why.
     """
+    return decode_in_place(_spread_over_cores(files.select(*_FILE_COLUMNS)), schemas)
+
+
+def decode_in_place(files: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """`decode` without moving the files.
+
+    They may have `headers`, which pair each `header` with its `column_name`, and a known `fault` that rejects them.
+    """
     block_schema = StructType.fromDDL(_BLOCK_COLUMNS)
     required = {source: schema.names for source, schema in schemas.items()}
     task = partial(decode_files, required=required, schema=to_arrow_schema(block_schema))
-    files = _spread_over_cores(files.select("file_id", "source_table", "file_name", "file_bytes"))
     blocks = files.mapInArrow(task, block_schema)
     return blocks.withColumn("columns", F.map_from_arrays("names", "cells")).drop("names", "cells")
 
 
+def typed_cells(schema: StructType) -> tuple[Column, list[Column]]:
+    """What expands a block into its records, and what then gives each record the values of `schema`."""
+    columns = (F.coalesce(F.col("columns")[name], F.array()) for name in schema.names)
+    cells = F.arrays_zip(*(column.alias(f"cell{at}") for at, column in enumerate(columns)))
+    typed = [parse_cell(F.col(f"cell{at}"), field.dataType).alias(field.name) for at, field in enumerate(schema)]
+    return F.inline(cells), typed
+
+
 def typed_records(blocks: DataFrame, source: str, schema: StructType) -> DataFrame:
     """One row per record in the loaded files of a source: `file_id` and the columns of `schema`."""
-    cells = F.arrays_zip(*(F.col("columns")[name].alias(f"cell{at}") for at, name in enumerate(schema.names)))
-    typed = [parse_cell(F.col(f"cell{at}"), field.dataType).alias(field.name) for at, field in enumerate(schema)]
-    return blocks.where(F.col("source_table") == source).select("file_id", F.inline(cells)).select("file_id", *typed)
+    cells, typed = typed_cells(schema)
+    return blocks.where(F.col("source_table") == source).select("file_id", cells).select("file_id", *typed)
 
 
 def scan(files: DataFrame, source: str, schema: StructType) -> DataFrame:

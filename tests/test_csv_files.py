@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from offercast.queries.files import csv_export
+from offercast.session import CSV_PART_BYTES
 from offercast.sources.csv_files import read_csv, read_export, write_csv
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import table
+from tests.samples import csv_file, table
 
 
 def test_types_are_inferred_after_missing_tokens_are_dropped(spark, tmp_path):
@@ -23,16 +24,19 @@ def test_a_schema_picks_columns_by_name(spark, tmp_path, extra):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfnote,extra,id\r\nx\\," + extra + b",7.0\r\ny\r\n")
     rows = read_csv(spark, f"{tmp_path}/a.csv", StructType.fromDDL("id int, note string"))
     assert_same_rows(rows, [(7, "x\\"), (None, "y")])
-    with pytest.raises(ValueError, match="absent: amount"):
+    with pytest.raises(ValueError, match="a.csv: the header lacks amount"):
         read_csv(spark, f"{tmp_path}/a.csv", StructType.fromDDL("id int, amount double"))
 
 
-def test_a_file_without_line_breaks_in_cells_is_split_over_tasks(spark, tmp_path, configure):
-    (tmp_path / "a.csv").write_text("id,note\n" + '1,"a,""b"""\n' * 1000)
-    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+@pytest.mark.parametrize("note", ['a,"b"', 'looks like\r\n2,"a record"\n'])
+def test_a_file_is_split_over_tasks_even_if_cells_hold_line_breaks(spark, tmp_path, configure, note):
+    (tmp_path / "a.csv").write_bytes(csv_file([["id", "note"], *([number, note] for number in range(1000))]))
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    configure({"spark.sql.files.maxPartitionBytes": "4000", CSV_PART_BYTES.key: "700"} | unmerged)
     rows = read_csv(spark, f"{tmp_path}/a.csv")
+    assert len(rows.inputFiles()) > 2
     assert rows.rdd.getNumPartitions() > 2
-    assert_same_rows(rows, [(1, 'a,"b"')] * 1000)
+    assert_same_rows(rows, [(number, note) for number in range(1000)])
 
 
 def test_every_short_mix_of_special_characters_survives_an_export(spark, tmp_path):

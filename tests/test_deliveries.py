@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from offercast.functions.cells import MISSING_TOKENS
 from offercast.plans.ingest import ingest_deliveries, ingest_paths
+from offercast.plans.untyped_ingest import ingest_without_schema
 from offercast.queries import files, streams
 from offercast.schemas import SOURCE_SCHEMAS
 from offercast.sources.decoding import RECORDS_PER_BLOCK
@@ -148,6 +149,30 @@ def test_extracts_may_name_their_columns_otherwise_or_lack_some(warehouse, tmp_p
     assert all(warehouse.read(name).schema == SOURCE_SCHEMAS[name] for name in paths)
 
 
+def test_without_a_schema_every_column_is_kept_in_its_narrowest_type(warehouse):
+    ids = [1, 2, 3, 202401]
+    contents = {
+        "a.csv": csv_file([[*SPINE_HEADER, "Note", "note", "no. of calls"], [*ids, "x,y", 7, 1]]),
+        "b.xlsx": workbook(sheet([[*SPINE_HEADER, "note"], [1.0, *ids[1:], "seven"]])),
+        "c.csv": csv_file([[*SPINE_HEADER, "unused"]]),
+        "d.csv": b"customer_id\nword",
+    }
+    deliveries = table(FILE_COLUMNS, [(number, "score_spine", *file) for number, file in enumerate(contents.items())])
+    report = ingest_without_schema(deliveries, warehouse).where(~F.col("column_name").isin(SPINE_HEADER[1:]))
+
+    described = [
+        ("Note", "string", 1, 2, 1, 1, None),
+        ("customer_id", "bigint", 3, 2, 0, 0, 2.0),
+        ("no. of calls", "double", 1, 2, 1, 0, 1.0),
+        ("note", "string", 2, 2, 0, 0, None),
+        ("unused", "double", 1, 2, 2, 0, 0.0),
+    ]
+    assert_same_rows(report.drop("source_table"), described)
+    stored = warehouse.read("score_spine").select("Note", "customer_id", "`no. of calls`", "note_", "unused")
+    assert_same_rows(stored, [("x|y", 1, 1.0, "7", None), (None, 1, None, "seven", None)])
+    assert [row.file_id for row in warehouse.read("rejected_files").collect()] == [3]
+
+
 def test_a_folder_of_workbooks_is_read_strictly(spark, notes, tmp_path):
     for number in range(3):
         (tmp_path / f"{number}.xlsx").write_bytes(workbook(sheet([["id", "note"], [number, "x"]])))
@@ -179,7 +204,7 @@ class TestAgainstPlainPython:
             except (ValueError, KeyError, csv.Error, zipfile.BadZipFile):
                 file["status"] = "unreadable"
                 continue
-            file["status"] = "loaded"
+            file |= {"status": "loaded", "names": list(places)}
             file["cells"] = [{name: row.get(at, "") for name, at in places.items()} for row in rows]
             file["records"] = [[self.typed(row.get(at, ""), kind) for at, kind in wanted] for row in rows]
         return deliveries
@@ -257,3 +282,21 @@ class TestAgainstPlainPython:
                 missing_cells[file["source_table"], name, kind] += len(cells) - len(present)
         wanted = [(*key, count, missing_cells[key]) for key, count in file_counts.items()]
         assert_same_rows(files.infer_csv_schemas(spark, data_dir), wanted)
+
+    def test_ingest_without_schema(self, spark, data_dir, parsed):
+        wanted = []
+        for source in SOURCE_SCHEMAS:
+            own = [file for file in parsed if (file["source_table"], file["status"]) == (source, "loaded")]
+            for name, file_count in Counter(name for file in own for name in file["names"]).items():
+                cells = [
+                    row.get(name, "").removesuffix(".0" if file["file_name"].endswith(".xlsx") else "")
+                    for file in own
+                    for row in file["cells"]
+                ]
+                present = [cell for cell in cells if cell not in MISSING_TOKENS]
+                kind = "double" if all(map(self.NUMBER.fullmatch, present)) else "string"
+                kind = "bigint" if all(re.fullmatch(r"[+-]?\d{1,18}", cell) for cell in cells) else kind
+                total = None if kind == "string" else float(sum(abs(float(cell)) for cell in present))
+                changed = sum(self.scrubbed(cell) != cell for cell in cells)
+                wanted.append((source, name, kind, file_count, len(cells), len(cells) - len(present), changed, total))
+        assert_same_rows(files.ingest_without_schema(spark, data_dir), wanted)
