@@ -4,6 +4,7 @@ A spine lists entities and months. A panel holds facts by entity and month. Both
 which they meet in `lag_month`.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from offercast.functions.conditions import all_of
 from offercast.functions.dates import lies_in, may_lie_between, month_start, shift_month
 from offercast.operators.cleaning import null_non_finite
 from offercast.operators.combining import stack
@@ -35,6 +37,11 @@ def lag_months(spine: DataFrame) -> list[date]:
     return sorted(month for (month,) in collect_summary(spine.select(LAG_MONTH).distinct().dropna(), "months"))
 
 
+def months_to_read(spine: DataFrame, panel: DataFrame) -> list[date] | None:
+    """The `lag_months` of a prepared spine, or None if the panel is too small to repay a pass to find them."""
+    return None if is_small(panel) else lag_months(spine)
+
+
 def prepare_panel(
     panel: DataFrame,
     keys: Sequence[str],
@@ -107,19 +114,23 @@ class SpineJoin:
 
     def rows(self) -> DataFrame:
         """The joined rows. Hot keys are looked for in all inputs at once, so no join has to run twice."""
+        spine = self.spine
+        if self.how == "inner":
+            # Spark would infer this filter, but could not push it through a salt.
+            spine = spine.where(all_of(F.col(key).isNotNull() for partner in self.partners for key in partner.keys))
         searches = {}
         for place, (partner, keys, may_repeat) in enumerate(self.partners):
-            searches["spine", keys] = partial(find_hot_keys, self.spine, keys)
+            searches["spine", keys] = partial(find_hot_keys, spine, keys)
             if may_repeat:
                 searches["partner", place] = partial(find_hot_keys, partner, keys)
-        hot = dict(zip(searches, concurrently(self.spine.sparkSession, searches.values()), strict=True))
+        hot = dict(zip(searches, concurrently(spine.sparkSession, searches.values()), strict=True))
 
-        joined = self.spine
+        joined = spine
         for place, (partner, keys, _) in enumerate(self.partners):
             hot_in_partner = hot.get(("partner", place), {})
             joined = salted_join(joined, partner, keys, self.how, hot["spine", keys], hot_in_partner)
             # The partner's repeats now crowd the joined rows too.
-            hot["spine", keys] |= hot_in_partner
+            hot["spine", keys] = Counter(hot["spine", keys]) | Counter(hot_in_partner)
         return joined
 
     def _with(self, other: DataFrame, keys: tuple[str, ...], may_repeat: bool) -> Self:

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offercast.functions.literals import literal_array
 from offercast.ml.encoding import categories, column_name
 from offercast.ml.moments import COLUMN_KEY, ColumnStatistics, entry_moments, pool_moments
 from offercast.ml.selection import MAX_FEATURES, LabelledRows, best_first
 from offercast.operators.numbering import number_rows
 from offercast.schemas import FeatureSpec
-from offercast.sizing import collect_summary
-
-_MAX_GROUPS = 10_000
+from offercast.sizing import in_one_task, pin_summary
 
 
 def column_variances(frame: DataFrame, spec: FeatureSpec, group: str) -> DataFrame:
@@ -19,17 +16,15 @@ def column_variances(frame: DataFrame, spec: FeatureSpec, group: str) -> DataFra
 
     The overall rows have a null `group`. A constant column is not `kept`.
     """
-    sizes = dict(collect_summary(frame.groupBy(group).count(), f"values of {group}", _MAX_GROUPS))
-    by_group = entry_moments(frame, spec, [group])
-    overall = pool_moments(by_group).withColumns({group: F.lit(None), "rows": F.lit(sum(sizes.values()))})
+    by_group = in_one_task(pin_summary(entry_moments(frame, spec, [group])))
+    sizes = by_group.where(F.col("feature_no") == 0).groupBy(group).agg(F.sum("moments.entries").alias("rows"))
+    all_rows = sizes.agg(F.zeroifnull(F.sum("rows"))).first()[0]
+    overall = pool_moments(by_group).withColumns({group: F.lit(None), "rows": F.lit(all_rows)})
 
     # An indicator has no moments in a group that lacks its category, yet it is reported there too.
-    groups = F.arrays_zip(literal_array(sizes, "string"), literal_array(sizes.values(), "bigint"))
-    columns = by_group.groupBy(*COLUMN_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct(group, "moments"))).alias("by_group")
-    )
-    grouped = columns.select("*", F.inline(groups).alias(group, "rows"))
-    grouped = grouped.withColumn("moments", F.col("by_group")[F.col(group)]).drop("by_group")
+    cell = F.struct(group, *COLUMN_KEY).alias("cell")
+    cells = sizes.crossJoin(overall.select(*COLUMN_KEY)).select("*", cell)
+    grouped = cells.join(by_group.select(cell, "moments"), "cell", "left").drop("cell")
 
     statistics = ColumnStatistics(F.col("moments"), F.col("rows"))
     return overall.unionByName(grouped).select(
@@ -39,7 +34,7 @@ def column_variances(frame: DataFrame, spec: FeatureSpec, group: str) -> DataFra
 
 def column_ranking(frame: DataFrame, spec: FeatureSpec, k: int = MAX_FEATURES) -> DataFrame:
     """The `position` and ANOVA `f_value` of each column that varies, and whether it is among the `k` best."""
-    scored = number_rows(LabelledRows.whole(frame, spec).anova([{0}]), COLUMN_KEY, "position")
+    scored = number_rows(pin_summary(LabelledRows.whole(frame, spec).anova([{0}])), COLUMN_KEY, "position")
     varying = scored.where(~F.col("constant"))
     best = [row.position for row in varying.orderBy(*best_first()).take(k)]
     position = F.col("position")

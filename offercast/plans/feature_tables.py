@@ -14,9 +14,9 @@ from offercast.operators.cleaning import null_non_finite
 from offercast.operators.panel import (
     LAG_MONTH,
     SpineJoin,
-    lag_months,
     latest_as_of,
     latest_per_key,
+    months_to_read,
     prepare_panel,
     prepare_spine,
 )
@@ -29,7 +29,6 @@ from offercast.schemas import (
     SCORE_COLUMNS,
     SNAPSHOT_ORDER,
 )
-from offercast.sizing import is_small
 from offercast.sources.folders import stage
 
 # The upper-case spellings of the small-firm subsegment, and the one that is kept.
@@ -98,7 +97,7 @@ def scoring_table(spine: DataFrame, history: History) -> DataFrame:
 def payment_lag(spine: DataFrame, payments: DataFrame, how: str) -> DataFrame:
     """The spine with only its payments of the month before."""
     dated = prepare_spine(spine, "period")
-    months = None if is_small(payments) else lag_months(dated)
+    months = months_to_read(dated, payments)
     joined = SpineJoin(dated, how).with_panel(payment_panel(payments, months), OBLIGATION_KEY)
     return joined.rows().select(panel_key(), *spine.columns, "payment_month", *PAYMENT_COLUMNS)
 
@@ -116,7 +115,7 @@ def panel_key() -> Column:
 
 def _feature_table(spine: DataFrame, history: History, how: str) -> DataFrame:
     dated = prepare_spine(spine, "period")
-    months = None if is_small(history.payments) else lag_months(dated)
+    months = months_to_read(dated, history.payments)
     profile_keys = [name for name in ("customer_id", LAG_MONTH) if name in history.profiles.columns]
     # Payments and scores share their keys, so the second of these two joins needs no new shuffle.
     joined = (

@@ -6,15 +6,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offercast.functions.conditions import any_of
 from offercast.functions.dates import month_start, shift_month
+from offercast.functions.keys import hash_bucket
 from offercast.operators.combining import stack
-from offercast.operators.panel import LAG_MONTH, SpineJoin, lag_months, prepare_panel
+from offercast.operators.panel import LAG_MONTH, SpineJoin, prepare_panel
 from offercast.plans.feature_tables import History, latest_profiles, training_table
 from offercast.schemas import OBLIGATION_KEY, SNAPSHOT_ORDER
+from offercast.sizing import collect_summary
 from offercast.sources.folders import stage, temporary_folder
 from offercast.sources.tables import KeyedTable, PartitionedTable
 
 _PANEL_KEY = [*OBLIGATION_KEY, LAG_MONTH]
+_FOLDER_KEY = ["payment_month", "key_bucket"]
 
 
 def merge_snapshots(profiles: KeyedTable, delivery: DataFrame) -> None:
@@ -50,19 +54,23 @@ def split_by_arrival(history: History, since: datetime) -> tuple[History, Histor
 
 
 class RefreshableTrainingTable:
-    """The training table of a fixed spine, stored by payment month, with a `refreshed` flag on each row."""
+    """The training table of a fixed spine, with a `refreshed` flag on each row.
 
-    def __init__(self, spine: DataFrame, folder: str):
-        self.spine = spine
-        self.table = PartitionedTable(spine.sparkSession, folder, "payment_month")
+    It is stored by payment month and one of `buckets` hash buckets of the obligation. More buckets make a late
+    row cheaper; their number must stay the same for the life of the table.
+    """
+
+    def __init__(self, spine: DataFrame, folder: str, buckets: int = 8):
+        self.spine, self.buckets = spine, buckets
+        self.table = PartitionedTable(spine.sparkSession, folder, _FOLDER_KEY)
 
     def build(self, history: History) -> DataFrame:
-        return self.table.replace(training_table(self.spine, history).withColumn("refreshed", F.lit(False)))
+        return self.table.replace(self._rows(self.spine, history, refreshed=False)).drop("key_bucket")
 
     def refresh(self, history: History, arrivals: History) -> DataFrame:
         """Recompute the obligation months that `arrivals` touch; `history` must already include them.
 
-        Only the months that hold such rows are rewritten. As the rows are recomputed rather than added,
+        Only the buckets that hold such rows are rewritten. As the rows are recomputed rather than added,
         refreshing twice equals refreshing once.
         """
         panels = (prepare_panel(new, OBLIGATION_KEY, "cutoff", ()) for new in (arrivals.payments, arrivals.scores))
@@ -70,13 +78,17 @@ class RefreshableTrainingTable:
             touched = stage(stack(panels).dropna().distinct(), folder)
             dated = self.spine.withColumn(LAG_MONTH, shift_month(month_start(F.col("period")), -1))
             affected = SpineJoin(dated, "inner").with_dimension(touched, _PANEL_KEY).rows()
-            rebuilt = training_table(stage(affected, folder), history)
-            rebuilt = stage(rebuilt.withColumn("refreshed", F.lit(True)), folder)
+            rebuilt = stage(self._rows(stage(affected, folder), history, refreshed=True), folder)
 
-            months = lag_months(rebuilt.withColumnRenamed("payment_month", LAG_MONTH))
-            stored = self.table.read(rebuilt.schema).where(F.col("payment_month").isin(months))
+            months = collect_summary(rebuilt.groupBy("payment_month").agg(F.collect_set("key_bucket")), "months")
+            folders = ((F.col("payment_month") == month) & F.col("key_bucket").isin(its) for month, its in months)
+            stored = self.table.read(rebuilt.schema).where(any_of(folders))
             marked = SpineJoin(stored.withColumn(LAG_MONTH, F.col("payment_month")), "left").with_dimension(
                 touched.withColumn("_touched", F.lit(True)), _PANEL_KEY
             )
             untouched = marked.rows().where(F.col("_touched").isNull()).select(*rebuilt.columns)
-            return self.table.replace_partitions(stack([untouched, rebuilt]))
+            return self.table.replace_partitions(stack([untouched, rebuilt])).drop("key_bucket")
+
+    def _rows(self, spine: DataFrame, history: History, refreshed: bool) -> DataFrame:
+        bucket = hash_bucket(*OBLIGATION_KEY, buckets=self.buckets, seed=0)
+        return training_table(spine, history).withColumns({"refreshed": F.lit(refreshed), "key_bucket": bucket})

@@ -14,16 +14,18 @@ from offercast.ml.models import Model, score, score_each
 from offercast.ml.selection import MAX_FEATURES, PART, LabelledRows
 from offercast.operators.imputation import SKETCH_ACCURACY, FillValues
 from offercast.operators.metrics import METRICS, classification_metrics, confusion_counts, with_metrics
-from offercast.operators.panel import SpineJoin, prepare_panel, prepare_spine
+from offercast.operators.numbering import with_offsets
+from offercast.operators.panel import SpineJoin, months_to_read, prepare_panel, prepare_spine
 from offercast.plans.training import evaluate_models
 from offercast.schemas import LABEL, OBLIGATION_KEY, SOURCE_SCHEMAS, UPSTREAM_PROBABILITIES, FeatureSpec
+from offercast.sizing import attach_summary, pin_summary
+from offercast.sources.folders import stage
 
 DECILES = tuple(range(10, 100, 10))
 
 _MIN_TRAINING_ROWS = 3
-_PUBLISHED_STEPS = 100_000
-# A hair above one half, so that noise in the last digit of a probability does not decide its step.
-_ROUND_UP_FROM = 0.500001
+# Probabilities that agree to this many places differ only by the order in which their terms were added.
+_RELIABLE_PLACES = 13
 
 
 def evaluation_report(frame: DataFrame, models: Mapping[int, Model]) -> DataFrame:
@@ -74,21 +76,22 @@ def discrimination(frame: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     """How well each model ranks takers above the others, whatever the threshold; null with only one label.
 
     `auc` is the chance that a taker outranks a non-taker, ties counting half, and `gini` is twice that minus 1.
-    `ks` is the widest gap between the two labels' cumulative shares. Probabilities count to the five places
-    that are published, so only one count per such step is sorted, however many rows there are.
+    `ks` is the widest gap between the two labels' cumulative shares. Both are exact: the counts of the distinct
+    probabilities are summed up in ranges, so no task sorts more than its share.
     """
-    step = F.floor(F.col("probability") * _PUBLISHED_STEPS + _ROUND_UP_FROM).alias("step")
-    steps = (
-        score_each(frame, models, [LABEL])
-        .groupBy("model_id", step)
-        .agg(F.count_if(F.col(LABEL) == 0).alias("zeros"), F.count_if(F.col(LABEL) == 1).alias("ones"))
-    )
-    model = Window.partitionBy("model_id")
+    counts = {name: F.count_if(F.col(LABEL) == label).alias(name) for label, name in enumerate(("zeros", "ones"))}
+    level = F.round("probability", _RELIABLE_PLACES).alias("level")
+    levels = stage(score_each(frame, models, [LABEL]).groupBy("model_id", level).agg(*counts.values()))
+    steps = with_offsets(levels, ["model_id", "level"], **{f"{name}_before": F.col(name) for name in counts})
+
+    totals = pin_summary(levels.groupBy("model_id").agg(*(F.sum(name).alias(f"all_{name}") for name in counts)))
+    through = {f"{name}_through": F.sum(f"all_{name}").over(Window.orderBy("model_id")) for name in counts}
+    steps = attach_summary(steps, pin_summary(totals.withColumns(through)), ["model_id"])
     shares = {}
-    for label in ("zeros", "ones"):
-        total = F.sum(label).over(model)
-        shares[f"{label}_here"] = F.try_divide(label, total)
-        shares[f"{label}_so_far"] = F.try_divide(F.sum(label).over(model.orderBy("step")), total)
+    for name in counts:
+        above = F.col(f"{name}_through") - F.col(f"{name}_before") - F.col(name)
+        shares[f"{name}_here"] = F.try_divide(name, f"all_{name}")
+        shares[f"{name}_so_far"] = 1 - F.try_divide(above, f"all_{name}")
     auc = F.sum(F.col("ones_here") * (F.col("zeros_so_far") - F.col("zeros_here") / 2))
     return (
         steps.withColumns(shares)
@@ -126,7 +129,7 @@ def missing_source_impact(frame: DataFrame, model: Model, fills: FillValues) ->
 def upstream_benchmark(spine: DataFrame, scores: DataFrame) -> DataFrame:
     """The monthly metrics of each supplied probability, used as a classifier on its own."""
     outcomes = prepare_spine(spine.where(F.col(LABEL).isin(0, 1)), "period")
-    panel = prepare_panel(scores, OBLIGATION_KEY, "cutoff", UPSTREAM_PROBABILITIES)
+    panel = prepare_panel(scores, OBLIGATION_KEY, "cutoff", UPSTREAM_PROBABILITIES, months_to_read(outcomes, scores))
     pairs = SpineJoin(outcomes, "inner").with_panel(panel, OBLIGATION_KEY).rows()
     chances = pairs.unpivot(["period", LABEL], list(UPSTREAM_PROBABILITIES), "score_name", "chance")
     valid = chances.where(F.col("chance").between(0, 1)).withColumn("prediction", predicted_label(F.col("chance")))

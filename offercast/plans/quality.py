@@ -10,7 +10,7 @@ from offercast.functions.conditions import any_of
 from offercast.functions.dates import month_from_parts, month_start
 from offercast.functions.numbers import finite
 from offercast.operators.combining import stack_named
-from offercast.operators.panel import LAG_MONTH, prepare_panel, prepare_spine
+from offercast.operators.panel import LAG_MONTH, months_to_read, prepare_panel, prepare_spine
 from offercast.plans.feature_tables import latest_profiles, panel_key
 from offercast.plans.model_inputs import bad_label
 from offercast.schemas import (
@@ -28,6 +28,8 @@ Sources = Mapping[str, DataFrame]
 
 _PANEL_KEY = [*OBLIGATION_KEY, LAG_MONTH]
 _PANEL_VALUES = {"payments": PAYMENT_COLUMNS, "obligation_scores": SCORE_COLUMNS}
+# Rows of these sources are copies of each other exactly if they share this key.
+_ROW_KEYS = {"customer_snapshots": ["snapshot_id"]}
 # A distinct-count sketch has 2 to this power registers, for a standard error of under one percent.
 _SKETCH_BITS = 15
 
@@ -38,9 +40,9 @@ def check_schemas(sources: Sources) -> None:
         require_schema(sources[name], schema, name)
 
 
-def fault_counts(sources: Sources) -> DataFrame:
-    """One row per source with its numbers of faulty, incomplete and repeated rows."""
-    return stack_named({name: _fault_counts(name, sources[name]) for name in SOURCE_SCHEMAS}, "source_table")
+def fault_counts(sources: Sources, repeats: bool = True) -> DataFrame:
+    """One row per source with its numbers of faulty, incomplete and repeated rows. Only `repeats` need a shuffle."""
+    return stack_named({name: _fault_counts(name, sources[name], repeats) for name in SOURCE_SCHEMAS}, "source_table")
 
 
 def faulty_rows(sources: Sources) -> DataFrame:
@@ -134,12 +136,14 @@ def _matches_by_customer(spine: DataFrame, sources: Sources, by: Sequence[str] =
 
     Only counts per key are joined, so repeats never multiply and no key is hot.
     """
+    dated = prepare_spine(spine, "period")
+    months = months_to_read(dated, sources["payments"])
 
     def counted(name: str) -> DataFrame:
-        panel = prepare_panel(sources[name], OBLIGATION_KEY, "cutoff", ())
+        panel = prepare_panel(sources[name], OBLIGATION_KEY, "cutoff", (), months)
         return panel.groupBy(*_PANEL_KEY).agg(F.count("*").alias(name))
 
-    keys = prepare_spine(spine, "period").groupBy(*by, "period", *_PANEL_KEY).count()
+    keys = dated.groupBy(*by, "period", *_PANEL_KEY).count()
     joined = keys.join(counted("payments"), _PANEL_KEY, "left").join(counted("obligation_scores"), _PANEL_KEY, "left")
     rows, payments, scores = F.col("count"), F.col("payments"), F.col("obligation_scores")
 
@@ -169,15 +173,14 @@ def _faults(source: str) -> dict[str, Column]:
     }
 
 
-def _fault_counts(source: str, table: DataFrame) -> DataFrame:
+def _fault_counts(source: str, table: DataFrame, repeats: bool) -> DataFrame:
     faults = _faults(source)
     gaps = any_of(finite(F.col(name)).isNull() for name in columns_of_type(table.schema, DoubleType))
     conditions = faults | {"faulty": any_of(faults.values()), "missing_number": gaps}
-    copies = F.col("_copies")
-    totals = {
-        "row_count": copies,
-        **{f"{name}_rows": F.when(condition, copies) for name, condition in conditions.items()},
-        "repeated_rows": copies - 1,
-    }
-    distinct = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    return distinct.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in totals.items()))
+    counts = {"row_count": F.count("*")} | {f"{name}_rows": F.count_if(test) for name, test in conditions.items()}
+    aggregates = [count.alias(name) for name, count in counts.items()]
+    if not repeats:
+        return table.agg(*aggregates)
+    distinct = table.groupBy(*_ROW_KEYS.get(source, table.columns)).agg(*aggregates)
+    counted = distinct.withColumn("repeated_rows", F.col("row_count") - 1)
+    return counted.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*counts, "repeated_rows")))

@@ -74,8 +74,9 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring batch's categories as indicators of the values that training saw."""
     data, categorical = Portfolio(spark, data_dir), OFFER_FEATURES.categorical
+    categories_only = FeatureSpec((), categorical)
     batch, vocabularies = concurrently(
-        spark, [data.filled_batch, lambda: fit_vocabularies(data.model_frame(), categorical)]
+        spark, [lambda: data.filled_batch(categories_only), lambda: fit_vocabularies(data.model_frame(), categorical)]
     )
     return batch.select("panel_key", *categorical, indicator_array(vocabularies).alias("indicators"))
 
@@ -90,19 +91,19 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which encoded columns are constant, and so useless, over all labelled rows and within each segment."""
-    return column_variances(Portfolio(spark, data_dir).stored_model_frame(), OFFER_FEATURES, "segment")
+    return column_variances(Portfolio(spark, data_dir).model_frame(), OFFER_FEATURES, "segment")
 
 
 def anova_top_k(spark: SparkSession, data_dir: str, k: int = MAX_FEATURES) -> DataFrame:
     """How well each encoded column separates the labels, with the `k` best marked."""
-    return column_ranking(Portfolio(spark, data_dir).stored_model_frame(), OFFER_FEATURES, k)
+    return column_ranking(Portfolio(spark, data_dir).model_frame(), OFFER_FEATURES, k)
 
 
 def prepare_scoring_features(spark: SparkSession, data_dir: str, k: int = MAX_FEATURES) -> DataFrame:
     """The scoring batch in the `k` columns, and with the scaling, that the training rows chose."""
     data = Portfolio(spark, data_dir)
     batch, training = concurrently(
-        spark, [data.filled_batch, lambda: select_columns(data.stored_model_frame(), OFFER_FEATURES, k)]
+        spark, [data.filled_batch, lambda: select_columns(data.model_frame(), OFFER_FEATURES, k)]
     )
     return batch.select("panel_key", feature_array(training.columns(k)).alias("features"))
 

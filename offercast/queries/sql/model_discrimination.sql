@@ -1,7 +1,7 @@
--- The AUC, from rank sums, with the Gini and KS of each saved model's five-place probabilities.
+-- The AUC, from rank sums, with the Gini and KS of each saved model's probabilities.
 -- uses: model_frame as model_input, all_models as models, model_scores
 WITH
-    rounded AS (SELECT model_id, label, floor(probability * 100000 + 0.500001) AS step FROM model_scores),
+    rounded AS (SELECT model_id, label, round(probability, 13) AS step FROM model_scores),
     ranked AS (
         SELECT model_id, label,
             (rank() OVER upwards + count(*) OVER upwards) / 2 AS middle_rank,

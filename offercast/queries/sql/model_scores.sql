@@ -20,14 +20,20 @@ WITH RECURSIVE
         FROM visits JOIN model_nodes USING (model_id, tree, node) JOIN cells USING (row_no, feature)
     ),
     summands AS (
-        SELECT row_no, model_id, weight * (coalesce(amount, (word = category)::INTEGER) - center) / spread AS part
+        SELECT row_no, model_id, 0 AS tree,
+            weight * (coalesce(amount, (word = category)::INTEGER) - center) / spread AS part
         FROM model_terms JOIN cells USING (feature)
         UNION ALL
-        SELECT row_no, model_id, leaf_value
+        SELECT row_no, model_id, tree, leaf_value
         FROM visits JOIN model_nodes USING (model_id, tree, node)
         WHERE feature IS NULL
     ),
-    totals AS (SELECT row_no, model_id, sum(part) AS total, avg(part) AS mean FROM summands GROUP BY ALL)
+    -- A fixed order of adding gives equal rows equal probabilities, to the last digit.
+    totals AS (
+        SELECT row_no, model_id, list_sum(list(part ORDER BY tree, part)) AS total, total / count(*) AS mean
+        FROM summands
+        GROUP BY row_no, model_id
+    )
 SELECT
     numbered.*, model_id, model_family,
     CASE WHEN model_family IN ('tree', 'forest') THEN mean

@@ -1,10 +1,12 @@
 """The streaming jobs, run over the stored tables in several deliveries with a restart between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.functions.dates import month_start
-from offercast.ml.families import LOGISTIC
+from offercast.ml.families import LOGISTIC, Family
 from offercast.operators.combining import cut_at_random, cut_in_order
 from offercast.plans.model_inputs import training_fills
 from offercast.plans.scoring import SCORED_COLUMNS
@@ -59,14 +61,16 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.metrics.read()
 
 
-def stream_retrain_and_promote(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_retrain_and_promote(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, families: Sequence[Family] = (LOGISTIC,)
+) -> DataFrame:
     """Retrain as the outcomes arrive month after month, while a scorer follows each new champion.
 
     One row per delivery: the contest that it led to, and the rows that were scored after it.
     """
     data = Portfolio(spark, data_dir)
     scorer = _scorer(data)
-    config = TrainingConfig([LOGISTIC])
+    config = TrainingConfig(families)
     retrainer = Retrainer(new_folder(spark, "retrainer"), scorer.history, scorer.champions, config)
     outcomes = cut_in_order(data["train_spine"], month_start(F.col("period")), deliveries)
     for learned, scored in zip(outcomes, cut_at_random(data["score_spine"], deliveries), strict=True):

@@ -94,11 +94,11 @@ class KeyedTable(_Versions):
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one folder for each value of a column."""
+    """A table with one folder for each combination of values of some columns."""
 
     spark: SparkSession
     folder: str
-    column: str
+    columns: str | list[str]
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Replace the whole table, and return it."""
@@ -114,5 +114,5 @@ class PartitionedTable:
 
     def _write(self, df: DataFrame, overwrite_mode: str) -> DataFrame:
         writer = parquet_writer(df).option("partitionOverwriteMode", overwrite_mode)
-        writer.save(self.folder, mode="overwrite", partitionBy=self.column)
+        writer.save(self.folder, mode="overwrite", partitionBy=self.columns)
         return self.read(df.schema)

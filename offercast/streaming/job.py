@@ -60,10 +60,10 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         parquet_writer(rows).save(self._location(batch_id), mode="overwrite", partitionBy=list(self.partition_by))
 
-    def read_batch(self, batch_id: int) -> DataFrame | None:
+    def read_batch(self, batch_id: int, schema: StructType | None = None) -> DataFrame | None:
         """The rows of one batch, or None unless it was written to the end."""
-        location = self._location(batch_id)
-        return self.spark.read.parquet(location) if "_SUCCESS" in list_names(self.spark, location) else None
+        location, reader = self._location(batch_id), self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(location) if "_SUCCESS" in list_names(self.spark, location) else None
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows, each with its `micro_batch`. Give the schema of a partitioned table, which may have no files."""

@@ -1,6 +1,6 @@
 """Pairing outcomes with the payments of the month before, whichever arrives first."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.operators.combining import stack, stack_named
@@ -34,20 +34,22 @@ class PaymentPairing(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._arrived.write(batch, batch_id)
-        arrived, number = self._arrived.read(batch.schema), F.col(MICRO_BATCH)
-
-        def rows(side: str, when: Column) -> DataFrame:
-            return arrived.where((F.col("side") == side) & when).select(*_KEY, *_VALUES[side])
+        # Read from its own folder, a small batch is known to be small, and sends its keys to the history.
+        new, arrived = self._arrived.read_batch(batch_id, batch.schema), self._arrived.read(batch.schema)
 
         # A pair belongs to the batch that brought the later of its two rows.
         pairs = [
-            _pair(rows("outcome", number == batch_id), rows("payment", number <= batch_id)),
-            _pair(rows("payment", number == batch_id), rows("outcome", number < batch_id)),
+            _pair(_side(new, "outcome"), _side(arrived.where(F.col(MICRO_BATCH) <= batch_id), "payment")),
+            _pair(_side(new, "payment"), _side(arrived.where(F.col(MICRO_BATCH) < batch_id), "outcome")),
         ]
         columns = [panel_key(), *PUBLISHED_KEY, LABEL, "period", *_VALUES["payment"]]
         self.pairs.write(stack(pairs).select(*columns), batch_id)
 
 
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.where(F.col("side") == side).select(*_KEY, *_VALUES[side])
+
+
 def _pair(new: DataFrame, waiting: DataFrame) -> DataFrame:
     if not is_small(waiting):
         waiting = waiting.where(F.col(LAG_MONTH).isin(lag_months(new)))

@@ -17,7 +17,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def files_by_month(folder: Path) -> dict[str, set[Path]]:
-    return {month.name.partition("=")[2]: set(month.glob("*.parquet")) for month in folder.glob("*=*")}
+    return {month.name.partition("=")[2]: set(month.rglob("*.parquet")) for month in folder.glob("*=*")}
 
 
 def test_only_a_newer_snapshot_changes_a_profile(spark, tmp_path):
@@ -44,7 +44,7 @@ def test_arrival_times_are_compared_in_utc(time_type):
     assert [part.payments.count() for part in split_by_arrival(History(panel, panel, panel), since)] == [2, 1]
 
 
-def test_a_refresh_rewrites_only_the_months_that_it_touches(tmp_path):
+def test_a_refresh_rewrites_only_the_buckets_that_it_touches(tmp_path):
     debts = [{"customer_id": 1, "obligation_id": number} for number in (1, 2)]
     panel = [debt | {"cutoff": month} for debt in debts for month in (202401, 202402)]
     spine = source("train_spine", [debt | {"period": month} for debt in debts for month in (202402, 202403)])
@@ -62,6 +62,7 @@ def test_a_refresh_rewrites_only_the_months_that_it_touches(tmp_path):
     assert_same_rows(rows.drop("refreshed"), training_table(spine, history(panel + restated, panel)))
     assert [row.panel_key for row in rows.where("refreshed").collect()] == ["1#1#2024-02-01"] * 2
     assert [month for month, files in files_by_month(tmp_path).items() if files != before[month]] == ["2024-02-01"]
+    assert len(files_by_month(tmp_path)["2024-02-01"] & before["2024-02-01"]) == 1
 
 
 def test_scoring_a_month_again_replaces_only_that_month(spark, awkward_dir, tmp_path):

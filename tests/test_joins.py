@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from offercast.operators.panel import latest_per_key
 from offercast.operators.skew import find_hot_keys, salted_join, split_hot_keys
 from offercast.plans.feature_tables import History, scoring_table, training_table
+from offercast.plans.quality import fault_counts
+from offercast.queries import monitoring
 from offercast.queries.portfolio import Portfolio
 from offercast.session import SMALL_INPUT_BYTES
+from offercast.streaming.pairing import PaymentPairing
 from tests.comparing import assert_same_rows, assert_same_table, expected
 from tests.samples import source, table
 
@@ -98,6 +101,43 @@ def test_large_histories_are_pruned_at_the_scan(spark, data_dir, as_if_large, ca
     assert "loaded_at" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "panels"),
+    [(monitoring.upstream_score_benchmark, 1), (monitoring.join_coverage, 2), (monitoring.snapshot_leakage, 2)],
+)
+def test_reports_read_only_the_months_that_they_need(spark, awkward_dir, as_if_large, capsys, query, panels):
+    report = query(spark, awkward_dir)
+    pushed = [line for line in plan_of(report, capsys).splitlines() if line.startswith("PushedFilters")]
+    assert sum("GreaterThanOrEqual(cutoff," in line for line in pushed) == panels
+
+
+def test_spine_filters_reach_the_scan_despite_a_hot_key(spark, awkward_dir, as_if_large, capsys):
+    plan = plan_of(Portfolio(spark, awkward_dir).model_frame(), capsys)
+    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters") and "In(label" in line)
+    assert "_left_salt" in plan
+    assert "IsNotNull(customer_id)" in pushed
+    assert "IsNotNull(obligation_id)" in pushed
+
+
+def test_counting_faults_leaves_the_long_texts_unread(spark, awkward_dir, capsys):
+    data = Portfolio(spark, awkward_dir)
+    assert "remarks" not in plan_of(fault_counts(data), capsys)
+    assert "hashpartitioning" not in plan_of(fault_counts(data, repeats=False), capsys)
+
+
+def test_a_small_batch_of_a_stream_sends_its_keys_to_a_large_history(spark, data_dir, tmp_path, configure, capsys):
+    class PlanPrinter:
+        def write(self, rows, batch_id: int) -> None:
+            rows.explain("formatted")
+
+    data, job = Portfolio(spark, data_dir), PaymentPairing(spark, str(tmp_path))
+    job.store(job.transform(data["train_spine"], data["payments"]), 0)
+    configure({SMALL_INPUT_BYTES.key: "30000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job.pairs = PlanPrinter()
+    job.store(job.transform(data["train_spine"].limit(3), data["payments"].limit(2)), 1)
+    assert capsys.readouterr().out.count("BroadcastHashJoin LeftSemi") == 2
+
+
 def test_a_small_spine_filters_large_history_before_the_shuffle(spark, data_dir, configure, capsys):
     spine_bytes = Path(data_dir, "score_spine.parquet").stat().st_size
     configure({SMALL_INPUT_BYTES.key: str(2 * spine_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"})
