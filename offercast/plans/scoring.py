@@ -2,22 +2,24 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.functions.conditions import all_of
 from offercast.functions.numbers import predicted_label
-from offercast.ml.models import Model, check_model, score, score_each
+from offercast.ml.models import Model, check_model, probability_by_model, score
 from offercast.operators.cleaning import conform_features
 from offercast.operators.imputation import FillValues, fill_within_groups
 from offercast.plans.feature_tables import History, scoring_table
-from offercast.plans.model_inputs import filled_batch
+from offercast.plans.model_inputs import filled_batch, learn_fills
 from offercast.schemas import OFFER_FEATURES, ROW_IDS
 from offercast.sources.folders import staged
 from offercast.sources.tables import PartitionedTable
 
 SCORED_COLUMNS = (*ROW_IDS, "prediction", "probability")
 
+_NEGLIGIBLE_EFFECT = 1e-9
+
 
 def predict(table: DataFrame, model: Model, fills: FillValues | None = None) -> DataFrame:
     """Each row of a scoring table with its ids, filled features, `prediction` and `probability`.
@@ -30,9 +32,33 @@ def predict(table: DataFrame, model: Model, fills: FillValues | None = None) ->
 
 def compare_with_incumbent(batch: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     """Score filled rows with every model; `agrees` compares each with the model of the smallest id."""
-    incumbent = predicted_label(models[min(models)].probability())
-    scored = score_each(batch.withColumn("_incumbent", incumbent), models, [*ROW_IDS, "_incumbent"])
-    return scored.withColumn("agrees", F.col("prediction") == F.col("_incumbent")).drop("_incumbent")
+    scored = batch.select(*ROW_IDS, probability_by_model(models).alias("_all")).select("*", F.inline("_all"))
+    prediction, incumbent = predicted_label(F.col("probability")), predicted_label(F.col("_all")[0]["probability"])
+    return scored.withColumns({"prediction": prediction, "agrees": prediction == incumbent}).drop("_all")
+
+
+def explain(table: DataFrame, model: Model) -> DataFrame:
+    """Each row of a stored scoring table with its ids, `probability`, `effects` and `main_reason`, from one pass.
+
+    A feature's effect is how much lower the probability would be if that feature alone had its typical value, the
+    batch's median or mode. `effects` lists them in the order of the features. The main reason is the earliest
+    feature that raises the probability most, or null if none raises it.
+    """
+    check_model(model, OFFER_FEATURES)
+    typical = {} if table.isEmpty() else learn_fills(table)
+    used = {column.feature for column in model.columns} & typical.keys()
+    probability = model.probability()
+    variants = {f"_typical_{name}": model.probability({name: typical[name]}) for name in used}
+    scored = filled_batch(table, typical).withColumns({"probability": probability, **variants})
+
+    def effect(name: str) -> Column:
+        return F.col("probability") - F.col(f"_typical_{name}") if name in used else F.lit(0.0)
+
+    explained = scored.select(*ROW_IDS, "probability", F.array(*map(effect, OFFER_FEATURES.features)).alias("effects"))
+    greatest = F.array_max("effects")
+    place = F.array_position(F.transform("effects", lambda each: each >= greatest - _NEGLIGIBLE_EFFECT), True)
+    reason = F.get(F.lit(list(OFFER_FEATURES.features)), place.cast("int") - 1)
+    return explained.withColumn("main_reason", F.when(greatest > _NEGLIGIBLE_EFFECT, reason))
 
 
 def backfill_scores(spine: DataFrame, history: History, model: Model, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from offercast.ml.selection import MAX_FEATURES, select_columns
 from offercast.plans import publishing
 from offercast.plans.feature_reports import unseen_categories
 from offercast.plans.model_inputs import training_fills
-from offercast.plans.scoring import SCORED_COLUMNS, backfill_scores, compare_with_incumbent, predict
+from offercast.plans.scoring import SCORED_COLUMNS, backfill_scores, compare_with_incumbent, explain, predict
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import OFFER_FEATURES
 from offercast.session import concurrently
@@ -37,11 +37,19 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("panel_key", "origin_obligation_id", "model_id", "prediction", "probability", "agrees")
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves each obligation's probability, and which raises it most."""
+    data = Portfolio(spark, data_dir)
+    return explain(*concurrently(spark, [lambda: stage(data.scoring_table()), data.incumbent]))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Score the batch with a saved and reloaded logistic model, next to its scores from before saving."""
     data = Portfolio(spark, data_dir)
     batch, fitted = concurrently(spark, [data.filled_batch, lambda: _fit_logistic(data.stored_model_frame())])
-    loaded = ChampionStore(spark, data.champion_store(fitted, model_folder).folder).load()
+    store = data.champion_store(folder=model_folder)
+    store.promote(fitted)
+    loaded = ChampionStore(spark, store.folder).load()
     check_model(loaded, OFFER_FEATURES)
     return score(batch, loaded).select(*SCORED_COLUMNS, fitted.probability().alias("probability_before"))
 
