@@ -1,11 +1,13 @@
 """The monthly run behind three approval gates: on its inputs, its execution and its results.
 
-Nothing is published, and no model goes into service, until all three have approved.
+No table is replaced, nothing is published and no model goes into service until all three have approved.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +19,21 @@ from offercast.plans.ingest import REPORT_TABLE
 from offercast.plans.model_inputs import model_frame
 from offercast.plans.monthly_run import MonthlyRun, RunConfig
 from offercast.schemas import LABEL, SOURCE_SCHEMAS
+from offercast.session import concurrently
 from offercast.sizing import summary_table
-from offercast.sources.folders import temporary_folder
 
 log = logging.getLogger(__name__)
 
+# What each step before the last gate stores, apart from the sources.
+_STEP_TABLES = {
+    "ingest": [REPORT_TABLE],
+    "profiles": ["profiles"],
+    "training_table": ["training_table"],
+    "scoring_table": ["scoring_table"],
+    "train": ["rows_set_aside", "training_report"],
+    "score": ["predictions"],
+}
+
 
 @dataclass(frozen=True)
 class GateLimits:
@@ -75,45 +87,82 @@ class Approval:
         return summary_table(spark, rows, columns)
 
 
+class PendingRun(MonthlyRun):
+    """The steps of a `live` run, done on tables and models of their own until they are approved.
+
+    The tables have `_pending` added to their prefix, and stay there to be inspected if a gate fails.
+    """
+
+    def __init__(self, spark: SparkSession, config: RunConfig):
+        super().__init__(spark, config, kind="gated")
+        self.live = MonthlyRun(spark, config, kind="gated")
+        self.tables = replace(self.live.tables, prefix=f"{config.prefix}_pending")
+        self.champions = ChampionStore(spark, f"{self.tables.location('models')}/{self.progress.run_key}")
+
+    def steps(self) -> dict[str, Callable[[], None]]:
+        unpublished = dict(takewhile(lambda step: step[0] != "submission", super().steps().items()))
+        approval = {"approve_tables": self._approve_tables, "approve_model": self._approve_model}
+        return {"incumbent": self._copy_incumbent} | unpublished | approval
+
+    def source(self, name: str) -> DataFrame:
+        return super().source(name) if name in self._loaded_sources() else self.live.source(name)
+
+    def _loaded_sources(self) -> list[str]:
+        """A source whose path is absent or was skipped keeps its live table."""
+        if isinstance(self.config.sources, str):
+            return list(SOURCE_SCHEMAS)
+        return [row.source_table for row in self.tables.read(REPORT_TABLE).where("status = 'loaded'").collect()]
+
+    def _copy_incumbent(self) -> None:
+        if (incumbent := self.live.champions.incumbent()) is not None:
+            self.champions.promote(incumbent)
+
+    def _approve_tables(self) -> None:
+        names = [*self._loaded_sources(), *(name for step in self.steps() for name in _STEP_TABLES.get(step, ()))]
+        concurrently(self.spark, [partial(self.live.tables.replace, name, self.tables.read(name)) for name in names])
+
+    def _approve_model(self) -> None:
+        if self.config.training and self.tables.read("training_report").where("champion").first().position > 0:
+            self.live.champions.promote(self.champions.load())
+
+
 def run_with_gates(spark: SparkSession, config: RunConfig, limits: GateLimits | None = None) -> Approval:
-    """Run up to the first gate that fails, or to the end. The checks are also stored as `gate_report`."""
-    in_service = ChampionStore(spark, config.model_folder)
-    approval = Approval()
-    with temporary_folder(spark, "unapproved-models") as folder:
-        monthly = MonthlyRun(spark, replace(config, model_folder=folder))
-        incumbent = in_service.incumbent()
-        first_version = 0 if incumbent is None else monthly.champions.promote(incumbent)
-
-        for gate, (last_step, checks) in _GATES.items():
-            try:
-                monthly.run_through(last_step)
-            except Exception as error:
-                log.exception("a step before the %s gate failed", gate)
-                approval.checks[gate] = [Check(f"steps finish without error: {error}", None)]
-            else:
-                approval.checks[gate] = list(checks(monthly, limits or GateLimits()))
-            if approval.failed_gate:
-                log.error("the run stopped at the %s gate", gate)
-                break
+    """Run up to the first gate that fails, or to the end. The checks are also stored as `gate_report`.
+
+    Started again with the same `run_id`, the run skips its finished steps, but faces every gate anew.
+    """
+    if config.sources is None:
+        raise ValueError("the gates need the sources")
+    pending, approval = PendingRun(spark, config), Approval()
+    for gate, (last_step, checks) in _GATES.items():
+        try:
+            pending.run_through(last_step)
+        except Exception as error:
+            log.exception("a step before the %s gate failed", gate)
+            approval.checks[gate] = [Check(f"steps finish without error: {error}", None)]
         else:
-            if monthly.champions.version() > first_version:
-                in_service.promote(monthly.champions.load())
-            monthly.run_through()
-    monthly.tables.replace("gate_report", approval.report(spark))
+            approval.checks[gate] = list(checks(pending, limits or GateLimits()))
+        if approval.failed_gate:
+            log.error("the run stopped at the %s gate", gate)
+            break
+    else:
+        pending.run_through()
+        pending.live.run_through()
+    pending.live.tables.replace("gate_report", approval.report(spark))
     return approval
 
 
 def _input_checks(monthly: MonthlyRun, limits: GateLimits) -> Iterator[Check]:
     rejected = _share(monthly.tables.read(REPORT_TABLE), F.col("status") != "loaded")
     yield Check("share of files rejected", rejected, at_most=limits.max_rejected_file_share)
-    counts = quality.fault_counts({name: monthly.source(name) for name in SOURCE_SCHEMAS})
+    counts = quality.fault_counts({name: monthly.source(name) for name in SOURCE_SCHEMAS}, repeats=False)
     for source, rows, faulty in sorted(counts.select("source_table", "row_count", "faulty_rows").collect()):
         yield Check(f"rows in {source}", rows, at_least=1)
         yield Check(f"share of faulty rows in {source}", faulty / max(rows, 1), at_most=limits.max_faulty_row_share)
 
 
 def _execution_checks(monthly: MonthlyRun, limits: GateLimits) -> Iterator[Check]:
-    scoring = monthly.tables.read("scoring_table")
+    scoring = monthly.scoring_rows()
     rows = scoring.count()
     yield Check("scoring rows cover the spine", rows, at_least=monthly.source("score_spine").count())
     yield Check("one prediction per scoring row", monthly.tables.read("predictions").count(), rows, rows)
@@ -127,7 +176,7 @@ def _plausibility_checks(monthly: MonthlyRun, limits: GateLimits) -> Iterator[Ch
     offered = _share(predictions, F.col("prediction") == 1)
     yield Check("share of rows offered an option", offered, limits.min_offered_share, limits.max_offered_share)
     if monthly.config.training is not None:
-        takers = _share(model_frame(monthly.tables.read("training_table")), F.col(LABEL) == 1)
+        takers = _share(model_frame(monthly.training_rows()), F.col(LABEL) == 1)
         champion = monthly.tables.read("training_report").where("champion").first()
         gain = champion.accuracy - max(takers, 1 - takers)
         yield Check("held-out accuracy above the majority label", gain, at_least=limits.min_accuracy_gain)

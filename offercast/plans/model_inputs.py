@@ -16,6 +16,7 @@ MISSING_CATEGORY = "None"
 
 def model_frame(table: DataFrame, spec: FeatureSpec = OFFER_FEATURES) -> DataFrame:
     """The training rows with a label of 0 or 1 and all their numbers. Training never invents a number."""
+    require_columns(table, ["panel_key", "period"])
     usable = _labelled(table, spec).where(~any_of(_defects(spec).values()))
     named = fill_gaps(usable, dict.fromkeys(spec.categorical, MISSING_CATEGORY))
     return named.select("panel_key", "period", *spec.features, LABEL)
@@ -50,6 +51,7 @@ def filled_batch(table: DataFrame, fills: FillValues | None = None, spec: Featur
 
     Without `fills` they come from the batch itself, so a row's score depends on the rows around it.
     """
+    require_columns(table, ROW_IDS)
     rows = conform_features(table, spec).select(*ROW_IDS, *spec.features)
     if fills is None:
         fills = {} if table.isEmpty() else learn_fills(table, spec)

@@ -21,7 +21,7 @@ from offercast.plans.scoring import predict
 from offercast.plans.training import TrainingConfig, train_and_promote
 from offercast.schemas import SOURCE_SCHEMAS
 from offercast.sources.csv_files import read_export
-from offercast.sources.warehouse import Warehouse
+from offercast.sources.warehouse import Warehouse, read_table_or_query
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,8 @@ class RunConfig:
     """Everything that a run needs to know.
 
     Attributes:
-        sources: The path of a Parquet table of delivered files, or a .csv or .xlsx path for each source.
+        sources: The path of a Parquet table of delivered files, or a .csv or .xlsx path for each source. With None,
+            nothing is loaded or joined, and the run starts from `training_input` and `scoring_input`.
         table_folder: Where the tables, named `namespace.prefix_name`, keep their files.
         model_folder: Where the champion is kept between runs.
         output_folder: Where the `submission` and `result` exports go.
@@ -42,9 +43,11 @@ class RunConfig:
         skip_bad_sources: With a path for each source: go on with the old table if a source is unreadable.
         headers: With a path for each source: the files' own names for columns, or None for one that they lack.
         reports: Which of the `REPORTS` to store as tables once the exports are published.
+        training_input: A table name or SQL query to train from, in place of the run's own training table.
+        scoring_input: A table name or SQL query to score, in place of the run's own scoring table.
     """
 
-    sources: str | Mapping[str, str]
+    sources: str | Mapping[str, str] | None
     table_folder: str
     model_folder: str
     output_folder: str
@@ -56,10 +59,17 @@ class RunConfig:
     skip_bad_sources: bool = False
     headers: Headers = field(default_factory=dict)
     reports: Sequence[str] = ()
+    training_input: str | None = None
+    scoring_input: str | None = None
 
     def __post_init__(self) -> None:
         require_percent(self.percent)
-        if self.headers and isinstance(self.sources, str):
+        if self.sources is None:
+            if not self.scoring_input or (self.training and not self.training_input):
+                raise ValueError("a run without sources needs a scoring_input and, if it trains, a training_input")
+            if self.reports:
+                raise ValueError("reports need the sources")
+        if self.headers and not isinstance(self.sources, Mapping):
             raise ValueError("headers can be given only with a path for each source")
         columns = {name for schema in SOURCE_SCHEMAS.values() for name in schema.names}
         if unknown := sorted(set(self.headers) - columns):
@@ -73,13 +83,16 @@ class RunStopped(RuntimeError):
 
 
 class MonthlyRun:
-    """The steps of a run. Each reads only what earlier ones stored, and replaces its own outputs in full."""
+    """The steps of a run. Each reads only what earlier ones stored, and replaces its own outputs in full.
 
-    def __init__(self, spark: SparkSession, config: RunConfig):
+    Runs of another `kind` never count each other's steps as finished.
+    """
+
+    def __init__(self, spark: SparkSession, config: RunConfig, kind: str = "plain"):
         self.spark, self.config = spark, config
         self.tables = Warehouse(spark, config.table_folder, config.namespace, config.prefix)
         self.champions = ChampionStore(spark, config.model_folder)
-        identity = repr(config) if config.run_id else uuid.uuid4().hex
+        identity = repr((kind, config)) if config.run_id else uuid.uuid4().hex
         run_key = hashlib.sha256(identity.encode()).hexdigest()[:16]
         self.progress = Progress(spark, self.tables.location("progress"), run_key)
 
@@ -94,10 +107,10 @@ class MonthlyRun:
             "submission": self._publish_submission,
             "result": self._publish_result,
         }
+        skipped = {"ingest", "profiles", "training_table", "scoring_table"} if self.config.sources is None else set()
         if self.config.training is None:
-            del steps["train"]
-            if not self.config.reports:
-                del steps["training_table"]
+            skipped |= {"train"} if self.config.reports else {"train", "training_table"}
+        steps = {name: step for name, step in steps.items() if name not in skipped}
         return steps | {name: partial(self._report, name) for name in self.config.reports}
 
     def run_through(self, last_step: str | None = None) -> None:
@@ -122,10 +135,21 @@ class MonthlyRun:
         """A loaded source, cut to the configured percentage of customers."""
         return sample_percent(self.tables.read(name), ["customer_id"], self.config.percent)
 
+    def training_rows(self) -> DataFrame:
+        return self._input(self.config.training_input, "training_table")
+
+    def scoring_rows(self) -> DataFrame:
+        return self._input(self.config.scoring_input, "scoring_table")
+
     def export(self, name: str) -> DataFrame:
         """The published `submission` or `result`, read back from its CSV files."""
         return read_export(self.spark, f"{self.config.output_folder}/{name}", self.tables.read(name).schema)
 
+    def _input(self, configured: str | None, own_table: str) -> DataFrame:
+        if configured is None:
+            return self.tables.read(own_table)
+        return sample_percent(read_table_or_query(self.spark, configured), ["customer_id"], self.config.percent)
+
     def _ingest(self) -> None:
         config = self.config
         if isinstance(config.sources, str):
@@ -147,13 +171,13 @@ class MonthlyRun:
         self.tables.replace("scoring_table", scoring_table(self.source("score_spine"), self._history()))
 
     def _train(self) -> None:
-        table = self.tables.read("training_table")
+        table = self.training_rows()
         self.tables.replace("rows_set_aside", set_aside_report(table))
         contest = train_and_promote(model_frame(table), self.champions, self.config.training)
         self.tables.replace("training_report", contest.report(self.spark))
 
     def _score(self) -> None:
-        self.tables.replace("predictions", predict(self.tables.read("scoring_table"), self.champions.load()))
+        self.tables.replace("predictions", predict(self.scoring_rows(), self.champions.load()))
 
     def _publish_submission(self) -> None:
         rows = publishing.submission(self.tables.read("predictions"))
@@ -165,7 +189,7 @@ class MonthlyRun:
 
     def _report(self, name: str) -> None:
         sources = {source: self.source(source) for source in SOURCE_SCHEMAS}
-        frame = model_frame(self.tables.read("training_table"))
+        frame = model_frame(self.training_rows())
         finished = FinishedRun(sources, frame, self.tables.read("predictions"), self.champions)
         self.tables.replace(name, REPORTS[name](finished))
 

@@ -28,6 +28,7 @@ def result(predictions: DataFrame) -> DataFrame:
 
 def publish(rows: DataFrame, name: str, warehouse: Warehouse, output_folder: str) -> DataFrame:
     """Replace the table `name` and its CSV export with the rows, and return the export read back."""
+    warehouse.drop(name)
     table = warehouse.replace(name, rows)
     write_csv(table, f"{output_folder}/{name}")
     return read_export(warehouse.spark, f"{output_folder}/{name}", table.schema)

@@ -3,24 +3,45 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from offercast.queries import files, monitoring, preparation, runs, scoring, streams, tables, training
+from offercast.queries import files, monitoring, preparation, runs, scoring, short_searches, streams, tables, training
 from offercast.session import build_session
 from offercast.sources.folders import parquet_writer
+from offercast.sources.warehouse import Warehouse
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: query
-    for module in (files, tables, preparation, scoring, monitoring, training, runs, streams)
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _queries_of(files, tables, preparation, scoring, monitoring, training, runs, streams)
+SHORT_SEARCHES = _queries_of(short_searches)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    result = QUERIES[options.query](build_session(), options.data_dir)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    query = (QUERIES | SHORT_SEARCHES if options.short_search else QUERIES)[options.query]
+    accepted = inspect.signature(query).parameters
+    if options.table_folder and "warehouse" not in accepted:
+        parser.error(f"{options.query} stores no tables")
+    if options.model_folder and "model_folder" not in accepted:
+        parser.error(f"{options.query} keeps no models")
+
+    spark, places = build_session(), {}
+    if options.table_folder:
+        places["warehouse"] = Warehouse(spark, options.table_folder, options.namespace, options.prefix)
+    if options.model_folder:
+        places["model_folder"] = options.model_folder
+    result = query(spark, options.data_dir, **places)
     if options.output:
         parquet_writer(result).save(options.output)
     else:
@@ -38,4 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("query", choices=QUERIES, metavar="query", help="one of the queries below")
     parser.add_argument("data_dir", help="folder that holds each table as <name>.parquet")
     parser.add_argument("--output", help="new folder for all result rows, as Parquet; without it, a few are shown")
+    parser.add_argument("--table-folder", help="folder for the query's tables, which a later run replaces")
+    parser.add_argument("--namespace", default=Warehouse.namespace, help="catalog namespace of those tables")
+    parser.add_argument("--prefix", default=Warehouse.prefix, help="start of their names")
+    parser.add_argument("--model-folder", help="folder in which the champion is kept between runs")
+    parser.add_argument("--short-search", action="store_true", help="try only a few settings of each tree ensemble")
     return parser

@@ -1,55 +1,94 @@
-"""Whole runs, from the delivered files to the published exports."""
+"""Whole runs, up to the published exports. Without a warehouse or a model folder, they write to new ones."""
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offercast.ml.families import LOGISTIC, Family
+from offercast.ml.families import DEFAULT_FAMILIES, LOGISTIC, Family
 from offercast.plans.gates import GateLimits, run_with_gates
 from offercast.plans.monthly_run import RunConfig, RunStopped, run
 from offercast.plans.training import TrainingConfig
 from offercast.queries.portfolio import Portfolio
-from offercast.queries.training import QUICK_FAMILIES
 from offercast.sources.folders import new_folder
 from offercast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def full_run(spark: SparkSession, data_dir: str, families: Sequence[Family] = QUICK_FAMILIES) -> DataFrame:
+def full_run(
+    spark: SparkSession,
+    data_dir: str,
+    families: Sequence[Family] = DEFAULT_FAMILIES,
+    warehouse: Warehouse | None = None,
+    model_folder: str | None = None,
+) -> DataFrame:
     """Ingest, build both feature tables, choose a champion, score and publish; returns the result export."""
-    return run(spark, _config(Portfolio(spark, data_dir), TrainingConfig(families)))
+    return run(spark, _config(Portfolio(spark, data_dir), TrainingConfig(families), warehouse, model_folder))
 
 
 def trial_run(
     spark: SparkSession, data_dir: str, percent: int = 50, families: Sequence[Family] = (LOGISTIC,)
 ) -> DataFrame:
     """Try every step on a percentage of the customers before scheduling the real run."""
-    return run(spark, _config(Portfolio(spark, data_dir), TrainingConfig(families), percent=percent))
+    return run(spark, replace(_config(Portfolio(spark, data_dir), TrainingConfig(families)), percent=percent))
 
 
 def gated_run(
     spark: SparkSession,
     data_dir: str,
     limits: GateLimits | None = None,
-    families: Sequence[Family] = QUICK_FAMILIES,
+    families: Sequence[Family] = DEFAULT_FAMILIES,
+    warehouse: Warehouse | None = None,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Do the full run behind the three approval gates; returns their checks, and where the run stopped."""
-    config = _config(Portfolio(spark, data_dir), TrainingConfig(families))
+    config = _config(Portfolio(spark, data_dir), TrainingConfig(families), warehouse, model_folder)
     return run_with_gates(spark, config, limits).report(spark)
 
 
-def scoring_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_from_tables(
+    spark: SparkSession,
+    data_dir: str,
+    families: Sequence[Family] = DEFAULT_FAMILIES,
+    warehouse: Warehouse | None = None,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """Store both feature tables, then train and score from queries on them; returns the result export.
+
+    Every row also tells the held-out F1 of the incumbent and of the champion, and whether that is a new one.
+    """
+    data, warehouse = Portfolio(spark, data_dir), warehouse or Warehouse(spark, new_folder(spark, "tables"))
+    warehouse.replace("training_table", data.training_table())
+    warehouse.replace("scoring_table", data.scoring_table())
+    config = replace(
+        _config(data, TrainingConfig(families), warehouse, data.champion_store(data.incumbent(), model_folder).folder),
+        sources=None,
+        training_input=f"SELECT * FROM {warehouse.table_name('training_table')}",
+        scoring_input=f"SELECT * FROM {warehouse.table_name('scoring_table')}",
+    )
+    result = run(spark, config)
+
+    report = warehouse.read("training_report")
+    incumbent, champion = (report.where(role).first().weighted_f1 for role in ("position = 0", "champion"))
+    contest = {"incumbent_f1": incumbent, "champion_f1": champion, "promoted": champion > incumbent}
+    return result.withColumns({name: F.lit(value) for name, value in contest.items()})
+
+
+def scoring_run_from_files(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, model_folder: str | None = None
+) -> DataFrame:
     """Go from the files to the exports with the model in service, without retraining."""
-    return run(spark, _config(Portfolio(spark, data_dir), training=None))
+    return run(spark, _config(Portfolio(spark, data_dir), None, warehouse, model_folder))
 
 
 def restart_run(
     spark: SparkSession, data_dir: str, stops: Sequence[str] = ("scoring_table", "submission")
 ) -> DataFrame:
     """Rehearse recovery: stop a scoring run after each of `stops`, and restart it until it finishes."""
-    config = _config(Portfolio(spark, data_dir), training=None, run_id="rehearsal")
+    config = replace(_config(Portfolio(spark, data_dir), training=None), run_id="rehearsal")
     for step in stops:
         try:
             run(spark, config, stop_after=step)
@@ -58,15 +97,17 @@ def restart_run(
     return run(spark, config)
 
 
-def _config(data: Portfolio, training: TrainingConfig | None, **options) -> RunConfig:
-    """A run into new folders. One that does not train starts with the saved incumbent in service."""
-    tables = Warehouse.fresh(data.spark)
+def _config(
+    data: Portfolio, training: TrainingConfig | None, tables: Warehouse | None = None, model_folder: str | None = None
+) -> RunConfig:
+    """A run that does not train starts with the saved incumbent in service, unless the folder has a champion."""
+    tables = tables or Warehouse.fresh(data.spark)
     return RunConfig(
         sources=data.path("landing_files"),
         table_folder=tables.folder,
+        namespace=tables.namespace,
         prefix=tables.prefix,
-        model_folder=data.champion_store(None if training else data.incumbent()).folder,
-        output_folder=new_folder(data.spark, "exports"),
+        model_folder=data.champion_store(None if training else data.incumbent(), model_folder).folder,
+        output_folder=tables.location("exports"),
         training=training,
-        **options,
     )

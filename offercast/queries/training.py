@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offercast.ml.families import BOOSTED, BOOSTED_DEPTHWISE, FOREST, LOGISTIC, TREE, Family
+from offercast.ml.families import BOOSTED, BOOSTED_DEPTHWISE, DEFAULT_FAMILIES, FOREST, LOGISTIC, TREE, Family
 from offercast.ml.models import score
 from offercast.ml.selection import MAX_FEATURES, select_columns
 from offercast.ml.tuning import CrossValidation
@@ -22,13 +22,6 @@ from offercast.sizing import summary_table
 from offercast.sources.folders import stage, staged, temporary_folder
 from offercast.sources.warehouse import Warehouse
 
-# Corners of the full grids, for a search that takes minutes. Pass `FOREST`, `TREE` or `BOOSTED` instead to
-# search everything, as a `TrainingConfig` does by default.
-QUICK_FOREST = FOREST.with_grid(max_depth=[10], trees=[100], k=[3, 7])
-QUICK_TREE = TREE.with_grid(max_depth=[10, 20], k=[7])
-QUICK_BOOSTED = BOOSTED.with_grid(learning_rate=[0.1], max_depth=[3], trees=[100], k=[3, 7])
-QUICK_FAMILIES = (LOGISTIC, QUICK_FOREST, QUICK_TREE, QUICK_BOOSTED)
-
 
 def train_logistic(spark: SparkSession, data_dir: str, k: int = MAX_FEATURES) -> DataFrame:
     """The weights of the regularized logistic model on the `k` best columns of all labelled rows."""
@@ -63,17 +56,17 @@ def tune_logistic(spark: SparkSession, data_dir: str, family: Family = LOGISTIC)
     return _tune(spark, data_dir, family)
 
 
-def tune_tree(spark: SparkSession, data_dir: str, family: Family = QUICK_TREE) -> DataFrame:
+def tune_tree(spark: SparkSession, data_dir: str, family: Family = TREE) -> DataFrame:
     """The cross-validated accuracy of the decision tree for each depth and number of columns."""
     return _tune(spark, data_dir, family)
 
 
-def tune_forest(spark: SparkSession, data_dir: str, family: Family = QUICK_FOREST) -> DataFrame:
+def tune_forest(spark: SparkSession, data_dir: str, family: Family = FOREST) -> DataFrame:
     """The cross-validated accuracy of the forest for each depth, size and number of columns."""
     return _tune(spark, data_dir, family)
 
 
-def tune_boosted(spark: SparkSession, data_dir: str, family: Family = QUICK_BOOSTED) -> DataFrame:
+def tune_boosted(spark: SparkSession, data_dir: str, family: Family = BOOSTED) -> DataFrame:
     """The cross-validated accuracy of boosting for each learning rate, depth, size and number of columns."""
     return _tune(spark, data_dir, family).withColumn("learning_rate", F.col("learning_rate").cast("decimal(3,2)"))
 
@@ -81,14 +74,15 @@ def tune_boosted(spark: SparkSession, data_dir: str, family: Family = QUICK_BOOS
 def train_and_promote(
     spark: SparkSession,
     data_dir: str,
-    families: Sequence[Family] = QUICK_FAMILIES,
+    families: Sequence[Family] = DEFAULT_FAMILIES,
     max_features: int = MAX_FEATURES,
     folds: int = FOLDS,
     model_folder: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Tune each family, compare them on held-out rows and save the best; one row per family."""
     data = Portfolio(spark, data_dir)
-    table = Warehouse.fresh(spark).replace("training_table", data.training_table())
+    table = (warehouse or Warehouse.fresh(spark)).replace("training_table", data.training_table())
     config = TrainingConfig(families, max_features, folds)
     contest = training.train_and_promote(model_frame(table), data.champion_store(folder=model_folder), config)
     return contest.report(spark).withColumnRenamed("cv_score", "cv_accuracy")

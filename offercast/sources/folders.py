@@ -1,10 +1,10 @@
 """Folders on any file system that Spark can reach, and working space on the cluster's shared storage."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from offercast.session import ROWS_PER_FILE, on_one_machine
@@ -29,14 +29,15 @@ def create_marker(spark: SparkSession, file: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable by all executors, that the session names for checkpoints.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then uses the application's own scratch space, which
+    Spark removes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not on_one_machine(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="offercast-")
+        folder = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

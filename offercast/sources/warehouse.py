@@ -50,8 +50,16 @@ class Warehouse:
         return self.spark.read.parquet(self.location(name))
 
     def drop(self, name: str) -> None:
-        """Take the table out of the catalog, if it is there. Its files stay until it is next replaced."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+        """Purge the table from the catalog, if it is there.
+
+        The catalog deletes the files of a table that it manages. Those under `folder` go when it is next replaced.
+        """
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)} PURGE")
+
+
+def read_table_or_query(spark: SparkSession, text: str) -> DataFrame:
+    """The rows of a table in the catalog, given its name, or those of a SQL query."""
+    return spark.table(text) if re.fullmatch(r"(?:[\w.]|`[^`]*`)+", text) else spark.sql(text)
 
 
 def _require_identifier(name: str) -> None:

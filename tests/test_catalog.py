@@ -24,3 +24,18 @@ def test_a_champion_is_kept_in_the_folder_that_a_query_is_given(spark, awkward_d
     champion_id = max(training.select_champion(spark, awkward_dir, str(tmp_path)).collect()).champion_id
     families = dict(rows_of(expected("all_models", awkward_dir).select(["model_id", "model_family"])))
     assert ChampionStore(spark, str(tmp_path)).load().family == families[champion_id]
+
+
+def test_a_command_that_is_run_twice_leaves_a_single_table(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        catalog.main(["scoring_table", awkward_dir, "--table-folder", str(tmp_path), "--namespace", "monthly"])
+
+    assert [table.name for table in spark.catalog.listTables("monthly") if table.namespace] == ["offers_scoring_table"]
+    (folder,) = (tmp_path / "monthly").iterdir()
+    assert_same_table(spark.read.parquet(str(folder)), expected("scoring_table", awkward_dir))
+
+
+def test_a_folder_that_the_query_would_not_use_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        catalog.main(["snapshot_months", "data", "--model-folder", "models"])
+    assert "keeps no models" in capsys.readouterr().err

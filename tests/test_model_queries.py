@@ -6,15 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from offercast.ml.families import BOOSTED, FOREST, LOGISTIC, TREE
-from offercast.plans.model_inputs import model_frame
-from offercast.queries import monitoring, scoring, training
+from offercast.ml.models import LogisticModel, score
+from offercast.ml.registry import ChampionStore
+from offercast.plans.model_inputs import learn_fills, model_frame
+from offercast.plans.scoring import explain
+from offercast.queries import monitoring, scoring, short_searches, training
+from offercast.queries.portfolio import Portfolio
 from offercast.schemas import OFFER_FEATURES, ROW_IDS
 from tests.comparing import assert_same_rows, expected, rows_of
 
-SMALL_FOREST = FOREST.with_grid(max_depth=[5], trees=[5, 10], k=[7])
-SMALL_BOOSTED = BOOSTED.with_grid(learning_rate=[0.3], max_depth=[3], trees=[3, 6], k=[7])
-
 
 class DenseLogistic:
     """The seven best columns and their logistic weights, worked out on the full matrix in memory."""
@@ -61,8 +61,9 @@ def test_logistic_weights(spark, data_dir, dense):
     assert_same_rows(training.train_logistic(spark, data_dir), wanted, tolerance=1e-6)
 
 
-def test_a_reloaded_model_scores_the_batch(spark, data_dir, dense):
-    batch, scored = expected("filled_batch", data_dir), rows_of(scoring.model_roundtrip(spark, data_dir))
+def test_a_reloaded_model_scores_the_batch_in_place_of_an_earlier_one(spark, data_dir, dense, tmp_path):
+    ChampionStore(spark, str(tmp_path)).promote(LogisticModel(3.0, (), ()))
+    batch, scored = expected("filled_batch", data_dir), rows_of(scoring.model_roundtrip(spark, data_dir, str(tmp_path)))
     chances = dense.probability(batch.to_pandas())
     wanted = [(*ids, int(p > 0.5), p, p) for ids, p in zip(rows_of(batch.select(ROW_IDS)), chances, strict=True)]
     assert_same_rows(scored, wanted, tolerance=1e-6)
@@ -81,6 +82,25 @@ def test_unseen_categories_are_listed_and_scored(spark, data_dir, frame, dense):
     assert_same_rows(scoring.score_unseen_categories(spark, data_dir), wanted, tolerance=1e-6)
 
 
+def test_effects_equal_scoring_again_with_one_typical_value(spark, awkward_dir):
+    data, features = Portfolio(spark, awkward_dir), OFFER_FEATURES.features
+    batch = spark.createDataFrame(expected("filled_batch", awkward_dir)).select(*ROW_IDS, *features)
+    table = spark.createDataFrame(expected("scoring_table", awkward_dir))
+    rows, typical = [row.asDict() for row in batch.collect()], learn_fills(table)
+    variants = [row | change for row in rows for change in ({}, *({name: typical[name]} for name in features))]
+    variants = spark.createDataFrame(variants, batch.schema).coalesce(1)
+
+    for model_id, model in (saved := data.models()).items():
+        wanted = []
+        chances = np.array(score(variants, model).select("probability").collect()).reshape(len(rows), -1)
+        for row, (own, *others) in zip(rows, chances.tolist(), strict=True):
+            effects = [own - other for other in others]
+            leading = [name for name, effect in zip(features, effects, strict=True) if effect >= max(effects) - 1e-9]
+            wanted.append((*map(row.get, ROW_IDS), own, effects, leading[0] if max(effects) > 1e-9 else None))
+        explained = scoring.explain_scores(spark, awkward_dir) if model_id == min(saved) else explain(table, model)
+        assert_same_rows(explained, wanted)
+
+
 def dense_backtest(frame: pd.DataFrame) -> list[tuple]:
     wanted = []
     for period, later in list(frame.groupby("period"))[1:]:
@@ -133,17 +153,17 @@ def test_trees_beat_the_upstream_score_on_held_out_rows(spark, data_dir, frame,
 
 
 @pytest.mark.parametrize(
-    ("query", "options", "candidates"),
+    ("query", "candidates"),
     [
-        (training.tune_logistic, {}, 7),
-        (training.tune_tree, {}, 2),
-        (training.tune_forest, {"family": SMALL_FOREST}, 2),
-        (training.tune_boosted, {"family": SMALL_BOOSTED}, 2),
+        (training.tune_logistic, 7),
+        (training.tune_tree, 28),
+        (short_searches.tune_forest, 8),
+        (short_searches.tune_boosted, 4),
     ],
     ids=["logistic", "tree", "forest", "boosted"],
 )
-def test_a_search_chooses_its_most_accurate_candidate(spark, data_dir, frame, query, options, candidates):
-    report = sorted(query(spark, data_dir, **options).collect())
+def test_a_search_chooses_its_most_accurate_candidate(spark, data_dir, frame, query, candidates):
+    report = sorted(query(spark, data_dir).collect())
     best = max(report, key=lambda row: row.mean_accuracy)
 
     assert len(report) == candidates
@@ -155,8 +175,7 @@ def test_a_search_chooses_its_most_accurate_candidate(spark, data_dir, frame, qu
 
 
 def test_the_champion_of_four_families_beats_the_upstream_score(spark, data_dir, frame):
-    families = [LOGISTIC, SMALL_FOREST, TREE.with_grid(max_depth=[3, 5], k=[7]), SMALL_BOOSTED]
-    report = training.train_and_promote(spark, data_dir, families, folds=2).orderBy("position").collect()
+    report = short_searches.train_and_promote(spark, data_dir).orderBy("position").collect()
     best = max(report, key=lambda row: row.weighted_f1)
 
     assert [row.model_family for row in report] == ["logistic", "forest", "tree", "boosted"]

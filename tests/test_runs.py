@@ -9,17 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from offercast import cli
-from offercast.ml.families import FOREST, LOGISTIC, TREE
+from offercast.ml.families import FOREST, LOGISTIC
 from offercast.ml.registry import ChampionStore, NoModelError
 from offercast.plans.gates import GateLimits, run_with_gates
 from offercast.plans.ingest import ingest_deliveries
+from offercast.plans.model_inputs import model_frame
 from offercast.plans.monthly_run import MonthlyRun, RunConfig, RunStopped, run
 from offercast.plans.progress import Progress
 from offercast.plans.run_reports import REPORTS
 from offercast.plans.training import TrainingConfig
-from offercast.queries import runs
+from offercast.queries import runs, short_searches
 from offercast.queries.portfolio import Portfolio
-from offercast.schemas import SOURCE_SCHEMAS
+from offercast.schemas import OFFER_FEATURES, SOURCE_SCHEMAS
+from offercast.sources.csv_files import read_export
 from offercast.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, assert_same_table, expected
 
@@ -55,12 +57,45 @@ def test_a_scoring_run_publishes_the_expected_rows(spark, data_dir, published, q
     assert_same_table(query(spark, data_dir), published)
 
 
-def test_a_full_run_publishes_every_row_with_a_new_champion(spark, data_dir, published):
-    rows = runs.full_run(spark, data_dir, [LOGISTIC, TREE.with_grid(max_depth=[3], k=[7])]).collect()
+def test_a_full_run_publishes_every_row_with_a_new_champion(spark, data_dir, published, warehouse):
+    rows = short_searches.full_run(spark, data_dir, warehouse).collect()
     assert Counter(row.id for row in rows) == Counter(published["id"].to_pylist())
     assert all(0 <= row.probability <= 1 for row in rows)
     assert all(row.label == (row.probability > 0.5) for row in rows if row.probability != 0.5)
 
+    upstream = model_frame(warehouse.read("training_table")).selectExpr("avg(int(int(p_propensity > 0.5) = label))")
+    assert warehouse.read("training_report").where("champion").first().accuracy >= upstream.first()[0]
+    outcomes = warehouse.read("predictions").select(*OFFER_FEATURES.features, "prediction", "probability").distinct()
+    assert outcomes.count() == outcomes.select(*OFFER_FEATURES.features).distinct().count()
+    submission = read_export(spark, f"{warehouse.location('exports')}/submission", warehouse.read("submission").schema)
+    assert_same_rows(submission, [row[:2] for row in rows])
+
+
+def test_a_run_from_tables_promotes_only_a_better_model_and_reuses_its_tables(spark, awkward_dir, warehouse, tmp_path):
+    def once() -> list:
+        families = [LOGISTIC.with_grid(k=[2])]
+        return runs.run_from_tables(spark, awkward_dir, families, warehouse, str(tmp_path)).collect()
+
+    first, earlier_files = once(), set(Path(warehouse.location("result")).glob("*.parquet"))
+    second = once()
+
+    assert Counter(row.id for row in first) == Counter(expected("publish_result", awkward_dir)["id"].to_pylist())
+    ((incumbent, champion, promoted),) = {row[3:] for row in first}
+    assert champion >= incumbent
+    assert ChampionStore(spark, str(tmp_path)).version() == 1 + promoted
+    assert_same_rows(second, [(*row[:3], champion, champion, False) for row in first])
+    assert earlier_files
+    assert not any(file.exists() for file in earlier_files)
+
+
+def test_a_table_name_and_a_query_get_the_same_scores(spark, config, in_service, awkward_dir):
+    spark.createDataFrame(expected("scoring_table", awkward_dir)).createOrReplaceTempView("to_score")
+    for scoring_input in ("to_score", "SELECT * FROM to_score"):
+        result = run(spark, replace(config, sources=None, scoring_input=scoring_input))
+        assert_same_table(result, expected("publish_result", awkward_dir))
+    with pytest.raises(ValueError, match="income"):
+        run(spark, replace(config, sources=None, scoring_input="SELECT * EXCEPT (income) FROM to_score"))
+
 
 def test_a_trial_run_keeps_half_of_the_customers_whole(spark, data_dir, published):
     def by_customer(ids) -> dict[str, Counter]:
@@ -131,6 +166,22 @@ def test_a_run_stops_at_the_first_gate_that_fails(spark, config, in_service, lim
     assert not Path(config.output_folder).exists()
 
 
+def test_a_failed_gate_spares_the_earlier_tables_and_the_run_resumes(spark, config, in_service):
+    config, names = replace(config, run_id="march"), ("payments", "predictions")
+    tables, lenient = MonthlyRun(spark, config).tables, GateLimits(max_faulty_row_share=0.5)
+    for name in names:
+        tables.replace(name, spark.range(1))
+
+    assert run_with_gates(spark, config, replace(lenient, max_offered_share=0)).failed_gate == "plausibility"
+    assert [tables.read(name).count() for name in names] == [1, 1]
+    pending = set(Path(config.table_folder).glob("*/*_pending_*/*.parquet"))
+
+    assert run_with_gates(spark, config, lenient).failed_gate is None
+    assert all(tables.read(name).count() > 1 for name in names)
+    assert pending == set(Path(config.table_folder).glob("*/*_pending_*/*.parquet")) != set()
+    assert in_service.version() == 1
+
+
 def test_a_step_that_breaks_fails_the_execution_gate(spark, config):
     approval = run_with_gates(spark, config, GateLimits(max_faulty_row_share=0.5))
     assert approval.failed_gate == "execution"
