@@ -2,6 +2,7 @@
 
 import pickle
 import sys
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -34,17 +35,20 @@ def map_batches(df: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]]
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class. A worker unpacks it once for all its tasks."""
     send_code_with_tasks()
-    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+    # A plain broadcast would only name the class, and would lie uncompressed on every executor's disk.
+    packed = zlib.compress(cloudpickle.dumps(value), level=1)
+    return spark.sparkContext.broadcast(_Call(pickle.loads, _Call(zlib.decompress, packed)))
 
 
 @dataclass(frozen=True)
-class _Pickled:
-    """Unpickles as the object that `content` holds. A plain broadcast would name its class instead of sending it."""
+class _Call:
+    """Unpickles as `function(argument)`."""
 
-    content: bytes
+    function: Callable
+    argument: object
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self.content,)
+        return self.function, (self.argument,)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
