@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm.batches import Words, boundaries, map_batches, text_blocks
@@ -98,13 +98,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def _usual_levels(scored: DataFrame, quantile: float) -> DataFrame:
-    """A quantile of log-perplexity for each `language`, from a histogram whose length does not depend on the rows."""
+    """A quantile of log-perplexity for each `language`. Rounding bounds the histogram that each task passes on."""
     texts = scored.select(F.col("lang").alias("language"), F.round("log_perplexity", 3).alias("level"), "text_hash")
-    histogram = texts.dropna(subset="level").distinct().groupBy("language", "level").count()
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("level")) >= quantile * F.sum("count").over(language)
-    upper_part = histogram.withColumn("reached", reached).where("reached")
-    return upper_part.groupBy("language").agg(F.min("level").alias("usual"))
+    return texts.distinct().groupBy("language").agg(F.percentile("level", quantile).alias("usual"))
 
 
 def _statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
