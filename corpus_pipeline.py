@@ -1,7 +1,8 @@
 """From raw documents to training batches: quality rules, line dedup, near dedup, mixing and packing.
 
 Each stage takes the session, its predecessor's documents and the data folder. All but the last return the columns
-that they were given, further ones included. An empty table passes through as an empty one.
+that they were given, further ones included, whatever their names. Texts of any length are processed whole, and an
+empty table passes through as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,18 @@ from offercast.sources.folders import stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, too repetitive or outside their language's band of perplexity."""
+    """Drop texts that are null, too short, too repetitive or outside their language's band of perplexity.
+
+    Repeated rows stay or go together, a null language has its own band, and a row without an id has no perplexity.
+    """
     return drop_low_quality(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later copies of chunks of lines, drop documents that lose all their words, and renew `n_chars`."""
+    """Cut out later copies of chunks of lines, drop documents that lose all their words, and renew `n_chars`.
+
+    The copy with the smallest id stays, null first. Null and empty texts pass, and repeated rows are cut alike.
+    """
     cleaned = drop_repeated_chunks(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -30,17 +37,26 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of documents whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep one row of each group of documents whose five-word shingles have a similarity of 0.8 or more.
+
+    The smallest id stays, as a single row even if it was repeated. Rows without words or without an id pass.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents by fair queueing of their sources; each appears twice, once or not at all."""
+    """Order the documents by fair queueing of their sources; each appears twice, once or not at all.
+
+    Null is a source of its own, repeated rows and null ids queue like any others, and texts without words go.
+    """
     return standard_mix(docs).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated ones included, into batches of sequences of similar length."""
+    """Place the tokens of every row, repeated ones included, into batches of sequences of similar length.
+
+    A long text becomes several sequences, and a null or empty one none.
+    """
     return pack_batches(count_tokens(docs, standard_tokenizer()))
 
 
