@@ -17,7 +17,7 @@ from offercast.schemas import SOURCE_SCHEMAS
 from offercast.session import concurrently
 from offercast.sizing import lookup_table, summary_table
 from offercast.sources.csv_files import read_csv
-from offercast.sources.deliveries import decode, decode_in_place, read_workbooks, typed_records
+from offercast.sources.deliveries import decode, decode_in_place, read_workbooks, typed_blocks
 from offercast.sources.extracts import extract_parts
 from offercast.sources.folders import stage, staged, temporary_folder
 from offercast.sources.warehouse import Warehouse
@@ -33,10 +33,10 @@ Headers = Mapping[str, str | None]
 def ingest_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the five source tables with the scrubbed records of a table of delivered files.
 
-    A file loads whole or not at all, and a bad one stops no other. Each is decoded once. Returns the
+    A file loads whole or not at all, and a bad one stops no other. Each cell is decoded and typed once. Returns the
     stored `file_report`.
     """
-    with staged(_with_target(decode(files, SOURCE_SCHEMAS)), partition_by="target") as blocks:
+    with staged(_typed_with_target(decode(files, SOURCE_SCHEMAS)), partition_by="target") as blocks:
         return _load(blocks, blocks.where(F.col("block") == 0), warehouse)
 
 
@@ -47,7 +47,7 @@ def ingest_stored_extracts(files: DataFrame, blocks: DataFrame, warehouse: Wareh
     """
     with temporary_folder(warehouse.spark, "ingest") as folder:
         parts = extract_parts(files, blocks, folder)
-        decoded = stage(_with_target(decode_in_place(parts, SOURCE_SCHEMAS)), folder, partition_by="target")
+        decoded = stage(_typed_with_target(decode_in_place(parts, SOURCE_SCHEMAS)), folder, partition_by="target")
         faults = decoded.groupBy("file_id").agg(F.min("reason").alias("fault"))
         reason = F.when(F.col("file_id").isNull(), "the file is empty").otherwise(F.col("fault"))
         status = F.when(reason.isNull(), "loaded").otherwise("unreadable")
@@ -59,8 +59,8 @@ def ingest_stored_extracts(files: DataFrame, blocks: DataFrame, warehouse: Wareh
 
 
 def source_records(blocks: DataFrame, source: str) -> DataFrame:
-    """The typed and scrubbed records of one source in decoded files, with `file_id` and `scrubbed_cells`."""
-    return scrub_text(typed_records(blocks, source, SOURCE_SCHEMAS[source]), count_as="scrubbed_cells")
+    """The scrubbed records of one source in `typed_blocks`, with `file_id` and `scrubbed_cells`."""
+    return scrub_text(blocks.select("file_id", F.inline(source)), count_as="scrubbed_cells")
 
 
 def file_report(outcomes: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,8 +102,9 @@ def ingest_paths(
     return warehouse.replace(REPORT_TABLE, summary_table(spark, outcomes, columns))
 
 
-def _with_target(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("target", F.when(F.col("status") == "loaded", F.col("source_table")).otherwise("rejected"))
+def _typed_with_target(blocks: DataFrame) -> DataFrame:
+    target = F.when(F.col("status") == "loaded", F.col("source_table")).otherwise("rejected")
+    return typed_blocks(blocks, SOURCE_SCHEMAS).withColumn("target", target)
 
 
 def _load(blocks: DataFrame, outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import DataType, DoubleType, StructType
 
 from offercast.functions.cells import INFERRED_TYPES, narrowest_type
 from offercast.schemas import columns_of_type
+from offercast.session import ROWS_PER_FILE
 from offercast.sizing import collect_summary
 from offercast.sources.deliveries import typed_cells
 from offercast.sources.extracts import decode_csv
@@ -41,7 +42,9 @@ def write_csv(df: DataFrame, folder: str) -> None:
     """
     doubles = columns_of_type(df.schema, DoubleType)
     without_nan = df.withColumns({name: F.nanvl(_named(name), F.lit(None)) for name in doubles})
-    without_nan.write.csv(folder, mode="overwrite", emptyValue="", **_EXPORT_DIALECT)
+    # One task reads each file back, so files are kept short.
+    writer = without_nan.write.option("maxRecordsPerFile", ROWS_PER_FILE.get(df.sparkSession))
+    writer.csv(folder, mode="overwrite", emptyValue="", **_EXPORT_DIALECT)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -5,7 +5,7 @@ Every file has its own header and is accepted or rejected whole, which Spark's C
 Spark has no workbook reader. So tasks split the files into text cells, and Spark does the rest.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,10 +60,17 @@ def decode_in_place(files: DataFrame, schemas: Mapping[str, StructType]) -> Data
 
 def typed_cells(schema: StructType) -> tuple[Column, list[Column]]:
     """What expands a block into its records, and what then gives each record the values of `schema`."""
-    columns = (F.coalesce(F.col("columns")[name], F.array()) for name in schema.names)
-    cells = F.arrays_zip(*(column.alias(f"cell{at}") for at, column in enumerate(columns)))
-    typed = [parse_cell(F.col(f"cell{at}"), field.dataType).alias(field.name) for at, field in enumerate(schema)]
-    return F.inline(cells), typed
+    return F.inline(_text_records(schema)), _values(F.col, schema)
+
+
+def typed_blocks(blocks: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """The blocks with an array of typed records under the name of their source, in place of their text cells."""
+
+    def records(source: str, schema: StructType) -> Column:
+        typed = F.transform(_text_records(schema), lambda record: F.struct(*_values(record.getField, schema)))
+        return F.when(F.col("source_table") == source, typed)
+
+    return blocks.withColumns({source: records(source, schema) for source, schema in schemas.items()}).drop("columns")
 
 
 def typed_records(blocks: DataFrame, source: str, schema: StructType) -> DataFrame:
@@ -96,6 +103,15 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _text_records(schema: StructType) -> Column:
+    columns = (F.coalesce(F.col("columns")[name], F.array()) for name in schema.names)
+    return F.arrays_zip(*(column.alias(f"cell{at}") for at, column in enumerate(columns)))
+
+
+def _values(cell: Callable[[str], Column], schema: StructType) -> list[Column]:
+    return [parse_cell(cell(f"cell{at}"), field.dataType).alias(field.name) for at, field in enumerate(schema)]
+
+
 def _spread_over_cores(files: DataFrame) -> DataFrame:
     """Shuffle the deliveries only if their scan could leave cores idle, which a table of many files never does.
 

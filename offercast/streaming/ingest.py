@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offercast.plans.ingest import source_records
 from offercast.schemas import SOURCE_SCHEMAS
-from offercast.sources.deliveries import decode
+from offercast.sources.deliveries import decode, typed_blocks
 from offercast.sources.folders import staged
 from offercast.streaming.job import BatchTable, StreamingJob
 
@@ -23,7 +23,8 @@ class FileIngest(StreamingJob):
         return files.where(F.col("source_table") == self.source)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(decode(batch, {self.source: SOURCE_SCHEMAS[self.source]})) as blocks:
+        schemas = {self.source: SOURCE_SCHEMAS[self.source]}
+        with staged(typed_blocks(decode(batch, schemas), schemas)) as blocks:
             self.records.write(source_records(blocks, self.source).drop("scrubbed_cells"), batch_id)
             rejected = blocks.where(F.col("status") != "loaded")
             self.rejected.write(rejected.select("file_id", "status", "reason"), batch_id)
