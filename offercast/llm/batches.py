@@ -4,6 +4,7 @@ import pickle
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = 6 << 20
 BLOCK_BYTES = 2 << 20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -21,6 +23,26 @@ _ROW_BYTES = 32
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Within the block, tasks get short Arrow batches, and each query frees its shuffle files as soon as it ends.
+
+    Batches lie outside the heap, several times over, and at Spark's default size they would crowd an executor.
+    """
+    options = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    before = {key: spark.conf.get(key) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def send_code_with_tasks() -> None:
     """Serialize this subpackage's functions into the tasks that call them, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -126,7 +148,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
     """Cut batches into blocks of about `block_bytes` of text. No text is cut, and a null one is empty."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
-        cuts = run_starts(boundaries(sizes)[:-1] // block_bytes)
+        total = max(sizes.sum(), 1)
+        cuts = run_starts(boundaries(sizes)[:-1] * max(round(total / block_bytes), 1) // total)
         for start, end in pairwise([*cuts, len(batch)]):
             rows = batch.slice(start, end - start)
             yield TextBlock(rows, *flat_bytes(rows["text"].fill_null("")))

@@ -16,8 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm import sorted_arrays
-from offercast.llm.batches import TextBlock, boundaries, broadcast_with_code, map_batches, sum_by_key, text_blocks
-from offercast.llm.relations import releasing_shuffles
+from offercast.llm.batches import (
+    BATCH_BYTES,
+    TextBlock,
+    boundaries,
+    broadcast_with_code,
+    frugally,
+    map_batches,
+    sum_by_key,
+    text_blocks,
+)
 from offercast.llm.sorted_arrays import as_table, entries_per_row, look_up, merge_shards, pack, unpack, unpack_each
 from offercast.sources.folders import stage, staged
 
@@ -28,7 +36,6 @@ BROADCAST_BIGRAMS = 1_500_000
 _WORDS = 1 << WORD_BITS
 _START_OF_TEXT = 0
 _ROW_BITS = 64 - 2 * WORD_BITS
-_BLOCK_BYTES = 6 << 20
 _STEP = 1 << 16
 # Costs are whole multiples of this many nats, so that their sums do not depend on the order of adding.
 _COST_UNIT = 2.0**-16
@@ -102,7 +109,7 @@ class KneserNey:
 
         Bigrams that occur once enter all statistics but need no entry: one that is absent has the count 1.
         """
-        with releasing_shuffles(docs.sparkSession):
+        with frugally(docs.sparkSession):
             counted = map_batches(docs.select("text"), _count_bigrams, sorted_arrays.SCHEMA, shards)
             with staged(merge_shards(counted, shards, amounts=1)) as bigrams:
                 classes = map_batches(bigrams, _count_classes, "least long, bigrams long")
@@ -127,7 +134,7 @@ class KneserNey:
         questions = map_batches(texts, _ask, f"{sorted_arrays.SCHEMA}, first_id long", shards, resident)
         together = questions.groupBy("shard").cogroup(self.repeated_bigrams.groupBy("shard"))
         totals = merge_shards(together.applyInArrow(answer, sorted_arrays.SCHEMA), shards, amounts=2)
-        with releasing_shuffles(texts.sparkSession):
+        with frugally(texts.sparkSession):
             return stage(map_batches(totals, _mean_costs, "doc_id long, log_perplexity double"))
 
 
@@ -145,7 +152,7 @@ def _word_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_bigrams(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(batches, BATCH_BYTES):
         yield pack(shards, *np.unique(_bigram_keys(block)[0], return_counts=True))
 
 
@@ -159,16 +166,17 @@ def _count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _count_neighbours(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """By word: how often it is followed, its followers seen once, twice and more often, and its predecessors."""
-    totals = np.zeros((5, _WORDS), np.int64)
-    for keys, counts in unpack_each(batches, amounts=1):
-        previous, word = _word_ids(keys)
-        np.add.at(totals[0], previous, counts)
-        np.add.at(totals.ravel(), np.minimum(counts, 3) * _WORDS + previous, 1)
-        np.add.at(totals[4], word, 1)
-    seen = np.flatnonzero(np.logical_or(totals[0], totals[4]))
+    followed, distinct, one = np.zeros(_WORDS, np.int64), np.zeros((4, _WORDS), np.int32), np.int32(1)
+    for all_keys, all_counts in unpack_each(batches, amounts=1):
+        for start in range(0, len(all_keys), _STEP):
+            (previous, word), counts = _word_ids(all_keys[start : start + _STEP]), all_counts[start : start + _STEP]
+            np.add.at(followed, previous, counts)
+            np.add.at(distinct.ravel(), np.minimum(counts - 1, 2) * _WORDS + previous, one)
+            np.add.at(distinct[3], word, one)
+    seen = np.flatnonzero(np.logical_or(followed, distinct[3]))
     for start in range(0, len(seen), 4 * _STEP):
         words = seen[start : start + 4 * _STEP]
-        yield pack(shards, words.view(np.uint64), *totals[:, words])
+        yield pack(shards, words.view(np.uint64), followed[words], *distinct[:, words])
 
 
 def _smoothing(bigrams: DataFrame, frequency_of: Counter, shards: int) -> Smoothing:
@@ -183,7 +191,12 @@ def _smoothing(bigrams: DataFrame, frequency_of: Counter, shards: int) -> Smooth
 
     word_discounts = Discounts.estimate(np.bincount(predecessors, minlength=5))
     uniform_mass = word_discounts.of(predecessors).mean()
-    return Smoothing(discounts, word_discounts, followed, discounted, predecessors, frequency_of.total(), uniform_mass)
+    tables = _narrowed(followed), discounted, predecessors
+    return Smoothing(discounts, word_discounts, *tables, frequency_of.total(), uniform_mass)
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.int32) if counts.max(initial=0) < 2**31 else counts
 
 
 def _with_least_count(batches: Iterable[pa.RecordBatch], shards: int, least: int) -> Iterator[pa.RecordBatch]:
@@ -199,13 +212,14 @@ def _most_frequent(bigrams: DataFrame, frequency_of: Counter, limit: int) -> tup
         if taken <= limit:
             least = count
     rows = map_batches(bigrams, _with_least_count, sorted_arrays.SCHEMA, 1, least).toArrow()
-    return sum_by_key(*unpack(rows, amounts=1))
+    keys, counts = sum_by_key(*unpack(rows, amounts=1))
+    return keys, _narrowed(counts)
 
 
 def _ask(batches: Iterable[pa.RecordBatch], shards: int, resident: Broadcast) -> Iterator[pa.RecordBatch]:
     """Rows of rare bigrams with their documents, counted from `first_id`, and rows of the other bigrams' costs."""
     smoothing, frequent = resident.value
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(batches, BATCH_BYTES // 2):
         keys, lengths = _bigram_keys(block)
         keys = keys << _ROW_BITS | np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
         keys, own = np.unique(keys, return_counts=True)

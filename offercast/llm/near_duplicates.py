@@ -11,10 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm.batches import boundaries, map_batches, scramble, text_blocks
+from offercast.llm.batches import boundaries, frugally, map_batches, scramble, text_blocks
 from offercast.llm.components import connected_components, relabel
 from offercast.llm.expressions import text_hash
-from offercast.llm.relations import in_groups_where, matching_documents, releasing_shuffles
+from offercast.llm.relations import in_groups_where, matching_documents
 from offercast.llm.shingles import Similarity, confirm_links, pairs_across_groups, shingle_hashes
 from offercast.sizing import lookup_table
 from offercast.sources.folders import stage
@@ -70,7 +70,7 @@ def find_near_duplicates(
     are used whole. Rows that share an id are one document, with the text that has most shingles; rows without an
     id take no part. Further columns are ignored, and an empty table gives an empty one.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with frugally(docs.sparkSession):
         sketches = stage(_sketch(docs, similarity, bands))
         first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "half_keys")).alias("first")
         equal_sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, F.count("*").alias("copies"))

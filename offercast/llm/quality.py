@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm.batches import Words, boundaries, map_batches, text_blocks
+from offercast.llm.batches import Words, boundaries, frugally, map_batches, text_blocks
 from offercast.llm.expressions import text_hash
 from offercast.llm.kneser_ney import WORDS_PER_SHARD, KneserNey
 from offercast.llm.relations import matching_documents
@@ -65,7 +65,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     and rows without an id get none and are judged by the base rules. Further columns are ignored, and an empty table
     gives an empty one.
     """
-    statistics = stage(text_statistics(docs))
+    with frugally(docs.sparkSession):
+        statistics = stage(text_statistics(docs))
     words = F.col("n_words")
     shards = 1 + (statistics.agg(F.sum(words)).first()[0] or 0) // WORDS_PER_SHARD
     model = KneserNey.fit(docs, shards)

@@ -18,10 +18,12 @@ from offercast.llm.batches import (
     binary_array,
     boundaries,
     broadcast_with_code,
+    frugally,
     map_batches,
     ranges,
     text_blocks,
 )
+from offercast.sources.folders import stage
 
 ENCODER_BLOCK_BYTES = 4 << 20
 
@@ -99,10 +101,11 @@ def broadcast_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """`doc_id` and `n_tokens` for each row, without special tokens. A null text has none."""
+    """A stored table of `doc_id` and `n_tokens` for each row, without special tokens. A null text has none."""
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_file)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_batches(texts, _count_tokens, "doc_id long, n_tokens long", encoder)
+    with frugally(docs.sparkSession):
+        return stage(map_batches(texts, _count_tokens, "doc_id long, n_tokens long", encoder))
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
