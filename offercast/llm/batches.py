@@ -15,7 +15,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_BYTES = 6 << 20
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 3 << 19
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # A row counts for this much beside its text, which also bounds the rows of a block.

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from offercast.llm import sorted_arrays
 from offercast.llm.batches import (
-    BATCH_BYTES,
     TextBlock,
     boundaries,
     broadcast_with_code,
@@ -30,7 +29,7 @@ from offercast.llm.sorted_arrays import as_table, entries_per_row, look_up, merg
 from offercast.sources.folders import stage, staged
 
 WORD_BITS = 22
-WORDS_PER_SHARD = 2_000_000
+WORDS_PER_SHARD = 1_400_000
 BROADCAST_BIGRAMS = 1_500_000
 
 _WORDS = 1 << WORD_BITS
@@ -152,8 +151,9 @@ def _word_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_bigrams(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, BATCH_BYTES):
-        yield pack(shards, *np.unique(_bigram_keys(block)[0], return_counts=True))
+    for batch in batches:
+        keys = np.concatenate([_bigram_keys(block)[0] for block in text_blocks([batch])])
+        yield pack(shards, *np.unique(keys, return_counts=True))
 
 
 def _count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,17 +166,14 @@ def _count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _count_neighbours(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """By word: how often it is followed, its followers seen once, twice and more often, and its predecessors."""
-    followed, distinct, one = np.zeros(_WORDS, np.int64), np.zeros((4, _WORDS), np.int32), np.int32(1)
-    for all_keys, all_counts in unpack_each(batches, amounts=1):
-        for start in range(0, len(all_keys), _STEP):
-            (previous, word), counts = _word_ids(all_keys[start : start + _STEP]), all_counts[start : start + _STEP]
-            np.add.at(followed, previous, counts)
-            np.add.at(distinct.ravel(), np.minimum(counts - 1, 2) * _WORDS + previous, one)
-            np.add.at(distinct[3], word, one)
-    seen = np.flatnonzero(np.logical_or(followed, distinct[3]))
-    for start in range(0, len(seen), 4 * _STEP):
-        words = seen[start : start + 4 * _STEP]
-        yield pack(shards, words.view(np.uint64), followed[words], *distinct[:, words])
+    for keys, counts in unpack_each(batches, amounts=1):
+        previous, word = _word_ids(keys)
+        firsts, *as_first = sum_by_key(previous, counts, counts == 1, counts == 2, counts > 2)
+        seconds, predecessors = np.unique(word, return_counts=True)
+        words, places = np.unique(np.append(firsts, seconds), return_inverse=True)
+        totals = np.zeros((5, len(words)), np.int64)
+        totals[:4, places[: len(firsts)]], totals[4, places[len(firsts) :]] = as_first, predecessors
+        yield pack(shards, words.view(np.uint64), *totals)
 
 
 def _smoothing(bigrams: DataFrame, frequency_of: Counter, shards: int) -> Smoothing:
@@ -219,7 +216,7 @@ def _most_frequent(bigrams: DataFrame, frequency_of: Counter, limit: int) -> tup
 def _ask(batches: Iterable[pa.RecordBatch], shards: int, resident: Broadcast) -> Iterator[pa.RecordBatch]:
     """Rows of rare bigrams with their documents, counted from `first_id`, and rows of the other bigrams' costs."""
     smoothing, frequent = resident.value
-    for block in text_blocks(batches, BATCH_BYTES // 2):
+    for block in text_blocks(batches):
         keys, lengths = _bigram_keys(block)
         keys = keys << _ROW_BITS | np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
         keys, own = np.unique(keys, return_counts=True)

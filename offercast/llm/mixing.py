@@ -17,9 +17,9 @@ from offercast.sources.folders import stage
 class Mix:
     """What a mix takes, and in which order.
 
-    `shares` has a row for each input row: `doc_id`, `source`, `size`, `source_size`, `target` and `taken`, all in
-    words. `schedule` has a row for each copy taken: `document`, `source`, `size`, `epoch`, the virtual `finish`
-    time, and `start`, the number of words before it in the mix.
+    `shares` has a row for each input row: `document` (a key with its `doc_id`), `source`, and in words `size`,
+    `source_size`, `target` and `taken`. `schedule` has a row for each copy taken: `document`, `source`, `size`,
+    `epoch`, the virtual `finish` time, and `start`, the number of words before it in the mix.
     """
 
     docs: DataFrame
@@ -29,9 +29,14 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus in its order, with the input's columns and one row for each copy taken."""
         key, start = unused_name(self.docs, "document"), unused_name(self.docs, "start")
-        rows = self.docs.withColumn(key, _queue_entry()).dropDuplicates([key])
-        copies = self.schedule.select("document", "start").toDF(key, start)
-        return rows.join(copies, key).orderBy(start).drop(key, start)
+        rows = self.docs.withColumn(key, _queue_entry())
+        if not self.shares.groupBy("document").count().where(F.col("count") > 1).isEmpty():
+            # Each repeated row has places of its own in the schedule, and one of them can fill them all.
+            copies = rows.dropDuplicates([key]).join(self.schedule.select("document", "start").toDF(key, start), key)
+        else:
+            places = lookup_table(self.schedule.groupBy("document").agg(F.collect_list("start")).toDF(key, start))
+            copies = rows.join(places, key).withColumn(start, F.explode(start))
+        return copies.orderBy(start).drop(key, start)
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -70,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float, max_ep
     progress = _look_up(queues, schedule.groupBy("source").agg(F.sum("size").alias("served")))
     copies = F.floor(F.try_divide(F.col("served") - F.col("through"), "source_size")) + 1
     taken = F.coalesce(copies * F.col("size"), F.lit(0)).alias("taken")
-    return Mix(docs, progress.select("document.doc_id", "source", "size", "source_size", "target", taken), schedule)
+    return Mix(docs, progress.select("document", "source", "size", "source_size", "target", taken), schedule)
 
 
 def _queue_entry() -> Column:

@@ -101,7 +101,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     shares = standard_mix(read_table(spark, data_dir, "documents")).shares
-    return shares.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return shares.select("document.doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

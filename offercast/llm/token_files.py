@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from offercast.llm.batches import binary_array, boundaries, map_batches, run_starts, text_blocks
 from offercast.llm.elias_fano import EliasFano
-from offercast.llm.tokenizing import ENCODER_BLOCK_BYTES, broadcast_encoder
+from offercast.llm.tokenizing import broadcast_encoder
 from offercast.operators.numbering import with_offsets
 from offercast.sources.folders import list_names, staged
 
+ENCODER_BLOCK_BYTES = 4 << 20
 BLOCKS_PER_FILE = 16
 
 _MAGIC = b"EFT1"

@@ -66,7 +66,7 @@ def test_odd_rows_and_clashing_columns(without_broadcasts):
     rows += [(None, "no id", "en", "a")] * 2 + [rows[0], (0, "same id", None, None)]
     docs = with_clashing_columns(documents(rows))
     mix = queries.standard_mix(docs)
-    shares, mixed = mix.shares.collect(), mix.documents()
+    shares, mixed = mix.shares.select("document.doc_id", "*").collect(), mix.documents()
 
     assert_standard_mix(shares, [(doc_id, source, len(words_of(text))) for doc_id, text, _, source in rows])
     assert mixed.columns == docs.columns
