@@ -48,6 +48,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split skewed partitions even between two joins that share a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Boosting under a leaf limit writes a checkpoint for every tree.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run builds hundreds of similar plans. These three cut the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
