@@ -56,7 +56,8 @@ def test_an_empty_table_gives_an_empty_data_set(spark, tmp_path):
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 50_000)
-    pieces = [*"abdelmrstvQ019 \n\t\r'.,!?-_$<|>éßñя中😀²́\u0085   \x1c\x00", "  ", "'s", "'ll", " the"]
+    pieces = [*"abdelmrstvQ019 \n\t\r'.,!?-_$<|>éßñя中😀²", "  ", "'s", "'ll", " the"]
+    pieces += map(chr, (0x00, 0x1C, 0x85, 0xA0, 0x301, 0x2003, 0x2028, 0x3000))
     generator = random.Random(0)
     texts = ["".join(generator.choices([*pieces, "<|endoftext|>"], k=generator.randrange(30))) for _ in range(8_000)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
