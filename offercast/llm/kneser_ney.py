@@ -29,7 +29,7 @@ from offercast.llm.sorted_arrays import as_table, entries_per_row, look_up, merg
 from offercast.sources.folders import stage, staged
 
 WORD_BITS = 22
-WORDS_PER_SHARD = 1_400_000
+WORDS_PER_SHARD = 2_000_000
 BROADCAST_BIGRAMS = 1_500_000
 
 _WORDS = 1 << WORD_BITS
@@ -132,9 +132,9 @@ class KneserNey:
         texts = self.docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
         questions = map_batches(texts, _ask, f"{sorted_arrays.SCHEMA}, first_id long", shards, resident)
         together = questions.groupBy("shard").cogroup(self.repeated_bigrams.groupBy("shard"))
-        totals = merge_shards(together.applyInArrow(answer, sorted_arrays.SCHEMA), shards, amounts=2)
+        costs = together.applyInArrow(answer, sorted_arrays.SCHEMA).groupBy("shard")
         with frugally(texts.sparkSession):
-            return stage(map_batches(totals, _mean_costs, "doc_id long, log_perplexity double"))
+            return stage(costs.applyInArrow(_mean_costs, "doc_id long, log_perplexity double"))
 
 
 def _bigram_keys(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -246,6 +246,6 @@ def _costs_by_document(shards: int, documents: np.ndarray, costs: np.ndarray, wo
     return pack(shards, *sum_by_key(documents.view(np.uint64), costs, words))
 
 
-def _mean_costs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for documents, costs, words in unpack_each(batches, amounts=2):
-        yield pa.record_batch({"doc_id": documents.view(np.int64), "log_perplexity": costs * _COST_UNIT / words})
+def _mean_costs(rows: pa.Table) -> pa.Table:
+    documents, costs, words = sum_by_key(*unpack(rows, amounts=2))
+    return pa.table({"doc_id": documents.view(np.int64), "log_perplexity": costs * _COST_UNIT / words})
