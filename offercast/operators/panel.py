@@ -19,7 +19,7 @@ from offercast.functions.conditions import all_of
 from offercast.functions.dates import lies_in, may_lie_between, month_start, shift_month
 from offercast.operators.cleaning import null_non_finite
 from offercast.operators.combining import stack
-from offercast.operators.skew import find_hot_keys, salted_join
+from offercast.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of_each, salted_join
 from offercast.session import concurrently
 from offercast.sizing import collect_summary, is_small
 
@@ -95,6 +95,9 @@ class _Partner(NamedTuple):
     keys: tuple[str, ...]
     may_repeat: bool
 
+    def hot_keys(self) -> HotKeys:
+        return find_hot_keys(self.rows, self.keys) if self.may_repeat else {}
+
 
 @dataclass(frozen=True)
 class SpineJoin:
@@ -118,19 +121,15 @@ class SpineJoin:
         if self.how == "inner":
             # Spark would infer this filter, but could not push it through a salt.
             spine = spine.where(all_of(F.col(key).isNotNull() for partner in self.partners for key in partner.keys))
-        searches = {}
-        for place, (partner, keys, may_repeat) in enumerate(self.partners):
-            searches["spine", keys] = partial(find_hot_keys, spine, keys)
-            if may_repeat:
-                searches["partner", place] = partial(find_hot_keys, partner, keys)
-        hot = dict(zip(searches, concurrently(spine.sparkSession, searches.values()), strict=True))
+        search_spine = partial(find_hot_keys_of_each, spine, [partner.keys for partner in self.partners])
+        searches = [search_spine, *(partner.hot_keys for partner in self.partners)]
+        hot_in_spine, *hot_in_partners = concurrently(spine.sparkSession, searches)
 
         joined = spine
-        for place, (partner, keys, _) in enumerate(self.partners):
-            hot_in_partner = hot.get(("partner", place), {})
-            joined = salted_join(joined, partner, keys, self.how, hot["spine", keys], hot_in_partner)
+        for (partner, keys, _), hot_in_partner in zip(self.partners, hot_in_partners, strict=True):
+            joined = salted_join(joined, partner, keys, self.how, hot_in_spine[keys], hot_in_partner)
             # The partner's repeats now crowd the joined rows too.
-            hot["spine", keys] = Counter(hot["spine", keys]) | Counter(hot_in_partner)
+            hot_in_spine[keys] = Counter(hot_in_spine[keys]) | Counter(hot_in_partner)
         return joined
 
     def _with(self, other: DataFrame, keys: tuple[str, ...], may_repeat: bool) -> Self:

@@ -5,7 +5,8 @@ of a join that reuses the partitioning of an aggregate. Salting the hottest keys
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,29 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], at_most: int = _MAX_HOT_KE
     They are estimated from a sample. That only steers how rows are spread: a join gives the same
     result whichever keys are found.
     """
-    if is_small(df):
-        return {}
+    (hot,) = find_hot_keys_of_each(df, [tuple(keys)], at_most).values()
+    return hot
+
+
+def find_hot_keys_of_each(
+    df: DataFrame, key_lists: Iterable[tuple[str, ...]], at_most: int = _MAX_HOT_KEYS
+) -> dict[tuple[str, ...], HotKeys]:
+    """`find_hot_keys` for several lists of key columns, from a single pass over the rows."""
+    hot = {keys: {} for keys in key_lists}
+    if not hot or is_small(df):
+        return hot
     rows_per_key = ROWS_PER_KEY.get(df.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / rows_per_key)
-    per_piece = rows_per_key * fraction
-    counts = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hottest = counts.where(F.col("_rows") > per_piece).orderBy(F.desc("_rows")).take(at_most)
-    return {tuple(key): min(math.ceil(rows / per_piece), _MAX_PIECES) for *key, rows in hottest}
+    per_piece, lists = rows_per_key * fraction, list(hot)
+
+    sample = df.select(*dict.fromkeys(chain(*lists))).sample(fraction, seed=0)
+    once_per_list = sample.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(len(lists) - 1))))
+    own_key = [F.when(F.col("_list") == n, F.struct(*keys)).alias(f"_key{n}") for n, keys in enumerate(lists)]
+    counts = once_per_list.groupBy("_list", *own_key).agg(F.count("*").alias("_rows"))
+    hottest = counts.where(F.col("_rows") > per_piece).orderBy(F.desc("_rows")).take(at_most * len(lists))
+    for n, *values, rows in hottest:
+        hot[lists[n]][tuple(values[n])] = min(math.ceil(rows / per_piece), _MAX_PIECES)
+    return hot
 
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:

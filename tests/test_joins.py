@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offercast.operators.panel import latest_per_key
-from offercast.operators.skew import find_hot_keys, salted_join, split_hot_keys
+from offercast.operators.skew import find_hot_keys, find_hot_keys_of_each, salted_join, split_hot_keys
 from offercast.plans.feature_tables import History, scoring_table, training_table
 from offercast.plans.quality import fault_counts
 from offercast.queries import monitoring
@@ -48,6 +48,14 @@ def test_a_salted_join_equals_the_plain_one(as_if_large, how):
     assert_same_rows(salted_join(left, right, keys, how, hot_left, hot_right), left.join(right, keys, how))
 
 
+def test_one_pass_finds_the_hot_keys_of_several_joins(as_if_large):
+    rows = table("id int, kind string", [(1, "a")] * 25 + [(2, str(n)) for n in range(15)] + [(1, None)] * 11)
+    assert find_hot_keys_of_each(rows, [("id",), ("id", "kind"), ("id",)]) == {
+        ("id",): {(1,): 4, (2,): 2},
+        ("id", "kind"): {(1, "a"): 3, (1, None): 2},
+    }
+
+
 @pytest.mark.parametrize("crowded_side", ["left", "right"])
 def test_exact_copies_of_a_hot_key_reach_several_tasks(spark, as_if_large, configure, crowded_side):
     crowd = spark.range(0, 3000, numPartitions=60).select((F.col("id") % 3 * F.col("id")).alias("key"))
