@@ -1,4 +1,4 @@
-"""Models at rest: one Parquet row each, which any SQL engine can inspect."""
+"""Models at rest: Parquet rows of terms or tree nodes, which any SQL engine can inspect."""
 
 import re
 from dataclasses import asdict, dataclass
@@ -11,6 +11,9 @@ from offercast.ml.encoding import EncodedColumn
 from offercast.ml.models import LogisticModel, Model, TreeModel, require_node_count
 from offercast.sources.folders import create_marker, list_names
 
+# Parquet cannot split a row, so a larger champion is stored as several rows, each in a file of its own.
+NODES_PER_ROW = 250_000
+
 _TEXT, _DOUBLE = pa.string(), pa.float64()
 _TERM = pa.struct({"feature": _TEXT, "category": _TEXT, "center": _DOUBLE, "spread": _DOUBLE, "weight": _DOUBLE})
 _NODE = pa.struct(
@@ -30,13 +33,8 @@ class NoModelError(LookupError):
 
 
 def read_models(table: DataFrame) -> dict[int, Model]:
-    """The models of a table by ascending `model_id`. Their size is checked before they are fetched."""
-    rows, size = table.agg(F.count("*"), F.sum(F.size("nodes") + F.size("terms") + 1)).first()
-    if not rows:
-        raise NoModelError("the table of saved models is empty")
-    require_node_count(size)
-    saved = table.select("model_id", "model_family", "intercept", "terms", "nodes").toArrow()
-    return {row["model_id"].as_py(): _model(row) for row in saved.sort_by("model_id").to_struct_array()}
+    """The models of a table that has one row for each, by ascending `model_id`."""
+    return {row["model_id"].as_py(): _model(row) for row in _fetch(table)}
 
 
 def model_in_service(table: DataFrame) -> Model:
@@ -46,20 +44,22 @@ def model_in_service(table: DataFrame) -> Model:
 
 
 def model_table(spark: SparkSession, model_id: int, model: Model) -> DataFrame:
-    """The model as the one row that `read_models` turns back into it."""
+    """The model as one row, or as several that share its nodes if it has more than `NODES_PER_ROW`."""
     terms, nodes = [], pa.array([], _NODE)
     if isinstance(model, LogisticModel):
         terms = [asdict(c) | {"weight": w} for c, w in zip(model.columns, model.weights, strict=True)]
     else:
         nodes = pa.RecordBatch.from_pandas(model.nodes, pa.schema(_NODE)).to_struct_array()
-    row = {
-        "model_id": [model_id],
-        "model_family": [model.family],
-        "intercept": pa.array([model.intercept], _DOUBLE),
-        "terms": pa.array([terms], pa.list_(_TERM)),
-        "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes),
+    bounds = [*range(0, max(len(nodes), 1), NODES_PER_ROW), len(nodes)]
+    count = len(bounds) - 1
+    rows = {
+        "model_id": [model_id] * count,
+        "model_family": [model.family] * count,
+        "intercept": pa.array([model.intercept] * count, _DOUBLE),
+        "terms": pa.array([terms] * count, pa.list_(_TERM)),
+        "nodes": pa.ListArray.from_arrays(bounds, nodes),
     }
-    return spark.createDataFrame(pa.table(row)).withColumn("saved_at", F.current_timestamp())
+    return spark.createDataFrame(pa.table(rows)).withColumn("saved_at", F.current_timestamp())
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,8 @@ class ChampionStore:
     def promote(self, model: Model) -> int:
         """Put the model in service, and return its version."""
         version = self.version() + 1
-        model_table(self.spark, version, model).write.parquet(f"{self.folder}/{version}", mode="overwrite")
+        writer = model_table(self.spark, version, model).write.option("maxRecordsPerFile", 1)
+        writer.parquet(f"{self.folder}/{version}", mode="overwrite")
         create_marker(self.spark, f"{self.folder}/{version}.promoted")
         return version
 
@@ -90,17 +91,28 @@ class ChampionStore:
         version = version or self.version()
         if not version:
             raise NoModelError(f"no model is saved in {self.folder}; train one first")
-        return read_models(self.spark.read.parquet(f"{self.folder}/{version}"))[version]
+        return _model(*_fetch(self.spark.read.parquet(f"{self.folder}/{version}")))
 
     def incumbent(self) -> Model | None:
         """The champion, or None if a challenger has nothing to beat."""
         return self.load() if self.version() else None
 
 
-def _model(row: pa.StructScalar) -> Model:
+def _fetch(table: DataFrame) -> pa.ChunkedArray:
+    """The rows of a table of models by ascending `model_id`. Their size is checked before they are fetched."""
+    rows, size = table.agg(F.count("*"), F.sum(F.size("nodes") + F.size("terms") + 1)).first()
+    if not rows:
+        raise NoModelError("the table of saved models is empty")
+    require_node_count(size)
+    saved = table.select("model_id", "model_family", "intercept", "terms", "nodes").toArrow()
+    return saved.sort_by("model_id").to_struct_array()
+
+
+def _model(row: pa.StructScalar, *further_rows: pa.StructScalar) -> Model:
     family, intercept = row["model_family"].as_py(), row["intercept"].as_py()
     if family in ("tree", "forest", "boosted"):
-        return TreeModel(family, intercept, pa.RecordBatch.from_struct_array(row["nodes"].values).to_pandas())
+        nodes = pa.concat_arrays([each["nodes"].values for each in (row, *further_rows)])
+        return TreeModel(family, intercept, pa.RecordBatch.from_struct_array(nodes).to_pandas())
     if family != "logistic":
         raise ValueError(f"saved model {row['model_id']} has the unknown family {family!r}")
     terms = row["terms"].as_py()
