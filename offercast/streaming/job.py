@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from offercast.operators.combining import stack
 from offercast.session import on_one_machine
+from offercast.sizing import summary_table
 from offercast.sources.folders import list_names, parquet_writer
 
 MICRO_BATCH = "micro_batch"
@@ -56,14 +58,19 @@ class BatchTable:
     spark: SparkSession
     folder: str
     partition_by: tuple[str, ...] = ()
+    fan_in: int = 8
+
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        parquet_writer(rows).save(self._location(batch_id), mode="overwrite", partitionBy=list(self.partition_by))
+        self._save(rows, self._location(batch_id))
 
     def read_batch(self, batch_id: int, schema: StructType | None = None) -> DataFrame | None:
         """The rows of one batch, or None unless it was written to the end."""
         location, reader = self._location(batch_id), self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(location) if "_SUCCESS" in list_names(self.spark, location) else None
+        return reader.parquet(location) if self._is_complete(location) else None
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows, each with its `micro_batch`. Give the schema of a partitioned table, which may have no files."""
@@ -71,6 +78,36 @@ class BatchTable:
             return self.spark.read.parquet(self.folder)
         return self.spark.read.schema(StructType([*schema]).add(MICRO_BATCH, "integer")).parquet(self.folder)
 
+    def read_first(self, batches: int, schema: StructType) -> DataFrame:
+        """The rows of that many batches from the start, for a job that rereads its history with every batch.
+
+        On first use, `fan_in` batches are compacted into one run, `fan_in` such runs into a longer one, and so on.
+        So the folders read, and the times that a row is rewritten, grow only with the logarithm of `batches`.
+        """
+        runs, length = [summary_table(self.spark, [], schema)], 1
+        while batches:
+            if batches % (length * self.fan_in):
+                batches -= length
+                runs.append(self._run(batches, length, schema))
+            else:
+                length *= self.fan_in
+        return stack(runs)
+
+    def _run(self, first: int, length: int, schema: StructType) -> DataFrame:
+        """Consecutive batches from one folder. The underscore in its path hides these copies from `read`."""
+        location = f"{self.folder}/_runs/{first}-{first + length - 1}" if length > 1 else self._location(first)
+        if length > 1 and not self._is_complete(location):
+            step = length // self.fan_in
+            parts = stack(self._run(start, step, schema) for start in range(first, first + length, step))
+            self._save(parts.hint("rebalance", *self.partition_by), location)
+        return self.spark.read.schema(schema).parquet(location)
+
+    def _save(self, rows: DataFrame, location: str) -> None:
+        parquet_writer(rows).save(location, mode="overwrite", partitionBy=list(self.partition_by))
+
+    def _is_complete(self, location: str) -> bool:
+        return "_SUCCESS" in list_names(self.spark, location)
+
     def _location(self, batch_id: int) -> str:
         return f"{self.folder}/{MICRO_BATCH}={batch_id}"
 

@@ -8,7 +8,7 @@ from offercast.operators.panel import LAG_MONTH, SpineJoin, lag_months, prepare_
 from offercast.plans.feature_tables import panel_key, payment_panel
 from offercast.schemas import LABEL, OBLIGATION_KEY, PAYMENT_COLUMNS, PUBLISHED_KEY
 from offercast.sizing import is_small
-from offercast.streaming.job import MICRO_BATCH, BatchTable, StreamingJob
+from offercast.streaming.job import BatchTable, StreamingJob
 
 _KEY = [*OBLIGATION_KEY, LAG_MONTH]
 _VALUES = {"outcome": ["origin_obligation_id", LABEL, "period"], "payment": ["payment_month", *PAYMENT_COLUMNS]}
@@ -19,7 +19,7 @@ class PaymentPairing(StreamingJob):
 
     A payment can be restated any number of months late, so no row can ever be forgotten. Spark's join of two
     streams would keep that whole history in its state store, row by row. Here it is kept as Parquet by month,
-    and each batch is joined to the months that it names.
+    compacted as it grows, and each batch is joined to the months that it names.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,12 +35,14 @@ class PaymentPairing(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._arrived.write(batch, batch_id)
         # Read from its own folder, a small batch is known to be small, and sends its keys to the history.
-        new, arrived = self._arrived.read_batch(batch_id, batch.schema), self._arrived.read(batch.schema)
+        new = self._arrived.read_batch(batch_id, batch.schema)
+        earlier = self._arrived.read_first(batch_id, batch.schema)
 
         # A pair belongs to the batch that brought the later of its two rows.
         pairs = [
-            _pair(_side(new, "outcome"), _side(arrived.where(F.col(MICRO_BATCH) <= batch_id), "payment")),
-            _pair(_side(new, "payment"), _side(arrived.where(F.col(MICRO_BATCH) < batch_id), "outcome")),
+            _pair(_side(new, "outcome"), _side(new, "payment")),
+            _pair(_side(new, "outcome"), _side(earlier, "payment")),
+            _pair(_side(new, "payment"), _side(earlier, "outcome")),
         ]
         columns = [panel_key(), *PUBLISHED_KEY, LABEL, "period", *_VALUES["payment"]]
         self.pairs.write(stack(pairs).select(*columns), batch_id)

@@ -11,7 +11,7 @@ from offercast.plans.model_inputs import model_frame
 from offercast.plans.training import TrainingConfig, hold_contest
 from offercast.schemas import LABEL
 from offercast.sizing import summary_table
-from offercast.streaming.job import MICRO_BATCH, BatchTable, StreamingJob
+from offercast.streaming.job import BatchTable, StreamingJob
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,9 @@ class Retrainer(StreamingJob):
         version, decided = self.champions.version(), self.decisions.read_batch(batch_id)
         if decided is not None and decided.first().champion_version <= version:
             return
-        self.labelled.write(model_frame(training_table(batch, self.history)), batch_id)
-        frame = self.labelled.read().drop(MICRO_BATCH)
+        new = model_frame(training_table(batch, self.history))
+        self.labelled.write(new, batch_id)
+        frame = self.labelled.read_first(batch_id + 1, new.schema)
         labels = frame.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first()
 
         scores, winner = (None, None), None

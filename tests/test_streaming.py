@@ -12,7 +12,7 @@ from offercast.queries.portfolio import Portfolio
 from offercast.queries.streams import stream_retrain_and_promote
 from offercast.schemas import OFFER_FEATURES
 from offercast.streaming.ingest import FileIngest
-from offercast.streaming.job import MICRO_BATCH, StreamingJob
+from offercast.streaming.job import MICRO_BATCH, BatchTable, StreamingJob
 from offercast.streaming.metrics import MonthlyMetrics
 from offercast.streaming.pairing import PaymentPairing
 from offercast.streaming.profiles import LatestProfiles
@@ -20,6 +20,7 @@ from offercast.streaming.replay import Inbox, feed
 from offercast.streaming.retraining import Retrainer
 from offercast.streaming.scoring import SpineScorer
 from tests.comparing import assert_same_rows, assert_same_table, expected
+from tests.samples import table
 
 NEVER, ALWAYS = LogisticModel(-5.0, (), ()), LogisticModel(5.0, (), ())
 
@@ -65,6 +66,21 @@ def test_pairs_are_emitted_exactly_once(spark, data, tmp_path):
     assert_same_table(job.pairs.read().drop(MICRO_BATCH), expected("training_payment_lag", data.folder))
 
 
+@pytest.mark.parametrize("partition_by", [(), ("side",)])
+def test_a_long_history_is_read_from_few_files_even_after_a_broken_compaction(spark, tmp_path, partition_by):
+    history = BatchTable(spark, str(tmp_path), partition_by, fan_in=2)
+    batches = [[], [], *([("left", number)] * 2 for number in range(2, 7))]
+    for batch_id, rows in enumerate(batches):
+        history.write(batch := table("side string, number int", rows).coalesce(1), batch_id)
+    (tmp_path / "_runs" / "0-3").mkdir(parents=True)
+    (tmp_path / "_runs" / "0-3" / "half-written.parquet").write_bytes(b"PAR1")
+
+    for count in (0, 2, 7, 7):
+        assert_same_rows(history.read_first(count, batch.schema), sum(batches[:count], []))
+    assert len(history.read_first(7, batch.schema).inputFiles()) == 3
+    assert history.read(batch.schema).count() == 10
+
+
 def test_outcomes_count_exactly_once(spark, data, tmp_path):
     job = MonthlyMetrics(spark, str(tmp_path), data.history, data.incumbent())
     replay_with_a_crash(job, data["train_spine"])
