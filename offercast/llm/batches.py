@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-BATCH_BYTES = 6 << 20
 BLOCK_BYTES = 3 << 19
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -30,7 +29,7 @@ def frugally(spark: SparkSession) -> Iterator[None]:
     Batches lie outside the heap, several times over, and at Spark's default size they would crowd an executor.
     """
     options = {
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES),
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
     before = {key: spark.conf.get(key) for key in options}
@@ -51,7 +50,18 @@ def send_code_with_tasks() -> None:
 def map_batches(df: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str, *args) -> DataFrame:
     """Apply `function(batches, *args)` to the Arrow batches of each partition."""
     send_code_with_tasks()
-    return df.mapInArrow(lambda batches: function(batches, *args), schema)
+    return df.mapInArrow(lambda batches: function(_releasing_memory(batches), *args), schema)
+
+
+def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Return freed memory to the system after each batch.
+
+    Arrow and NumPy allocate from separate heaps, and a worker that is reused would keep the peak size of both.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:

@@ -8,6 +8,7 @@ in sharded sorted arrays.
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _WORDS = 1 << WORD_BITS
 _START_OF_TEXT = 0
 _ROW_BITS = 64 - 2 * WORD_BITS
 _STEP = 1 << 16
+# The bigrams of this many blocks of text are counted together before they are shuffled.
+_BLOCKS_PER_COUNT = 4
 # Costs are whole multiples of this many nats, so that their sums do not depend on the order of adding.
 _COST_UNIT = 2.0**-16
 
@@ -151,9 +154,9 @@ def _word_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_bigrams(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = np.concatenate([_bigram_keys(block)[0] for block in text_blocks([batch])])
-        yield pack(shards, *np.unique(keys, return_counts=True))
+    by_block = (_bigram_keys(block)[0] for block in text_blocks(batches))
+    while keys := list(islice(by_block, _BLOCKS_PER_COUNT)):
+        yield pack(shards, *np.unique(np.concatenate(keys), return_counts=True))
 
 
 def _count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,8 +68,9 @@ def test_the_shared_documents_are_counted_right_and_sound_ones_are_kept(spark, d
     assert kept[1] > 0.99
 
 
-@pytest.mark.parametrize(("shards", "broadcast_bigrams"), [(1, 0), (5, 40)])
-def test_perplexities_follow_the_formula_however_the_model_is_spread(shards, broadcast_bigrams):
+@pytest.mark.parametrize(("shards", "broadcast_bigrams", "batch_rows"), [(1, 0, "100"), (5, 40, "2")])
+def test_perplexities_follow_the_formula_however_the_model_is_spread(configure, shards, broadcast_bigrams, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     texts = [walk(seed, 40, 5) for seed in range(15)] + [prose(0, 12), "alone"]
     ids = [-(2**63), *range(len(texts) - 2), 2**63 - 1]
     model = KneserNey.fit(documents(zip(ids, texts, strict=True)).coalesce(1), shards, broadcast_bigrams)
