@@ -1,22 +1,22 @@
 """An interpolated modified Kneser-Ney bigram model (Chen and Goodman, 1998), counted and applied on Spark.
 
-A word's id is the top `WORD_BITS` bits of its hash, and a bigram's key is two such ids side by side. The tables of
-words therefore have a fixed greatest size and are broadcast. The table of bigrams grows with the corpus and stays
-in sharded sorted arrays.
+Words are told apart by their whole 64-bit hashes, and a bigram is the pair of its words. The tables of both grow with
+the corpus and stay in sharded sorted arrays. Their most frequent entries are also broadcast, which changes no result.
+A word's id is its rank if it is one of those, as that is shorter to store, and else its hash.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm import sorted_arrays
 from offercast.llm.batches import (
     TextBlock,
     boundaries,
@@ -26,18 +26,31 @@ from offercast.llm.batches import (
     sum_by_key,
     text_blocks,
 )
-from offercast.llm.sorted_arrays import as_table, entries_per_row, look_up, merge_shards, pack, unpack, unpack_each
+from offercast.llm.sorted_arrays import (
+    SCHEMA,
+    as_table,
+    entries_per_row,
+    look_up,
+    merge_shards,
+    pack,
+    pack_into,
+    pack_pairs,
+    shard_of,
+    unpack,
+    unpack_each,
+    unpack_pairs,
+)
 from offercast.sources.folders import stage, staged
 
-WORD_BITS = 22
 WORDS_PER_SHARD = 2_000_000
+BROADCAST_WORDS = 500_000
 BROADCAST_BIGRAMS = 1_500_000
+# The uniform distribution spans the corpus's words, and at least this many, as a small corpus lacks most real ones.
+LEAST_VOCABULARY = 1 << 22
 
-_WORDS = 1 << WORD_BITS
 _START_OF_TEXT = 0
-_ROW_BITS = 64 - 2 * WORD_BITS
 _STEP = 1 << 16
-# The bigrams of this many blocks of text are counted together before they are shuffled.
+# The words or bigrams of this many blocks of text are counted together before they are shuffled.
 _BLOCKS_PER_COUNT = 4
 # Costs are whole multiples of this many nats, so that their sums do not depend on the order of adding.
 _COST_UNIT = 2.0**-16
@@ -62,9 +75,55 @@ class Discounts:
         return self.amounts[np.minimum(counts, 3)]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where bigrams are kept. Ids below `ranked` are the start of a text and the frequent words; the rest are rare.
+
+    A bigram lies in the shard of its first rare word. One without any is dealt by both ids, so no word is a hot key.
+    """
+
+    shards: int
+    ranked: int
+
+    def shard(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+        by_second = np.where(word >= self.ranked, word, previous << 32 | word)
+        return shard_of(np.where(previous >= self.ranked, previous, by_second), self.shards)
+
+    def pack(self, previous: np.ndarray, word: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
+        return pack_pairs(self.shard(previous, word), previous, word, *amounts)
+
+    def numbering(self, *ids: np.ndarray) -> "Numbering":
+        return Numbering(self.ranked, np.unique(np.concatenate([some[some >= self.ranked] for some in ids])))
+
+
+@dataclass(frozen=True)
+class Numbering:
+    """Numbers the rare words that a task has at hand after the ranks, so that a bigram fits into one key there."""
+
+    ranked: int
+    rare: np.ndarray
+
+    def keys(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Keys that sort as the pairs of ids do. That of two frequent words is the same in every task."""
+        return self._numbers(previous) << 32 | self._numbers(word)
+
+    def pairs(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        return tuple(map(self._ids, _word_numbers(keys)))
+
+    def _numbers(self, ids: np.ndarray) -> np.ndarray:
+        numbers, rare = ids.copy(), ids >= self.ranked
+        numbers[rare] = self.ranked + np.searchsorted(self.rare, ids[rare])
+        return numbers
+
+    def _ids(self, numbers: np.ndarray) -> np.ndarray:
+        ids, rare = numbers.astype(np.uint64), numbers >= self.ranked
+        ids[rare] = self.rare[numbers[rare] - self.ranked]
+        return ids
+
+
 @dataclass(frozen=True)
 class Smoothing:
-    """All that a bigram's probability depends on, apart from its own count. The arrays are indexed by word id."""
+    """All that a bigram's probability depends on, apart from its own count. The arrays are indexed by word number."""
 
     bigram_discounts: Discounts
     word_discounts: Discounts
@@ -74,6 +133,17 @@ class Smoothing:
     distinct_bigrams: int
     uniform_mass: float
 
+    def extended(self, neighbours: list[np.ndarray]) -> "Smoothing":
+        """With further words, given by the amounts of `_count_neighbours`, under the next numbers."""
+        times, *followers, predecessors = neighbours
+        discounted = sum(amount * n for amount, n in zip(self.bigram_discounts.amounts[1:], followers, strict=True))
+        return replace(
+            self,
+            times_followed=_narrowed(np.append(self.times_followed, times)),
+            mass_discounted=np.append(self.mass_discounted, discounted),
+            predecessors=_narrowed(np.append(self.predecessors, predecessors)),
+        )
+
     def costs(self, keys: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
         """The negative log-probability of `own` occurrences of each bigram, under the counts without them."""
         costs = np.empty(len(keys), np.int64)
@@ -84,7 +154,7 @@ class Smoothing:
         return costs
 
     def probability(self, keys: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
-        previous, word = _word_ids(keys)
+        previous, word = _word_numbers(keys)
         others, discount = counts - own, self.bigram_discounts.of
         predecessors = self.predecessors[word] - ((others == 0) & (counts > 0))
         word_mass = predecessors - self.word_discounts.of(predecessors) + self.uniform_mass
@@ -98,28 +168,46 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The model of a corpus. `resident` holds the smoothing and the sorted arrays of the most frequent bigrams."""
+    """The model of a corpus. `resident` holds the ranks and smoothing of the frequent words, and the frequent bigrams.
+
+    In `rare_words`, each shard has the neighbour counts of all other words that occur in its bigrams.
+    """
 
     docs: DataFrame
-    shards: int
+    layout: Layout
     repeated_bigrams: DataFrame
+    rare_words: DataFrame
     resident: Broadcast
 
     @classmethod
-    def fit(cls, docs: DataFrame, shards: int, broadcast_bigrams: int = BROADCAST_BIGRAMS) -> "KneserNey":
+    def fit(
+        cls,
+        docs: DataFrame,
+        shards: int,
+        broadcast_bigrams: int = BROADCAST_BIGRAMS,
+        broadcast_words: int = BROADCAST_WORDS,
+    ) -> "KneserNey":
         """Count every bigram of every text, with A to Z lowered. Give one shard for each `WORDS_PER_SHARD` words.
 
         Bigrams that occur once enter all statistics but need no entry: one that is absent has the count 1.
         """
-        with frugally(docs.sparkSession):
-            counted = map_batches(docs.select("text"), _count_bigrams, sorted_arrays.SCHEMA, shards)
-            with staged(merge_shards(counted, shards, amounts=1)) as bigrams:
-                classes = map_batches(bigrams, _count_classes, "least long, bigrams long")
-                frequency_of = Counter(dict(classes.groupBy("least").sum("bigrams").collect()))
-                smoothing = _smoothing(bigrams, frequency_of, shards)
-                repeated = stage(map_batches(bigrams, _with_least_count, sorted_arrays.SCHEMA, shards, 2))
-        frequent = _most_frequent(repeated, frequency_of, broadcast_bigrams)
-        return cls(docs, shards, repeated, broadcast_with_code(docs.sparkSession, (smoothing, frequent)))
+        spark, texts = docs.sparkSession, docs.select("text")
+        with frugally(spark):
+            ranking = _rank_words(texts, shards, broadcast_words)
+            layout, sent_ranking = Layout(shards, 1 + len(ranking[0])), broadcast_with_code(spark, ranking)
+            counted = map_batches(texts, _count_bigrams, SCHEMA, layout, sent_ranking).groupBy("shard")
+            with staged(counted.applyInArrow(lambda rows: _merge_bigrams(rows, layout), SCHEMA)) as bigrams:
+                sent_ranking.destroy()
+                frequency_of = _frequencies(bigrams, amounts=2)
+                neighbours = map_batches(bigrams, _count_neighbours, SCHEMA, shards)
+                with staged(merge_shards(neighbours, shards, amounts=5)) as words:
+                    smoothing = _smoothing(words, frequency_of, layout)
+                    rare_words = stage(_deal_rare_words(words, bigrams, layout))
+                repeated = stage(map_batches(bigrams, _repeated_bigrams, SCHEMA, layout))
+            least = _least_count(frequency_of, broadcast_bigrams)
+            keys, counts = _collect(map_batches(repeated, _frequent_bigrams, SCHEMA, layout, least), amounts=1)
+        resident = broadcast_with_code(spark, (ranking, smoothing, (keys, _narrowed(counts))))
+        return cls(docs, layout, repeated, rare_words, resident)
 
     def log_perplexities(self) -> DataFrame:
         """`doc_id` and `log_perplexity`, in nats per word, of the corpus's documents that have an id and a word.
@@ -127,122 +215,211 @@ class KneserNey:
         A bigram is judged without its occurrences in the document itself, or else noise would predict itself.
         Frequent bigrams are looked up where the text is read, so that none is a hot key; the rest go to their shard.
         """
-        shards, resident = self.shards, self.resident
+        layout, resident = self.layout, self.resident
 
         def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-            return _answer(asked, model, shards, resident.value[0])
+            return _answer(asked, model, layout, resident.value[1])
 
         texts = self.docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-        questions = map_batches(texts, _ask, f"{sorted_arrays.SCHEMA}, first_id long", shards, resident)
-        together = questions.groupBy("shard").cogroup(self.repeated_bigrams.groupBy("shard"))
-        costs = together.applyInArrow(answer, sorted_arrays.SCHEMA).groupBy("shard")
+        questions = map_batches(texts, _ask, f"{SCHEMA}, first_id long", layout, resident)
+        words = self.rare_words.withColumn("of_words", F.lit(True))
+        tables = words.union(self.repeated_bigrams.withColumn("of_words", F.lit(False)))
+        together = questions.groupBy("shard").cogroup(tables.groupBy("shard"))
+        costs = together.applyInArrow(answer, SCHEMA).groupBy("shard")
         with frugally(texts.sparkSession):
             return stage(costs.applyInArrow(_mean_costs, "doc_id long, log_perplexity double"))
 
 
-def _bigram_keys(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each word with the one before it, and the number of words per text."""
+def _rank_words(texts: DataFrame, shards: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of at most `limit` frequent words, and their ranks from 1."""
+    with staged(merge_shards(map_batches(texts, _count_words, SCHEMA, shards), shards, amounts=1)) as words:
+        least = _least_count(_frequencies(words, amounts=1), limit)
+        hashes, counts = _collect(map_batches(words, _frequent_words, SCHEMA, least), amounts=1)
+    return hashes, 1 + np.argsort(np.argsort(-counts, kind="stable")).astype(np.uint32)
+
+
+def _count_words(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    by_block = (block.words(lower=True).hashes for block in text_blocks(batches))
+    while hashes := list(islice(by_block, _BLOCKS_PER_COUNT)):
+        yield pack(shards, *np.unique(np.concatenate(hashes), return_counts=True))
+
+
+def _frequent_words(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for hashes, counts in unpack_each(batches, amounts=1):
+        yield pack(1, hashes[counts >= least], counts[counts >= least])
+
+
+def _word_ids(block: TextBlock, ranking: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The id of each word, and the number of words per text."""
     words = block.words(lower=True)
-    ids = words.hashes >> (64 - WORD_BITS)
+    hashes, places = np.unique(words.hashes, return_inverse=True)
+    ranks = look_up(*ranking, hashes)
+    return np.where(ranks > 0, ranks, hashes)[places], words.counts
+
+
+def _bigram_keys(ids: np.ndarray, lengths: np.ndarray, layout: Layout) -> tuple[np.ndarray, Numbering]:
+    """A key for each word with the one before it, and the numbering that the keys are made with."""
     previous = np.roll(ids, 1)
-    previous[boundaries(words.counts)[:-1][words.counts > 0]] = _START_OF_TEXT
-    return previous << WORD_BITS | ids, words.counts
+    previous[boundaries(lengths)[:-1][lengths > 0]] = _START_OF_TEXT
+    numbering = layout.numbering(ids)
+    return numbering.keys(previous, ids), numbering
 
 
-def _word_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys.view(np.int64) >> WORD_BITS, keys.view(np.int64) & (_WORDS - 1)
+def _word_numbers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys.view(np.int64) >> 32, keys.view(np.int64) & 0xFFFFFFFF
 
 
-def _count_bigrams(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    by_block = (_bigram_keys(block)[0] for block in text_blocks(batches))
-    while keys := list(islice(by_block, _BLOCKS_PER_COUNT)):
-        yield pack(shards, *np.unique(np.concatenate(keys), return_counts=True))
+def _bigrams_by_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    return (unpack_pairs(batch.slice(row, 1), amounts=1) for batch in batches for row in range(len(batch)))
 
 
-def _count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of bigrams by count. Counts above 8 keep three leading bits, so there are under 256 classes."""
-    for _, counts in unpack_each(batches, amounts=1):
+def _count_bigrams(batches: Iterable[pa.RecordBatch], layout: Layout, ranking: Broadcast) -> Iterator[pa.RecordBatch]:
+    by_block = (_word_ids(block, ranking.value) for block in text_blocks(batches))
+    while blocks := list(islice(by_block, _BLOCKS_PER_COUNT)):
+        keys, numbering = _bigram_keys(*map(np.concatenate, zip(*blocks, strict=True)), layout)
+        keys, counts = np.unique(keys, return_counts=True)
+        yield layout.pack(*numbering.pairs(keys), counts)
+
+
+def _merge_bigrams(rows: pa.Table, layout: Layout) -> pa.Table:
+    *pairs, counts = unpack_pairs(rows, amounts=1)
+    numbering = layout.numbering(*pairs)
+    keys = numbering.keys(*pairs)
+    del pairs
+    keys, counts = sum_by_key(keys, counts)
+    return as_table(layout.pack(*numbering.pairs(keys), counts))
+
+
+def _count_classes(batches: Iterable[pa.RecordBatch], amounts: int) -> Iterator[pa.RecordBatch]:
+    for *_, counts in unpack_each(batches, amounts):
         dropped_bits = np.maximum(np.frexp(counts)[1] - 3, 0)
-        least, bigrams = np.unique(counts >> dropped_bits << dropped_bits, return_counts=True)
-        yield pa.record_batch({"least": least, "bigrams": bigrams})
+        least, entries = np.unique(counts >> dropped_bits << dropped_bits, return_counts=True)
+        yield pa.record_batch({"least": least, "entries": entries})
+
+
+def _frequencies(rows: DataFrame, amounts: int) -> Counter:
+    """The number of entries by their last amount. Above 8 it keeps three leading bits, giving under 256 classes."""
+    classes = map_batches(rows, _count_classes, "least long, entries long", amounts)
+    return Counter(dict(classes.groupBy("least").sum("entries").collect()))
+
+
+def _least_count(frequency_of: Counter, limit: int) -> int:
+    """The lowest count in as many whole classes, from the highest down, as `limit` has room for."""
+    least, taken = np.iinfo(np.int64).max, 0
+    for count in sorted(frequency_of, reverse=True):
+        taken += frequency_of[count]
+        if taken <= limit:
+            least = count
+    return least
+
+
+def _collect(rows: DataFrame, amounts: int) -> tuple[np.ndarray, ...]:
+    return sum_by_key(*unpack(rows.toArrow(), amounts))
 
 
 def _count_neighbours(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """By word: how often it is followed, its followers seen once, twice and more often, and its predecessors."""
-    for keys, counts in unpack_each(batches, amounts=1):
-        previous, word = _word_ids(keys)
+    for previous, word, counts in _bigrams_by_row(batches):
         firsts, *as_first = sum_by_key(previous, counts, counts == 1, counts == 2, counts > 2)
         seconds, predecessors = np.unique(word, return_counts=True)
         words, places = np.unique(np.append(firsts, seconds), return_inverse=True)
         totals = np.zeros((5, len(words)), np.int64)
         totals[:4, places[: len(firsts)]], totals[4, places[len(firsts) :]] = as_first, predecessors
-        yield pack(shards, words.view(np.uint64), *totals)
+        yield pack(shards, words, *totals)
+
+
+def _smoothing(words: DataFrame, frequency_of: Counter, layout: Layout) -> Smoothing:
+    """The smoothing with the tables of the frequent words. Its discounts and uniform mass come from all words."""
+    by_predecessors = _frequencies(words, amounts=5)
+    del by_predecessors[0]
+    word_discounts = Discounts.estimate(by_predecessors)
+    discounted = sum(word_discounts.of(count) * n for count, n in sorted(by_predecessors.items()))
+    uniform_mass = discounted / max(by_predecessors.total(), LEAST_VOCABULARY)
+
+    no_words = np.zeros((3, 0), np.int64)
+    shared = Smoothing(Discounts.estimate(frequency_of), word_discounts, *no_words, frequency_of.total(), uniform_mass)
+    _, *neighbours = _collect(map_batches(words, _ranked_words, SCHEMA, layout), amounts=5)
+    return shared.extended(neighbours)
+
+
+def _ranked_words(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    for ids, *neighbours in unpack_each(batches, amounts=5):
+        yield pack(1, *(values[ids < layout.ranked] for values in (ids, *neighbours)))
+
 
+def _deal_rare_words(words: DataFrame, bigrams: DataFrame, layout: Layout) -> DataFrame:
+    """The counts of each rare word, for its own shard and for every other in which a bigram ends with it."""
 
-def _smoothing(bigrams: DataFrame, frequency_of: Counter, shards: int) -> Smoothing:
-    neighbours = map_batches(bigrams, _count_neighbours, sorted_arrays.SCHEMA, shards)
-    by_word = merge_shards(neighbours, shards, amounts=5).toArrow().to_batches()
+    def deal(own: pa.Table, requests: pa.Table) -> pa.Table:
+        columns = unpack(own, amounts=5)
+        wanted, askers = unpack(requests, amounts=1)
+        order = np.argsort(wanted)
+        rare, places = columns[0] >= layout.ranked, np.searchsorted(columns[0], wanted[order])
+        kept = pack(layout.shards, *(values[rare] for values in columns))
+        return as_table(kept, pack_into(askers[order], *(values[places] for values in columns)))
 
-    discounts = Discounts.estimate(frequency_of)
-    followed, discounted, predecessors = (np.zeros(_WORDS, kind) for kind in (np.int64, np.float32, np.int32))
-    for words, times, *followers, distinct_before in unpack_each(by_word, amounts=5):
-        followed[words], predecessors[words] = times, distinct_before
-        discounted[words] = discounts.amounts[1:] @ followers
+    requests = map_batches(bigrams, _request_words, SCHEMA, layout)
+    return words.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(deal, SCHEMA)
 
-    word_discounts = Discounts.estimate(np.bincount(predecessors, minlength=5))
-    uniform_mass = word_discounts.of(predecessors).mean()
-    tables = _narrowed(followed), discounted, predecessors
-    return Smoothing(discounts, word_discounts, *tables, frequency_of.total(), uniform_mass)
+
+def _request_words(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The rare words that a shard's bigrams need from other shards, each with the shard that asks."""
+    for previous, word, _ in _bigrams_by_row(batches):
+        asker, wanted = layout.shard(previous[:1], word[:1]), layout.numbering(word).rare
+        wanted = wanted[shard_of(wanted, layout.shards) != asker]
+        yield pack(layout.shards, wanted, np.repeat(asker, len(wanted)))
 
 
 def _narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.int32) if counts.max(initial=0) < 2**31 else counts
 
 
-def _with_least_count(batches: Iterable[pa.RecordBatch], shards: int, least: int) -> Iterator[pa.RecordBatch]:
-    for keys, counts in unpack_each(batches, amounts=1):
-        yield pack(shards, keys[counts >= least], counts[counts >= least])
+def _repeated_bigrams(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    for previous, word, counts in _bigrams_by_row(batches):
+        yield layout.pack(previous[counts > 1], word[counts > 1], counts[counts > 1])
 
 
-def _most_frequent(bigrams: DataFrame, frequency_of: Counter, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of as many whole classes of counts, from the highest down, as `limit` has room for."""
-    least, taken = np.iinfo(np.int64).max, 0
-    for count in sorted(frequency_of, reverse=True):
-        taken += frequency_of[count]
-        if taken <= limit:
-            least = count
-    rows = map_batches(bigrams, _with_least_count, sorted_arrays.SCHEMA, 1, least).toArrow()
-    keys, counts = sum_by_key(*unpack(rows, amounts=1))
-    return keys, _narrowed(counts)
+def _frequent_bigrams(batches: Iterable[pa.RecordBatch], layout: Layout, least: int) -> Iterator[pa.RecordBatch]:
+    for previous, word, counts in _bigrams_by_row(batches):
+        taken = (counts >= least) & (np.maximum(previous, word) < layout.ranked)
+        yield pack(1, previous[taken] << 32 | word[taken], counts[taken])
 
 
-def _ask(batches: Iterable[pa.RecordBatch], shards: int, resident: Broadcast) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterable[pa.RecordBatch], layout: Layout, resident: Broadcast) -> Iterator[pa.RecordBatch]:
     """Rows of rare bigrams with their documents, counted from `first_id`, and rows of the other bigrams' costs."""
-    smoothing, frequent = resident.value
+    ranking, smoothing, frequent = resident.value
     for block in text_blocks(batches):
-        keys, lengths = _bigram_keys(block)
-        keys = keys << _ROW_BITS | np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
-        keys, own = np.unique(keys, return_counts=True)
+        words, lengths = _word_ids(block, ranking)
+        keys, numbering = _bigram_keys(words, lengths, layout)
+        keys, places = np.unique(keys, return_inverse=True)
+        places, own = np.unique(places * len(lengths) + np.repeat(np.arange(len(lengths)), lengths), return_counts=True)
+        places, rows = np.divmod(places, len(lengths))
         ids = block.rows["doc_id"].to_numpy()
-        keys, documents = keys >> _ROW_BITS, ids[keys & ((1 << _ROW_BITS) - 1)]
+        keys, documents = keys[places], ids[rows]
 
         counts = look_up(*frequent, keys)
         rare, found = counts == 0, counts > 0
         costs = smoothing.costs(keys[found], counts[found], own[found])
-        settled = _costs_by_document(shards, documents[found], costs, own[found])
-        asked = pack(shards, keys[rare], documents[rare] - ids.min(), own[rare])
+        settled = _costs_by_document(layout.shards, documents[found], costs, own[found])
+        asked = layout.pack(*numbering.pairs(keys[rare]), documents[rare] - ids.min(), own[rare])
         yield settled.append_column("first_id", pa.nulls(len(settled), pa.int64()))
         yield asked.append_column("first_id", pa.array(np.full(len(asked), ids.min())))
 
 
-def _answer(rows: pa.Table, model: pa.Table, shards: int, smoothing: Smoothing) -> pa.Table:
+def _answer(rows: pa.Table, model: pa.Table, layout: Layout, smoothing: Smoothing) -> pa.Table:
+    rare, *neighbours = sum_by_key(*unpack(model.filter(model["of_words"]), amounts=5))
+    numbering, smoothing = Numbering(layout.ranked, rare), smoothing.extended(neighbours)
+    *pairs, counts = unpack_pairs(model.filter(pc.invert(model["of_words"])), amounts=1)
+    repeated = numbering.keys(*pairs), counts
+
     asked = rows.filter(rows["first_id"].is_valid())
     settled = rows.filter(rows["first_id"].is_null()).drop_columns("first_id")
-    keys, documents, own = unpack(asked, amounts=2)
+    *pairs, documents, own = unpack_pairs(asked, amounts=2)
+    keys = numbering.keys(*pairs)
+    del pairs
     documents += np.repeat(asked["first_id"].to_numpy(), entries_per_row(asked))
-    counts = np.maximum(look_up(*unpack(model, amounts=1), keys), 1)
-    answered = _costs_by_document(shards, documents, smoothing.costs(keys, counts, own), own)
-    return as_table(*settled.to_batches(), answered)
+    costs = smoothing.costs(keys, np.maximum(look_up(*repeated, keys), 1), own)
+    return as_table(*settled.to_batches(), _costs_by_document(layout.shards, documents, costs, own))
 
 
 def _costs_by_document(shards: int, documents: np.ndarray, costs: np.ndarray, words: np.ndarray) -> pa.RecordBatch:

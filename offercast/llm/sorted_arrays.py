@@ -28,12 +28,19 @@ _ARROW_SCHEMA = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "amounts":
 
 def pack(shards: int, keys: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
     """Deal ascending unsigned keys and their non-negative amounts into one row for each shard that gets any."""
-    shard = (scramble(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    return pack_into(shard_of(keys, shards), keys, *amounts)
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (scramble(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+
+
+def pack_into(shard: np.ndarray, keys: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
+    """`pack` with a given shard for each entry."""
     order = np.argsort(shard, kind="stable")
     shard, keys = shard[order], keys[order]
     starts = run_starts(shard)
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    gaps[starts] = keys[starts]
+    gaps = _gaps(keys, starts)
 
     by_amount = pa.concat_arrays([_encode(values[order].astype(np.uint64), starts) for values in amounts])
     by_row = by_amount.take(np.arange(len(by_amount)).reshape(len(amounts), len(starts)).T.ravel())
@@ -43,9 +50,7 @@ def pack(shards: int, keys: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
 
 def unpack(rows: pa.Table | pa.RecordBatch, amounts: int) -> tuple[np.ndarray, ...]:
     """The keys of one row after another, followed by as many arrays of amounts as the rows have."""
-    gaps, sizes = _decode(rows["keys"]), entries_per_row(rows)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(gaps)])
-    keys = sums[1:] - np.repeat(sums[boundaries(sizes)[:-1]], sizes)
+    keys = _running_sums(_decode(rows["keys"]), entries_per_row(rows))
     return keys, *(_decode(pc.list_element(rows["amounts"], index)).view(np.int64) for index in range(amounts))
 
 
@@ -54,6 +59,20 @@ def unpack_each(batches: Iterable[pa.RecordBatch], amounts: int) -> Iterator[tup
     return (unpack(batch.slice(row, 1), amounts) for batch in batches for row in range(len(batch)))
 
 
+def pack_pairs(shard: np.ndarray, first: np.ndarray, second: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
+    """`pack_into` for ascending pairs of keys. The second keys that share a first one are stored as gaps too."""
+    order, gaps = np.argsort(shard, kind="stable"), np.empty_like(second)
+    gaps[order] = _gaps(second[order], np.append(run_starts(shard[order]), run_starts(first[order])))
+    return pack_into(shard, first, gaps, *amounts)
+
+
+def unpack_pairs(rows: pa.Table | pa.RecordBatch, amounts: int) -> tuple[np.ndarray, ...]:
+    """The first keys, the second keys and the amounts of rows that `pack_pairs` made."""
+    first, gaps, *rest = unpack(rows, 1 + amounts)
+    cuts = np.sort(np.append(boundaries(entries_per_row(rows)), run_starts(first)))
+    return first, _running_sums(gaps.view(np.uint64), np.diff(cuts)), *rest
+
+
 def entries_per_row(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     data, offsets = flat_bytes(rows["keys"])
     return np.diff(np.searchsorted(np.flatnonzero(data < 0x80), offsets))
@@ -81,6 +100,19 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
     return np.where(keys[places] == wanted, values[places], 0)
 
 
+def _gaps(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The distance of each key from the one before it, or the key itself at each start."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[starts] = keys[starts]
+    return gaps
+
+
+def _running_sums(gaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The inverse of `_gaps`, for consecutive runs of these sizes."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(gaps)])
+    return sums[1:] - np.repeat(sums[boundaries(sizes)[:-1]], sizes)
+
+
 def _encode(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Seven bits to a byte, lowest first, with the top bit set where more follow; a binary value from each start."""
     sizes = np.ones(len(values), np.uint8)

@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from offercast.llm import queries
-from offercast.llm.batches import sum_by_key
-from offercast.llm.kneser_ney import WORD_BITS, Discounts, KneserNey
+from offercast.llm import kneser_ney, queries
+from offercast.llm.batches import sum_by_key, text_blocks
+from offercast.llm.kneser_ney import Discounts, KneserNey
 from offercast.llm.quality import QualityRules, drop_low_quality, judge_quality, text_statistics
 from offercast.llm.sorted_arrays import pack, unpack
 from tests.comparing import assert_same_rows
@@ -42,7 +42,7 @@ def plain_log_perplexities(texts: list[str]) -> list[float]:
     bigrams = sum(own, Counter())
     predecessors = Counter(word for _, word in bigrams)
     high, low = (Discounts.estimate(Counter(counts.values())).of for counts in (bigrams, predecessors))
-    uniform = sum(map(low, predecessors.values())) / 2**WORD_BITS
+    uniform = sum(map(low, predecessors.values())) / max(len(predecessors), kneser_ney.LEAST_VOCABULARY)
 
     def probability(previous: str, word: str, times: int) -> float:
         rest = bigrams - Counter({(previous, word): times})
@@ -77,6 +77,28 @@ def test_perplexities_follow_the_formula_however_the_model_is_spread(configure,
     assert_same_rows(model.log_perplexities(), zip(ids, plain_log_perplexities(texts), strict=True), tolerance=1e-4)
 
 
+@pytest.mark.parametrize(("shards", "broadcast_words"), [(3, 0), (7, 60)])
+def test_a_vocabulary_beyond_the_broadcast_is_judged_by_its_own_counts(monkeypatch, shards, broadcast_words):
+    monkeypatch.setattr(kneser_ney, "LEAST_VOCABULARY", 10)
+    texts = [walk(seed, 40, 5) for seed in range(15)] + [prose(0, 12), "alone"]
+    model = KneserNey.fit(documents(enumerate(texts)), shards, broadcast_words=broadcast_words)
+    assert model.layout.ranked <= 1 + broadcast_words
+    assert_same_rows(model.log_perplexities(), enumerate(plain_log_perplexities(texts)), tolerance=1e-4)
+
+
+def test_words_whose_hashes_begin_alike_share_no_counts():
+    words = np.array([f"x{number}" for number in range(300_000)])
+    hashes = next(text_blocks([pa.record_batch({"text": [" ".join(words)]})])).words().hashes
+    order = np.argsort(hashes)
+    closest = np.argmin(np.diff(hashes[order]))
+    common, stranger = order[closest : closest + 2]
+    assert hashes[common] >> 32 == hashes[stranger] >> 32
+
+    texts = [f"the {words[common]} {walk(seed, 10, 5)}" for seed in range(8)] + [f"the {words[stranger]}"]
+    model = KneserNey.fit(documents(enumerate(texts)), shards=2)
+    assert_same_rows(model.log_perplexities(), enumerate(plain_log_perplexities(texts)), tolerance=1e-4)
+
+
 def test_discounts_follow_the_estimates_of_chen_and_goodman():
     assert Discounts.estimate(Counter({1: 60, 2: 20, 3: 10, 4: 5})).amounts == pytest.approx([0, 0.6, 1.1, 1.8])
     assert Discounts.estimate(Counter()).amounts == pytest.approx([0, 0.5, 1, 1.5])
