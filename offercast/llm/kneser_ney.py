@@ -26,6 +26,7 @@ from offercast.llm.batches import (
     sum_by_key,
     text_blocks,
 )
+from offercast.llm.expressions import text_hash
 from offercast.llm.sorted_arrays import (
     SCHEMA,
     as_table,
@@ -40,6 +41,7 @@ from offercast.llm.sorted_arrays import (
     unpack_each,
     unpack_pairs,
 )
+from offercast.sizing import lookup_table
 from offercast.sources.folders import stage, staged
 
 WORDS_PER_SHARD = 2_000_000
@@ -144,12 +146,12 @@ class Smoothing:
             predecessors=_narrowed(np.append(self.predecessors, predecessors)),
         )
 
-    def costs(self, keys: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """The negative log-probability of `own` occurrences of each bigram, under the counts without them."""
+    def costs(self, keys: np.ndarray, counts: np.ndarray, own: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """The negative log-probability of `own` occurrences of each bigram, counted without those in all `copies`."""
         costs = np.empty(len(keys), np.int64)
         for start in range(0, len(keys), _STEP):
             part = slice(start, start + _STEP)
-            probability = np.minimum(self.probability(keys[part], counts[part], own[part]), 1)
+            probability = np.minimum(self.probability(keys[part], counts[part], own[part] * copies[part]), 1)
             costs[part] = own[part] * np.rint(-np.log(probability) / _COST_UNIT)
         return costs
 
@@ -212,7 +214,8 @@ class KneserNey:
     def log_perplexities(self) -> DataFrame:
         """`doc_id` and `log_perplexity`, in nats per word, of the corpus's documents that have an id and a word.
 
-        A bigram is judged without its occurrences in the document itself, or else noise would predict itself.
+        A bigram is judged without its occurrences in the document and in all exact copies of it, with or without an
+        id, or else noise would predict itself.
         Frequent bigrams are looked up where the text is read, so that none is a hot key; the rest go to their shard.
         """
         layout, resident = self.layout, self.resident
@@ -220,7 +223,7 @@ class KneserNey:
         def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
             return _answer(asked, model, layout, resident.value[1])
 
-        texts = self.docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+        texts = _with_copies(self.docs).where(F.col("doc_id").isNotNull())
         questions = map_batches(texts, _ask, f"{SCHEMA}, first_id long", layout, resident)
         words = self.rare_words.withColumn("of_words", F.lit(True))
         tables = words.union(self.repeated_bigrams.withColumn("of_words", F.lit(False)))
@@ -230,6 +233,14 @@ class KneserNey:
             return stage(costs.applyInArrow(_mean_costs, "doc_id long, log_perplexity double"))
 
 
+def _with_copies(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and `copies`, the number of rows that have this text."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text", text_hash())
+    copied = lookup_table(texts.groupBy("text_hash").count().where(F.col("count") > 1))
+    copies = F.coalesce("count", F.lit(1)).alias("copies")
+    return texts.join(copied, "text_hash", "left").select("doc_id", "text", copies)
+
+
 def _rank_words(texts: DataFrame, shards: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes of at most `limit` frequent words, and their ranks from 1."""
     with staged(merge_shards(map_batches(texts, _count_words, SCHEMA, shards), shards, amounts=1)) as words:
@@ -395,13 +406,13 @@ def _ask(batches: Iterable[pa.RecordBatch], layout: Layout, resident: Broadcast)
         places, own = np.unique(places * len(lengths) + np.repeat(np.arange(len(lengths)), lengths), return_counts=True)
         places, rows = np.divmod(places, len(lengths))
         ids = block.rows["doc_id"].to_numpy()
-        keys, documents = keys[places], ids[rows]
+        keys, documents, copies = keys[places], ids[rows], block.rows["copies"].to_numpy()[rows]
 
         counts = look_up(*frequent, keys)
         rare, found = counts == 0, counts > 0
-        costs = smoothing.costs(keys[found], counts[found], own[found])
+        costs = smoothing.costs(keys[found], counts[found], own[found], copies[found])
         settled = _costs_by_document(layout.shards, documents[found], costs, own[found])
-        asked = layout.pack(*numbering.pairs(keys[rare]), documents[rare] - ids.min(), own[rare])
+        asked = layout.pack(*numbering.pairs(keys[rare]), documents[rare] - ids.min(), own[rare], copies[rare])
         yield settled.append_column("first_id", pa.nulls(len(settled), pa.int64()))
         yield asked.append_column("first_id", pa.array(np.full(len(asked), ids.min())))
 
@@ -414,11 +425,11 @@ def _answer(rows: pa.Table, model: pa.Table, layout: Layout, smoothing: Smoothin
 
     asked = rows.filter(rows["first_id"].is_valid())
     settled = rows.filter(rows["first_id"].is_null()).drop_columns("first_id")
-    *pairs, documents, own = unpack_pairs(asked, amounts=2)
+    *pairs, documents, own, copies = unpack_pairs(asked, amounts=3)
     keys = numbering.keys(*pairs)
     del pairs
     documents += np.repeat(asked["first_id"].to_numpy(), entries_per_row(asked))
-    costs = smoothing.costs(keys, np.maximum(look_up(*repeated, keys), 1), own)
+    costs = smoothing.costs(keys, np.maximum(look_up(*repeated, keys), 1), own, copies)
     return as_table(*settled.to_batches(), _costs_by_document(layout.shards, documents, costs, own))
 
 

@@ -37,7 +37,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     usual_quantile: float = 0.75
-    lower_power: float = 0.1
+    lower_power: float = 0.2
     upper_power: float = 1.1
     prior_words: int = 150
 
@@ -58,7 +58,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     A document fails the base rules if it is too short or repetitive, and is kept if it passes them and its
     perplexity lies in the band. The model is counted on all texts, and each language's band, taken to a
-    thousandth of a nat, on all its distinct texts that pass the base rules.
+    thousandth of a nat, on all its distinct texts that pass the base rules. Neither a text nor its exact copies
+    help to predict it.
 
     There is one result for each row. Null and empty texts have no words and fail. Texts of any length are judged
     whole. A null language has a band of its own. Rows that share an id get the perplexity of their texts together,

@@ -37,7 +37,7 @@ def walk(seed: int, length: int, choices: int, prefix: str = "w") -> str:
 
 
 def plain_log_perplexities(texts: list[str]) -> list[float]:
-    """Judge each bigram of a text by the textbook formula, on counts from which its own occurrences are taken."""
+    """Judge each bigram of a text by the textbook formula, without its occurrences in all copies of that text."""
     own = [Counter(pairwise(["<s>", *text.split()])) for text in texts]
     bigrams = sum(own, Counter())
     predecessors = Counter(word for _, word in bigrams)
@@ -52,7 +52,10 @@ def plain_log_perplexities(texts: list[str]) -> list[float]:
         seen = rest[previous, word]
         return (seen - high(seen) + sum(map(high, followers)) * lower) / sum(followers) if followers else lower
 
-    return [-sum(n * math.log(probability(*pair, n)) for pair, n in text.items()) / text.total() for text in own]
+    return [
+        -sum(n * math.log(probability(*pair, n * copies)) for pair, n in text.items()) / text.total()
+        for text, copies in zip(own, map(texts.count, texts), strict=True)
+    ]
 
 
 def test_the_shared_documents_are_counted_right_and_sound_ones_are_kept(spark, data_dir):
@@ -99,6 +102,14 @@ def test_words_whose_hashes_begin_alike_share_no_counts():
     assert_same_rows(model.log_perplexities(), enumerate(plain_log_perplexities(texts)), tolerance=1e-4)
 
 
+def test_all_exact_copies_are_left_out_even_those_without_an_id(without_broadcasts):
+    texts = [walk(seed, 40, 5) for seed in [*range(12), 0, 0, 1]] + [prose(0, 12)] * 9
+    docs = documents([*enumerate(texts), (None, texts[2])])
+    wanted = plain_log_perplexities([*texts, texts[2]])[:-1]
+    model = KneserNey.fit(docs, shards=3, broadcast_bigrams=40, broadcast_words=60)
+    assert_same_rows(model.log_perplexities(), enumerate(wanted), tolerance=1e-4)
+
+
 def test_discounts_follow_the_estimates_of_chen_and_goodman():
     assert Discounts.estimate(Counter({1: 60, 2: 20, 3: 10, 4: 5})).amounts == pytest.approx([0, 0.6, 1.1, 1.8])
     assert Discounts.estimate(Counter()).amounts == pytest.approx([0, 0.5, 1, 1.5])
@@ -113,6 +124,19 @@ def test_each_language_has_its_own_band_with_two_ends():
     assert {row.doc_id for row in judged.where("not kept").collect()} == {row[0] for row in formula + strangers}
 
 
+def test_copied_junk_is_rejected_and_copied_sound_text_is_kept():
+    # The junk is made up for the test: random words, copied exactly or as a form with four changing fields.
+    sound = [walk(seed, 120, 200) for seed in [*range(150), 0, *[1] * 30]]
+    copied = [prose(0, 120)] * 2 + [prose(1, 120)] * 30
+    forms = [" ".join(f"{prose(2 + field, 29)} n{number}-{field}" for field in range(4)) for number in range(40)]
+    rows = sorted(judge_quality(documents(enumerate(sound + copied + forms))).collect())
+
+    assert not any(row.base_failed for row in rows)
+    assert [row.doc_id for row in rows if row.kept] == list(range(len(sound)))
+    assert all(row.perplexity > row.max_perplexity for row in rows[len(sound) : -len(forms)])
+    assert all(row.perplexity < row.min_perplexity for row in rows[-len(forms) :])
+
+
 def test_odd_rows_and_clashing_columns(without_broadcasts):
     failing = [(1, None), (2, ""), (3, " \v\f\r\n"), (4, "é 😀 <#>\n\n \né 😀 <#>"), (None, "a b c d e " * 9)]
     sound = [(5, prose(5, 150_000)), (6, prose(6, 30) + "x" * 300_000), *[(7, prose(7, 30)), (None, prose(8, 30))] * 2]
