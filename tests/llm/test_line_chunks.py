@@ -41,6 +41,27 @@ def test_a_passage_is_found_at_any_shift_and_nothing_else_is_lost(spark):
         assert set(cleaned[shift]) >= set(texts[shift]) - set(passage)
 
 
+def test_a_short_passage_loses_exactly_the_chunks_that_both_copies_share(spark):
+    lengths, texts = [length for length in range(3, 11) for _ in range(50)], []
+    for number, length in enumerate(lengths):
+        passage = lines(100 * number, length)
+        for shift, seed in enumerate((100 * number + 20, 100 * number + 40)):
+            texts.append([*lines(seed, 5 + shift), *passage, *lines(seed + 10, 5)])
+    docs = documents(enumerate(map("\n".join, texts)))
+    cleaned = {row.doc_id: row.text.split("\n") for row in remove_repeated_chunks(docs).collect()}
+    chunks, shortened = defaultdict(set), defaultdict(int)
+    for doc_id, chunk in line_chunks(docs).select("document.doc_id", "chunk").collect():
+        chunks[doc_id].add(chunk)
+
+    for number, length in enumerate(lengths):
+        first, later = 2 * number, 2 * number + 1
+        shared = {line for chunk in chunks[first] & chunks[later] for line in chunk.split("\n")}
+        assert cleaned[first] == texts[first]
+        assert cleaned[later] == [line for line in texts[later] if line not in shared]
+        shortened[length] += bool(shared)
+    assert shortened[3] < shortened[6] < 25 < shortened[10]
+
+
 def test_odd_rows_and_clashing_columns(without_broadcasts):
     pair, long = "first line\nsecond line", "\n".join(lines(0, 20_000))
     unchanged = [(1, None), (2, ""), (3, "one line"), (4, "one line"), (5, "\n \n"), (6, "\n \n"), (7, long)]
