@@ -1,6 +1,9 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from offercast.ml import tuning
 from offercast.ml.encoding import EncodedColumn
 from offercast.ml.families import BOOSTED, DEFAULT_FAMILIES, FOREST, LOGISTIC, TREE, Trial
 from offercast.ml.models import LogisticModel, score
@@ -79,3 +82,17 @@ def test_a_better_incumbent_stays():
     contest = hold_contest(labelled_rows(2000), truth, TrainingConfig([LOGISTIC], 1, folds=2, spec=SMALL_SPEC))
     assert contest.winner is None
     assert contest.incumbent_score("weighted_f1") > contest.challenger_score("weighted_f1")
+
+
+def test_of_large_models_only_the_chosen_one_is_refitted(folds, monkeypatch):
+    refits = []
+
+    def grow(training, **settings):
+        if training is folds.all_rows:
+            refits.append(settings)
+        return TREE.grow(training, **settings)
+
+    monkeypatch.setattr(tuning, "MAX_NODES", 1)
+    search = folds.tune(replace(TREE, grow=grow).with_grid(max_depth=[1, 2], k=[1, 2]))
+    assert refits == [search.chosen.settings]
+    assert [len(candidate.fold_scores) for candidate in search.candidates] == [3] * 4
