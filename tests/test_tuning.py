@@ -11,6 +11,7 @@ from offercast.ml.registry import ChampionStore
 from offercast.ml.selection import PART, select_columns
 from offercast.ml.tuning import CrossValidation
 from offercast.plans.training import TrainingConfig, hold_contest, train_and_promote
+from offercast.schemas import FeatureSpec
 from tests.samples import SMALL_SPEC, labelled_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -96,3 +97,13 @@ def test_of_large_models_only_the_chosen_one_is_refitted(folds, monkeypatch):
     search = folds.tune(replace(TREE, grow=grow).with_grid(max_depth=[1, 2], k=[1, 2]))
     assert refits == [search.chosen.settings]
     assert [len(candidate.fold_scores) for candidate in search.candidates] == [3] * 4
+
+
+def test_the_fits_of_a_search_share_the_tasks_of_a_single_fit():
+    numbers = {name: F.rand(seed) for seed, name in zip((10, 200, 3000), "xyz", strict=True)}
+    rows, spec = labelled_rows(20_000).withColumns(numbers), FeatureSpec(tuple(numbers))
+    alone, searched = select_columns(rows, spec), CrossValidation(rows, spec, folds=2).all_rows
+
+    for training, k, tasks in [(alone, 3, 3), (alone, 1, 1), (searched, 3, 1)]:
+        merged = training.binned().merged(training.columns(k))
+        assert (merged.rdd.getNumPartitions(), merged.agg(F.sum("weight")).first()[0]) == (tasks, 20_000)
