@@ -1,17 +1,21 @@
 """The streaming jobs, run over the stored tables in several deliveries with a restart between them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.functions.dates import month_start
 from offercast.ml.families import LOGISTIC, Family
+from offercast.ml.registry import ChampionStore
 from offercast.operators.combining import cut_at_random, cut_in_order
+from offercast.plans.feature_tables import History
 from offercast.plans.model_inputs import training_fills
 from offercast.plans.scoring import SCORED_COLUMNS
 from offercast.plans.training import TrainingConfig
 from offercast.queries.portfolio import Portfolio
+from offercast.session import concurrently, once
 from offercast.sources.folders import new_folder
 from offercast.streaming.ingest import FileIngest
 from offercast.streaming.job import MICRO_BATCH
@@ -48,7 +52,7 @@ def stream_payment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score obligations as they arrive, against the stored history and the model in service."""
     data = Portfolio(spark, data_dir)
-    job = _scorer(data)
+    job = _scorer(data, data.history.for_reuse(), data.champion_store(data.incumbent()))
     replay(job, data["score_spine"])
     return job.predictions.read().select(*SCORED_COLUMNS)
 
@@ -69,12 +73,13 @@ def stream_retrain_and_promote(
     One row per delivery: the contest that it led to, and the rows that were scored after it.
     """
     data = Portfolio(spark, data_dir)
-    scorer = _scorer(data)
-    config = TrainingConfig(families)
-    retrainer = Retrainer(new_folder(spark, "retrainer"), scorer.history, scorer.champions, config)
+    history, champions = data.history.for_reuse(), data.champion_store(data.incumbent())
+    make_scorer = once(partial(_scorer, data, history, champions))
+    retrainer = Retrainer(new_folder(spark, "retrainer"), history, champions, TrainingConfig(families))
     outcomes = cut_in_order(data["train_spine"], month_start(F.col("period")), deliveries)
     for learned, scored in zip(outcomes, cut_at_random(data["score_spine"], deliveries), strict=True):
-        feed(retrainer, learned)
+        # Retraining does not need the scorer's fill values, so they are learned beside the first contest.
+        scorer, _ = concurrently(spark, [make_scorer, partial(feed, retrainer, learned)])
         feed(scorer, scored)
 
     scores = scorer.predictions.read().groupBy(MICRO_BATCH).agg(
@@ -87,8 +92,7 @@ def stream_retrain_and_promote(
     return retrainer.decisions.read().join(scores, MICRO_BATCH, "left").withColumnsRenamed(names)
 
 
-def _scorer(data: Portfolio) -> SpineScorer:
-    """A scorer that starts with the saved incumbent, and fills gaps from the training table."""
-    history = data.history.for_reuse()
+def _scorer(data: Portfolio, history: History, champions: ChampionStore) -> SpineScorer:
+    """A scorer that fills gaps from the training table."""
     fills = training_fills(data["train_spine"], history)
-    return SpineScorer(new_folder(data.spark, "scorer"), history, fills, data.champion_store(data.incumbent()))
+    return SpineScorer(new_folder(data.spark, "scorer"), history, fills, champions)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from offercast.operators import panel
 from offercast.operators.panel import latest_per_key
 from offercast.operators.skew import find_hot_keys, find_hot_keys_of_each, salted_join, split_hot_keys
 from offercast.plans.feature_tables import History, scoring_table, training_table
@@ -160,3 +161,15 @@ def test_the_feature_table_is_one_plan_of_equi_joins_in_the_jvm(spark, data_dir,
     # One shuffle for each of the four inputs, and one from the customer to the obligation month.
     assert plan.count(") Exchange") == 5
     assert not any(operator in plan for operator in ("Python", "Cartesian", "NestedLoop"))
+
+
+def test_a_reused_history_searches_each_month_for_hot_keys_once(as_if_large, monkeypatch, capsys):
+    searches = []
+    monkeypatch.setattr(panel, "find_hot_keys", lambda *given: searches.append(find_hot_keys(*given)) or searches[-1])
+    reused = history([DEBT | {"cutoff": 20240131}] * 25 + [DEBT | {"cutoff": 20240229}]).for_reuse()
+
+    for period, rows, searched in [(202402, 26, 2), (202403, 2, 4), (202402, 26, 4)]:
+        spine = source("score_spine", [DEBT | {"period": period}, {"customer_id": 2, "period": period}])
+        joined = scoring_table(spine, reused)
+        assert (joined.count(), len(searches)) == (rows, searched)
+        assert ("_right_salt" in plan_of(joined, capsys)) == (period == 202402)
