refresh_training_table: share passes over the history

Symptom: Payments and scores were each scanned seven times: the build and the refresh both searched them for hot keys, and each merge matched the same arrivals with the spine again.
Evidence: On tables ten times sf0.1 it read 32,950,172 rows in 46 scans and 73 stages, shuffled 302 MB, and its largest task held 73 MB.
Fix: The build and the refreshes use one hot-key search, and the arrivals are matched with the spine once. Both merges still recompute and replace their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1511 -> 1009 s, shuffle 3.90 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.91 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 4782 -> 3235 s, shuffle 23.37 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 32.63 -> 22.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 1055 -> 701 s, shuffle 3.26 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -88,6 +88,13 @@ class History:
         remembered = {panel: PanelHotKeys(panel, OBLIGATION_KEY, "cutoff") for panel in (self.payments, self.scores)}
         return replace(self, profiles=stage(self.profiles, path), remembered=remembered)
 
+    def for_inner_joins(self) -> "History":
+        """A part of a reused history with the hot keys of the whole, so that one search serves them both.
+
+        A left join must not use it, as it would lose the rows of a hot key that the part lacks.
+        """
+        return replace(self, remembered=dict(zip((self.payments, self.scores), self.remembered.values(), strict=False)))
+
     def hot_keys(self, panel: DataFrame, months: list[date] | None) -> Callable[[], HotKeys] | None:
         """What tells the hot keys of the payments or scores in these months, if this history remembers them."""
         return partial(self.remembered[panel].in_months, months) if months and panel in self.remembered else None

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,13 @@ def split_by_arrival(history: History, since: datetime) -> tuple[History, Histor
     )
 
 
+class Affected(NamedTuple):
+    """The obligation months that some arrivals touch, and the rows of a spine that ask for them."""
+
+    keys: DataFrame
+    spine: DataFrame
+
+
 class RefreshableTrainingTable:
     """The training table of a fixed spine, with a `refreshed` flag on each row.
 
@@ -67,18 +75,24 @@ class RefreshableTrainingTable:
     def build(self, history: History) -> DataFrame:
         return self.table.replace(self._rows(self.spine, history, refreshed=False)).drop("key_bucket")
 
-    def refresh(self, history: History, arrivals: History) -> DataFrame:
+    def affected_by(self, arrivals: History, within: str | None = None) -> Affected:
+        """Match the arrivals with the spine, and store the result so that several refreshes can share it."""
+        panels = (prepare_panel(new, OBLIGATION_KEY, "cutoff", ()) for new in (arrivals.payments, arrivals.scores))
+        touched = stage(stack(panels).dropna().distinct(), within)
+        dated = self.spine.withColumn(LAG_MONTH, shift_month(month_start(F.col("period")), -1))
+        asking = SpineJoin(dated, "inner").with_dimension(touched, _PANEL_KEY).rows()
+        return Affected(touched, stage(asking, within))
+
+    def refresh(self, history: History, arrivals: History, affected: Affected | None = None) -> DataFrame:
         """Recompute the obligation months that `arrivals` touch; `history` must already include them.
 
         Only the buckets that hold such rows are rewritten. As the rows are recomputed rather than added,
-        refreshing twice equals refreshing once.
+        refreshing twice equals refreshing once. The arrivals are matched with the spine unless `affected`
+        already holds the result of `affected_by` for them.
         """
-        panels = (prepare_panel(new, OBLIGATION_KEY, "cutoff", ()) for new in (arrivals.payments, arrivals.scores))
         with temporary_folder(self.table.spark, "refresh") as folder:
-            touched = stage(stack(panels).dropna().distinct(), folder)
-            dated = self.spine.withColumn(LAG_MONTH, shift_month(month_start(F.col("period")), -1))
-            affected = SpineJoin(dated, "inner").with_dimension(touched, _PANEL_KEY).rows()
-            rebuilt = stage(self._rows(stage(affected, folder), history, refreshed=True), folder)
+            touched, spine = affected or self.affected_by(arrivals, folder)
+            rebuilt = stage(self._rows(spine, history, refreshed=True), folder)
 
             months = collect_summary(rebuilt.groupBy("payment_month").agg(F.collect_set("key_bucket")), "months")
             folders = ((F.col("payment_month") == month) & F.col("key_bucket").isin(its) for month, its in months)
@@ -91,4 +105,5 @@ class RefreshableTrainingTable:
 
     def _rows(self, spine: DataFrame, history: History, refreshed: bool) -> DataFrame:
         bucket = hash_bucket(*OBLIGATION_KEY, buckets=self.buckets, seed=0)
-        return training_table(spine, history).withColumns({"refreshed": F.lit(refreshed), "key_bucket": bucket})
+        rows = training_table(spine, history.for_inner_joins())
+        return rows.withColumns({"refreshed": F.lit(refreshed), "key_bucket": bucket})

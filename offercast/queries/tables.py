@@ -11,7 +11,7 @@ from offercast.plans.feature_tables import latest_profiles, payment_lag
 from offercast.plans.incremental import RefreshableTrainingTable, merge_snapshots, split_by_arrival
 from offercast.queries.portfolio import Portfolio
 from offercast.schemas import LABEL, PUBLISHED_KEY
-from offercast.sources.folders import new_folder
+from offercast.sources.folders import new_folder, temporary_folder
 from offercast.sources.tables import KeyedTable
 from offercast.sources.warehouse import Warehouse
 
@@ -84,5 +84,7 @@ def refresh_training_table(spark: SparkSession, data_dir: str, since: datetime =
     earlier, arrivals = split_by_arrival(history, since)
     table = RefreshableTrainingTable(data["train_spine"], new_folder(spark, "training-table"))
     table.build(earlier)
-    table.refresh(history, arrivals)
-    return table.refresh(history, arrivals)
+    with temporary_folder(spark, "affected") as folder:
+        affected = table.affected_by(arrivals, folder)
+        table.refresh(history, arrivals, affected)
+        return table.refresh(history, arrivals, affected)

@@ -1,14 +1,18 @@
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from offercast.functions.dates import month_start
+from offercast.operators import panel as panels
+from offercast.plans import incremental
 from offercast.plans.feature_tables import History, training_table
 from offercast.plans.incremental import RefreshableTrainingTable, merge_snapshots, split_by_arrival
 from offercast.plans.scoring import backfill_scores
 from offercast.queries.portfolio import Portfolio
+from offercast.queries.tables import refresh_training_table
 from offercast.sources.tables import KeyedTable
 from tests.comparing import assert_same_rows
 from tests.samples import source, table
@@ -65,6 +69,45 @@ def test_a_refresh_rewrites_only_the_buckets_that_it_touches(tmp_path):
     assert len(files_by_month(tmp_path)["2024-02-01"] & before["2024-02-01"]) == 1
 
 
+def test_a_build_and_its_refreshes_share_their_passes_over_the_history(spark, awkward_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(panels, "find_hot_keys", searches := Mock(wraps=panels.find_hot_keys))
+    monkeypatch.setattr(incremental, "stage", stages := Mock(wraps=incremental.stage))
+    refresh_training_table(spark, awkward_dir)
+
+    def readers(name: str) -> int:
+        return sum(any(name in file for file in call.args[0].inputFiles()) for call in stages.call_args_list)
+
+    assert searches.call_count == 2
+    assert (readers("train_spine.parquet"), readers("payments.parquet")) == (1, 3)
+
+
+def test_a_refresh_copes_with_null_keys_repeats_and_a_key_that_only_arrivals_make_hot(any_size, tmp_path):
+    def rows(keys, **columns):
+        return [{"customer_id": customer, "obligation_id": debt, **columns} for customer, debt in keys]
+
+    def loaded(name, old, new):
+        arrived = source(name, new).withColumn("loaded_at", F.lit("2025-06-01").cast("timestamp"))
+        return source(name, old).unionByName(arrived, allowMissingColumns=True)
+
+    nulls = [(None, 1), (1, None)]
+    spine = rows([(1, 1), (1, 1), (1, 2), (1, 3), (1, 3), (2, 1), *nulls], period=202402) + rows([(1, 1)], period=13)
+    old = rows([(1, 1), (1, 3), (2, 1), *nulls], cutoff=202401)
+    new = rows([(1, 1), (1, 9), (2, 1), *nulls, *[(1, 2)] * 25], cutoff=202401) + rows([(1, 3)], cutoff=202413)
+    sources = {
+        "payments": loaded("payments", old, new),
+        "obligation_scores": loaded("obligation_scores", old + rows([(1, 2)], cutoff=202401), []),
+        "customer_snapshots": source("customer_snapshots", [{"customer_id": 1}]),
+    }
+    history = History.of(sources).for_reuse()
+    earlier, arrivals = split_by_arrival(history, datetime(2025, 1, 1))
+
+    stored = RefreshableTrainingTable(source("train_spine", spine), str(tmp_path))
+    assert_same_rows(stored.build(earlier).select("obligation_id", "refreshed"), [(1, False), (3, False)] * 2)
+    for affected in (stored.affected_by(arrivals), None):
+        refreshed = stored.refresh(history, arrivals, affected).select("obligation_id", "refreshed")
+        assert_same_rows(refreshed, [(1, True)] * 4 + [(2, True)] * 25 + [(3, False)] * 2)
+
+
 def test_scoring_a_month_again_replaces_only_that_month(spark, awkward_dir, tmp_path):
     data = Portfolio(spark, awkward_dir)
     spine, arguments = data["train_spine"], (data.history, data.incumbent(), str(tmp_path))
