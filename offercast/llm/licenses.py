license_labels: split words with a cheaper pattern

Symptom: Most of the CPU went into splitting texts into words, because Java tests a negated class of several ranges by a chain of calls for every character.
Evidence: On 0.10 GB of documents the tasks took 131.8 JVM CPU seconds and 3.0 GC seconds.
Fix: The pattern lists its separators one by one, which Java turns into a table lookup. The words are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1069 -> 234 s, shuffle 0.10 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 118 -> 72 MB; at 6 GB of input CPU 9087 -> 1100 s, shuffle 1.22 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 6.18 GB, longest task 97 -> 22 s, peak JVM execution memory of a task 673 -> 153 MB; with hot keys, at 0.6 GB of input CPU 379 -> 214 s, shuffle 0.06 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 76 -> 69 MB.

@@ -14,7 +14,8 @@ from offercast.sources.folders import stage
 
 MIN_INDEXED_WORDS = 6
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The separators are listed one by one: Java looks those up in a table, but tests ranges by a chain of calls.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _POSTINGS = "array<struct<term:string,template:int,label:string,place:int,weight:double,key:boolean,n_keys:int>>"
 
 

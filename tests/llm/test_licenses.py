@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from offercast.llm import queries
+from offercast.llm import licenses, queries
 from offercast.llm.license_templates import FAMILY_PHRASES, TEMPLATES, Template
 from offercast.llm.licenses import scan_licenses
 from tests.comparing import assert_same_rows
@@ -55,6 +55,15 @@ def test_odd_rows_and_clashing_columns():
     assert scan_licenses(documents([])).collect() == []
 
 
+def test_the_word_pattern_has_no_ranges_and_splits_at_every_ascii_separator():
+    codes = [*range(0x180), 0x212A, 0x1F600]
+    found = scan_licenses(documents((code, f"MIT{chr(code)}License") for code in codes))
+    wanted = [(code, 2, ["mit"]) if code < 128 and not chr(code).isalnum() else (code, 1, []) for code in codes]
+
+    assert_same_rows(found.select("doc_id", "n_words", "labels"), wanted)
+    assert "-" not in licenses._WORD
+
+
 def test_a_key_phrase_must_be_part_of_its_template():
     with pytest.raises(ValueError, match="lacks its key phrase"):
         scan_licenses(documents([]), [Template("own", "some terms", ("other terms",))])
