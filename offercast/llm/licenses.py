license_labels: read texts once and index only possible matches

Symptom: Every text was split into words twice, for the IDF and for the places, and texts that lack the mandatory key phrases still cast votes that were shuffled and scored.
Evidence: On 0.10 GB the tasks took 95.7 JVM CPU seconds and 2.6 GC seconds, three quarters of the CPU in the two text scans, and shuffled 23 MB; the largest task held 59 MB.
Fix: One scan stores which template words each text has, and the IDF is counted from those. Places are noted only where all words of a template's key phrases or of a family phrase are present.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1069 -> 234 s, shuffle 0.10 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 118 -> 72 MB; at 6 GB of input CPU 9087 -> 1100 s, shuffle 1.22 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 6.18 GB, longest task 97 -> 22 s, peak JVM execution memory of a task 673 -> 153 MB; with hot keys, at 0.6 GB of input CPU 379 -> 214 s, shuffle 0.06 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 76 -> 69 MB.

@@ -31,7 +31,9 @@ def scan_licenses(
     The index holds, for each template, the half of its words with the highest IDF in this corpus. Every occurrence
     of such a word in a document votes for the offset at which the template would start. Votes within `slack` words
     of each other form a match, whose score is the share of the template's indexed IDF that they cover. It counts
-    from `min_score` on, and only if all key phrases stand word for word near the same offset.
+    from `min_score` on, and only if all key phrases stand word for word near the same offset. The texts are read
+    once. All count towards the IDF, but places are noted only in those that have every word of some template's key
+    phrases or of a phrase of `families`, as no other can get a label.
 
     Returns `doc_id`, `n_words`, `mentions` (structs of `word` and `label` for each place of a phrase of `families`),
     `matches` (`label`, `word` and `score` of the best and then earliest match of each label), the sorted `labels` of
@@ -41,27 +43,32 @@ def scan_licenses(
     empty one. Only votes and results are shuffled; what is broadcast depends on the templates alone.
     """
     words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(_WORD), 0)
-    idf = _inverse_frequencies(docs, words, {word for template in templates for word in _words(template.text)})
-    postings = [posting for number, template in enumerate(templates) for posting in _postings(number, template, idf)]
+    vocabulary = {word for template in templates for word in _words(template.text)}
     family_of = {" ".join(_words(phrase)): label for phrase, label in families.items()}
-    terms = {posting["term"] for posting in postings} | set(family_of)
+    mandatory = [*map(_key_phrases, templates), *({phrase} for phrase in family_of)]
+    terms = vocabulary.union(*mandatory)
 
     def summary(bound: Column) -> Column:
-        return F.array(F.struct(F.size(bound).cast("long").alias("n_words"), _occurrences(bound, terms).alias("hits")))
+        def fields(present: Column) -> Column:
+            hits = F.when(_may_match(present, mandatory), _occurrences(bound, terms)).otherwise(F.array())
+            return F.struct(F.size(bound).cast("long").alias("n_words"), present.alias("present"), hits.alias("hits"))
+
+        return F.array(let(F.array_intersect(bound, constant(_distinct_words(terms), "array<string>")), fields))
 
     # The row numbers are stored with the hits, so they stay the same if a later task is repeated.
     found = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.inline(let(words, summary))))
+    idf = _inverse_frequencies(found, F.col("present"), vocabulary)
+    postings = [posting for number, template in enumerate(templates) for posting in _postings(number, template, idf)]
     index = docs.sparkSession.range(1, numPartitions=1).select(F.inline(constant(postings, _POSTINGS)))
     votes = found.select("row", F.inline("hits")).join(F.broadcast(index), "term")
 
     def mention(hit: Column) -> Column:
         return hit.withField("label", constant(family_of, "map<string,string>")[hit["term"]]).dropFields("term")
 
-    results = found.join(_matches(votes, min_score, slack), "row", "left").select(
-        "doc_id",
-        "n_words",
-        F.filter(F.transform("hits", mention), lambda place: place["label"].isNotNull()).alias("mentions"),
-        F.coalesce("matches", F.array()).alias("matches"),
+    mentions = F.filter(F.transform("hits", mention), lambda place: place["label"].isNotNull())
+    mentioned = found.select("row", "doc_id", "n_words", mentions.alias("mentions"))
+    results = mentioned.join(_matches(votes, min_score, slack), "row", "left").select(
+        "doc_id", "n_words", "mentions", F.coalesce("matches", F.array()).alias("matches")
     )
     labels = F.sort_array(F.array_union("mentions.label", "matches.label"))
     return results.withColumns({"labels": labels, "score": F.coalesce(F.array_max("matches.score"), F.lit(0.0))})
@@ -71,9 +78,22 @@ def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
-def _inverse_frequencies(docs: DataFrame, words: Column, vocabulary: set[str]) -> dict[str, float]:
-    """The smoothed IDF of each word of the vocabulary, over all documents."""
-    present = F.array_intersect(words, constant(sorted(vocabulary), "array<string>"))
+def _distinct_words(terms: Iterable[str]) -> list[str]:
+    return sorted({word for term in terms for word in term.split(" ")})
+
+
+def _key_phrases(template: Template) -> set[str]:
+    return {" ".join(_words(phrase)) for phrase in template.key_phrases or [template.text]}
+
+
+def _may_match(present: Column, mandatory: Iterable[set[str]]) -> Column:
+    """Whether all words of one of the sets of phrases are present."""
+    choices = constant([_distinct_words(phrases) for phrases in mandatory], "array<array<string>>")
+    return F.exists(choices, lambda needed: F.forall(needed, lambda word: F.array_contains(present, word)))
+
+
+def _inverse_frequencies(docs: DataFrame, present: Column, vocabulary: set[str]) -> dict[str, float]:
+    """The smoothed IDF of each word of the vocabulary, from the distinct words that are present in each document."""
     # Every document also reports the empty word, whose count is then the number of documents.
     holders = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + holders.get("", 0)) / (1 + holders.get(word, 0))) for word in vocabulary}
@@ -81,8 +101,7 @@ def _inverse_frequencies(docs: DataFrame, words: Column, vocabulary: set[str]) -
 
 def _postings(number: int, template: Template, idf: Mapping[str, float]) -> Iterator[dict]:
     """The places in a template of its rarest words, which share a weight of 1, and of its key phrases."""
-    words = _words(template.text)
-    phrases = {" ".join(_words(phrase)) for phrase in template.key_phrases or [template.text]}
+    words, phrases = _words(template.text), _key_phrases(template)
     owner = {"template": number, "label": template.label, "n_keys": len(phrases)}
 
     rarest = sorted(enumerate(words), key=lambda entry: -idf[entry[1]])[: max(MIN_INDEXED_WORDS, len(words) // 2)]

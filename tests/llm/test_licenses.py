@@ -1,3 +1,4 @@
+import math
 import re
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from offercast.llm import licenses, queries
 from offercast.llm.license_templates import FAMILY_PHRASES, TEMPLATES, Template
 from offercast.llm.licenses import scan_licenses
+from offercast.sources.folders import stage
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ascii_lower, documents, prose, shared_rows, with_clashing_columns
 
@@ -64,6 +66,33 @@ def test_the_word_pattern_has_no_ranges_and_splits_at_every_ascii_separator():
     assert "-" not in licenses._WORD
 
 
+def test_texts_are_read_once_and_only_possible_matches_have_their_places_noted(spark, monkeypatch):
+    rows_read, stored = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(licenses, "stage", lambda df: stored.append(stage(df)) or stored[-1])
+    docs = documents([(1, MIT_NOTICE), (2, MIT_NOTICE.replace("charge", "cost")), (3, None)])
+    found = scan_licenses(docs.mapInArrow(counted, docs.schema))
+
+    assert_same_rows(found.select("doc_id", "labels"), [(1, ["mit"]), (2, []), (3, [])])
+    assert rows_read.value == 3
+    assert [row.doc_id for row in stored[0].collect() if row.hits] == [1]
+
+
+def test_rows_that_cannot_match_still_count_towards_the_idf():
+    rows = [(1, "alpha beta gamma"), (1, "Émile terms"), (2, None), (3, ""), *[(None, "delta")] * 3]
+    templates = [Template("own", "alpha beta gamma delta", ("alpha",))]
+    found = scan_licenses(documents(rows), templates, families={"Émile terms": "named"})
+
+    rare, common = 1 + math.log(8 / 2), 1 + math.log(8 / 4)
+    labelled = [(1, ["own"], round(3 * rare / (3 * rare + common), 6)), (1, ["named"], 0.0)]
+    assert_same_rows(found.select("doc_id", "labels", "score"), labelled + [(row[0], [], 0.0) for row in rows[2:]])
+
+
 def test_a_key_phrase_must_be_part_of_its_template():
     with pytest.raises(ValueError, match="lacks its key phrase"):
         scan_licenses(documents([]), [Template("own", "some terms", ("other terms",))])
