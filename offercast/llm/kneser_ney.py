@@ -52,8 +52,10 @@ LEAST_VOCABULARY = 1 << 22
 
 _START_OF_TEXT = 0
 _STEP = 1 << 16
-# The words or bigrams of this many blocks of text are counted together before they are shuffled.
+# The bigrams of this many blocks of text are counted together before they are shuffled.
 _BLOCKS_PER_COUNT = 4
+# A task adds up its word counts until it holds this many distinct words.
+_WORDS_PER_COUNT = 400_000
 # Costs are whole multiples of this many nats, so that their sums do not depend on the order of adding.
 _COST_UNIT = 2.0**-16
 
@@ -250,9 +252,15 @@ def _rank_words(texts: DataFrame, shards: int, limit: int) -> tuple[np.ndarray,
 
 
 def _count_words(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    by_block = (block.words(lower=True).hashes for block in text_blocks(batches))
-    while hashes := list(islice(by_block, _BLOCKS_PER_COUNT)):
-        yield pack(shards, *np.unique(np.concatenate(hashes), return_counts=True))
+    hashes, counts = nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for block in text_blocks(batches):
+        words, times = np.unique(block.words(lower=True).hashes, return_counts=True)
+        hashes, counts = np.append(hashes, words), np.append(counts, times)
+        hashes, counts = sum_by_key(hashes, counts)
+        if len(hashes) >= _WORDS_PER_COUNT:
+            yield pack(shards, hashes, counts)
+            hashes, counts = nothing
+    yield pack(shards, hashes, counts)
 
 
 def _frequent_words(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -410,8 +418,9 @@ def _ask(batches: Iterable[pa.RecordBatch], layout: Layout, resident: Broadcast)
 
         counts = look_up(*frequent, keys)
         rare, found = counts == 0, counts > 0
-        costs = smoothing.costs(keys[found], counts[found], own[found], copies[found])
-        settled = _costs_by_document(layout.shards, documents[found], costs, own[found])
+        costs = np.zeros(len(keys), np.int64)
+        costs[found] = smoothing.costs(keys[found], counts[found], own[found], copies[found])
+        settled = _costs_by_document(layout.shards, documents, costs, own)
         asked = layout.pack(*numbering.pairs(keys[rare]), documents[rare] - ids.min(), own[rare], copies[rare])
         yield settled.append_column("first_id", pa.nulls(len(settled), pa.int64()))
         yield asked.append_column("first_id", pa.array(np.full(len(asked), ids.min())))
@@ -430,6 +439,8 @@ def _answer(rows: pa.Table, model: pa.Table, layout: Layout, smoothing: Smoothin
     del pairs
     documents += np.repeat(asked["first_id"].to_numpy(), entries_per_row(asked))
     costs = smoothing.costs(keys, np.maximum(look_up(*repeated, keys), 1), own, copies)
+    # The settled rows already count all words of each document, so no shard has to send its share of them.
+    own[:] = 0
     return as_table(*settled.to_batches(), _costs_by_document(layout.shards, documents, costs, own))
 
 

@@ -110,6 +110,22 @@ def test_all_exact_copies_are_left_out_even_those_without_an_id(without_broadcas
     assert_same_rows(model.log_perplexities(), enumerate(wanted), tolerance=1e-4)
 
 
+@pytest.mark.parametrize(("held", "sent"), [(100, [1, 1, 1, 1, 2, 5]), (2, [1, 1, 1, 1, 1, 1, 2, 3])])
+def test_a_task_adds_up_its_word_counts_until_it_holds_too_many_words(monkeypatch, held, sent):
+    monkeypatch.setattr(kneser_ney, "_WORDS_PER_COUNT", held)
+    texts = ["a A b c", None, "", "d", "e", "a a a b f"]
+    batches = [pa.record_batch({"text": pa.array([text], pa.string())}) for text in texts]
+    _, counts = unpack(pa.Table.from_batches(kneser_ney._count_words(batches, shards=3)), amounts=1)
+    assert sorted(counts) == sent
+
+
+def test_each_word_counts_once_despite_repeated_ids_and_empty_rows():
+    texts = ["a b a b once", "a b only", "single words alone", "b a nameless"]
+    model = KneserNey.fit(documents([*zip([1, 1, 2, None], texts, strict=True), (3, None), (4, "")]), shards=3)
+    first, second, third, _ = plain_log_perplexities(texts)
+    assert_same_rows(model.log_perplexities(), [(1, (5 * first + 3 * second) / 8), (2, third)], tolerance=1e-4)
+
+
 def test_discounts_follow_the_estimates_of_chen_and_goodman():
     assert Discounts.estimate(Counter({1: 60, 2: 20, 3: 10, 4: 5})).amounts == pytest.approx([0, 0.6, 1.1, 1.8])
     assert Discounts.estimate(Counter()).amounts == pytest.approx([0, 0.5, 1, 1.5])
