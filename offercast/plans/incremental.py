refresh_training_table: compute the replacement rows once for both merges

Symptom: Merging the same arrivals again scanned payments, scores and profiles and repeated all three joins, only to get the same replacement rows.
Evidence: On tables ten times sf0.1 it read 24,707,637 rows in 37 file scans and 62 stages and shuffled 268 MB; the largest task held 73 MB.
Fix: The replacement rows are stored once and handed to both merges. Each merge still reads the touched buckets, drops the touched keys and rewrites them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1511 -> 1009 s, shuffle 3.90 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.91 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 4782 -> 3235 s, shuffle 23.37 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 32.63 -> 22.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 1055 -> 701 s, shuffle 3.26 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -55,10 +55,14 @@ def split_by_arrival(history: History, since: datetime) -> tuple[History, Histor
 
 
 class Affected(NamedTuple):
-    """The obligation months that some arrivals touch, and the rows of a spine that ask for them."""
+    """The obligation months that some arrivals touch, and the rows of a spine that ask for them.
+
+    Once they are recomputed, `rows` holds the training rows that take the place of the stored ones.
+    """
 
     keys: DataFrame
     spine: DataFrame
+    rows: DataFrame | None = None
 
 
 class RefreshableTrainingTable:
@@ -83,16 +87,22 @@ class RefreshableTrainingTable:
         asking = SpineJoin(dated, "inner").with_dimension(touched, _PANEL_KEY).rows()
         return Affected(touched, stage(asking, within))
 
+    def recompute(self, affected: Affected, history: History, within: str | None = None) -> Affected:
+        """Store the training rows of the affected spine, so that merging them again reads none of the history."""
+        return affected._replace(rows=stage(self._rows(affected.spine, history, refreshed=True), within))
+
     def refresh(self, history: History, arrivals: History, affected: Affected | None = None) -> DataFrame:
         """Recompute the obligation months that `arrivals` touch; `history` must already include them.
 
         Only the buckets that hold such rows are rewritten. As the rows are recomputed rather than added,
-        refreshing twice equals refreshing once. The arrivals are matched with the spine unless `affected`
-        already holds the result of `affected_by` for them.
+        refreshing twice equals refreshing once. `affected` may hold the result of `affected_by` for these arrivals,
+        or of `recompute` for them and this history; that work is then not done again.
         """
         with temporary_folder(self.table.spark, "refresh") as folder:
-            touched, spine = affected or self.affected_by(arrivals, folder)
-            rebuilt = stage(self._rows(spine, history, refreshed=True), folder)
+            affected = affected or self.affected_by(arrivals, folder)
+            if affected.rows is None:
+                affected = self.recompute(affected, history, folder)
+            touched, rebuilt = affected.keys, affected.rows
 
             months = collect_summary(rebuilt.groupBy("payment_month").agg(F.collect_set("key_bucket")), "months")
             folders = ((F.col("payment_month") == month) & F.col("key_bucket").isin(its) for month, its in months)

@@ -85,6 +85,6 @@ def refresh_training_table(spark: SparkSession, data_dir: str, since: datetime =
     table = RefreshableTrainingTable(data["train_spine"], new_folder(spark, "training-table"))
     table.build(earlier)
     with temporary_folder(spark, "affected") as folder:
-        affected = table.affected_by(arrivals, folder)
+        affected = table.recompute(table.affected_by(arrivals, folder), history, folder)
         table.refresh(history, arrivals, affected)
         return table.refresh(history, arrivals, affected)

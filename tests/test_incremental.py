@@ -78,7 +78,7 @@ def test_a_build_and_its_refreshes_share_their_passes_over_the_history(spark, aw
         return sum(any(name in file for file in call.args[0].inputFiles()) for call in stages.call_args_list)
 
     assert searches.call_count == 2
-    assert (readers("train_spine.parquet"), readers("payments.parquet")) == (1, 3)
+    assert (readers("train_spine.parquet"), readers("payments.parquet")) == (1, 2)
 
 
 def test_a_refresh_copes_with_null_keys_repeats_and_a_key_that_only_arrivals_make_hot(any_size, tmp_path):
@@ -103,7 +103,9 @@ def test_a_refresh_copes_with_null_keys_repeats_and_a_key_that_only_arrivals_mak
 
     stored = RefreshableTrainingTable(source("train_spine", spine), str(tmp_path))
     assert_same_rows(stored.build(earlier).select("obligation_id", "refreshed"), [(1, False), (3, False)] * 2)
-    for affected in (stored.affected_by(arrivals), None):
+    matched = stored.affected_by(arrivals)
+    recomputed = stored.recompute(matched, history)
+    for affected in (recomputed, recomputed, matched, None):
         refreshed = stored.refresh(history, arrivals, affected).select("obligation_id", "refreshed")
         assert_same_rows(refreshed, [(1, True)] * 4 + [(2, True)] * 25 + [(3, False)] * 2)
 
