@@ -204,9 +204,9 @@ class KneserNey:
                 sent_ranking.destroy()
                 frequency_of = _frequencies(bigrams, amounts=2)
                 neighbours = map_batches(bigrams, _count_neighbours, SCHEMA, shards)
-                with staged(merge_shards(neighbours, shards, amounts=5)) as words:
-                    smoothing = _smoothing(words, frequency_of, layout)
-                    rare_words = stage(_deal_rare_words(words, bigrams, layout))
+                words = stage(_deal_rare_words(neighbours, bigrams, layout))
+                smoothing = _smoothing(words.where(F.col("role") != "copy").drop("role"), frequency_of, layout)
+                rare_words = words.where(F.col("role") != "ranked").drop("role")
                 repeated = stage(map_batches(bigrams, _repeated_bigrams, SCHEMA, layout))
             least = _least_count(frequency_of, broadcast_bigrams)
             keys, counts = _collect(map_batches(repeated, _frequent_bigrams, SCHEMA, layout, least), amounts=1)
@@ -366,19 +366,28 @@ def _ranked_words(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator
         yield pack(1, *(values[ids < layout.ranked] for values in (ids, *neighbours)))
 
 
-def _deal_rare_words(words: DataFrame, bigrams: DataFrame, layout: Layout) -> DataFrame:
-    """The counts of each rare word, for its own shard and for every other in which a bigram ends with it."""
+def _deal_rare_words(neighbours: DataFrame, bigrams: DataFrame, layout: Layout) -> DataFrame:
+    """Add up the counts of each word and deal them out, in one shuffle.
+
+    A word has the `role` "ranked" or "rare" in its own shard. A rare one is also a "copy" in every other shard in
+    which a bigram ends with it.
+    """
 
     def deal(own: pa.Table, requests: pa.Table) -> pa.Table:
-        columns = unpack(own, amounts=5)
+        columns = sum_by_key(*unpack(own, amounts=5))
         wanted, askers = unpack(requests, amounts=1)
         order = np.argsort(wanted)
         rare, places = columns[0] >= layout.ranked, np.searchsorted(columns[0], wanted[order])
-        kept = pack(layout.shards, *(values[rare] for values in columns))
-        return as_table(kept, pack_into(askers[order], *(values[places] for values in columns)))
+        by_role = {
+            "ranked": pack(layout.shards, *(values[~rare] for values in columns)),
+            "rare": pack(layout.shards, *(values[rare] for values in columns)),
+            "copy": pack_into(askers[order], *(values[places] for values in columns)),
+        }
+        roles = [role for role, rows in by_role.items() for _ in range(len(rows))]
+        return as_table(*by_role.values()).append_column("role", pa.array(roles, pa.string()))
 
     requests = map_batches(bigrams, _request_words, SCHEMA, layout)
-    return words.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(deal, SCHEMA)
+    return neighbours.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(deal, f"{SCHEMA}, role string")
 
 
 def _request_words(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,18 @@ def test_each_word_counts_once_despite_repeated_ids_and_empty_rows():
     assert_same_rows(model.log_perplexities(), [(1, (5 * first + 3 * second) / 8), (2, third)], tolerance=1e-4)
 
 
+def test_neighbour_counts_are_added_up_in_the_shuffle_that_deals_them(monkeypatch):
+    monkeypatch.setattr(kneser_ney, "merge_shards", merges := Mock(wraps=kneser_ney.merge_shards))
+    texts = ["a b a b once", "a b only", "single words alone", "b a nameless"]
+    docs = documents([*zip([1, 1, 2, None], texts, strict=True), (3, None), (4, "")])
+    model = KneserNey.fit(docs, shards=5, broadcast_words=2)
+
+    first, second, third, _ = plain_log_perplexities(texts)
+    assert_same_rows(model.log_perplexities(), [(1, (5 * first + 3 * second) / 8), (2, third)], tolerance=1e-4)
+    assert [call.kwargs["amounts"] for call in merges.call_args_list] == [1]
+    assert unpack(model.rare_words.toArrow(), amounts=5)[0].min() >= model.layout.ranked
+
+
 def test_discounts_follow_the_estimates_of_chen_and_goodman():
     assert Discounts.estimate(Counter({1: 60, 2: 20, 3: 10, 4: 5})).amounts == pytest.approx([0, 0.6, 1.1, 1.8])
     assert Discounts.estimate(Counter()).amounts == pytest.approx([0, 0.5, 1, 1.5])
